@@ -1,0 +1,14 @@
+"""Every job whose result SQL can state gives exactly what DuckDB gives for that SQL."""
+
+import pytest
+
+from tableaudit.plans.catalog import named_jobs
+from tableaudit.plans.equivalent_sql import equivalent_sql
+from tests.support.comparing import assert_matches_sql
+
+STATED_JOBS = [job for job in named_jobs().values() if equivalent_sql(job)]
+
+
+@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(spark, data_dir, job):
+    assert_matches_sql(job(spark, data_dir), data_dir, equivalent_sql(job))
