@@ -22,7 +22,8 @@ def clean_name(line: Column | str) -> Column:
     """
     trimmed = F.btrim(first_field(line), F.lit(" \r"))
     dotted = F.when(trimmed.endswith("."), trimmed).otherwise(F.concat(trimmed, F.lit(".")))
-    return F.translate(dotted, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.octet_length(line) == F.length(line)
+    return F.when(is_ascii, F.lower(dotted)).otherwise(F.translate(dotted, ascii_uppercase, ascii_lowercase))
 
 
 def is_valid_name(name: Column) -> Column:

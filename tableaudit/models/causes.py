@@ -9,7 +9,7 @@ candidates that others leave nothing to explain are dropped. The causes therefor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of, month_of
+from tableaudit.functions.epochs import day_of
 from tableaudit.functions.scalars import one_row_each
 from tableaudit.sources.workspace import materialize
 
@@ -20,6 +20,10 @@ SHAPES = [shape for shape in range(2 ** len(FLAGS)) if shape & FLAGS["month"] or
 MIN_SHARE = 0.002
 # The least log-likelihood ratio that counts as evidence. Chance reaches it about four times in a million.
 MIN_EVIDENCE = 10.0
+# With enough sets any difference is significant, so a cause must also fail this many times as often.
+MIN_RISK_RATIO = 2.0
+# Severity counts this many sound sets on top, so that a tiny pattern cannot take sets from a solid one.
+PRIOR_SETS = 20
 
 
 def explain_failures(cases: DataFrame) -> DataFrame:
@@ -33,7 +37,10 @@ def explain_failures(cases: DataFrame) -> DataFrame:
         Per check and ``place``: the attributes that the cause fixes, its sets, their failures and
         ``failure_rate``, the ``lift`` over the check's overall rate, and the ``share`` of all failures.
     """
-    cells = materialize(_cells(materialize(cases, "integrity-cases")), "integrity-cells")
+    needed = cases.select("check_name", "table_name", "rr_type", "zone_id", day_of("first_seen").alias("day"), "failed")
+    cells = materialize(_cells(materialize(needed, "integrity-cases")), "integrity-cells")
+    # The cells are few enough for one task to read, but each of them turns into a row per shape.
+    cells = cells.repartition(cases.sparkSession.sparkContext.defaultParallelism, *FLAGS)
     known = sum(F.col(name).isNotNull().cast("int") * flag for name, flag in FLAGS.items())
     matches = (
         cells.withColumn("shape", one_row_each(SHAPES))
@@ -55,7 +62,7 @@ def _cells(cases: DataFrame) -> DataFrame:
     return (
         cases.join(F.broadcast(suspects), ["check_name", "zone_id"], "left")
         .withColumn("zone_id", F.when(is_suspect, F.col("zone_id")))
-        .withColumns({"month": month_of("first_seen"), "day": day_of("first_seen")})
+        .withColumn("month", F.trunc("day", "month"))
         .groupBy("check_name", *FLAGS)
         .agg(F.count("*").alias("n_sets"), F.count_if("failed").alias("n_failed"))
     )
@@ -90,7 +97,7 @@ def _candidates(patterns: DataFrame) -> DataFrame:
         .withColumn("wider", _pattern(F.col("kept")))
         .where(F.col("wider") != F.col("pattern"))
         .join(wider, "wider")
-        .groupBy("pattern", (F.col("n_failed") / F.col("n_sets")).alias("severity"))
+        .groupBy("pattern", (F.col("n_failed") / (F.col("n_sets") + PRIOR_SETS)).alias("severity"))
         .agg(F.bool_and(stands_out).alias("stands_out"))
     )
     return tested.where("stands_out").drop("stands_out").union(backgrounds.select("pattern", F.lit(0.0)))
@@ -101,7 +108,8 @@ def _fails_more(other_failed: Column, other_sets: Column) -> Column:
     failed, sets = F.col("n_failed"), F.col("n_sets")
     apart = _log_likelihood(failed, sets) + _log_likelihood(other_failed, other_sets)
     together = _log_likelihood(failed + other_failed, sets + other_sets)
-    return (apart - together >= MIN_EVIDENCE) & (failed / sets > F.try_divide(other_failed, other_sets))
+    is_worse = failed / sets >= MIN_RISK_RATIO * F.try_divide(other_failed, other_sets)
+    return is_worse & (apart - together >= MIN_EVIDENCE)
 
 
 def _log_likelihood(failed: Column, sets: Column) -> Column:
@@ -123,11 +131,10 @@ def _ranked(causes: DataFrame) -> DataFrame:
     in_check = Window.partitionBy("check_name")
     largest_first = in_check.orderBy(_is_background(), F.desc("n_failed"), "pattern")
     share = F.try_divide("n_failed", F.sum("n_failed").over(in_check))
-    conditions = F.concat_ws(", ", *(F.concat(F.lit(f"{name} "), F.col(name).cast("string")) for name in FLAGS))
     return causes.select(
         "check_name",
         F.row_number().over(largest_first).alias("place"),
-        F.when(_is_background(), "all other sets").otherwise(conditions).alias("cause"),
+        F.when(_is_background(), "all other sets").otherwise(_description()).alias("cause"),
         *FLAGS,
         "n_sets",
         "n_failed",
@@ -135,3 +142,15 @@ def _ranked(causes: DataFrame) -> DataFrame:
         (share / (F.col("n_sets") / F.sum("n_sets").over(in_check))).alias("lift"),
         share.alias("share"),
     )
+
+
+def _description() -> Column:
+    phrases = {
+        "in ": F.col("table_name"),
+        "of type ": F.col("rr_type"),
+        "of zone ": F.col("zone_id"),
+        "first seen in ": F.when(F.col("day").isNull(), F.date_format("month", "yyyy-MM")),
+        "first seen on ": F.col("day"),
+    }
+    fixed = (F.concat(F.lit(words), value.cast("string")) for words, value in phrases.items())
+    return F.concat_ws(" ", F.lit("sets"), *fixed)

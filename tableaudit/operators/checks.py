@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tableaudit.functions.scalars import mapped
 from tableaudit.functions.status import FAIL, PASS, SKIPPED, WARN, status_of
 from tableaudit.operators.activity import changed_vs_total, linked_count, updated_count
-from tableaudit.operators.filters import in_period
+from tableaudit.operators.filters import linked_rows
 from tableaudit.operators.integrity import MISSING_PAYLOAD, UNMAPPED_TYPE
 from tableaudit.periods import Period, utc_date
 from tableaudit.sources.frames import literal_frame, tagged, union_all
@@ -137,11 +137,13 @@ def check_link_populated(
 ) -> DataFrame:
     """Some link row seen in the month of the audit must carry an archive id.
 
-    That month of any year will do, unless ``match_year`` is set.
+    That month of any year will do, unless ``match_year`` is set. Other years take a scan of the whole table,
+    so they are counted only when this year has no such row.
     """
     today = utc_date(as_of)
-    if match_year:
-        links = in_period(links, "seen", Period.month(today))
+    this_year = linked_rows(links, Period.month(today))
+    if match_year or not this_year.isEmpty():
+        links = this_year
     facts = tagged(linked_count(links, today.month), spec.link)
     linked = F.col("n_linked")
     return judge(facts, LINK_POPULATED, linked, linked == 0, "no row of %s for this month has an archive id")

@@ -36,7 +36,7 @@ def count_in_intervals(
 
 
 def _running_totals(cuts: DataFrame, events: Mapping[str, DataFrame]) -> DataFrame:
-    """For each distinct ``_time`` in ``cuts``, the events of each kind up to and including that second."""
+    """The events of each kind up to and including a ``_time``, exact at every time in ``cuts``."""
     bucket = F.shiftright("_time", BUCKET_BITS)
     pooled = union_all(
         times.toDF("_time").dropna().withColumns({"_kind": F.lit(kind), "_bucket": bucket})
@@ -47,15 +47,9 @@ def _running_totals(cuts: DataFrame, events: Mapping[str, DataFrame]) -> DataFra
     slot = F.when(F.col("_is_cut"), F.col("_time")).otherwise(F.shiftleft("_bucket", BUCKET_BITS))
     slotted = pooled.join(F.broadcast(cut_buckets), "_bucket", "left").select(slot.alias("_time"), "_kind")
 
-    per_slot = (
-        slotted.unionByName(cuts, allowMissingColumns=True)
-        .groupBy("_time")
-        .agg(
-            F.bool_or(F.col("_kind").isNull()).alias("_is_cut"),
-            *(F.count_if(F.col("_kind") == kind).alias(name) for kind, name in enumerate(events)),
-        )
-    )
+    counts = (F.count_if(F.col("_kind") == kind).alias(name) for kind, name in enumerate(events))
+    per_slot = slotted.unionByName(cuts, allowMissingColumns=True).groupBy("_time").agg(*counts)
     earlier = {f"_earlier_{name}": name for name in events}
     running = preceding(per_slot, "_time", F.sum, earlier, bits=EPOCH_BITS)
     totals = ((F.zeroifnull(before) + F.col(name)).alias(name) for before, name in earlier.items())
-    return running.where("_is_cut").select("_time", *totals)
+    return running.select("_time", *totals)

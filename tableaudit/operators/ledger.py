@@ -4,7 +4,7 @@ The ledger gains one row per table and run, so its size follows the number of au
 the store. Runs are ordered by ``run_id``. Where a run counted a table twice, the highest ``id`` holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tableaudit.functions.epochs import month_of
 from tableaudit.functions.scalars import one_row_each
 from tableaudit.periods import epoch_seconds
-from tableaudit.sources.frames import literal_frame
 from tableaudit.spec import DNS_STORE, AuditSpec
 
 
@@ -35,13 +34,19 @@ class Run:
 
 def snapshot_counts(ids: DataFrame, names: Sequence[str]) -> DataFrame:
     """``n_rows``: the non-null ``id`` values under each ``table_name`` in ``names``; 0 for an empty table."""
-    placeholders = literal_frame(ids.sparkSession, [(name, None) for name in names], "table_name string, id long")
-    return ids.unionByName(placeholders).groupBy("table_name").agg(F.count("id").alias("n_rows"))
+    return _per_table(ids, names, F.count, "n_rows")
 
 
-def max_ids(ids: DataFrame) -> DataFrame:
-    """``max_id``: the highest ``id`` under each ``table_name`` that has rows."""
-    return ids.groupBy("table_name").agg(F.max("id").alias("max_id"))
+def max_ids(ids: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``max_id``: the highest ``id`` under each ``table_name`` in ``names``; null for an empty table."""
+    return _per_table(ids, names, F.max, "max_id")
+
+
+def _per_table(ids: DataFrame, names: Sequence[str], aggregate: Callable[[Column], Column], result: str) -> DataFrame:
+    # Without a GROUP BY, an empty table still gets its row, and a source can answer from its statistics.
+    figures = (aggregate(F.when(F.col("table_name") == name, F.col("id"))) for name in names)
+    row = ids.agg(F.map_from_arrays(F.lit(list(names)), F.array(*figures)).alias("figures"))
+    return row.select(F.explode("figures").alias("table_name", result))
 
 
 def next_run_id(ledger: DataFrame, as_of: datetime | None = None) -> int:

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from tableaudit.operators.skew import lookup_join
+from tableaudit.functions.bitmaps import word_base, word_of
+from tableaudit.operators.skew import hot_keys, lookup_join
 from tableaudit.periods import epoch_seconds
 from tableaudit.sources.frames import literal_frame, union_all
 from tableaudit.spec import DNS_STORE, AuditSpec
@@ -35,12 +36,18 @@ def repeated_rows(children: DataFrame) -> DataFrame:
     """The texts that a child table holds more than once for the same set.
 
     ``n_ids`` tells exact repeats from rows stored again under a new id; ``keep_id`` is the lowest id.
+
+    Counting distinct ids normally shuffles the texts twice. Only hot sets need that, to spread their rows.
+    The rows of all other sets are brought together once, and the single ones dropped on the spot.
     """
-    groups = children.where(F.col("set_id").isNotNull()).groupBy("table_name", "set_id", "rdata")
-    counted = groups.agg(
-        F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), F.min("id").alias("keep_id")
-    )
-    return counted.where(F.col("n_rows") > 1)
+    keys = ["set_id", "table_name", "rdata"]
+    rows = children.where(F.col("set_id").isNotNull())
+    is_hot = F.col("set_id").isin(list(hot_keys(rows, "set_id")))
+    gathered = rows.where(~is_hot).withColumn("copies", F.count("*").over(Window.partitionBy(*keys)))
+    figures = F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), F.min("id").alias("keep_id")
+    parts = gathered.where(F.col("copies") > 1), rows.where(is_hot)
+    groups = union_all(part.groupBy("table_name", "set_id", "rdata").agg(*figures) for part in parts)
+    return groups.where(F.col("n_rows") > 1)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,23 +56,42 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each value travels with just the number of its column, and repeats are merged before the shuffle.
     """
     labels, tallies = [], []
-    for kind, measure in ((IntegralType, F.col), (StringType, F.length)):
+    for kind, tally in ((IntegralType, _tally_integers), (StringType, _tally_texts)):
         cells = []
         for table, rows in tables.items():
             if names := [field.name for field in rows.schema if isinstance(field.dataType, kind)]:
-                values = rows.select(F.posexplode(F.array(*names)).alias("column", "value"))
-                cells.append(values.withColumn("column", F.col("column") + len(labels)))
-                labels += [(number, table, name) for number, name in enumerate(names, len(labels))]
+                numbered = {name: str(number) for number, name in enumerate(names, len(labels))}
+                labels += [(number, table, name) for name, number in numbered.items()]
+                cells.append(rows.select(*names).withColumnsRenamed(numbered).unpivot([], None, "column", "value"))
         if cells:
-            distinct = union_all(cells).groupBy("column", "value").count()
-            tallies.append(distinct.withColumn("value", measure("value")))
+            tallies.append(tally(union_all(cells)))
 
     profiles = union_all(tallies).groupBy("column").agg(
-        F.sum("count").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_nulls"),
-        F.count("value").alias("n_distinct"),
-        F.min("value").cast("long").alias("min_value"),
-        F.max("value").cast("long").alias("max_value"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.col("lowest").isNull(), F.col("n_rows"))).alias("n_nulls"),
+        F.sum("n_distinct").alias("n_distinct"),
+        F.min("lowest").cast("long").alias("min_value"),
+        F.max("highest").cast("long").alias("max_value"),
     )
-    columns = literal_frame(profiles.sparkSession, labels, "column int, table_name string, column_name string")
+    columns = literal_frame(profiles.sparkSession, labels, "column string, table_name string, column_name string")
     return columns.join(profiles, "column", "left").drop("column").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
+
+
+def _tally_integers(cells: DataFrame) -> DataFrame:
+    """Ids and times lie close together, so they are told apart by the bits of a word."""
+    value = F.col("value").cast("long")
+    return cells.groupBy("column", word_base(value).alias("base")).agg(
+        F.count("*").alias("n_rows"),
+        F.bit_count(word_of(value)).alias("n_distinct"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    ).drop("base")
+
+
+def _tally_texts(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("column", "value").agg(
+        F.count("*").alias("n_rows"),
+        F.col("value").isNotNull().cast("int").alias("n_distinct"),
+        F.length("value").alias("lowest"),
+        F.length("value").alias("highest"),
+    ).drop("value")

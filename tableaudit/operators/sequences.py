@@ -1,42 +1,34 @@
 """Tests of the assumption that ids are dense and rise with time, on which "recent sets" rests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableaudit.functions.bitmaps import bits_below, highest_bit, word_base, word_of
 from tableaudit.operators.ordered import preceding
 from tableaudit.periods import SECONDS_PER_DAY
 
-WORD_BITS = 64
-
 
 def id_gaps(ids: DataFrame, by: str = "table_name") -> DataFrame:
     """Each group's unbroken ranges of missing ids between its lowest and highest ``id``.
 
-    Ids are first packed into 64-bit words, so that a dense table shuffles a sixty-fourth of its rows. The
-    words give the runs of present ids, and a gap is what lies between one run and the next.
+    The ids are packed into words before the shuffle. A gap ends just before each run of set bits, and
+    starts after the next lower id, which is in the same word or else is the last of all earlier words.
     """
-    offset = F.col("id").bitwiseAND(WORD_BITS - 1)
-    words = ids.groupBy(by, (F.col("id") - offset).alias("base")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))).alias("word")
-    )
-    word = F.col("word")
-    starts = _set_bits(word.bitwiseAND(F.bitwise_not(F.shiftleft(word, 1))))
-    ends = _set_bits(word.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(word, 1))))
-    runs = words.select(by, "base", F.inline(F.arrays_zip(starts.alias("start"), ends.alias("end")))).select(
-        by, (F.col("base") + F.col("start")).alias("first_id"), (F.col("base") + F.col("end")).alias("last_id")
-    )
-    following = preceding(runs, "first_id", F.max, {"previous_id": "last_id"}, by=[by])
-    gap_start, gap_end = F.col("previous_id") + 1, F.col("first_id") - 1
-    return following.where(gap_start < F.col("first_id")).select(
-        by, gap_start.alias("gap_start"), gap_end.alias("gap_end"), (gap_end - gap_start + 1).alias("n_missing")
+    base, word, bit = F.col("base"), F.col("word"), F.col("bit")
+    words = ids.groupBy(by, word_base(F.col("id")).alias("base")).agg(word_of(F.col("id")).alias("word"))
+    words = preceding(words.withColumn("last_id", base + highest_bit(word)), "base", F.max, {"before": "last_id"}, [by])
+
+    run_starts = word.bitwiseAND(F.bitwise_not(F.shiftleft(word, 1)))
+    previous_id = F.coalesce(base + highest_bit(bits_below(word, bit)), "before")
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), highest_bit(run_starts))))
+        .where(F.getbit(run_starts, bit) == 1)
+        .select(by, (previous_id + 1).alias("gap_start"), F.try_subtract(base + bit, F.lit(1)).alias("gap_end"))
+        .withColumn("n_missing", F.col("gap_end") - F.col("gap_start") + 1)
+        .where(F.col("n_missing") > 0)
     )
 
 
-def _set_bits(word: Column) -> Column:
-    """The positions of the bits that are set in ``word``, lowest first."""
-    return F.filter(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)), lambda bit: F.getbit(word, bit) == 1)
-
-
 def late_rows(events: DataFrame, tolerance: int = SECONDS_PER_DAY, by: str = "table_name") -> DataFrame:
     """The rows whose ``event_time`` is over ``tolerance`` seconds behind that of a row with a lower ``id``."""
     compared = preceding(events, "id", F.max, {"newest_before": "event_time"}, by=[by])

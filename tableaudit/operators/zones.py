@@ -68,7 +68,8 @@ def top_zones(sets: DataFrame, k: int = 10) -> DataFrame:
 
     Spark trims each month to its top ``k`` before the shuffle, so no task receives a whole month.
     """
-    counts = period_count_by_key(sets.where(F.col("zone_id").isNotNull())).drop("earliest")
+    # The join below would add the test of the month to one branch only, and the two could not share a scan.
+    counts = period_count_by_key(sets).where(F.col("zone_id").isNotNull() & F.col("month").isNotNull())
     over_months = Window.partitionBy("zone_id").orderBy("month")
     follows_directly = F.lag("month").over(over_months) == F.add_months("month", -1)
     previous_sets = F.when(follows_directly, F.lag("n_sets").over(over_months)).otherwise(0)

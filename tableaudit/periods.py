@@ -41,6 +41,15 @@ class Period:
         if self.last_day < self.first_day:
             raise ValueError(f"the period ends on {self.last_day}, before it starts on {self.first_day}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day}/{self.last_day}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """A period written as ``2019-05-01/2019-08-31``."""
+        first_day, last_day = map(date.fromisoformat, text.split("/"))
+        return cls(first_day, last_day)
+
     @classmethod
     def day(cls, day: date) -> "Period":
         """One day."""

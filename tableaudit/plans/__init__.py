@@ -1,6 +1,8 @@
 """Whole jobs: they read a store, apply operators and write what has to be kept.
 
-Each named job takes ``(spark, data_dir)`` and optional settings, and returns its result as a DataFrame. A
-job that writes takes an ``out_dir``; without one it uses a fresh folder under ``spark.checkpoint.dir``. No
-job writes to ``data_dir``. Where SQL can state a job's result, ``<job>.sql`` lies beside it.
+A report takes ``(spark, data_dir)`` and optional settings, returns a DataFrame and never writes to
+``data_dir``. One that stores something takes an ``out_dir``; without it, a fresh folder under
+``spark.checkpoint.dir`` is used. Where SQL can state a report's result, ``<name>.sql`` lies beside it.
+
+``routine`` holds the jobs that maintain a store, and ``monitors`` those that follow it as streams.
 """

@@ -1,32 +1,43 @@
-"""Finding the named jobs."""
+"""Finding the jobs that can be run by name."""
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
 
-from pyspark.sql import DataFrame
+from tableaudit.plans import monitors, routine
+from tableaudit.plans.activity import jobs as activity
+from tableaudit.plans.audits import jobs as audits
+from tableaudit.plans.encryption import jobs as encryption
+from tableaudit.plans.estimates import jobs as estimates
+from tableaudit.plans.history import jobs as history
+from tableaudit.plans.integrity import jobs as integrity
+from tableaudit.plans.quality import jobs as quality
+from tableaudit.plans.transfers import exports, intake
+from tableaudit.plans.zones import jobs as zones
 
 MODULES = (
-    "audits.jobs",
-    "activity.jobs",
-    "history.jobs",
-    "integrity.jobs",
-    "quality.jobs",
-    "zones.jobs",
-    "transfers.exports",
-    "transfers.intake",
-    "encryption.jobs",
-    "estimates.jobs",
+    routine,
+    audits,
+    activity,
+    history,
+    integrity,
+    quality,
+    zones,
+    exports,
+    intake,
+    encryption,
+    estimates,
+    monitors,
 )
 
 
-def named_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the job modules that takes ``(spark, data_dir)``, by its name."""
+def named_jobs() -> dict[str, Callable]:
+    """Every public function of the job modules whose first parameter is the session."""
     return {
         name: member
         for module in MODULES
-        for name, member in vars(import_module(f"{__package__}.{module}")).items()
+        for name, member in vars(module).items()
         if inspect.isfunction(member)
-        and member.__module__ == f"{__package__}.{module}"
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(member).parameters)) == "spark"
     }

@@ -12,6 +12,7 @@ from tableaudit.models.forecast import forecast_intake
 from tableaudit.operators import coverage
 from tableaudit.operators.checks import LINK_INTEGRITY, PAYLOAD_INTEGRITY
 from tableaudit.operators.distributions import heavy_keys
+from tableaudit.operators.filters import in_period
 from tableaudit.operators.integrity import mark_linked, mark_missing_payload, route_by_type
 from tableaudit.operators.sampling import stratified_sample
 from tableaudit.periods import Period, utc_date
@@ -93,8 +94,9 @@ def early_expiry_model(
     out_dir = out_dir or fresh_folder(spark, "early-expiry")
     labelled = expiry.label_early_expiry(tables.sets, tables.spec.archive.sets)
     model = expiry.fit_expiry_model(labelled, before=period.start)
-    scored = model.predict(labelled.where(period.contains("first_seen")))
-    predictions = publish(scored.select("table_name", "id", "label", "probability", "baseline"), f"{out_dir}/predictions")
+    scored = model.predict(in_period(labelled, "first_seen", period))
+    scores = scored.select("table_name", "id", "label", "probability", "baseline")
+    predictions = publish(scores, f"{out_dir}/predictions")
     errors = publish(expiry.prediction_errors(predictions), f"{out_dir}/errors")
     log.info("early expiry model: %s", errors.first().asDict())
     return predictions.drop("baseline")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tableaudit.sources import schemas
 from tableaudit.sources.frames import tagged, union_all
+from tableaudit.sources.inbox import FILES_PER_BATCH, inbox_reader
 from tableaudit.sources.stores import read_parquet
 from tableaudit.sources.versions import VersionedFolder
 from tableaudit.spec import DNS_STORE, AuditSpec, Side
@@ -131,8 +132,8 @@ def load_tables(
     """The Parquet tables under ``data_dir``, each read with its declared schema when it is first asked for.
 
     The folder either holds ``<source>.parquet`` with the standard bundles, or is the target of a database
-    import, whose newest complete version has one folder per table. ``locations`` gives the paths of tables
-    that lie elsewhere.
+    import, whose newest complete version has one folder per monitored table. ``locations`` gives the paths of
+    tables that lie elsewhere.
     """
     locations = locations or {}
     declared = declared_schemas(spec)
@@ -141,25 +142,19 @@ def load_tables(
 
     @cache
     def open_source(name: str) -> DataFrame:
-        usual = f"{imported.path}/{name}" if imported else f"{data_dir}/{name}.parquet"
+        usual = f"{imported.path}/{name}" if imported and name in spec.tables else f"{data_dir}/{name}.parquet"
         return read_parquet(spark, declared[name], locations.get(name, usual))
 
     return Tables(spark, open_source, spec, {name: bundles[name] for name in bundles.keys() - locations})
 
 
 def stream_tables(
-    spark: SparkSession,
-    inbox: str,
-    spec: AuditSpec = DNS_STORE,
-    files_per_batch: int | None = None,
+    spark: SparkSession, inbox: str, spec: AuditSpec = DNS_STORE, files_per_batch: int = FILES_PER_BATCH
 ) -> Tables:
     """The tables as streams of the Parquet files that arrive under ``inbox/<source>``."""
     declared = declared_schemas(spec)
 
     def open_source(name: str) -> DataFrame:
-        reader = spark.readStream.schema(declared[name]).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{inbox}/{name}")
+        return inbox_reader(spark, files_per_batch).schema(declared[name]).parquet(f"{inbox}/{name}")
 
     return Tables(spark, open_source, spec, standard_bundles(spec))

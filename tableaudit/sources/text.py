@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tableaudit.functions.names import first_field
+from tableaudit.sources.inbox import inbox_reader
 from tableaudit.sources.versions import VersionedFolder
 
 # Only a line feed ends a line. A carriage return is part of the text.
@@ -24,12 +25,9 @@ def load_lines(spark: SparkSession, path: str, column: str, constants: Mapping[s
     return lines.select(first_field("value").alias(column), *fixed)
 
 
-def stream_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """A stream of each ``line`` of the text files that arrive under ``inbox``."""
-    reader = spark.readStream.options(**LINE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(inbox).toDF("line")
+    return inbox_reader(spark).options(**LINE_OPTIONS).text(inbox).toDF("line")
 
 
 def export_csv(rows: DataFrame, path: str) -> str:

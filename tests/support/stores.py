@@ -62,10 +62,10 @@ class AwkwardStore:
         *map(at, ("2019-07-16", "2019-07-17", "2018-10-28 11:10:50", "2018-10-21 12:00", "2016-02-29")),
         *(NOW - days * DAY for days in (0, 1, 7, 250)),
     ]
-    TEXTS = ["", " ", "a", "A", "a ", "café", "café", "\U0001f511", '"x",\\N', "y" * 5000]
+    TEXTS = ["", " ", "a", "A", "a ", "caf\u00e9", "cafe\u0301", "\U0001f511", '"x",\\N', "y" * 5000]
     NAMES = [
         *("a.example.", "A.Example", " a.example.\r", "b.test\tsigned", "b.test..", "under_score-1.test"),
-        *("", ".", "\r", "\tlate.test.", "# note", "K.test.", "İ.test", "c.test. ", "\\N"),
+        *("", ".", "\r", "\tlate.test.", "# note", "\u212a.test.", "\u0130.test", "c.test.\u2028", "\\N"),
         *('"q",r.test.', "x" * 63 + ".test", "x" * 64 + ".test", "a." * 127, "a." * 128, "a." * 9000),
     ]
 
