@@ -25,12 +25,14 @@ def type_mixes(sets: DataFrame, types: Sequence[int], min_sets: int = MIN_SETS)
 
 
 def assign_clusters(mixes: DataFrame, k: int = 4, seed: int = 0, starts: int = 6) -> DataFrame:
-    """Add each zone's ``cluster`` from 0 to ``k - 1``. With fewer distinct mixes, each is its own cluster.
+    """Add each zone's ``cluster`` from 0 to ``k - 1``. With ``k`` distinct mixes or fewer, each is its own.
 
     K-means can settle on a poor grouping, so it is run from several ``starts`` and the best one is kept.
     """
-    if mixes.isEmpty():
-        return mixes.withColumn("cluster", F.lit(0))
+    distinct = sorted(row.type_shares for row in mixes.select("type_shares").distinct().take(k + 1))
+    if len(distinct) <= k:
+        place = F.array_position(F.lit(distinct).cast("array<array<double>>"), F.col("type_shares"))
+        return mixes.withColumn("cluster", (place - 1).cast("int"))
     points = mixes.withColumn("features", array_to_vector("type_shares"))
 
     def fit(start: int) -> KMeansModel:

@@ -52,16 +52,13 @@ def _per_table(ids: DataFrame, names: Sequence[str], aggregate: Callable[[Column
 def next_run_id(ledger: DataFrame, as_of: datetime | None = None) -> int:
     """The number of the next run: one more than the highest, or 1 in an empty ledger.
 
-    A run stamps all its rows with its audit time. If the newest run bears ``as_of``, it is the same audit
-    being restarted, and keeps its number.
+    A run stamps its rows with its audit time. If one bears ``as_of``, this is the same audit being started
+    again, and it keeps its number.
     """
-    stamp = F.lit(as_of and epoch_seconds(as_of))
-    highest, highest_other = ledger.agg(
-        F.max("run_id"), F.max(F.when(~F.col("ts").eqNullSafe(stamp), F.col("run_id")))
-    ).first()
-    if highest is None:
-        return 1
-    return highest + 1 if highest == highest_other else highest
+    numbers = [F.max("run_id") + 1, F.lit(1)]
+    if as_of is not None:
+        numbers.insert(0, F.max(F.when(F.col("ts") == epoch_seconds(as_of), F.col("run_id"))))
+    return ledger.agg(F.coalesce(*numbers)).first()[0]
 
 
 def previous_run_id(run_id: int) -> Column:

@@ -13,7 +13,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-from tableaudit.sources.filesystem import create_marker, list_names
+from tableaudit.sources.filesystem import create_marker, exists, list_names
 
 MARKER_FOLDER = "_published"
 FOLDER_NAME = re.compile(r"v(\d+)")
@@ -52,8 +52,10 @@ class VersionedFolder:
     @contextmanager
     def publishing(self, label: str = "") -> Iterator[Version]:
         """Give a new version to write, and publish it if the block ends without an error."""
-        self._last_started += 1
-        version = self._version(self._last_started, label)
+        version = self._version(self._last_started + 1, label)
+        if exists(self.spark, version.path):
+            raise RuntimeError(f"another writer has changed {self.root} since it was opened")
+        self._last_started = version.number
         yield version
         marker = f"v{version.number:06d}.{quote(label, safe='')}.done"
         create_marker(self.spark, f"{self.root}/{MARKER_FOLDER}/{marker}")

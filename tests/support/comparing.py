@@ -1,6 +1,8 @@
 """Comparing a DataFrame with plain rows or with the result of SQL."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def keyed(frame: DataFrame, key: str, *columns: str) -> dict:
     return result
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with each Parquet file of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

@@ -31,11 +31,12 @@ def write_source(path: Path, source: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(declared_schemas()[source])), path)
 
 
-def write_store(folder: Path, **sources: Sequence[Mapping]) -> str:
-    """Write a data folder. Sources that are not given are empty."""
+def write_store(folder: Path, **sources: Sequence[Mapping] | None) -> str:
+    """Write a data folder. Sources that are not given are empty, and those given as None are left out."""
     assert sources.keys() <= set(SOURCES)
     for source in SOURCES:
-        write_source(folder / f"{source}.parquet", source, sources.get(source, []))
+        if (rows := sources.get(source, [])) is not None:
+            write_source(folder / f"{source}.parquet", source, rows)
     return str(folder)
 
 
