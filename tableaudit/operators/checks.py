@@ -175,6 +175,12 @@ def check_link_integrity(outcomes: DataFrame, spec: AuditSpec = DNS_STORE) -> Da
     return _judge_sets(archived, LINK_INTEGRITY, [spec.link], ~F.col("linked"), reason, FAIL)
 
 
+def integrity_findings(outcomes: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFrame:
+    """The findings of all the rules on tested sets."""
+    rules = (check_payload_integrity, check_routed_types, check_link_integrity)
+    return union_all(rule(outcomes, spec) for rule in rules)
+
+
 def _judge_sets(
     outcomes: DataFrame, check: str, tables: Sequence[str], is_faulty: Column, reason: str, severity: str
 ) -> DataFrame:

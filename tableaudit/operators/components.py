@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.operators.skew import hot_keys, skew_join
+from tableaudit.operators.skew import hot_keys, lookup_join, skew_join
 from tableaudit.sources.workspace import materialize
 
 
@@ -60,8 +60,7 @@ def tangled_links(links: DataFrame) -> DataFrame:
         "link-anchors",
     )
     forks = live_ids.where("is_fork").select("set_id", "anchor")
-    ties = complete.select("set_id", "exp_set_id").distinct()
-    forked_ties = skew_join(ties, forks, "set_id", left_hot=hot_keys(complete, "set_id"))
+    forked_ties = lookup_join(complete.select("set_id", "exp_set_id"), forks, "set_id")
     edges = forked_ties.select("anchor", "exp_set_id").where(F.col("anchor") != F.col("exp_set_id"))
 
     anchors = live_ids.groupBy(F.col("anchor").alias("node")).agg(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tableaudit.functions.epochs import has_lifetime
 from tableaudit.operators.ordered import BLOCK_BITS
 
+# Each scanning task makes one sketch and a single task merges them, so their number has to be bounded.
+MAX_SKETCHES = 10_000
+
 
 def heavy_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """The values of ``key`` that hold at least ``share`` of the rows that have one.
@@ -16,7 +19,7 @@ def heavy_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     just those, so the keys themselves are never shuffled.
     """
     values = rows.select(F.col(key).alias("key_value")).dropna()
-    sketch = values.stat.freqItems(["key_value"], share / 2).toDF("candidates")
+    sketch = values.coalesce(MAX_SKETCHES).stat.freqItems(["key_value"], share / 2).toDF("candidates")
     candidates = sketch.select(F.explode("candidates").alias("candidate"))
     counts = values.join(F.broadcast(candidates), F.col("key_value") == F.col("candidate"), "left")
     counted = F.struct(F.col("candidate").alias("key_value"), F.col("count").alias("est_rows"))

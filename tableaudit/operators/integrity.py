@@ -122,6 +122,17 @@ def reconcile_moves(live: DataFrame, archive: DataFrame, links: DataFrame) -> Da
     return stories.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
+def outdated_sets(live: DataFrame, links: DataFrame) -> DataFrame:
+    """The live sets with a sighting after their ``last_seen``, or with sightings but no ``last_seen`` at all."""
+    sighted = links.groupBy(F.col("set_id").alias("id")).agg(F.max("seen").alias("last_sighting"))
+    behind = F.col("last_sighting") - F.col("last_seen")
+    return (
+        live.join(sighted.dropna(), "id")
+        .where(F.col("last_seen").isNull() | (behind > 0))
+        .select("id", "zone_id", "last_seen", "last_sighting", behind.alias("seconds_behind"))
+    )
+
+
 def missing_rate_by_day(marked: DataFrame, baseline_days: int = 30) -> DataFrame:
     """Per day of first sighting, the share of sets marked ``missing``, and that of the days before it."""
     days = (

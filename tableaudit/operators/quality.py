@@ -1,16 +1,14 @@
-"""Faults in single rows and columns, which counting alone does not show."""
+"""Faulty and repeated rows, which counting alone does not show."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
 
-from tableaudit.functions.bitmaps import word_base, word_of
+from tableaudit.functions.epochs import month_of
 from tableaudit.operators.skew import hot_keys, lookup_join
 from tableaudit.periods import epoch_seconds
-from tableaudit.sources.frames import literal_frame, union_all
+from tableaudit.sources.frames import union_all
 from tableaudit.spec import DNS_STORE, AuditSpec
 
 
@@ -50,48 +48,20 @@ def repeated_rows(children: DataFrame) -> DataFrame:
     return groups.where(F.col("n_rows") > 1)
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per integer or text column: rows, nulls, exact distinct values, and the range of values or lengths.
-
-    Each value travels with just the number of its column, and repeats are merged before the shuffle.
-    """
-    labels, tallies = [], []
-    for kind, tally in ((IntegralType, _tally_integers), (StringType, _tally_texts)):
-        cells = []
-        for table, rows in tables.items():
-            if names := [field.name for field in rows.schema if isinstance(field.dataType, kind)]:
-                numbered = {name: str(number) for number, name in enumerate(names, len(labels))}
-                labels += [(number, table, name) for name, number in numbered.items()]
-                cells.append(rows.select(*names).withColumnsRenamed(numbered).unpivot([], None, "column", "value"))
-        if cells:
-            tallies.append(tally(union_all(cells)))
-
-    profiles = union_all(tallies).groupBy("column").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(F.when(F.col("lowest").isNull(), F.col("n_rows"))).alias("n_nulls"),
-        F.sum("n_distinct").alias("n_distinct"),
-        F.min("lowest").cast("long").alias("min_value"),
-        F.max("highest").cast("long").alias("max_value"),
+def repeated_sets(sets: DataFrame) -> DataFrame:
+    """The sets that a table holds under several ids: those of one zone and type first seen in the same second."""
+    dated = sets.where(F.col("first_seen") > 0).dropna(subset=["zone_id", "rr_type"])
+    return (
+        dated.groupBy("table_name", "zone_id", "rr_type", "first_seen")
+        .agg(F.count("*").alias("n_ids"), F.min("id").alias("keep_id"), F.max("last_seen").alias("last_seen"))
+        .where(F.col("n_ids") > 1)
     )
-    columns = literal_frame(profiles.sparkSession, labels, "column string, table_name string, column_name string")
-    return columns.join(profiles, "column", "left").drop("column").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
 
 
-def _tally_integers(cells: DataFrame) -> DataFrame:
-    """Ids and times lie close together, so they are told apart by the bits of a word."""
-    value = F.col("value").cast("long")
-    return cells.groupBy("column", word_base(value).alias("base")).agg(
-        F.count("*").alias("n_rows"),
-        F.bit_count(word_of(value)).alias("n_distinct"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    ).drop("base")
-
-
-def _tally_texts(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("column", "value").agg(
-        F.count("*").alias("n_rows"),
-        F.col("value").isNotNull().cast("int").alias("n_distinct"),
-        F.length("value").alias("lowest"),
-        F.length("value").alias("highest"),
-    ).drop("value")
+def surplus_sightings(links: DataFrame) -> DataFrame:
+    """Per month, the link rows that name a set, and how many of them only repeat another's set and second."""
+    sightings = links.dropna(subset=["set_id", "seen"]).groupBy("set_id", "seen").count()
+    n_rows, n_surplus = F.sum("count"), F.sum(F.col("count") - 1)
+    return sightings.groupBy(month_of("seen").alias("month")).agg(
+        n_rows.alias("n_rows"), n_surplus.alias("n_surplus"), (n_surplus / n_rows).alias("surplus_share")
+    )

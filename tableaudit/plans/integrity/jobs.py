@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.status import SKIPPED
 from tableaudit.operators import integrity, joins
-from tableaudit.operators.checks import integrity_gate
+from tableaudit.operators.checks import integrity_findings, integrity_gate
 from tableaudit.operators.components import tangled_links
 from tableaudit.operators.filters import in_period, lookup_keys
 from tableaudit.operators.sampling import draw_until
@@ -33,6 +33,12 @@ def payload_integrity_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("table_name", "id", "rr_type", "outcome")
 
 
+def full_integrity_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the audit's payload, type and link findings for all sets, where the daily run tests only new ones."""
+    outcomes = set_outcomes(load_tables(spark, data_dir), Scope(), with_signatures=False)
+    return integrity_findings(materialize(outcomes.drop("id"), "set-outcomes")).drop("reason")
+
+
 def recent_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the payload and links of just the sets added or archived since the last audit run.
 
@@ -97,6 +103,12 @@ def archive_move_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return integrity.reconcile_moves(tables.live, tables.archive, tables.links)
 
 
+def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the live sets whose ``last_seen`` was not moved on by a later sighting, so that they look stale."""
+    tables = load_tables(spark, data_dir)
+    return integrity.outdated_sets(tables.live, tables.links)
+
+
 def link_tangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of live and archive ids that link rows tie together, where there should be only pairs."""
     return tangled_links(load_tables(spark, data_dir).links)

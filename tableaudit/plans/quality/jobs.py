@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.operators.quality import profile_columns, repeated_rows, validate_sets
+from tableaudit.operators import quality
+from tableaudit.operators.profiles import profile_columns
 from tableaudit.operators.sequences import id_gaps, late_rows
 from tableaudit.periods import SECONDS_PER_DAY, epoch_seconds
 from tableaudit.plans.defaults import AUDIT_TIME
@@ -26,7 +27,7 @@ def set_validation_quarantine(
     """
     tables = load_tables(spark, data_dir)
     part = F.when(F.col("faults").isNull(), "clean").otherwise("quarantine")
-    sorted_out = validate_sets(tables.sets, tables.zones, as_of).withColumn("part", part)
+    sorted_out = quality.validate_sets(tables.sets, tables.zones, as_of).withColumn("part", part)
     with VersionedFolder(spark, out_dir or fresh_folder(spark, "validated-sets")).publishing() as version:
         sorted_out.write.partitionBy("part").parquet(version.path)
     stored = read_parquet(spark, sorted_out.schema, version.path)
@@ -36,7 +37,17 @@ def set_validation_quarantine(
 def repeated_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records and signatures stored more than once for a set, which inflate the audit's counts."""
     tables = load_tables(spark, data_dir)
-    return repeated_rows(tables.stacked(tables.spec.live.children + tables.spec.archive.children))
+    return quality.repeated_rows(tables.stacked(tables.spec.live.children + tables.spec.archive.children))
+
+
+def repeated_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets stored again under a new id, which every growth and volume figure counts twice."""
+    return quality.repeated_sets(load_tables(spark, data_dir).sets)
+
+
+def repeated_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, month by month, how much of the link table's growth is sightings that were recorded again."""
+    return quality.surplus_sightings(load_tables(spark, data_dir).links)
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

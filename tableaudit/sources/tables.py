@@ -12,7 +12,7 @@ from tableaudit.sources import schemas
 from tableaudit.sources.frames import tagged, union_all
 from tableaudit.sources.inbox import FILES_PER_BATCH, inbox_reader
 from tableaudit.sources.stores import read_parquet
-from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.versions import latest_path
 from tableaudit.spec import DNS_STORE, AuditSpec, Side
 
 LEDGER = "count_ledger"
@@ -137,12 +137,12 @@ def load_tables(
     """
     locations = locations or {}
     declared = declared_schemas(spec)
-    imported = VersionedFolder(spark, data_dir).latest
+    imported = latest_path(spark, data_dir)
     bundles = {} if imported else standard_bundles(spec)
 
     @cache
     def open_source(name: str) -> DataFrame:
-        usual = f"{imported.path}/{name}" if imported and name in spec.tables else f"{data_dir}/{name}.parquet"
+        usual = f"{imported}/{name}" if imported and name in spec.tables else f"{data_dir}/{name}.parquet"
         return read_parquet(spark, declared[name], locations.get(name, usual))
 
     return Tables(spark, open_source, spec, {name: bundles[name] for name in bundles.keys() - locations})

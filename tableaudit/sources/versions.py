@@ -22,28 +22,44 @@ MARKER_NAME = re.compile(r"v(\d+)\.(.*)\.done")
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One output: its place in the sequence, what it was made from and where it lies."""
+    """One output under ``root``. Its ``label`` says what it was made from."""
 
+    root: str
     number: int
     label: str
-    path: str
+
+    @property
+    def path(self) -> str:
+        """The folder with the data."""
+        return f"{self.root}/v{self.number:06d}"
+
+    @property
+    def marker(self) -> str:
+        """The empty file whose presence says that the data is complete."""
+        return f"{self.root}/{MARKER_FOLDER}/v{self.number:06d}.{quote(self.label, safe='')}.done"
+
+
+def published_versions(spark: SparkSession, root: str) -> list[Version]:
+    """The complete versions under ``root``, oldest first."""
+    markers = filter(None, map(MARKER_NAME.fullmatch, list_names(spark, f"{root}/{MARKER_FOLDER}")))
+    return sorted(Version(root, int(marker[1]), unquote(marker[2])) for marker in markers)
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version under ``root``, if there is one."""
+    versions = published_versions(spark, root)
+    return versions[-1].path if versions else None
 
 
 class VersionedFolder:
-    """The versions under ``root`` that were complete on opening, plus those published through this object."""
+    """A writer's view of ``root``: the versions that were complete on opening, and those it published since."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        markers = filter(None, map(MARKER_NAME.fullmatch, list_names(spark, f"{root}/{MARKER_FOLDER}")))
         folders = filter(None, map(FOLDER_NAME.fullmatch, list_names(spark, root)))
-        self.versions = sorted(self._version(int(marker[1]), unquote(marker[2])) for marker in markers)
         self._last_started = max((int(folder[1]) for folder in folders), default=0)
-
-    @property
-    def latest(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        return self.versions[-1] if self.versions else None
+        self.versions = published_versions(spark, root)
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was ever published."""
@@ -52,14 +68,10 @@ class VersionedFolder:
     @contextmanager
     def publishing(self, label: str = "") -> Iterator[Version]:
         """Give a new version to write, and publish it if the block ends without an error."""
-        version = self._version(self._last_started + 1, label)
+        version = Version(self.root, self._last_started + 1, label)
         if exists(self.spark, version.path):
             raise RuntimeError(f"another writer has changed {self.root} since it was opened")
         self._last_started = version.number
         yield version
-        marker = f"v{version.number:06d}.{quote(label, safe='')}.done"
-        create_marker(self.spark, f"{self.root}/{MARKER_FOLDER}/{marker}")
+        create_marker(self.spark, version.marker)
         self.versions.append(version)
-
-    def _version(self, number: int, label: str) -> Version:
-        return Version(number, label, f"{self.root}/v{number:06d}")

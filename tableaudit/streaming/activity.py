@@ -12,7 +12,7 @@ from tableaudit.operators.intake import SUBMITTED
 from tableaudit.periods import SECONDS_PER_DAY, epoch_seconds
 from tableaudit.sources.schemas import FLAG, LONG, TEXT, table_schema
 from tableaudit.sources.stores import SnapshotTable
-from tableaudit.streaming.monitor import LARGE_STATE, SMALL_STATE, Monitor, keep_totals
+from tableaudit.streaming.monitor import SMALL_STATE, Monitor, keep_totals, large_state
 
 SILENCES = table_schema(table_name=TEXT, silent_from=LONG, silent_until=LONG, silent_seconds=LONG, ongoing=FLAG)
 
@@ -37,14 +37,14 @@ def zone_activity(live: DataFrame, archive: DataFrame, path: str) -> Monitor:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return keep_totals(totals, path, ["zone_id"], LARGE_STATE)
+    return keep_totals(totals, path, ["zone_id"], large_state(totals.sparkSession))
 
 
 def name_intake(lines: DataFrame, path: str) -> Monitor:
     """Keep each submitted name once, exactly as it was written, with the number of lines that gave it."""
     names = lines.select(first_field("line").alias("name")).where(F.col("name") != "")
     totals = names.groupBy("name").agg(F.lit(SUBMITTED).alias("mon_reason"), F.count("*").alias("n_lines"))
-    return keep_totals(totals, path, ["name"], LARGE_STATE)
+    return keep_totals(totals, path, ["name"], large_state(totals.sparkSession))
 
 
 def stats_silences(

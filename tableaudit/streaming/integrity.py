@@ -1,17 +1,22 @@
 """Integrity while sets and their child or link rows arrive separately, in any order and however far apart."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.operators.integrity import UNLINKED, route_by_type
-from tableaudit.operators.skew import hot_keys, skew_join
+from tableaudit.operators.skew import skew_join
 from tableaudit.sources.schemas import LONG, TEXT, table_schema
 from tableaudit.sources.stores import KeyedTable, SnapshotTable
 from tableaudit.spec import Side
-from tableaudit.streaming.monitor import LARGE_STATE, Monitor, keep_totals
+from tableaudit.streaming.monitor import Monitor, keep_totals, large_state
 
 LINK_STATUS = table_schema(id=LONG, first_seen=LONG, last_seen=LONG, n_links=LONG, n_outside=LONG, status=TEXT)
 WAITING_LINKS = table_schema(id=LONG, seen=LONG)
+# Lets a small batch be cached, and so written, in few partitions.
+COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def open_payload_findings(sets: DataFrame, payload: DataFrame, side: Side, path: str) -> Monitor:
@@ -36,7 +41,7 @@ def open_payload_findings(sets: DataFrame, payload: DataFrame, side: Side, path:
         .where("has_set")
         .select("id", "zone_id", "route", "is_open")
     )
-    return keep_totals(findings, path, ["id"], LARGE_STATE, keep_if="is_open")
+    return keep_totals(findings, path, ["id"], large_state(sets.sparkSession), keep_if="is_open")
 
 
 def link_match(archive: DataFrame, links: DataFrame, path: str) -> Monitor:
@@ -49,7 +54,8 @@ def link_match(archive: DataFrame, links: DataFrame, path: str) -> Monitor:
     sets = archive.select("id", "first_seen", "last_seen", F.lit(True).alias("is_set"))
     sightings = links.select(F.col("exp_set_id").alias("id"), "seen", F.lit(False).alias("is_set"))
     arrivals = sets.unionByName(sightings.where(F.col("id").isNotNull()), allowMissingColumns=True)
-    return Monitor(archive.sparkSession, arrivals.writeStream.foreachBatch(matcher.apply), path, matcher.read)
+    writer = arrivals.writeStream.foreachBatch(matcher.apply)
+    return Monitor(archive.sparkSession, writer, path, matcher.read, COMPACT_CACHES)
 
 
 class LinkMatcher:
@@ -71,17 +77,28 @@ class LinkMatcher:
         """
         new_sets = arrivals.where("is_set").select("id", "first_seen", "last_seen")
         sightings = arrivals.where(~F.col("is_set")).select("id", "seen").unionByName(self.waiting.read())
-        hot = hot_keys(sightings, "id")
-
-        known_sets = self.statuses.read(only=sightings.select("id").distinct())
-        concerned = known_sets.unionByName(new_sets, allowMissingColumns=True)
-        lifetimes = concerned.select("id", "first_seen", "last_seen", F.lit(True).alias("has_set"))
-        matched = skew_join(sightings, lifetimes, "id", "left", hot).persist()
-        try:
-            self.statuses.upsert(_add_sightings(concerned, matched.where("has_set")), str(batch_id))
+        with (
+            _cached(sightings.select("id").distinct()) as sighted,
+            _cached(new_sets.unionByName(self.statuses.read(only=sighted), allowMissingColumns=True)) as sets,
+            _cached(_with_lifetimes(sightings, sets)) as matched,
+        ):
+            self.statuses.upsert(_add_sightings(sets, matched.where("has_set")), str(batch_id))
             self.waiting.replace(matched.where(F.col("has_set").isNull()).select("id", "seen"), str(batch_id))
-        finally:
-            matched.unpersist()
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the block. Knowing their size, the planner can broadcast them if they are few."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _with_lifetimes(sightings: DataFrame, sets: DataFrame) -> DataFrame:
+    lifetimes = sets.select("id", "first_seen", "last_seen", F.lit(True).alias("has_set"))
+    return skew_join(sightings, lifetimes, "id", "left")
 
 
 def _add_sightings(sets: DataFrame, matched: DataFrame) -> DataFrame:

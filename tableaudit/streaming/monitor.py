@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tableaudit.sources.stores import KeyedTable
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 # For state of one row per table or day, which tasks have already reduced before it is shuffled.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
-# For state of one row per set, zone or name, which would not fit on the executors' heaps.
-LARGE_STATE = {
+SMALL_STATE = {PARTITIONS: "1"}
+OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,6 +21,18 @@ LARGE_STATE = {
 }
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state of one row per set, zone or name, as far as the session has not made its own.
+
+    Such state would not fit on the executors' heaps. Every partition of it is a store that each batch has
+    to open and commit, so a cluster of fixed size gets one per core.
+    """
+    settings = dict(OFF_HEAP_STATE)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        settings[PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @dataclass(frozen=True)
 class Monitor:
     """A streaming query that has not been started, and the table that it keeps.

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tableaudit.plans.estimates.jobs import zone_behaviour_clusters
-from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.versions import latest_path
 from tests.support.comparing import keyed, sql_rows
 from tests.support.stores import write_store
 
@@ -35,7 +35,7 @@ def test_shares_distances_and_stored_profiles_agree(spark, sample_dir, tmp_path)
     expected = {zone: (n_sets, pytest.approx(mix)) for zone, n_sets, mix in sql_rows(sample_dir, mixes)}
     assert {row.zone_id: (row.n_sets, row.type_shares) for row in rows} == expected
 
-    stored = spark.read.parquet(VersionedFolder(spark, str(tmp_path)).latest.path)
+    stored = spark.read.parquet(latest_path(spark, str(tmp_path)))
     profiles = keyed(stored, "cluster", "n_zones", "mean_shares")
     assert profiles.keys() == {0, 1, 2, 3}
     for cluster, profile in profiles.items():

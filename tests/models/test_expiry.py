@@ -4,7 +4,7 @@ from statistics import mean
 import pytest
 
 from tableaudit.plans.estimates.jobs import early_expiry_model
-from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.versions import latest_path
 from tests.support.comparing import keyed, rows_of, sql_rows
 from tests.support.stores import DAY, at, write_store
 
@@ -28,7 +28,7 @@ def archived(id_, first_day, is_early, zone_id=1, rr_type=2):
 
 
 def reported_errors(spark, out_dir):
-    return spark.read.parquet(VersionedFolder(spark, f"{out_dir}/errors").latest.path).first()
+    return spark.read.parquet(latest_path(spark, f"{out_dir}/errors")).first()
 
 
 def test_on_held_out_sets_the_model_beats_the_type_baseline_and_says_so(spark, sample_dir, tmp_path):

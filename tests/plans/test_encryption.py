@@ -10,7 +10,7 @@ import pytest
 from tableaudit import load_tables
 from tableaudit.operators.encryption import decrypt_columns, encrypt_columns
 from tableaudit.plans.encryption.jobs import decrypt_column, encrypt_column, rotate_passphrase
-from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.versions import latest_path
 from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
 from tests.support.stores import write_store
 
@@ -93,7 +93,7 @@ def test_every_line_gets_a_token_of_its_own_and_only_tokens_are_stored(spark, da
         assert len(base64.b64decode(row.token, validate=True)) == 32 + len(row.line.encode()) // 16 * 16
         assert row.token_length == len(row.token)
 
-    stored = spark.read.parquet(VersionedFolder(spark, str(tmp_path)).latest.path)
+    stored = spark.read.parquet(latest_path(spark, str(tmp_path)))
     assert rows_of(stored) == rows_of(result, "file_name", "token")
 
 
@@ -112,6 +112,6 @@ def test_rotation_rekeys_readable_tokens_and_keeps_the_others(spark, tmp_path):
         ("ABSENT", None),
         *(("KEPT", token) for token in UNREADABLE_TOKENS.values()),
     ]
-    stored = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/out").latest.path)
+    stored = spark.read.parquet(latest_path(spark, f"{tmp_path}/out"))
     assert stored.columns == ["id", "name", "parent_id", "contact_token", "status"]
     assert keyed(stored, "id", "contact_token") == {row.id: row.new_token for row in rows}

@@ -11,7 +11,7 @@ from tableaudit.operators.distributions import heavy_keys
 from tableaudit.plans.equivalent_sql import equivalent_sql
 from tableaudit.plans.estimates import jobs
 from tableaudit.plans.integrity.jobs import payload_integrity_full
-from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.versions import latest_path
 from tableaudit.spec import DNS_STORE
 from tests.support.comparing import keyed, rows_of, sql_rows
 from tests.support.stores import DAY, at
@@ -93,7 +93,7 @@ def test_the_stored_sample_has_true_outcomes_and_estimates_the_true_rate(spark,
             truth.setdefault((table, route), {})[id_] = outcome == "MISSING_PAYLOAD"
 
     estimates = jobs.sampled_failure_rate(spark, data_dir, out_dir=str(tmp_path)).collect()
-    sample = spark.read.parquet(VersionedFolder(spark, str(tmp_path)).latest.path)
+    sample = spark.read.parquet(latest_path(spark, str(tmp_path)))
     drawn = rows_of(sample, "table_name", "route", "id", "missing")
     assert set(drawn.values()) == {1}
     assert all(truth[table, route][id_] == missing for table, route, id_, missing in drawn)

@@ -14,7 +14,7 @@ from tableaudit.plans.transfers.run_log import run_log_append, run_record
 from tableaudit.sources.database import Database
 from tableaudit.sources.errors import SourceError
 from tableaudit.sources.schemas import CHILD_ROWS
-from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.versions import latest_path
 from tests.support.comparing import keyed, rows_of
 from tests.support.databases import private_database
 from tests.support.stores import AwkwardStore, at
@@ -46,7 +46,7 @@ def test_an_import_copies_every_value_and_only_a_complete_rerun_replaces_it(spar
 
 
 def test_a_sliced_read_gives_every_row_once_on_limited_connections(spark, store, database):
-    rows = replace(database, rows_per_slice=100, max_connections=3).read(spark, "rr", CHILD_ROWS)
+    rows = replace(database, min_slice_rows=100, max_connections=3).read(spark, "rr", CHILD_ROWS)
     assert rows.rdd.getNumPartitions() == 3
     assert rows_of(rows) == rows_of(load_tables(spark, store)["rr"])
 
@@ -113,7 +113,7 @@ def test_a_batch_of_sets_is_counted_once(frame, tmp_path):
 
 def test_every_set_lands_unchanged_in_either_the_clean_table_or_the_quarantine(spark, store, tmp_path):
     set_validation_quarantine(spark, store, out_dir=str(tmp_path))
-    folder, sets = VersionedFolder(spark, str(tmp_path)).latest.path, load_tables(spark, store).sets
+    folder, sets = latest_path(spark, str(tmp_path)), load_tables(spark, store).sets
     clean, quarantine = (spark.read.parquet(f"{folder}/part={part}") for part in ("clean", "quarantine"))
     assert rows_of(clean, *sets.columns) + rows_of(quarantine, *sets.columns) == rows_of(sets)
     assert set(rows_of(clean, "faults")) == {(None,)} and (None,) not in rows_of(quarantine, "faults")
