@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.operators.skew import skew_join
+from tableaudit.sources.frames import union_all
 from tableaudit.sources.workspace import materialize
 
 
@@ -29,17 +30,28 @@ def roll_up(nodes: DataFrame, figures: Sequence[str]) -> DataFrame:
         F.struct(*figures).alias("own"),
         *figures,
     )
-    state, n_reached_before = materialize(state, "hierarchy"), None
+    state, n_reached_before, finished = materialize(state, "hierarchy"), None, []
     while True:
         state = materialize(_double(state, figures), "hierarchy")
+        # A node that has found its top and that no jump reached cannot change again, so it is not carried on.
+        is_finished = F.col("jump").isNull() & ~F.col("is_reached")
+        place = F.col("farthest").alias("top_id"), F.col("steps").cast("int").alias("depth")
+        finished.append(state.where(is_finished).select("id", *place, *figures))
+        state = state.where(~is_finished)
+
         n_reached, n_unsure = state.where("is_reached").agg(F.count("*"), F.count_if("found_lower")).first()
         # Once longer jumps reach no fewer nodes, those reached are exactly the nodes on loops.
         if n_reached in (0, n_reached_before) and n_unsure == 0:
-            return _close_loops(state, figures)
+            return union_all(finished).unionByName(_close_loops(state, figures), allowMissingColumns=True)
         n_reached_before = n_reached
 
 
 def _double(state: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """One pass. A row covers the way from its node up to just below its ``jump``.
+
+    ``farthest`` is the last node on that way, ``steps`` away. ``lowest_on_way`` is its lowest id, which comes to
+    name the ``loop`` that the way runs into. The figures cover the nodes equally far below.
+    """
     ancestors = state.select(
         F.col("id").alias("jump"), F.struct("jump", "farthest", "lowest_on_way", "steps").alias("up")
     )
@@ -65,14 +77,7 @@ def _double(state: DataFrame, figures: Sequence[str]) -> DataFrame:
 
 
 def _close_loops(state: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Totals have circled on the loops, so sum them afresh there. A loop is known by its lowest id."""
-    has_top = F.col("loop").isNull()
-    off_loop = state.where(~F.col("is_reached")).select(
-        "id",
-        F.when(has_top, F.col("farthest")).alias("top_id"),
-        F.when(has_top, F.col("steps")).cast("int").alias("depth"),
-        *figures,
-    )
-    loops = state.where(~has_top).groupBy("loop").agg(*(F.sum(f"own.{name}").alias(name) for name in figures))
-    on_loop = skew_join(state.where("is_reached").select("id", "loop"), loops, "loop").drop("loop")
-    return off_loop.unionByName(on_loop, allowMissingColumns=True)
+    """The totals of the nodes without a top. On the loops they have gone in circles, and are summed afresh."""
+    loops = state.groupBy("loop").agg(*(F.sum(f"own.{figure}").alias(figure) for figure in figures))
+    on_loops = skew_join(state.where("is_reached").select("id", "loop"), loops, "loop").drop("loop")
+    return on_loops.unionByName(state.where(~F.col("is_reached")).select("id", *figures))

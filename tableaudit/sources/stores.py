@@ -1,5 +1,6 @@
 """The Parquet tables that jobs keep between runs. Each kind takes a repeated write without harm."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,7 +54,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is absent."""
-        conform(rows, self.schema).write.mode("append").parquet(self.path)
+        # Writes stage their files under the attempt number. If it were always the same, this write would also
+        # publish the files that a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        conform(rows, self.schema).write.options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
         """Add the rows whose ``keys`` are not stored yet, so that a retry adds nothing twice.
@@ -125,14 +129,11 @@ class KeyedTable:
         rows = self._current_rows(only)
         return rows.drop(self.keep_if) if self.keep_if else rows
 
-    def has(self, batch: str) -> bool:
-        """Whether the changes of ``batch`` have been applied."""
-        return self.folder.has(f"{self.CHANGES}-{batch}")
-
     def upsert(self, changes: DataFrame, batch: str = "") -> None:
         """Insert or replace one row per key, unless they come from a ``batch`` that was applied before."""
-        if not (batch and self.has(batch)):
-            self._write(changes, f"{self.CHANGES}-{batch}")
+        label = f"{self.CHANGES}-{batch}" if batch else self.CHANGES
+        if not (batch and self.folder.has(label)):
+            self._write(changes, label)
         if len(self._current_versions()) > self.compact_every:
             self._write(self._current_rows(), self.COMPACTED)
 

@@ -22,6 +22,7 @@ SLICING = [
     "zone_subtree_counts",
     "zone_volume_check",
 ]
+GATED = ["daily_audit", "daily_audit_findings", "recent_integrity_check", "sampled_integrity_check"]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -39,6 +40,12 @@ def test_report_is_the_same_when_its_hot_keys_are_sliced(spark, tmp_path, as_if_
     assert_matches_sql(REPORTS[name](spark, store), store, equivalent_sql(REPORTS[name]))
 
 
+@pytest.mark.parametrize("name", GATED)
+def test_report_matches_its_sql_after_the_archive_lost_rows(spark, tmp_path, name):
+    store = AwkwardStore(2, loses_rows=True).write(tmp_path)
+    assert_matches_sql(REPORTS[name](spark, store), store, equivalent_sql(REPORTS[name]))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_runs_on_empty_tables(spark, tmp_path, name):
     REPORTS[name](spark, write_store(tmp_path)).collect()

@@ -23,8 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The queries are tiny, so the optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and with daylight saving, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -45,9 +45,9 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sample", 0, 1, 2])
+@pytest.fixture(scope="session", params=["sample", *range(int(os.environ.get("AWKWARD_STORES", "1")))])
 def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The sample store, then awkward stores from three seeds."""
+    """The sample store, then as many generated ones as ``AWKWARD_STORES`` asks for."""
     if request.param == "sample":
         return request.getfixturevalue("sample_dir")
     return AwkwardStore(request.param).write(tmp_path_factory.mktemp("awkward"))

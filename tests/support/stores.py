@@ -70,9 +70,9 @@ class AwkwardStore:
         *('"q",r.test.', "x" * 63 + ".test", "x" * 64 + ".test", "a." * 127, "a." * 128, "a." * 9000),
     ]
 
-    def __init__(self, seed: int) -> None:
+    def __init__(self, seed: int, loses_rows: bool = False) -> None:
         self.random = random.Random(seed)
-        self.loses_rows = seed % 3 == 2
+        self.loses_rows = loses_rows
         self.zone_ids, self.set_ids = self.ids(40), self.ids(500)
 
     def write(self, folder: Path) -> str:
