@@ -5,9 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_NAME_LENGTH = 254
-# One or more labels of 1 to 63 characters, each followed by a dot.
-NAME_PATTERN = r"\A(?:[a-z0-9_-]{1,63}+\.)++\z"
+# At most 254 characters, in labels of 1 to 63 that are each followed by a dot.
+NAME_PATTERN = r"\A(?!.{255})(?:[a-z0-9_-]{1,63}+\.)++\z"
 
 
 def first_field(line: Column | str) -> Column:
@@ -28,4 +27,4 @@ def clean_name(line: Column | str) -> Column:
 
 def is_valid_name(name: Column) -> Column:
     """Whether a cleaned name is one that the crawler can poll."""
-    return (F.length(name) <= MAX_NAME_LENGTH) & name.rlike(NAME_PATTERN)
+    return name.rlike(NAME_PATTERN)

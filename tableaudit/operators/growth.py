@@ -73,12 +73,13 @@ def growth_outliers(
     delta = (F.col("current_rows") - F.lag("current_rows").over(over_runs)).alias("delta")
     successive = (F.lag("run_id").over(over_runs) == F.col("previous_run_id")).alias("successive")
     deltas = previous_counts(ledger, spec.tables).select("run_id", "table_name", delta, successive)
+    latest = over_runs.rowsBetween(-history, -1)
     deviations = F.transform("earlier", lambda value: F.abs(value - F.col("median_delta")))
     return (
         deltas.where(F.col("successive") & F.col("delta").isNotNull())
-        .withColumn("earlier", F.collect_list("delta").over(over_runs.rowsBetween(-history, -1)))
+        .withColumn("earlier", F.collect_list("delta").over(latest))
+        .withColumn("median_delta", F.percentile("delta", 0.5).over(latest))
         .where(F.size("earlier") == history)
-        .withColumn("median_delta", _median(F.col("earlier"), history))
         .withColumn("mad", _median(deviations, history))
         .withColumn("score", (F.col("delta") - F.col("median_delta")) / F.greatest("mad", F.lit(1.0)))
         .where(F.abs("score") > threshold)
@@ -87,8 +88,8 @@ def growth_outliers(
 
 
 def _median(values: Column, size: int) -> Column:
-    middle = F.slice(F.sort_array(values), (size + 1) // 2, 2 - size % 2)
-    return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / (2 - size % 2)
+    ordered = F.sort_array(values)
+    return (F.get(ordered, (size - 1) // 2) + F.get(ordered, size // 2)) / 2
 
 
 def reconcile_inserts(ledger: DataFrame, sets: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFrame:

@@ -42,6 +42,13 @@ def import_database(spark: SparkSession, database_file: str, store_dir: str) ->
     return import_tables(spark, _database(database_file), store_dir)
 
 
+def import_ledger(spark: SparkSession, database_file: str, store_dir: str) -> DataFrame:
+    """Take over the counts that earlier audits kept in the database. Do this before the store's first audit."""
+    records = AuditRecords(spark, store_dir)
+    records.adopt_ledger(_database(database_file).tables(spark).ledger)
+    return records.ledger.read()
+
+
 def log_crawl(
     spark: SparkSession, log_path: str, crawl_id: int, started: datetime, ended: datetime | None = None
 ) -> DataFrame:

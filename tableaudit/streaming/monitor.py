@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tableaudit.sources.stores import KeyedTable
 
 PARTITIONS = "spark.sql.shuffle.partitions"
-# For state of one row per table or day, which tasks have already reduced before it is shuffled.
+# For state of one row per table or day, fed by rows that are as few or that tasks have already reduced.
 SMALL_STATE = {PARTITIONS: "1"}
 OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 
 from tableaudit import DNS_STORE, load_tables
+from tableaudit.plans import routine
+from tableaudit.plans.audits.jobs import daily_audit_findings
+from tableaudit.plans.defaults import AUDIT_TIME
+from tableaudit.plans.equivalent_sql import equivalent_sql
 from tableaudit.plans.quality.jobs import set_validation_quarantine
 from tableaudit.plans.transfers.database_import import import_tables
 from tableaudit.plans.transfers.exports import merge_zone_counts
@@ -15,7 +19,7 @@ from tableaudit.sources.database import Database
 from tableaudit.sources.errors import SourceError
 from tableaudit.sources.schemas import CHILD_ROWS
 from tableaudit.sources.versions import latest_path
-from tests.support.comparing import keyed, rows_of
+from tests.support.comparing import keyed, rows_of, sql_rows
 from tests.support.databases import private_database
 from tests.support.stores import AwkwardStore, at
 
@@ -60,15 +64,27 @@ def test_an_unreachable_database_fails_clearly_without_showing_the_password(spar
     assert secret not in "".join(traceback.format_exception(raised.value)) + repr(database)
 
 
-def test_a_table_name_cannot_carry_sql(spark):
-    with pytest.raises(ValueError, match="not a table name"):
-        Database("jdbc:nowhere:", table_names={"rr": "rr; DROP TABLE rr"}).read(spark, "rr", CHILD_ROWS)
+def test_a_table_name_cannot_carry_sql():
+    with pytest.raises(ValueError, match="not a plain SQL name"):
+        Database("jdbc:nowhere:", table_names={"rr": "rr; DROP TABLE rr"})
 
 
-def test_connection_settings_come_from_a_file(tmp_path):
-    (tmp_path / "db.toml").write_text('url = "jdbc:nowhere:"\nuser = "auditor"\n[table_names]\nzones = "ZONE"\n')
-    expected = Database("jdbc:nowhere:", "auditor", table_names={"zones": "ZONE"})
-    assert Database.from_file(str(tmp_path / "db.toml")) == expected
+def test_columns_can_have_other_names_or_be_absent(spark, store, database):
+    renamed = replace(database, column_names={"set_id": "zone_id"}, absent_columns=["rdata"])
+    expected = load_tables(spark, store).live.selectExpr("id", "zone_id", "NULL")
+    assert rows_of(renamed.read(spark, "rrset", CHILD_ROWS)) == rows_of(expected)
+
+
+def test_a_database_can_be_audited_in_place_against_its_own_ledger(spark, store, database, tmp_path):
+    settings_file, store_dir = tmp_path / "database.toml", str(tmp_path / "store")
+    settings_file.write_text(f'url = "{database.url}"\n[properties]\nfetchsize = 50\n')
+    ledger = routine.import_ledger(spark, str(settings_file), store_dir)
+    assert rows_of(ledger) == rows_of(load_tables(spark, store).ledger)
+
+    findings = routine.audit(spark, store_dir, as_of=AUDIT_TIME, database_file=str(settings_file))
+    from_files = sql_rows(store, equivalent_sql(daily_audit_findings))
+    expected = {(check, table, status) for check, table, _, status in from_files}
+    assert expected < set(rows_of(findings, "check_name", "table_name", "status"))
 
 
 def test_zone_lists_are_appended_to_what_the_intake_holds(spark, tmp_path):
