@@ -1,12 +1,15 @@
 """How rows are spread over keys, and sets over lifetimes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import has_lifetime
 from tableaudit.operators.ordered import BLOCK_BITS
+from tableaudit.sources.workspace import materialize
 
 # Each scanning task makes one sketch and a single task merges them, so their number has to be bounded.
 MAX_SKETCHES = 10_000
@@ -32,41 +35,57 @@ def heavy_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     )
 
 
-def lifetime_percentiles(
-    archive: DataFrame, percents: Sequence[int] = (50, 90, 99), by: str = "rr_type"
-) -> DataFrame:
+def lifetime_percentiles(archive: DataFrame, percents: Sequence[int] = (50, 90, 99), by: str = "rr_type") -> DataFrame:
     """Per group, exact figures on the seconds from a set's first sighting to its last.
 
-    A percentile is the lifetime at that share of the group's rows, rounded up, without interpolation. It
-    is read off a running total of the distinct lifetimes, taken in blocks: a group has at most 2^15 blocks
-    and a block 2^16 lifetimes, however many sets there are.
+    A percentile is the lifetime at that share of the group's rows, rounded up, without interpolation. A first
+    scan counts the sets in blocks of 2^16 seconds, which shows the block that holds each percentile. A second
+    counts the single lifetimes in just those blocks. No set is ever shuffled or sorted.
     """
-    lifetime, count = F.col("lifetime"), F.col("count")
-    lifetimes = archive.where(has_lifetime()).withColumn("lifetime", F.col("last_seen") - F.col("first_seen"))
-    # As a struct, a null group still equals itself in the join.
-    histogram = lifetimes.groupBy(by, "lifetime").count().select(
-        F.struct(by, F.shiftright(lifetime, BLOCK_BITS).alias("number")).alias("block"), lifetime, count
+    lifetime = F.col("lifetime")
+    lifetimes = (
+        archive.where(has_lifetime())
+        .withColumn("lifetime", F.col("last_seen") - F.col("first_seen"))
+        .withColumn("block", F.shiftright(lifetime, BLOCK_BITS))
     )
-    in_group = Window.partitionBy(f"block.{by}")
-    blocks = histogram.groupBy("block").agg(F.sum(count).alias("count")).select(
-        "block",
-        F.sum(count).over(in_group).alias("n_sets"),
-        (F.sum(count).over(in_group.orderBy("block.number")) - count).alias("n_before"),
+    blocks = _deciding_blocks(lifetimes, percents, by)
+    # Epoch seconds have 31 bits, so there are at most 2^15 block numbers to broadcast.
+    inside = lifetimes.join(F.broadcast(blocks.select("block").distinct()), "block", "left_semi")
+    histogram = inside.groupBy(by, "block", "lifetime").count().withColumn(by, F.struct(by))
+    reached = F.col("n_before") + F.sum("count").over(Window.partitionBy(by, "block").orderBy(lifetime))
+    percentiles = (F.min(F.when(_covers("reached", percent), lifetime)).alias(f"p{percent}") for percent in percents)
+    return (
+        histogram.join(blocks, [by, "block"])
+        .withColumn("reached", reached)
+        .groupBy(F.col(by)[by].alias(by), "n_sets", "n_unchanged", "mean_seconds")
+        .agg(*percentiles, F.max("max_seconds").alias("max_seconds"))
     )
-    reached = F.col("n_before") + F.sum(count).over(Window.partitionBy("block").orderBy(lifetime))
 
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("reached") * 100 >= F.col("n_sets") * percent, lifetime)).alias(f"p{percent}")
 
-    return (
-        histogram.join(blocks, "block")
-        .withColumn("reached", reached)
-        .groupBy(F.col(f"block.{by}").alias(by))
-        .agg(
-            F.sum(count).alias("n_sets"),
-            F.sum(F.when(lifetime == 0, count).otherwise(0)).alias("n_unchanged"),
-            (F.sum(lifetime.cast("double") * count) / F.sum(count)).alias("mean_seconds"),
-            *map(percentile, percents),
-            F.max(lifetime).alias("max_seconds"),
-        )
+def _deciding_blocks(lifetimes: DataFrame, percents: Sequence[int], by: str) -> DataFrame:
+    """The blocks that hold a percentile, with the sets before them and the figures of their whole group."""
+    blocks = lifetimes.groupBy(by, "block").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("lifetime") == 0).alias("zeros"),
+        F.sum(F.col("lifetime").cast("double")).alias("seconds"),
+        F.max("lifetime").alias("longest"),
     )
+    in_group = Window.partitionBy(by)
+    n_sets, n_through = F.sum("size").over(in_group), F.sum("size").over(in_group.orderBy("block"))
+    placed = blocks.select(
+        F.struct(by).alias(by),  # As a struct, a null group still equals itself in a join.
+        "block",
+        (n_through - F.col("size")).alias("n_before"),
+        n_through.alias("n_through"),
+        n_sets.alias("n_sets"),
+        F.sum("zeros").over(in_group).alias("n_unchanged"),
+        (F.sum("seconds").over(in_group) / n_sets).alias("mean_seconds"),
+        F.max("longest").over(in_group).alias("max_seconds"),
+    )
+    decides = (_covers("n_through", percent) & ~_covers("n_before", percent) for percent in percents)
+    return materialize(placed.where(reduce(or_, decides)), "lifetime-blocks")
+
+
+def _covers(count: str, percent: int) -> Column:
+    """Whether so many sets make up ``percent`` of their group."""
+    return F.col(count) * 100 >= F.col("n_sets") * percent

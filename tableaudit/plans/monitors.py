@@ -52,7 +52,7 @@ def watch_archive_links(spark: SparkSession, inbox: str, out_dir: str) -> Monito
 
 
 def watch_stats_silences(spark: SparkSession, inbox: str, out_dir: str, until: datetime | None = None) -> Monitor:
-    """Report each spell of over a day without rows in a stats table, up to ``until`` or the latest batch."""
+    """Report each spell of over a day without rows in a stats table, up to ``until`` or the present."""
     return activity.stats_silences(stream_tables(spark, inbox).stats, out_dir, until)
 
 

@@ -53,8 +53,10 @@ def stats_silences(
     """Keep the spells of over ``longer_than`` seconds in which a stats table got no row.
 
     No such spell fits inside a time slot of that length, so the state is just each slot's first and last
-    row. A late row moves those, and with them the silences. The last spell runs until ``as_of``, or without
-    one until the time of the batch. Rows dated later than that are ignored.
+    row. A late row moves those, and with them the silences. Rows dated after ``as_of`` are ignored.
+
+    Each table's last spell runs until ``as_of``, by default the present. It is stored however short it is
+    and measured again on reading, because when all tables fall silent there is no batch to notice it.
     """
     now = F.unix_timestamp() if as_of is None else F.lit(epoch_seconds(as_of))
     slots = (
@@ -63,18 +65,22 @@ def stats_silences(
         .agg(F.min("seen").alias("first_row"), F.max("seen").alias("last_row"))
     )
     table = SnapshotTable(stats.sparkSession, path, SILENCES)
+    until = F.when(F.col("ongoing"), now).otherwise(F.col("silent_until"))
+    measures = {"silent_until": until, "silent_seconds": until - F.col("silent_from")}
+    is_long = F.col("silent_seconds") > longer_than
 
     def store(slots_so_far: DataFrame, _batch_id: int) -> None:
         next_row = F.lead("first_row").over(Window.partitionBy("table_name").orderBy("slot"))
-        until = F.coalesce(next_row, now)
         pauses = slots_so_far.select(
             "table_name",
             F.col("last_row").alias("silent_from"),
-            until.alias("silent_until"),
-            (until - F.col("last_row")).alias("silent_seconds"),
+            next_row.alias("silent_until"),
             next_row.isNull().alias("ongoing"),
         )
-        table.replace(pauses.where(F.col("silent_seconds") > longer_than))
+        table.replace(pauses.withColumns(measures).where(is_long | F.col("ongoing")))
+
+    def read() -> DataFrame:
+        return table.read().withColumns(measures).where(is_long)
 
     writer = slots.writeStream.outputMode("complete").foreachBatch(store)
-    return Monitor(stats.sparkSession, writer, path, table.read, SMALL_STATE)
+    return Monitor(stats.sparkSession, writer, path, read, SMALL_STATE)

@@ -1,13 +1,15 @@
 """What the plans must look like for the jobs to hold up on large tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tableaudit import load_tables
+from tableaudit.operators.integrity import mark_missing_payload
 from tableaudit.operators.ledger import snapshot_counts
 from tableaudit.plans.catalog import named_jobs
-from tests.support.comparing import keyed, plan_of
+from tests.support.comparing import keyed, plan_of, rows_of
 from tests.support.stores import at
 
 JOBS = named_jobs()
@@ -64,3 +66,16 @@ def test_counts_can_be_answered_from_parquet_footers(spark, sample_dir):
     assert "PushedAggregation: [COUNT(id)]" in plan_of(counts)
     scanned = load_tables(spark, sample_dir)["rrsig"].dropna(subset="id").count()
     assert keyed(counts, "table_name", "n_rows") == {"rrsig": scanned}
+
+
+def test_payload_bucketed_like_its_sets_is_tested_without_a_shuffle(spark, sample_dir, tmp_path, as_if_large):
+    files = load_tables(spark, sample_dir)
+    for name, key in (("rrset", "id"), ("payload", "set_id")):
+        files.open(name).write.bucketBy(4, key).saveAsTable(f"bucketed_{name}", path=str(tmp_path / name))
+
+    def marked(tables):
+        return mark_missing_payload(tables.live, tables.stacked(tables.spec.live.payloads), tables.spec.live)
+
+    from_catalog = marked(replace(files, open=lambda name: spark.table(f"bucketed_{name}")))
+    assert "Exchange" not in plan_of(from_catalog)
+    assert rows_of(from_catalog) == rows_of(marked(files))

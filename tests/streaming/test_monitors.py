@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import timedelta
 from functools import partial
 from itertools import count
 
@@ -145,6 +146,15 @@ def test_late_rows_split_and_remove_silences(feed):
     assert in_days_ago(silences.failing_step(stat_rows=polls(7, 3, 1))) == {(10, 7, False), (7, 4, False)}
 
 
+def test_a_silence_shows_even_if_no_further_batch_comes(feed):
+    clock = [AUDIT_TIME]
+    silences = feed(lambda *places: monitors.watch_stats_silences(*places, until=clock[-1]))
+    assert silences.step(stat_rows=[dict(table_name="key_stats", seen=NOW)]).isEmpty()
+
+    clock.append(AUDIT_TIME + timedelta(days=2))
+    assert rows_of(silences.step()) == {("key_stats", NOW, NOW + 2 * DAY, 2 * DAY, True): 1}
+
+
 def test_without_an_end_the_last_silence_lasts_until_now(feed):
     [silence] = feed(monitors.watch_stats_silences).step(stat_rows=[dict(table_name="key_stats", seen=NOW)]).collect()
     assert silence.ongoing and silence.silent_until == pytest.approx(time.time(), abs=600)
