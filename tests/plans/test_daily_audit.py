@@ -1,5 +1,7 @@
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,7 +10,7 @@ from tableaudit.operators.ledger import locate_run
 from tableaudit.plans.audits.counting import record_counts
 from tableaudit.plans.audits.daily import AuditOptions, AuditRecords, run_daily_audit
 from tableaudit.plans.defaults import AUDIT_TIME
-from tableaudit.sources.errors import READ_ERRORS
+from tableaudit.sources.errors import READ_ERRORS, SourceError
 from tests.support.comparing import keyed, rows_of
 from tests.support.stores import NOW, ledger_rows, write_store
 
@@ -65,15 +67,22 @@ def test_an_audit_stores_counts_findings_and_broken_sets_and_a_retry_adds_nothin
 
 
 def test_a_restart_counts_only_what_the_stopped_run_left_out(spark, store, records):
-    stopped_run = locate_run(records.ledger.read(), AUDIT_TIME)
-    record_counts(load_tables(spark, store, locations={"zones": f"{store}/gone"}), records.ledger, stopped_run)
+    tables = load_tables(spark, store)
+
+    def open_until_stopped(source):
+        if source == "zones":
+            raise InterruptedError
+        return tables.open(source)
+
+    with pytest.raises(InterruptedError):
+        run_daily_audit(replace(tables, open=open_until_stopped), records, AUDIT_TIME)
+    assert rows_of(records.ledger.read(), "run_id") == {(1,): 19, (2,): 18}
     files_before = {path: path.read_bytes() for path in Path(records.ledger.path).glob("*.parquet")}
 
-    tables, opened = load_tables(spark, store), []
-    watched = Tables(spark, lambda source: opened.append(source) or tables.open(source), bundles=tables.bundles)
+    watched = replace(tables, open=Mock(wraps=tables.open))
     record_counts(watched, records.ledger, locate_run(records.ledger.read(), AUDIT_TIME))
 
-    assert opened == ["zones"]
+    watched.open.assert_called_once_with("zones")
     assert rows_of(records.ledger.read(), "run_id") == {(1,): 19, (2,): 19}
     assert all(path.read_bytes() == content for path, content in files_before.items())
 
@@ -112,6 +121,12 @@ def test_a_damaged_table_is_reported_and_only_the_checks_that_need_it_are_skippe
     assert counted.keys() == set(DNS_STORE.tables) - {"rrset_exp_rel"}
 
 
+def test_a_store_of_which_nothing_can_be_read_gives_no_run(spark, records, tmp_path):
+    with pytest.raises(SourceError, match="no table can be read"):
+        run_daily_audit(load_tables(spark, str(tmp_path / "elsewhere")), records, AUDIT_TIME)
+    assert rows_of(records.ledger.read(), "run_id") == {(1,): 19}
+
+
 def test_freshness_is_skipped_when_only_children_moved_and_integrity_after_a_loss(spark, tmp_path):
     earlier = ledger_rows({**dict.fromkeys(DNS_STORE.tables, 0), "rrset": 2, "exp_rrset": 3})
     tables = load_tables(spark, write_store(tmp_path / "store", **{**STORE, "count_ledger": earlier}))
