@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where a table is stored."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where a table is stored.
+
+Most are lazy. Those that look for hot keys, check a size or iterate run Spark jobs when they are called.
+"""

@@ -68,8 +68,9 @@ def _judge_growth(
 
 def check_history(summary: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFrame:
     """Growth can only be judged against an earlier run; without one the audit is SKIPPED."""
+    root, earlier_run = summary.where(F.col("table_name") == spec.live.sets), F.col("previous_run_id")
     reason = "there is no earlier run to compare %s with; run the audit again"
-    return _judge_growth(summary, HISTORY, [spec.live.sets], F.col("previous_run_id").isNull(), reason, SKIPPED)
+    return judge(root, HISTORY, earlier_run, earlier_run.isNull(), reason, SKIPPED)
 
 
 def check_row_loss(summary: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFrame:

@@ -4,7 +4,7 @@ Child rows come as one DataFrame per side with a ``table_name`` column. They are
 before any join, so a set with very many rows costs no more to judge than a set with one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import day_of
@@ -31,17 +31,19 @@ def classify_sets(sets: DataFrame, children: DataFrame, side: Side) -> DataFrame
     do not care about signing can leave the signatures out of ``children``.
     """
     flags = {table: 1 << place for place, table in enumerate(side.children)}
-    holders = children.groupBy(F.col("set_id").alias("id")).agg(
-        F.bit_or(mapped("table_name", flags)).alias("holders")
-    )
-    held_in = F.zeroifnull("holders").bitwiseAND
+    tables_with_rows = F.bit_or(mapped("table_name", flags)).alias("flags")
+    per_set = children.groupBy(F.col("set_id").alias("id")).agg(tables_with_rows)
+
+    def lacks_rows_in(table: Column) -> Column:
+        return F.zeroifnull("flags").bitwiseAND(mapped(table, flags)) == 0
+
     outcome = (
         F.when(F.col("route").isNull(), UNMAPPED_TYPE)
-        .when(held_in(mapped("route", flags)) == 0, MISSING_PAYLOAD)
-        .when(held_in(flags[side.signatures]) == 0, UNSIGNED)
+        .when(lacks_rows_in(F.col("route")), MISSING_PAYLOAD)
+        .when(lacks_rows_in(F.lit(side.signatures)), UNSIGNED)
         .otherwise(SIGNED)
     )
-    return route_by_type(sets.join(holders, "id", "left"), side).withColumn("outcome", outcome).drop("holders")
+    return route_by_type(sets.join(per_set, "id", "left"), side).withColumn("outcome", outcome).drop("flags")
 
 
 def mark_missing_payload(sets: DataFrame, payload: DataFrame, side: Side) -> DataFrame:
@@ -77,12 +79,10 @@ def orphan_rows(sets: DataFrame, children: DataFrame) -> DataFrame:
 
 def route_census(sets: DataFrame, payload: DataFrame, side: Side) -> DataFrame:
     """Per record type: its route, its sets, and their payload rows in the right table and in a wrong one."""
-    per_table = {table: F.count_if(F.col("table_name") == table) for table in side.payloads}
-    per_set = payload.groupBy(F.col("set_id").alias("id")).agg(
-        F.count("*").alias("n_rows"),
-        F.map_from_arrays(F.lit(list(per_table)), F.array(*per_table.values())).alias("rows_by_table"),
-    )
-    n_routed = F.zeroifnull(F.sum(F.try_element_at("rows_by_table", "route")))
+    per_table = (F.count_if(F.col("table_name") == table).alias(f"in_{table}") for table in side.payloads)
+    per_set = payload.groupBy(F.col("set_id").alias("id")).agg(F.count("*").alias("n_rows"), *per_table)
+    in_route = F.coalesce(*(F.when(F.col("route") == table, F.col(f"in_{table}")) for table in side.payloads))
+    n_routed = F.zeroifnull(F.sum(in_route))
     return (
         route_by_type(sets.join(per_set, "id", "left"), side)
         .groupBy("rr_type", F.col("route").alias("routed_table"))

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there and is not a folder."""
+    storage, hadoop_path = resolve(spark, path)
+    return storage.isFile(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     storage, hadoop_path = resolve(spark, folder)

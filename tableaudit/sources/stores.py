@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tableaudit.sources.filesystem import exists
+from tableaudit.sources.filesystem import exists, is_file
 from tableaudit.sources.frames import literal_frame
 from tableaudit.sources.versions import Version, VersionedFolder
 
@@ -40,6 +40,8 @@ class AppendTable:
     """A plain Parquet folder to which rows are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        if is_file(spark, path):
+            raise ValueError(f"cannot append to the single file {path}; put it in a folder of that name")
         self.spark = spark
         self.path = path
         self.schema = schema
