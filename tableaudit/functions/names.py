@@ -21,8 +21,9 @@ def clean_name(line: Column | str) -> Column:
     """
     trimmed = F.btrim(first_field(line), F.lit(" \r"))
     dotted = F.when(trimmed.endswith("."), trimmed).otherwise(F.concat(trimmed, F.lit(".")))
-    is_ascii = F.octet_length(line) == F.length(line)
-    return F.when(is_ascii, F.lower(dotted)).otherwise(F.translate(dotted, ascii_uppercase, ascii_lowercase))
+    # Translating is slow, and few names need it.
+    has_capitals = F.rlike(line, F.lit("[A-Z]"))
+    return F.when(has_capitals, F.translate(dotted, ascii_uppercase, ascii_lowercase)).otherwise(dotted)
 
 
 def is_valid_name(name: Column) -> Column:

@@ -15,7 +15,8 @@ from tableaudit.sources.workspace import materialize
 
 # A pattern's shape is the sum of the flags of the attributes that it fixes. Fixing a day fixes its month.
 FLAGS = {"table_name": 1, "rr_type": 2, "zone_id": 4, "month": 8, "day": 16}
-SHAPES = [shape for shape in range(2 ** len(FLAGS)) if shape & FLAGS["month"] or not shape & FLAGS["day"]]
+N_MASKS = 2 ** len(FLAGS)
+SHAPES = [shape for shape in range(N_MASKS) if shape & FLAGS["month"] or not shape & FLAGS["day"]]
 # A cause holds at least this share of a check's failures, which bounds the candidates at 500 per shape.
 MIN_SHARE = 0.002
 # The least log-likelihood ratio that counts as evidence. Chance reaches it about four times in a million.
@@ -48,8 +49,13 @@ def explain_failures(cases: DataFrame) -> DataFrame:
         .withColumn("pattern", _pattern(F.col("shape")))
     )
     candidates = _candidates(materialize(_totals_by_pattern(matches), "integrity-patterns"))
-    worst_match = F.max_by("pattern", F.struct("severity", "shape")).alias("pattern")
-    attributed = matches.join(F.broadcast(candidates), "pattern").groupBy(*cells.columns).agg(worst_match)
+    # Severity and shape are packed into one number, whose maximum needs no sorting and has no ties.
+    priority = F.floor(F.col("severity") * 2**40) * N_MASKS + F.col("shape")
+    attributed = (
+        matches.join(F.broadcast(candidates), "pattern")
+        .groupBy(*cells.columns)
+        .agg(_pattern(F.max(priority) % N_MASKS).alias("pattern"))
+    )
     return _ranked(_without_weak_causes(_totals_by_pattern(attributed)))
 
 
@@ -80,8 +86,10 @@ def _is_background() -> Column:
 
 
 def _totals_by_pattern(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("pattern").agg(F.sum("n_sets").alias("n_sets"), F.sum("n_failed").alias("n_failed"))
-    return totals.select("*", "pattern.*")
+    attributes = ["check_name", *FLAGS]
+    groups = rows.select("pattern.*", "n_sets", "n_failed").groupBy(attributes)
+    totals = groups.agg(F.sum("n_sets").alias("n_sets"), F.sum("n_failed").alias("n_failed"))
+    return totals.withColumn("pattern", F.struct(attributes))
 
 
 def _candidates(patterns: DataFrame) -> DataFrame:
