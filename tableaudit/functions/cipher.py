@@ -8,7 +8,8 @@ derivation is weak and it does not authenticate, so do not choose it for new dat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16
+# An IV and one block of ciphertext, in base64.
+MIN_TOKEN_LENGTH = 44
 WHITE_SPACE = r"[ \t\r\n]"
 BASE64_TEXT = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
@@ -22,12 +23,11 @@ def encrypt_text(text: Column, key: Column, iv: bytes | None = None) -> Column:
 def decrypt_text(token: Column, key: Column) -> Column:
     """The text in ``token``; null if the token is malformed, badly padded or holds invalid UTF-8.
 
-    Spark's base64 decoder skips foreign characters and accepts missing padding, so the shape of the token
-    is tested first.
+    Spark's base64 decoder skips foreign characters and accepts missing padding, and its cipher takes an IV
+    alone for an empty text, so the shape of the token is tested first.
     """
     compact = F.regexp_replace(token, WHITE_SPACE, "")
-    is_base64 = (F.length(compact) % 4 == 0) & compact.rlike(BASE64_TEXT)
-    sealed = F.unbase64(compact)
-    has_whole_blocks = (F.length(sealed) >= 2 * BLOCK_BYTES) & (F.length(sealed) % BLOCK_BYTES == 0)
-    opened = F.try_aes_decrypt(sealed, key, F.lit("CBC"), F.lit("PKCS"))
-    return F.when(is_base64, F.when(has_whole_blocks, F.try_validate_utf8(opened.cast("string"))))
+    length = F.octet_length(compact)
+    is_well_formed = (length >= MIN_TOKEN_LENGTH) & (length % 4 == 0) & compact.rlike(BASE64_TEXT)
+    opened = F.try_aes_decrypt(F.unbase64(compact), key, F.lit("CBC"), F.lit("PKCS"))
+    return F.when(is_well_formed, F.try_validate_utf8(opened.cast("string")))
