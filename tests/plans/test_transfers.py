@@ -87,6 +87,15 @@ def test_a_database_can_be_audited_in_place_against_its_own_ledger(spark, store,
     assert expected < set(rows_of(findings, "check_name", "table_name", "status"))
 
 
+def test_an_imported_store_can_be_audited_and_keeps_its_ledger_beside_the_copies(spark, database, tmp_path):
+    settings_file, store_dir = tmp_path / "database.toml", str(tmp_path / "store")
+    settings_file.write_text(f'url = "{database.url}"\n')
+    imported = routine.import_database(spark, str(settings_file), store_dir)
+    routine.audit(spark, store_dir, as_of=AUDIT_TIME)
+    ledger = load_tables(spark, store_dir).ledger
+    assert rows_of(ledger, "table_name", "n_rows") == rows_of(imported, "table_name", "n_ids")
+
+
 def test_zone_lists_are_appended_to_what_the_intake_holds(spark, tmp_path):
     (tmp_path / "list.txt").write_text("a.test.\n")
     for _load in range(2):
