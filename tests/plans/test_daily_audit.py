@@ -103,7 +103,8 @@ def test_a_damaged_ledger_is_not_taken_for_an_empty_one(spark, store, records):
 
 
 def test_another_table_is_not_taken_for_the_ledger(spark, store, tmp_path):
-    records = AuditRecords(spark, str(tmp_path / "new"), ledger_path=f"{store}/rrset.parquet")
+    load_tables(spark, store).live.write.parquet(str(tmp_path / "sets"))
+    records = AuditRecords(spark, str(tmp_path / "new"), ledger_path=str(tmp_path / "sets"))
     with pytest.raises(ValueError, match="null values"):
         run_daily_audit(load_tables(spark, store), records, AUDIT_TIME)
 
