@@ -5,13 +5,15 @@ of a hot key must reach the result. Adaptive execution alone is not enough for t
 join alone when one side is an aggregate or when the next step reuses the join's partitioning.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tableaudit.functions.scalars import mapped
+from tableaudit.sources.frames import spare_name, union_all
 
 ROWS_PER_SLICE = 50_000
 PROBES_PER_SLICE = 50
@@ -19,7 +21,7 @@ MAX_HOT_KEYS = 1_000
 MAX_SLICES = 65_536
 MAX_BROADCAST_ROWS = 1_000_000
 
-HotKeys = Mapping[int | None, int]
+HotKeys = Mapping[int | str | None, int]
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_slice: int | None = None) -> HotKeys:
@@ -28,12 +30,20 @@ def hot_keys(rows: DataFrame, key: str, rows_per_slice: int | None = None) -> Ho
     The sizes are estimates, and only the heaviest ``MAX_HOT_KEYS`` are named; any other key holds under a
     thousandth of the rows. The answer only steers how work is spread. No result depends on it.
     """
+    return hot_keys_of_each([rows], key, rows_per_slice)[0]
+
+
+def hot_keys_of_each(inputs: Sequence[DataFrame], key: str, rows_per_slice: int | None = None) -> list[HotKeys]:
+    """The ``hot_keys`` of several DataFrames, found in one query."""
     rows_per_slice = rows_per_slice or ROWS_PER_SLICE
     fraction = min(1.0, PROBES_PER_SLICE / rows_per_slice)
-    probes = rows.select(key).sample(fraction, seed=0)
-    sizes = probes.groupBy(key).agg((F.count("*") / (fraction * rows_per_slice)).alias("slices"))
-    heaviest = sizes.where(F.col("slices") > 1).orderBy(F.desc("slices")).take(MAX_HOT_KEYS)
-    return {value: min(ceil(slices), MAX_SLICES) for value, slices in heaviest}
+    keys = union_all(rows.select(F.lit(number), key).toDF("input", "key") for number, rows in enumerate(inputs))
+    slices = (F.count("*") / (fraction * rows_per_slice)).alias("slices")
+    sizes = keys.sample(fraction, seed=0).groupBy("input", "key").agg(slices).where("slices > 1")
+    found = [{} for _ in inputs]
+    for number, value, count in sizes.orderBy(F.desc("slices")).take(MAX_HOT_KEYS * len(inputs)):
+        found[number][value] = min(ceil(count), MAX_SLICES)
+    return found
 
 
 def skew_join(
@@ -55,11 +65,11 @@ def skew_join(
     left_hot = hot_keys(left, key) if left_hot is None else left_hot
     salts = []
     if left_hot:
-        left, right = _slice(left, right, _slice_count(key, left_hot), "_left_slice")
-        salts.append("_left_slice")
+        salts.append(spare_name(left, "_left_slice"))
+        left, right = _slice(left, right, _slice_count(key, left_hot), salts[-1])
     if right_hot:
-        right, left = _slice(right, left, _slice_count(key, right_hot), "_right_slice")
-        salts.append("_right_slice")
+        salts.append(spare_name(left, "_right_slice"))
+        right, left = _slice(right, left, _slice_count(key, right_hot), salts[-1])
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
@@ -72,7 +82,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 def _slice(dealt: DataFrame, copied: DataFrame, slices: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     # The partition separates identical rows. Unlike a random number, it is the same when a task is rerun.
-    one_slice = F.pmod(F.hash(F.spark_partition_id(), *dealt.columns), slices)
+    # Only whole numbers are hashed with it, so that wide columns are not read for the salt's sake.
+    numbers = [field.name.replace("`", "``") for field in dealt.schema if isinstance(field.dataType, IntegralType)]
+    spread = F.hash(F.spark_partition_id(), *(f"`{name}`" for name in numbers))
+    one_slice = F.when(slices > 1, F.pmod(spread, slices)).otherwise(0)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     return dealt.withColumn(salt, one_slice), copied.withColumn(salt, every_slice)
 

@@ -26,3 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def tagged(rows: DataFrame, table_name: str) -> DataFrame:
     """``rows`` behind a constant ``table_name`` column."""
     return rows.select(F.lit(table_name).alias("table_name"), "*")
+
+
+def spare_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that clashes with no column of ``rows``."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
