@@ -16,6 +16,11 @@ def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
+def is_in_month(column: str, month: int) -> Column:
+    """Whether an epoch column lies in UTC month number ``month`` of any year."""
+    return F.month(day_of(column)) == month
+
+
 def was_updated(first: str = "first_seen", last: str = "last_seen") -> Column:
     """Whether a row was seen again after it was stored; null when either time is missing."""
     return F.col(first) != F.col(last)

@@ -6,15 +6,15 @@ so the same rules judge today's run and replay the past.
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import is_in_month, was_updated
 from tableaudit.functions.scalars import mapped
 from tableaudit.functions.status import FAIL, PASS, SKIPPED, WARN, status_of
-from tableaudit.operators.activity import changed_vs_total, linked_count, updated_count
-from tableaudit.operators.filters import linked_rows
 from tableaudit.operators.integrity import MISSING_PAYLOAD, UNMAPPED_TYPE
 from tableaudit.periods import Period, utc_date
 from tableaudit.sources.frames import literal_frame, tagged, union_all
@@ -36,6 +36,8 @@ LINK_INTEGRITY = "link_integrity"
 ROUTED_TYPES = "routed_types"
 
 VERDICT_CHECKS = (ROW_LOSS, ROOT_GROWTH, ROOT_IDLE, CHILD_GROWTH, LINK_POPULATED)
+# The years that a 32-bit time can lie in. Databases share no date functions, so their months are listed as ranges.
+EPOCH_YEARS = range(1970, 2039)
 
 
 def judge(
@@ -118,19 +120,86 @@ def growth_findings(summary: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFram
     return union_all(rule(summary, spec) for rule in rules)
 
 
+@dataclass(frozen=True)
+class ContentRule:
+    """A check on how many rows of one table match a condition, so that it can share the scan that counts the table.
+
+    Attributes:
+        matches: The condition, for Spark.
+        matches_sql: The same in plain SQL for a database, with each column's name in braces.
+        wants_matches: Whether the check fires without any such row, or else as soon as there is one.
+    """
+
+    check: str
+    table: str
+    matches: Column
+    matches_sql: str
+    wants_matches: bool
+    reason: str
+    severity: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The finding on the table's ``rows``."""
+        return self.judge(rows.agg(F.count_if(self.matches)))
+
+    def judge(self, count: DataFrame) -> DataFrame:
+        """The finding for the number of matching rows, given as a DataFrame of that one value."""
+        facts, observed = tagged(count.toDF("n_matching"), self.table), F.col("n_matching")
+        violated = observed == 0 if self.wants_matches else observed > 0
+        return judge(facts, self.check, observed, violated, self.reason, self.severity)
+
+
+def content_rules(as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool = False) -> dict[str, ContentRule]:
+    """The freshness and link checks of an audit at ``as_of``, by the table that each one reads."""
+    today = utc_date(as_of)
+    day, month = Period.day(today), Period.month(today)
+    link_years = [today.year] if match_year else range(EPOCH_YEARS.start, max(EPOCH_YEARS.stop, today.year + 1))
+    link_months = " OR ".join(_between("seen", Period.month(date(year, today.month, 1))) for year in link_years)
+    in_link_month = month.contains("seen") if match_year else is_in_month("seen", today.month)
+    rules = (
+        ContentRule(
+            UPDATED_TODAY,
+            spec.live.sets,
+            matches=day.contains("last_seen") & was_updated(),
+            matches_sql=_between("last_seen", day) + " AND {first_seen} <> {last_seen}",
+            wants_matches=True,
+            reason="no set in %s was seen again today",
+            severity=WARN,
+        ),
+        ContentRule(
+            ARCHIVE_CHANGED,
+            spec.archive.sets,
+            matches=month.contains("last_seen") & ~was_updated().eqNullSafe(True),
+            matches_sql=_between("last_seen", month) + " AND ({first_seen} = {last_seen} OR {first_seen} IS NULL)",
+            wants_matches=False,
+            reason="%s has %d sets last seen this month that were never updated",
+            severity=WARN,
+        ),
+        ContentRule(
+            LINK_POPULATED,
+            spec.link,
+            matches=F.col("exp_set_id").isNotNull() & in_link_month,
+            matches_sql=f"{{exp_set_id}} IS NOT NULL AND ({link_months})",
+            wants_matches=True,
+            reason="no row of %s for this month has an archive id",
+            severity=FAIL,
+        ),
+    )
+    return {rule.table: rule for rule in rules}
+
+
+def _between(column: str, period: Period) -> str:
+    return f"{{{column}}} BETWEEN {period.start} AND {period.end - 1}"
+
+
 def check_updated_today(live: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE) -> DataFrame:
     """Some known live set should have been seen again on the day of the audit."""
-    facts = tagged(updated_count(live, Period.day(utc_date(as_of))), spec.live.sets)
-    updated = F.col("n_updated")
-    return judge(facts, UPDATED_TODAY, updated, updated == 0, "no set in %s was seen again today", WARN)
+    return content_rules(as_of, spec)[spec.live.sets].apply(live)
 
 
 def check_archive_changed(archive: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE) -> DataFrame:
     """Every archived set last seen in the month of the audit should have been updated at least once."""
-    facts = tagged(changed_vs_total(archive, Period.month(utc_date(as_of))), spec.archive.sets)
-    unchanged = F.col("n_sets") - F.col("n_changed")
-    reason = "%s has %d sets last seen this month that were never updated"
-    return judge(facts, ARCHIVE_CHANGED, unchanged, unchanged > 0, reason, WARN)
+    return content_rules(as_of, spec)[spec.archive.sets].apply(archive)
 
 
 def check_link_populated(
@@ -138,16 +207,9 @@ def check_link_populated(
 ) -> DataFrame:
     """Some link row seen in the month of the audit must carry an archive id.
 
-    That month of any year will do, unless ``match_year`` is set. Other years take a scan of the whole table,
-    so they are counted only when this year has no such row.
+    That month of any year counts, unless ``match_year`` is set.
     """
-    today = utc_date(as_of)
-    this_year = linked_rows(links, Period.month(today))
-    if match_year or not this_year.isEmpty():
-        links = this_year
-    facts = tagged(linked_count(links, today.month), spec.link)
-    linked = F.col("n_linked")
-    return judge(facts, LINK_POPULATED, linked, linked == 0, "no row of %s for this month has an archive id")
+    return content_rules(as_of, spec, match_year)[spec.link].apply(links)
 
 
 def integrity_gate(summary: DataFrame, spec: AuditSpec = DNS_STORE) -> dict[str, int] | None:

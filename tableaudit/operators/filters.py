@@ -1,12 +1,13 @@
 """Row selections. Time bounds are put on the raw epoch column, where scans can use them to skip data."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of, was_updated
+from tableaudit.functions.epochs import is_in_month, was_updated
+from tableaudit.functions.scalars import mapped, one_row_each
 from tableaudit.periods import Period, days_before, epoch_seconds
 
 
@@ -19,16 +20,23 @@ def time_cutoff(
     rows: DataFrame, column: str, after: datetime | None = None, before: datetime | None = None
 ) -> DataFrame:
     """The rows strictly after ``after`` and strictly before ``before``, as far as these are given."""
-    if after is not None:
-        rows = rows.where(F.col(column) > epoch_seconds(after))
-    if before is not None:
-        rows = rows.where(F.col(column) < epoch_seconds(before))
-    return rows
+    return rows.where(is_between(column, after, before))
+
+
+def is_between(column: str, after: datetime | None = None, before: datetime | None = None) -> Column:
+    """The condition of ``time_cutoff``."""
+    is_after = F.lit(True) if after is None else F.col(column) > epoch_seconds(after)
+    return is_after if before is None else is_after & (F.col(column) < epoch_seconds(before))
 
 
 def trailing_days(rows: DataFrame, column: str, days: int, as_of: datetime) -> DataFrame:
     """The rows strictly after ``as_of`` minus ``days``. There is no upper bound."""
-    return rows.where(F.col(column) > days_before(as_of, days))
+    return rows.where(is_in_trailing_days(column, days, as_of))
+
+
+def is_in_trailing_days(column: str, days: int, as_of: datetime) -> Column:
+    """The condition of ``trailing_days``."""
+    return F.col(column) > days_before(as_of, days)
 
 
 def in_period(rows: DataFrame, column: str, period: Period) -> DataFrame:
@@ -38,7 +46,7 @@ def in_period(rows: DataFrame, column: str, period: Period) -> DataFrame:
 
 def in_month_of_year(rows: DataFrame, column: str, month: int) -> DataFrame:
     """The rows whose time lies in month number ``month`` of any year."""
-    return rows.where(F.month(day_of(column)) == month)
+    return rows.where(is_in_month(column, month))
 
 
 def changed_rows(rows: DataFrame, first: str = "first_seen", last: str = "last_seen") -> DataFrame:
@@ -56,6 +64,33 @@ def latest_rows(rows: DataFrame, n: int, key: str = "id") -> DataFrame:
     return rows.orderBy(F.desc(key)).limit(n)
 
 
+def latest_rows_by_listing(rows: DataFrame, listings: Mapping[str, tuple[Column, int]], key: str = "id") -> DataFrame:
+    """The ``latest_rows`` for each named condition and number, with ``listing`` and ``place``, from one scan.
+
+    Each task keeps only its own top rows for each combination of conditions that its rows meet.
+    """
+
+    def place(group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(group).orderBy(F.desc(key)))
+
+    flags = {name: 1 << number for number, name in enumerate(listings)}
+    lengths = {name: n for name, (_, n) in listings.items()}
+    met = sum(F.when(condition, flags[name]).otherwise(0) for name, (condition, _) in listings.items())
+    contenders = rows.withColumn("_met", met).withColumn("place", place("_met"))
+    listed = (
+        contenders.where(F.col("place") <= max(lengths.values()))
+        .withColumn("listing", one_row_each(listings))
+        .where(F.col("_met").bitwiseAND(mapped("listing", flags)) > 0)
+        .withColumn("place", place("listing"))
+    )
+    return listed.where(F.col("place") <= mapped("listing", lengths)).drop("_met")
+
+
+def with_keys(rows: DataFrame, key: str, wanted: Collection[int] | None) -> DataFrame:
+    """The rows whose key is among a few ``wanted`` ones, which scans can skip to; all rows for None."""
+    return rows if wanted is None else rows.where(F.col(key).isin(list(wanted)))
+
+
 def recent_id_window(rows: DataFrame, key: str, highest: int, inserted: int) -> DataFrame:
     """The rows whose key is at least ``highest`` minus ``inserted``: the new ones, if ids rise with arrival."""
     return rows.where(F.col(key) >= highest - inserted)

@@ -17,6 +17,7 @@ UNSIGNED = "UNSIGNED"
 MISSING_PAYLOAD = "MISSING_PAYLOAD"
 UNMAPPED_TYPE = "UNMAPPED_TYPE"
 UNLINKED = "UNLINKED"
+NOT_FOUND = "NOT_FOUND"
 
 
 def route_by_type(sets: DataFrame, side: Side) -> DataFrame:
@@ -94,6 +95,35 @@ def route_census(sets: DataFrame, payload: DataFrame, side: Side) -> DataFrame:
     )
 
 
+def probe_sets(sets: DataFrame, children: DataFrame, sightings: DataFrame, side: Side) -> DataFrame:
+    """For ids that were or were not ``found``: their rows of each kind, and the ``outcome``.
+
+    ``sightings`` has the ``id`` that each link row names on this side. A missing set has no route, so any
+    payload that it left behind counts as misplaced.
+    """
+    per_table = (F.count_if(F.col("table_name") == table).alias(f"in_{table}") for table in side.children)
+    per_set = children.groupBy(F.col("set_id").alias("id")).agg(*per_table)
+    counted = route_by_type(sets, side).join(per_set, "id", "left").join(sightings.groupBy("id").count(), "id", "left")
+    rows_in = {table: F.zeroifnull(f"in_{table}") for table in side.children}
+    n_payload = sum(F.when(F.col("route") == table, rows_in[table]).otherwise(0) for table in side.payloads)
+    outcome = (
+        F.when(~F.col("found"), NOT_FOUND)
+        .when(F.col("route").isNull(), UNMAPPED_TYPE)
+        .when(n_payload == 0, MISSING_PAYLOAD)
+        .when(rows_in[side.signatures] > 0, SIGNED)
+        .otherwise(UNSIGNED)
+    )
+    return counted.select(
+        "id",
+        "rr_type",
+        n_payload.alias("n_payload"),
+        (sum(rows_in[table] for table in side.payloads) - n_payload).alias("n_misplaced"),
+        rows_in[side.signatures].alias("n_signatures"),
+        F.zeroifnull("count").alias("n_links"),
+        outcome.alias("outcome"),
+    )
+
+
 def reconcile_moves(live: DataFrame, archive: DataFrame, links: DataFrame) -> DataFrame:
     """Follow each live id through the link table, and keep those whose story has a ``problem``.
 

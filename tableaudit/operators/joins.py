@@ -1,12 +1,13 @@
 """Sets paired with every one of their payload, signature or link rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.operators.skew import HotKeys, hot_keys, skew_join
+from tableaudit.operators.skew import HotKeys, hot_keys_of_each, skew_join
 from tableaudit.spec import Side
 
 # Payload rows multiply with signatures, so both are cut finer than in a join with a single partner.
@@ -27,15 +28,24 @@ def _is_routed(side: Side) -> Column:
     return reduce(or_, pairs)
 
 
-def signed_join(sets: DataFrame, payload: DataFrame, signatures: DataFrame, side: Side) -> DataFrame:
-    """``payload_join`` with each row repeated for every signature of its set, named by ``signature_id``."""
-    payload_hot = hot_keys(payload, "set_id", ROWS_PER_GRID_SLICE)
-    signature_hot = hot_keys(signatures, "set_id", ROWS_PER_GRID_SLICE)
+def signed_join(
+    sets: DataFrame, payload: DataFrame, signatures: DataFrame, side: Side, hot: Sequence[HotKeys] | None = None
+) -> DataFrame:
+    """``payload_join`` with each row repeated for every signature of its set, named by ``signature_id``.
+
+    ``hot`` gives the ``crowded_sets`` of the payload and of the signatures, if they are known.
+    """
+    payload_hot, signature_hot = hot or crowded_sets([payload, signatures])
     records = payload_join(sets, payload, side, payload_hot)
     signature_ids = signatures.select("set_id", F.col("id").alias("signature_id"))
     return skew_join(records, signature_ids, "set_id", left_hot=payload_hot, right_hot=signature_hot)
 
 
+def crowded_sets(children: Sequence[DataFrame]) -> list[HotKeys]:
+    """For each of several child tables, the sets that ``signed_join`` has to spread. One query probes them all."""
+    return hot_keys_of_each(children, "set_id", ROWS_PER_GRID_SLICE)
+
+
 def link_join(archive: DataFrame, links: DataFrame) -> DataFrame:
     """One row per link row that points to an archived set. The ids become ``exp_set_id`` and ``link_id``."""
     sightings = links.where(F.col("exp_set_id").isNotNull()).withColumnRenamed("id", "link_id")

@@ -16,6 +16,8 @@ from tableaudit.functions.scalars import one_row_each
 from tableaudit.periods import epoch_seconds
 from tableaudit.spec import DNS_STORE, AuditSpec
 
+IdAggregate = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -24,29 +26,37 @@ class Run:
     Attributes:
         previous_run_id: The run it is compared with; None for the first.
         last_earlier_id: The highest ledger id before it. Its own rows are numbered from there.
+        recorded: The tables whose counts an earlier attempt at it has stored.
     """
 
     run_id: int
     previous_run_id: int | None
     last_earlier_id: int
     as_of: datetime
+    recorded: frozenset[str] = frozenset()
+
 
+def snapshot_counts(ids: DataFrame, names: Sequence[str], **further: IdAggregate) -> DataFrame:
+    """``n_rows``: the non-null ``id`` values under each ``table_name`` in ``names``; 0 for an empty table.
 
-def snapshot_counts(ids: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``n_rows``: the non-null ``id`` values under each ``table_name`` in ``names``; 0 for an empty table."""
-    return _per_table(ids, names, F.count, "n_rows")
+    ``further`` aggregates of each table's ids are taken in the same scan.
+    """
+    return _per_table(ids, names, n_rows=F.count, **further)
 
 
 def max_ids(ids: DataFrame, names: Sequence[str]) -> DataFrame:
     """``max_id``: the highest ``id`` under each ``table_name`` in ``names``; null for an empty table."""
-    return _per_table(ids, names, F.max, "max_id")
+    return _per_table(ids, names, max_id=F.max)
+
 
+def _per_table(ids: DataFrame, names: Sequence[str], **aggregates: IdAggregate) -> DataFrame:
+    def figures(name: str) -> Column:
+        own_ids = F.when(F.col("table_name") == name, F.col("id"))
+        results = (aggregate(own_ids).alias(result) for result, aggregate in aggregates.items())
+        return F.struct(F.lit(name).alias("table_name"), *results)
 
-def _per_table(ids: DataFrame, names: Sequence[str], aggregate: Callable[[Column], Column], result: str) -> DataFrame:
     # Without a GROUP BY, an empty table still gets its row, and a source can answer from its statistics.
-    figures = (aggregate(F.when(F.col("table_name") == name, F.col("id"))) for name in names)
-    row = ids.agg(F.map_from_arrays(F.lit(list(names)), F.array(*figures)).alias("figures"))
-    return row.select(F.explode("figures").alias("table_name", result))
+    return ids.agg(F.array(*map(figures, names)).alias("figures")).select(F.inline("figures"))
 
 
 def next_run_id(ledger: DataFrame, as_of: datetime | None = None) -> int:
@@ -55,10 +65,15 @@ def next_run_id(ledger: DataFrame, as_of: datetime | None = None) -> int:
     A run stamps its rows with its audit time. If one bears ``as_of``, this is the same audit being started
     again, and it keeps its number.
     """
+    return ledger.coalesce(1).agg(_run_number(as_of)).collect()[0][0]
+
+
+def _run_number(as_of: datetime | None, first_own_run: int = 0) -> Column:
     numbers = [F.max("run_id") + 1, F.lit(1)]
     if as_of is not None:
-        numbers.insert(0, F.max(F.when(F.col("ts") == epoch_seconds(as_of), F.col("run_id"))))
-    return ledger.agg(F.coalesce(*numbers)).first()[0]
+        is_same_audit = (F.col("ts") == epoch_seconds(as_of)) & (F.col("run_id") >= first_own_run)
+        numbers.insert(0, F.max(F.when(is_same_audit, F.col("run_id"))))
+    return F.coalesce(*numbers)
 
 
 def previous_run_id(run_id: int) -> Column:
@@ -66,17 +81,23 @@ def previous_run_id(run_id: int) -> Column:
     return F.max(F.when(F.col("run_id") < run_id, F.col("run_id")))
 
 
-def locate_run(ledger: DataFrame, as_of: datetime, run_id: int | None = None) -> Run:
-    """Where the audit at ``as_of`` stands in ``ledger``. Unless given, its number is ``next_run_id``."""
-    run_id = next_run_id(ledger, as_of) if run_id is None else run_id
-    previous, last_earlier_id, n_damaged = ledger.agg(
-        previous_run_id(run_id),
-        F.max(F.when(F.col("run_id") < run_id, F.col("id"))),
-        F.count("*") - F.least(*map(F.count, ledger.columns)),
-    ).first()
+def locate_run(ledger: DataFrame, as_of: datetime, first_own_run: int = 0) -> Run:
+    """Where the audit at ``as_of`` stands in ``ledger``: in the run that bears that time, or else in a new one.
+
+    Runs below ``first_own_run`` were taken over from another ledger, and are never resumed.
+    """
+    ledger = ledger.coalesce(1)
+    [(run_id, n_damaged)] = ledger.agg(
+        _run_number(as_of, first_own_run), F.count("*") - F.least(*map(F.count, ledger.columns))
+    ).collect()
     if n_damaged:
         raise ValueError("the ledger has rows with null values; is this the right table?")
-    return Run(run_id, previous, last_earlier_id or 0, as_of)
+    [(previous, last_earlier_id, recorded)] = ledger.agg(
+        previous_run_id(run_id),
+        F.max(F.when(F.col("run_id") < run_id, F.col("id"))),
+        F.collect_set(F.when(F.col("run_id") == run_id, F.col("table_name"))),
+    ).collect()
+    return Run(run_id, previous, last_earlier_id or 0, as_of, frozenset(recorded))
 
 
 def ledger_entries(counts: DataFrame, run: Run, spec: AuditSpec = DNS_STORE) -> DataFrame:
@@ -208,3 +229,14 @@ def monthly_gauge(ledger: DataFrame, table: str = DNS_STORE.gauge) -> DataFrame:
     follows_directly = F.lag("month").over(in_order) == F.add_months("month", -1)
     change = F.when(follows_directly, F.col("n_rows") - F.lag("n_rows").over(in_order))
     return monthly.select("month", "run_id", "n_rows", change.alias("change"))
+
+
+def latest_run_counts(ledger: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each of ``names``: its ``n_entries``, and the ``next_run_id`` and ``previous_rows`` of the next audit."""
+    per_table = previous_counts(ledger, names).groupBy("table_name").agg(
+        F.sum("n_entries").alias("n_entries"),
+        (F.max("run_id") + 1).alias("next_run_id"),
+        F.max_by("current_rows", "run_id").alias("previous_rows"),
+    )
+    wanted = ledger.sparkSession.range(1).select(one_row_each(names).alias("table_name"))
+    return wanted.join(per_table, "table_name", "left").fillna({"n_entries": 0, "next_run_id": 1, "previous_rows": 0})

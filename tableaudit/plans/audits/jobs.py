@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.operators.checks import HISTORY as HISTORY_CHECK
-from tableaudit.operators.checks import findings_report
+from tableaudit.operators.checks import content_rules, findings_report
 from tableaudit.operators.ledger import monthly_gauge, next_run_id
 from tableaudit.operators.volume import TOLERANCE, baseline_volume, check_volume, proportional_volume
 from tableaudit.periods import Period, utc_date
-from tableaudit.plans.audits.counting import preview_run
-from tableaudit.plans.audits.daily import AuditOptions, AuditRecords, health_findings, run_daily_audit
+from tableaudit.plans.audits.counting import Census, preview_run
+from tableaudit.plans.audits.daily import health_findings, run_daily_audit
 from tableaudit.plans.audits.monthly import judge_volumes, run_monthly_audit
+from tableaudit.plans.audits.records import AuditRecords
 from tableaudit.plans.defaults import AUDIT_TIME, HISTORY
 from tableaudit.sources.tables import load_tables
 from tableaudit.sources.workspace import fresh_folder
@@ -23,13 +24,13 @@ def daily_audit(
 ) -> DataFrame:
     """Run the whole run-to-run audit, and give each table's counts, verdict and number of broken sets.
 
-    The run follows the last one in the store's ledger. That ledger is copied to ``out_dir``, where the new
-    counts, the findings and the ids of the broken sets are stored.
+    The store's ledger is copied to ``out_dir``, where the new counts, the findings and the ids of the broken sets
+    are stored. The run follows the last one there, unless an audit into ``out_dir`` already had this ``as_of``.
     """
     tables = load_tables(spark, data_dir)
     records = AuditRecords(spark, out_dir or fresh_folder(spark, "daily-audit"))
     records.adopt_ledger(tables.ledger)
-    return run_daily_audit(tables, records, as_of, run_id=next_run_id(tables.ledger)).report.drop("status")
+    return run_daily_audit(tables, records, as_of, first_own_run=next_run_id(tables.ledger)).report.drop("status")
 
 
 def daily_audit_first_run(
@@ -52,10 +53,10 @@ def daily_audit_findings(
     """Store and list the outcome of every growth, freshness and link check, without recording any counts."""
     tables = load_tables(spark, data_dir)
     records = AuditRecords(spark, out_dir or fresh_folder(spark, "audit-findings"))
-    run, summary = preview_run(tables, tables.spec.checked, as_of)
-    findings = health_findings(tables, summary, as_of, AuditOptions())
-    records.store_findings(findings_report(run.run_id, findings), run)
-    stored = records.findings.read().join(summary, ["run_id", "table_name"])
+    census = Census(tables, content_rules(as_of, tables.spec))
+    run, summary = preview_run(census, tables.spec.checked, as_of)
+    records.store(run, findings_report(run.run_id, health_findings(census, summary)))
+    stored = records.current_findings().join(summary, ["run_id", "table_name"])
     return stored.select("check_name", "table_name", "inserted", "status")
 
 

@@ -1,27 +1,33 @@
 """Named jobs on how sets, child rows and link rows fit together."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.functions.status import SKIPPED
-from tableaudit.operators import integrity, joins
+from tableaudit.operators import imports, integrity, joins
 from tableaudit.operators.checks import integrity_findings, integrity_gate
 from tableaudit.operators.components import tangled_links
-from tableaudit.operators.filters import in_period, lookup_keys
+from tableaudit.operators.filters import in_period, latest_rows, lookup_keys, with_keys
 from tableaudit.operators.sampling import draw_until
+from tableaudit.operators.skew import hot_keys_of_each
 from tableaudit.periods import Period
-from tableaudit.plans.audits.counting import preview_run
-from tableaudit.plans.audits.scope import Scope, recent_windows, set_outcomes
+from tableaudit.plans.audits.counting import Census, preview_run
+from tableaudit.plans.audits.scope import Scope, set_outcomes
 from tableaudit.plans.defaults import AUDIT_TIME, SEED
 from tableaudit.sources.frames import literal_frame, union_all
-from tableaudit.sources.schemas import FLAG, LONG, TEXT, table_schema
-from tableaudit.sources.tables import Tables, load_tables
-from tableaudit.sources.workspace import materialize
+from tableaudit.sources.schemas import FLAG, LONG, SETS, TEXT, table_schema
+from tableaudit.sources.stores import publish
+from tableaudit.sources.tables import EARLIER_PREFIX, Tables, load_tables
+from tableaudit.sources.workspace import fresh_folder, materialize
 from tableaudit.spec import Side
 
 OUTCOMES = table_schema(table_name=TEXT, id=LONG, outcome=TEXT, linked=FLAG)
+SAMPLE_SET_ID = 59_753
+PROBED_NEWEST = 100
 
 
 def payload_integrity_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +51,11 @@ def recent_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     If a set table lost rows, the recent sets cannot be told, and each table gets one SKIPPED row.
     """
     tables = load_tables(spark, data_dir)
-    _, summary = preview_run(tables, tables.spec.set_tables, AUDIT_TIME)
+    census = Census(tables)
+    _, summary = preview_run(census, tables.spec.set_tables, AUDIT_TIME)
     if (inserted := integrity_gate(summary, tables.spec)) is None:
         return literal_frame(spark, [(table, None, SKIPPED, None) for table in tables.spec.set_tables], OUTCOMES)
-    return set_outcomes(tables, Scope(recent_windows(tables, inserted)))
+    return set_outcomes(tables, Scope(census.recent_windows(inserted)))
 
 
 def sampled_integrity_check(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -114,40 +121,103 @@ def link_tangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tangled_links(load_tables(spark, data_dir).links)
 
 
-def set_payload_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every live and archived set with the records in the payload table that its type selects."""
-    tables = load_tables(spark, data_dir)
+def set_payload_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
+    """Pair live and archived sets, all or those of ``set_ids``, with the records in the table their type selects."""
+    tables = of_sets(load_tables(spark, data_dir), set_ids)
+    payloads = [tables.stacked(side.payloads) for side in tables.spec.sides]
     return union_all(
-        joins.payload_join(tables[side.sets], tables.stacked(side.payloads), side) for side in tables.spec.sides
+        joins.payload_join(tables[side.sets], payload, side, hot)
+        for side, payload, hot in zip(tables.spec.sides, payloads, hot_keys_of_each(payloads, "set_id"), strict=True)
     ).select("table_name", "set_id", "zone_id", "rr_type", "payload_id", "rdata")
 
 
-def signed_payload_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every combination of a live or archived set, one of its records and one of its signatures."""
-    tables = load_tables(spark, data_dir)
-
-    def combinations(side: Side) -> DataFrame:
-        sets, payload = tables[side.sets].select("id", "rr_type"), tables.stacked(side.payloads, "id", "set_id")
-        return joins.signed_join(sets, payload, tables[side.signatures], side)
-
-    combined = union_all(map(combinations, tables.spec.sides))
-    return combined.select("table_name", "set_id", "rr_type", "payload_id", "signature_id")
+def signed_payload_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
+    """List every combination of a set, one of its records and one of its signatures; or only those of ``set_ids``."""
+    tables = of_sets(load_tables(spark, data_dir), set_ids)
+    sides = tables.spec.sides
+    children = [(tables.stacked(side.payloads, "id", "set_id"), tables[side.signatures]) for side in sides]
+    hot = iter(joins.crowded_sets([rows for pair in children for rows in pair]))
+    return union_all(
+        joins.signed_join(tables[side.sets].select("id", "rr_type"), *pair, side, (next(hot), next(hot)))
+        for side, pair in zip(sides, children, strict=True)
+    ).select("table_name", "set_id", "rr_type", "payload_id", "signature_id")
 
 
-def archive_link_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair archived sets with their link rows, recovering each one's former live id and its sightings."""
-    tables = load_tables(spark, data_dir)
-    paired = joins.link_join(tables.archive, tables.links)
+def archive_link_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
+    """Pair archived sets, all or those of ``set_ids``, with their link rows: former live ids and sightings."""
+    tables = of_sets(load_tables(spark, data_dir), set_ids)
+    paired = joins.link_join(tables.archive, with_keys(tables.links, "exp_set_id", set_ids))
     return paired.select("link_id", "exp_set_id", "set_id", "seen", "zone_id", "rr_type")
 
 
-def set_lookup(spark: SparkSession, data_dir: str, day: date = date(2019, 7, 16)) -> DataFrame:
-    """Fetch the type of every live and archived set that one day's link rows name."""
-    tables = load_tables(spark, data_dir)
-    sightings = in_period(tables.links, "seen", Period.day(day))
+def set_lookup(
+    spark: SparkSession, data_dir: str, day: date = date(2019, 7, 16), set_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Fetch the type of every live and archived set that one day's link rows name, or else of ``set_ids``."""
+    tables = of_sets(load_tables(spark, data_dir), set_ids)
 
     def look_up(side: Side) -> DataFrame:
-        wanted = sightings.select("set_id" if side == tables.spec.live else "exp_set_id")
+        if set_ids is None:
+            wanted = in_period(tables.links, "seen", Period.day(day)).select(tables.spec.link_column(side))
+        else:
+            wanted = _id_list(spark, set_ids)
         return lookup_keys(tables[side.sets], wanted).select("id", "found", "rr_type")
 
     return tables.per_side(look_up)
+
+
+def set_probe(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
+    """Examine set ids on both sides: whether each set exists, and its records, signatures and link rows.
+
+    Without ``set_ids``, it takes a sample id and each set table's lowest and 100 highest ids.
+    """
+    tables = load_tables(spark, data_dir)
+    set_ids = _edge_ids(tables) if set_ids is None else set_ids
+    narrowed = of_sets(tables, set_ids)
+
+    def probe(side: Side) -> DataFrame:
+        sets = lookup_keys(narrowed[side.sets], _id_list(spark, set_ids))
+        sightings = with_keys(tables.links.select(tables.spec.link_column(side)).toDF("id"), "id", set_ids)
+        return integrity.probe_sets(sets, narrowed.stacked(side.children, "set_id"), sightings, side)
+
+    return tables.per_side(probe)
+
+
+def snapshot_row_diff(
+    spark: SparkSession, data_dir: str, earlier_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Compare two imports of the set tables, naming each set that was added, changed, archived or lost.
+
+    The earlier import is the data folder ``earlier_dir``, or else the ``prev_`` tables in ``data_dir``. The lost
+    rows are stored whole in ``out_dir``.
+    """
+    tables = load_tables(spark, data_dir)
+    earlier = load_tables(spark, earlier_dir or data_dir)
+    prefix = "" if earlier_dir else EARLIER_PREFIX
+    differences = tables.per_side(lambda side: imports.row_differences(earlier[prefix + side.sets], tables[side.sets]))
+    changes = imports.with_successors(materialize(differences, "import-differences"), tables.links, tables.spec)
+    lost = changes.where(F.col("change") == imports.LOST).select("table_name", *SETS.names)
+    publish(lost, out_dir or fresh_folder(spark, "lost-sets"))
+    return changes.select("table_name", "id", "change", "exp_set_id", *SETS.names[1:], "changed_columns")
+
+
+def of_sets(tables: Tables, set_ids: Sequence[int] | None) -> Tables:
+    """The store with only the sets of these ids, on either side, and their child rows; the whole store for None."""
+    spec = tables.spec
+    keys = dict.fromkeys(tables.by_source(spec.set_tables), "id")
+    keys |= dict.fromkeys(tables.by_source(spec.live.children + spec.archive.children), "set_id")
+
+    def open_source(source: str) -> DataFrame:
+        return with_keys(tables.open(source), keys[source], set_ids) if source in keys else tables.open(source)
+
+    return replace(tables, open=open_source)
+
+
+def _id_list(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+    return literal_frame(spark, [(id_,) for id_ in ids], "id long")
+
+
+def _edge_ids(tables: Tables) -> list[int]:
+    ids = [tables[name].select("id") for name in tables.spec.set_tables]
+    edges = union_all(edge for rows in ids for edge in (rows.orderBy("id").limit(1), latest_rows(rows, PROBED_NEWEST)))
+    return [SAMPLE_SET_ID, *(row.id for row in edges.collect())]

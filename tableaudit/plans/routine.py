@@ -5,9 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableaudit.plans.audits.daily import AuditOptions, AuditRecords, run_daily_audit
+from tableaudit.plans.audits.daily import AuditOptions, run_daily_audit
+from tableaudit.plans.audits.records import AuditRecords
 from tableaudit.plans.transfers.database_import import import_tables
 from tableaudit.plans.transfers.exports import merge_zone_counts
+from tableaudit.plans.transfers.ledgers import record_run_in_database
 from tableaudit.plans.transfers.run_log import run_log_append, run_record
 from tableaudit.sources.database import Database
 from tableaudit.sources.schemas import SETS
@@ -30,13 +32,18 @@ def audit(
 ) -> DataFrame:
     """Run the daily audit, add its counts, findings and broken sets to the store, and return the findings.
 
-    With ``database_file``, the tables are read straight from that database and not from ``store_dir``.
+    With ``database_file``, that database counts its tables itself, and only the recent sets are fetched from it.
     """
     tables = _database(database_file).tables(spark) if database_file else load_tables(spark, store_dir)
     options = AuditOptions(match_year, all_sets, sample_size, seed)
     return run_daily_audit(tables, AuditRecords(spark, store_dir), as_of, options).findings
 
 
+def count_in_database(spark: SparkSession, database_file: str, *, as_of: datetime) -> DataFrame:
+    """Have a SQL database count its tables, and append the counts to its own ledger as a new run."""
+    return record_run_in_database(spark, _database(database_file), as_of)
+
+
 def import_database(spark: SparkSession, database_file: str, store_dir: str) -> DataFrame:
     """Copy the monitored tables from a SQL database into the store, and account for every row."""
     return import_tables(spark, _database(database_file), store_dir)

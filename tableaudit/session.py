@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library works in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,29 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# An aggregate without groups has nothing to adapt, and runs as one job instead of two without adaptation.
+WHOLE_TABLE_AGGREGATES = {"spark.sql.adaptive.enabled": "false"}
+# Likewise for a query whose shuffles hold only a row or two for each monitored table.
+FEW_ROWS = {**WHOLE_TABLE_AGGREGATES, "spark.sql.shuffle.partitions": "1"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tableaudit").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the queries that start inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

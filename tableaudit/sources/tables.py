@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ from tableaudit.spec import DNS_STORE, AuditSpec, Side
 
 LEDGER = "count_ledger"
 SUBMITTED_LINES = "hopper_lines"
+# Before a set table's name, this names the copy of it that an earlier import left in the data folder.
+EARLIER_PREFIX = "prev_"
+
+
+class TableFigures(NamedTuple):
+    """A table's rows with an id, its highest id and, if a condition was given, the rows that match it."""
+
+    n_rows: int
+    max_id: int | None
+    n_matching: int | None = None
 
 
 @dataclass(frozen=True)
@@ -28,12 +39,14 @@ class Tables:
         spec: The monitored tables.
         bundles: For tables that share a source with others, that source. Its ``table_name`` column tells
             them apart. Every other table is a source of its own.
+        measure: If the store can count by itself: gives a table's figures, for its name and a SQL condition.
     """
 
     spark: SparkSession
     open: Callable[[str], DataFrame]
     spec: AuditSpec = DNS_STORE
     bundles: Mapping[str, str] = field(default_factory=dict)
+    measure: Callable[[str, str | None], TableFigures] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stacked([name]).drop("table_name") if name in self.bundles else self.open(name)
@@ -110,6 +123,7 @@ def declared_schemas(spec: AuditSpec = DNS_STORE) -> dict[str, StructType]:
     """The schema of every table and shared source of a store."""
     declared = {
         **dict.fromkeys(spec.set_tables, schemas.SETS),
+        **{EARLIER_PREFIX + table: schemas.SETS for table in spec.set_tables},
         **dict.fromkeys(spec.live.children + spec.archive.children, schemas.CHILD_ROWS),
         **dict.fromkeys(spec.tracked, schemas.RUN_LOG),
         **dict.fromkeys(spec.stats, schemas.STATS),

@@ -84,6 +84,10 @@ class AuditSpec:
         """The root and its twin."""
         return self.live.sets, self.archive.sets
 
+    def link_column(self, side: Side) -> str:
+        """The column of the link table that names a side's sets."""
+        return "set_id" if side == self.live else "exp_set_id"
+
     @property
     def twins(self) -> dict[str, str]:
         """The twin of each live table."""

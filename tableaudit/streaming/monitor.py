@@ -1,12 +1,12 @@
 """Starting, stopping and resuming a streaming query whose result is a stored table."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tableaudit.session import session_settings
 from tableaudit.sources.stores import KeyedTable
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -54,7 +54,7 @@ class Monitor:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``; without one, stop once all input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_settings(self.spark, self.settings):
+        with session_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_progress")
 
     def catch_up(self) -> DataFrame:
@@ -63,22 +63,6 @@ class Monitor:
         return self.read()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def keep_totals(
     totals: DataFrame, path: str, keys: Sequence[str], settings: Mapping[str, str], keep_if: str | None = None
 ) -> Monitor:

@@ -34,6 +34,11 @@ def test_a_run_with_the_same_audit_time_is_resumed(ledger):
     assert (resumed.run_id, resumed.previous_run_id) == (8, 3)
 
 
+def test_an_inherited_run_is_not_resumed_even_if_it_bears_the_audit_time(ledger):
+    run = locate_run(ledger((3, "rr", 1), ts=NOW), AUDIT_TIME, first_own_run=4)
+    assert (run.run_id, run.previous_run_id, run.recorded) == (4, 3, frozenset())
+
+
 def test_an_old_run_that_is_retried_keeps_its_number(ledger):
     overtaken = ledger((3, "rr", 1), ts=NOW).union(ledger((4, "rr", 1), ts=NOW + 60))
     assert next_run_id(overtaken, AUDIT_TIME) == 3

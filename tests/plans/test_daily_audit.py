@@ -6,13 +6,16 @@ from unittest.mock import Mock
 import pytest
 
 from tableaudit import DNS_STORE, AuditSpec, Side, Tables, load_tables
+from tableaudit.operators.activity import linked_count
 from tableaudit.operators.ledger import locate_run
-from tableaudit.plans.audits.counting import record_counts
-from tableaudit.plans.audits.daily import AuditOptions, AuditRecords, run_daily_audit
+from tableaudit.plans.audits.counting import Census, record_counts
+from tableaudit.plans.audits.daily import AuditOptions, run_daily_audit
+from tableaudit.plans.audits.jobs import daily_audit, daily_audit_findings
+from tableaudit.plans.audits.records import AuditRecords
 from tableaudit.plans.defaults import AUDIT_TIME
 from tableaudit.sources.errors import READ_ERRORS, SourceError
-from tests.support.comparing import keyed, rows_of
-from tests.support.stores import NOW, ledger_rows, write_store
+from tests.support.comparing import counting_jobs, keyed, rows_of
+from tests.support.stores import DAY, NOW, at, ledger_rows, write_store
 
 # Since the last run, one set came and one was archived. Live sets 1 and 9 and archived set 2 lack their payload,
 # and archived set 2 its link; of these, live set 1 is too old to be recent.
@@ -44,7 +47,7 @@ def stored(records):
 
 
 def faults(records):
-    return set(rows_of(records.broken_sets.read(), "table_name", "id", "fault"))
+    return set(rows_of(records.current_broken_sets(), "table_name", "id", "fault"))
 
 
 def statuses(result, check):
@@ -56,7 +59,7 @@ def test_an_audit_stores_counts_findings_and_broken_sets_and_a_retry_adds_nothin
 
     new_counts = keyed(records.ledger.read().where("run_id = 2"), "table_name", "id", "ts")
     assert new_counts == {table: (19 + place, NOW) for place, table in enumerate(DNS_STORE.tables, 1)}
-    assert rows_of(records.findings.read()) == rows_of(result.findings)
+    assert rows_of(records.current_findings()) == rows_of(result.findings)
     assert statuses(result, "stats_growth") == dict.fromkeys(DNS_STORE.stats, "WARN")
     assert faults(records) == RECENT_FAULTS
 
@@ -80,13 +83,67 @@ def test_a_restart_counts_only_what_the_stopped_run_left_out(spark, store, recor
     files_before = {path: path.read_bytes() for path in Path(records.ledger.path).glob("*.parquet")}
 
     watched = replace(tables, open=Mock(wraps=tables.open))
-    record_counts(watched, records.ledger, locate_run(records.ledger.read(), AUDIT_TIME))
+    record_counts(Census(watched), records.ledger, locate_run(records.ledger.read(), AUDIT_TIME))
 
     watched.open.assert_called_once_with("zones")
     assert rows_of(records.ledger.read(), "run_id") == {(1,): 19, (2,): 19}
     assert all(path.read_bytes() == content for path, content in files_before.items())
 
 
+def test_a_later_audit_into_the_same_folder_counts_again_and_repeating_either_adds_nothing(spark, store, tmp_path):
+    out_dir, next_day = str(tmp_path / "audits"), AUDIT_TIME + timedelta(days=1)
+    grown = write_store(tmp_path / "grown", **{**STORE, "rrset": [dict(id=id_) for id_ in range(1, 10)]})
+    daily_audit(spark, store, AUDIT_TIME, out_dir)
+    report = daily_audit(spark, grown, next_day, out_dir)
+    assert keyed(report, "table_name", "run_id", "current_rows", "previous_rows")["rrset"] == (3, 9, 3)
+
+    records = AuditRecords(spark, out_dir)
+    live_counts = records.ledger.read().where("table_name = 'rrset' AND run_id > 1")
+    assert keyed(live_counts, "run_id", "ts", "n_rows") == {2: (NOW, 3), 3: (NOW + DAY, 9)}
+    before = stored(records)
+    daily_audit(spark, store, AUDIT_TIME, out_dir)
+    daily_audit(spark, grown, next_day, out_dir)
+    assert stored(records) == before
+
+
+def test_a_retry_after_the_tables_changed_leaves_one_finding_per_check(spark, store, tmp_path):
+    out_dir = str(tmp_path / "audits")
+    childless = write_store(tmp_path / "childless", **{**STORE, "payload": [], "exp_payload": []})
+    for data_dir, root_growth in ((childless, "FAIL"), (store, "PASS")):
+        findings = daily_audit_findings(spark, data_dir, out_dir=out_dir).collect()
+        assert len(findings) == 32
+        assert [row.status for row in findings if row.check_name == "root_growth"] == [root_growth]
+
+
+def test_a_retry_after_a_repair_leaves_no_stale_finding_or_broken_set(spark, records, tmp_path):
+    damaged = write_store(tmp_path / "damaged", **STORE, exp_rrsig=None)
+    run_daily_audit(load_tables(spark, damaged), records, AUDIT_TIME)
+    assert {("ERROR",), ("SKIPPED",)} < set(rows_of(records.current_findings(), "status"))
+
+    relinked = [dict(id=id_, seen=NOW, exp_set_id=id_) for id_ in (1, 2)]
+    repaired = write_store(tmp_path / "repaired", **{**STORE, "rrset_exp_rel": relinked})
+    result = run_daily_audit(load_tables(spark, repaired), records, AUDIT_TIME)
+    assert rows_of(records.current_findings()) == rows_of(result.findings)
+    assert set(rows_of(result.findings, "status")) == {("PASS",), ("WARN",), ("FAIL",)}
+    assert faults(records) == RECENT_FAULTS - {("exp_rrset", 2, "UNLINKED")}
+
+
+@pytest.mark.parametrize(("match_year", "observed"), [(False, 3), (True, 1)])
+def test_the_link_figure_covers_every_year_unless_the_year_must_match(spark, records, tmp_path, match_year, observed):
+    times = ("2017-08-01", "2018-08-31 23:59:59", "2018-09-01", "2019-08-02")
+    links = [dict(id=id_, seen=at(seen), exp_set_id=1) for id_, seen in enumerate(times)]
+    tables = load_tables(spark, write_store(tmp_path / "linked", **{**STORE, "rrset_exp_rel": links}))
+    findings = run_daily_audit(tables, records, AUDIT_TIME, AuditOptions(match_year=match_year)).findings
+    assert findings.where("check_name = 'link_populated'").first().observed == observed
+    assert linked_count(tables.links, month=8).first().n_linked == 3
+
+
+def test_an_audit_takes_few_spark_jobs(spark, sample_dir):
+    with counting_jobs(spark) as jobs:
+        daily_audit(spark, sample_dir).collect()
+    assert len(jobs) <= 28
+
+
 def test_the_first_run_creates_the_ledger_and_makes_no_check(spark, store, tmp_path):
     records = AuditRecords(spark, str(tmp_path / "new"))
     result = run_daily_audit(load_tables(spark, store), records, AUDIT_TIME)

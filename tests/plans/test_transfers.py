@@ -6,14 +6,19 @@ from pathlib import Path
 import pytest
 
 from tableaudit import DNS_STORE, load_tables
+from tableaudit.operators.checks import content_rules
 from tableaudit.plans import routine
+from tableaudit.plans.audits.counting import Census
 from tableaudit.plans.audits.jobs import daily_audit_findings
+from tableaudit.plans.audits.monthly import run_monthly_audit
+from tableaudit.plans.audits.records import AuditRecords
 from tableaudit.plans.defaults import AUDIT_TIME
 from tableaudit.plans.equivalent_sql import equivalent_sql
 from tableaudit.plans.quality.jobs import set_validation_quarantine
 from tableaudit.plans.transfers.database_import import import_tables
 from tableaudit.plans.transfers.exports import merge_zone_counts
 from tableaudit.plans.transfers.intake import load_zone_lists, merge_new_zones
+from tableaudit.plans.transfers.ledgers import record_run_in_database, take_over_ledger
 from tableaudit.plans.transfers.run_log import run_log_append, run_record
 from tableaudit.sources.database import Database
 from tableaudit.sources.errors import SourceError
@@ -21,7 +26,7 @@ from tableaudit.sources.schemas import CHILD_ROWS
 from tableaudit.sources.versions import latest_path
 from tests.support.comparing import keyed, rows_of, sql_rows
 from tests.support.databases import private_database
-from tests.support.stores import AwkwardStore, at
+from tests.support.stores import NOW, AwkwardStore, at, write_store
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +67,9 @@ def test_an_unreachable_database_fails_clearly_without_showing_the_password(spar
     with pytest.raises(SourceError, match="cannot read rrset from the database") as raised:
         import_tables(spark, database, str(tmp_path))
     assert secret not in "".join(traceback.format_exception(raised.value)) + repr(database)
+    with pytest.raises(SourceError, match="cannot read count_ledger from the database") as raised:
+        record_run_in_database(spark, database, AUDIT_TIME)
+    assert secret not in "".join(traceback.format_exception(raised.value))
 
 
 def test_a_table_name_cannot_carry_sql():
@@ -87,6 +95,44 @@ def test_a_database_can_be_audited_in_place_against_its_own_ledger(spark, store,
     assert expected < set(rows_of(findings, "check_name", "table_name", "status"))
 
 
+@pytest.mark.parametrize("match_year", [False, True])
+def test_the_database_works_out_the_same_figures_without_any_table_being_fetched(spark, store, database, match_year):
+    rules = content_rules(AUDIT_TIME, match_year=match_year)
+    in_database = Census(replace(database.tables(spark), open=pytest.fail), rules)
+    from_files = Census(load_tables(spark, store), rules)
+    for census in (in_database, from_files):
+        census.take_or_fail(DNS_STORE.tables)
+    assert in_database.figures == from_files.figures
+    assert all(from_files.figures[table].n_matching for table in rules)
+
+
+def test_a_ledger_under_the_databases_own_names_is_continued_and_taken_over(spark, tmp_path):
+    names = {"zones": "ZONES", "rrset": "RRSET"}
+    counts = [("ZONES", "05-09", 10), ("ZONES", "06-30", 20), ("ZONES", "07-01", 31), ("RRSET", "07-01", 7)]
+    ledger = [
+        dict(id=id_, run_id=min(id_, 3), table_name=table, ts=at(f"2019-{day}"), n_rows=n_rows)
+        for id_, (table, day, n_rows) in enumerate(counts, 1)
+    ]
+    live = [dict(id=id_, first_seen=at("2019-06-01")) for id_ in range(1, 601)]
+    zones = [dict(id=id_) for id_ in range(40)]
+    files = load_tables(spark, write_store(tmp_path / "files", count_ledger=ledger, rrset=live, zones=zones))
+    with private_database(files) as plain:
+        database = replace(plain, table_names=names)
+        run = record_run_in_database(spark, database, AUDIT_TIME)
+        figures = keyed(run, *run.columns)
+        assert (figures["rrset"], figures["ds"]) == ((4, NOW, 600, 600, 7), (4, NOW, 0, None, 0))
+        assert keyed(plain.tables(spark).ledger.where("run_id = 4"), "table_name", "id")["ZONES"] == 4 + 19
+
+        records = AuditRecords(spark, str(tmp_path / "store"))
+        found = take_over_ledger(plain.tables(spark).ledger, names, records, AUDIT_TIME)
+        assert rows_of(records.ledger.read()) == rows_of(database.tables(spark).ledger)
+
+    found = keyed(found, *found.columns)
+    assert (found["zones"], found["ds"]) == (("ZONES", 4, 5, 40, 40, 20), ("ds", 1, 5, 0, None, None))
+    monthly = run_monthly_audit(files.live, records.ledger.read(), AUDIT_TIME.date())
+    assert rows_of(monthly, "expected_lo", "expected_hi") == {(300, 500): 1}
+
+
 def test_an_imported_store_can_be_audited_and_keeps_its_ledger_beside_the_copies(spark, database, tmp_path):
     settings_file, store_dir = tmp_path / "database.toml", str(tmp_path / "store")
     settings_file.write_text(f'url = "{database.url}"\n')

@@ -1,14 +1,16 @@
 """Comparing a DataFrame with plain rows or with the result of SQL."""
 
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
@@ -16,6 +18,13 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """Check all rows, in any order. Timestamps are expected as epoch seconds."""
+    times = {name: frame[name].cast("long") for name, kind in frame.dtypes if kind == "timestamp"}
+    actual, wanted = rows_of(frame.withColumns(times)), Counter(expected)
+    assert actual == wanted, f"unexpected {list(actual - wanted)}, missing {list(wanted - actual)}"
+
+
 def keyed(frame: DataFrame, key: str, *columns: str) -> dict:
     """The value of one column, or the tuple of several, by a column whose values must not repeat."""
     rows = frame.select(key, *columns).collect()
@@ -31,6 +40,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with each Parquet file of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

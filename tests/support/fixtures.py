@@ -41,6 +41,8 @@ def frame(spark: SparkSession) -> Callable[[StructType | str, Sequence[tuple]],
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The middle-sized sample store."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample store sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -14,6 +14,7 @@ from tableaudit import DNS_STORE
 from tableaudit.periods import SECONDS_PER_DAY as DAY
 from tableaudit.periods import epoch_seconds
 from tableaudit.plans.defaults import AUDIT_TIME
+from tableaudit.sources.schemas import LINKS, SETS
 from tableaudit.sources.tables import declared_schemas, standard_bundles
 
 NOW = epoch_seconds(AUDIT_TIME)
@@ -40,6 +41,16 @@ def write_store(folder: Path, **sources: Sequence[Mapping] | None) -> str:
     return str(folder)
 
 
+def set_rows(*rows: tuple) -> list[dict]:
+    """Sets from the id, zone, type, first and last sighting of each."""
+    return [dict(zip(SETS.names, row, strict=True)) for row in rows]
+
+
+def link_rows(*rows: tuple) -> list[dict]:
+    """Link rows from the id, time, live id and archive id of each."""
+    return [dict(zip(LINKS.names, row, strict=True)) for row in rows]
+
+
 def ledger_rows(*runs: Mapping[str, int]) -> list[dict]:
     """A ledger of daily runs, numbered from 1 and ending the day before the audit time."""
     entries = [(run_id, table, count) for run_id, run in enumerate(runs, 1) for table, count in run.items()]
