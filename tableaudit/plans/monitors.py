@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from tableaudit.sources.schemas import LEDGER
 from tableaudit.sources.stores import read_parquet
 from tableaudit.sources.tables import stream_tables
-from tableaudit.sources.text import stream_lines
 from tableaudit.streaming import activity, alerts, counters, integrity
 from tableaudit.streaming.monitor import Monitor
 
@@ -63,4 +62,4 @@ def watch_ledger_losses(spark: SparkSession, inbox: str, out_dir: str) -> Monito
 
 def watch_zone_lists(spark: SparkSession, inbox: str, out_dir: str) -> Monitor:
     """Take in the names of the text files that are dropped anywhere under ``inbox``, each name once."""
-    return activity.name_intake(stream_lines(spark, inbox), out_dir)
+    return activity.name_intake(spark, inbox, out_dir)

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on whatever storage the session is set up for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(hadoop_path)]
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def hidden_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders from ``path`` down that hold data and whose names start with ``_`` or ``.``."""
+    storage, _ = resolve(spark, path)
+
+    def matching(pattern: str) -> list:
+        return storage.globStatus(resolve(spark, pattern)[1]) or []
+
+    found, level = [], literal_path(path.rstrip("/"))
+    if is_file(spark, path):
+        found += matching(level) if path.rpartition("/")[2].startswith(("_", ".")) else []
+    while len(matching(f"{level}/*")):
+        found += matching(f"{level}/[_.]*")
+        level += "/*"
+    named = (status.getPath() for status in found if not status.getPath().getName().endswith(".crc"))
+    return sorted(each.toString() for each in named if storage.getContentSummary(each).getLength())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     storage, hadoop_path = resolve(spark, path)

@@ -1,16 +1,21 @@
 """The Parquet tables that jobs keep between runs. Each kind takes a repeated write without harm."""
 
+import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tableaudit.sources.filesystem import exists, is_file
+from tableaudit.sources.filesystem import exists, is_file, list_names
 from tableaudit.sources.frames import literal_frame
 from tableaudit.sources.versions import Version, VersionedFolder
 
+ID_BLOCK_BITS = 22
+ID_BLOCKS = 1024
+BLOCK_FOLDER = re.compile(r"block=(\d+)")
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read Parquet with a declared schema. Damaged files fail, even where the session would skip them."""
@@ -103,8 +108,13 @@ class KeyedTable:
     """A table of one row per key, whose updates cost only as much as the rows they change.
 
     An upsert stores just the changed rows, and a read keeps each key's newest. After ``compact_every``
-    upserts the current rows are written out together, which bounds the work of a read. A key whose newest
-    row is false in the ``keep_if`` column has been removed.
+    upserts the current rows are written out together, which bounds the work of a read.
+
+    Args:
+        keep_if: A column; a key whose newest row is false there has been removed.
+        counter: If given, the only column besides the keys. Upserts add to it, and a key is removed at 0.
+        blocked_by: An id among the keys. Rows lie in a folder for each ``id_block`` of it, so that a read can
+            leave the other blocks alone.
     """
 
     CHANGES, COMPACTED = "changes", "compacted"
@@ -117,45 +127,72 @@ class KeyedTable:
         keys: Sequence[str],
         keep_if: str | None = None,
         compact_every: int = 32,
+        counter: str | None = None,
+        blocked_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.keys = keys
+        self.keys = list(keys)
         self.keep_if = keep_if
         self.compact_every = compact_every
+        self.counter = counter
+        self.blocked_by = blocked_by
         self.folder = VersionedFolder(spark, path)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys are in ``only``."""
-        rows = self._current_rows(only)
+    def read(self, only: DataFrame | None = None, blocks: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or just those in ``blocks`` that agree with a row of ``only``, which has key columns."""
+        rows = self._current_rows(only, blocks)
         return rows.drop(self.keep_if) if self.keep_if else rows
 
     def upsert(self, changes: DataFrame, batch: str = "") -> None:
         """Insert or replace one row per key, unless they come from a ``batch`` that was applied before."""
         label = f"{self.CHANGES}-{batch}" if batch else self.CHANGES
         if not (batch and self.folder.has(label)):
-            self._write(changes, label)
+            self._write(self._without_needless_removals(changes) if self.keep_if else changes, label)
         if len(self._current_versions()) > self.compact_every:
             self._write(self._current_rows(), self.COMPACTED)
 
-    def _current_rows(self, only: DataFrame | None = None) -> DataFrame:
+    def _without_needless_removals(self, changes: DataFrame) -> DataFrame:
+        present = self.read().select(*self.keys, F.lit(True).alias("_is_present"))
+        marked = changes.join(present, self.keys, "left")
+        return marked.where(F.col(self.keep_if) | F.col("_is_present")).drop("_is_present")
+
+    def _current_rows(self, only: DataFrame | None = None, blocks: Collection[int] | None = None) -> DataFrame:
         stored_schema = StructType([*self.schema, StructField("_version", LongType())])
-        paths = [version.path for version in self._current_versions()]
+        versions = self._current_versions()
+        paths = (path for version in versions for path in self._folders(version, blocks))
         rows = read_parquet(self.spark, stored_schema, *paths)
         if only is not None:
-            rows = rows.join(only, list(self.keys), "left_semi")
-        if len(paths) > 1:
+            rows = rows.join(only, only.columns, "left_semi")
+        if self.counter:
+            rows = rows.groupBy(self.keys).agg(F.sum(self.counter).alias(self.counter)).where(F.col(self.counter) != 0)
+        elif len(versions) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return (rows.where(self.keep_if) if self.keep_if else rows).select(*self.schema.names)
 
+    def _folders(self, version: Version, blocks: Collection[int] | None) -> list[str]:
+        if not self.blocked_by:
+            return [version.path]
+        stored = filter(None, map(BLOCK_FOLDER.fullmatch, list_names(self.spark, version.path)))
+        return [f"{version.path}/{name[0]}" for name in stored if blocks is None or int(name[1]) in blocks]
+
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.folder.publishing(label) as version:
-            number = F.lit(version.number).cast("long")
-            conform(rows, self.schema).withColumn("_version", number).write.parquet(version.path)
+            stamped = conform(rows, self.schema).withColumn("_version", F.lit(version.number).cast("long"))
+            if self.blocked_by:
+                blocked = stamped.withColumn("block", id_block(self.blocked_by)).hint("rebalance", "block")
+                blocked.write.partitionBy("block").parquet(version.path)
+            else:
+                stamped.write.parquet(version.path)
 
     def _current_versions(self) -> list[Version]:
         versions = self.folder.versions
         compacted = [place for place, version in enumerate(versions) if version.label == self.COMPACTED]
         return versions[max(compacted, default=0) :]
+
+
+def id_block(column: str) -> Column:
+    """One of ``ID_BLOCKS`` blocks for an id. Close ids share a block, so a batch of recent ids touches few."""
+    return F.pmod(F.shiftright(column, ID_BLOCK_BITS), F.lit(ID_BLOCKS))

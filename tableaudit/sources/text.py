@@ -1,33 +1,75 @@
 """Text files: lists of names coming in, and quoted CSV going out."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tableaudit.functions.names import first_field
+from tableaudit.sources.errors import SourceError
+from tableaudit.sources.filesystem import hidden_paths, literal_path
+from tableaudit.sources.frames import union_all
 from tableaudit.sources.inbox import inbox_reader
 from tableaudit.sources.versions import VersionedFolder
+from tableaudit.sources.workspace import materialize
 
 # Only a line feed ends a line. A carriage return is part of the text.
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# The endings of the files that Spark decompresses.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 CSV_NULL = r"\N"
 
 
 def load_lines(spark: SparkSession, path: str, column: str, constants: Mapping[str, object]) -> DataFrame:
     """One row per line of the files under ``path``: its first field as ``column``, and ``constants``.
 
-    Nothing is trimmed or unescaped. Only a byte order mark at the very start of a file is not text.
+    Nothing is trimmed or unescaped. A file that Spark would pass over for its name is an error.
     """
-    lines = spark.read.options(**LINE_OPTIONS).text(path)
+    refuse_hidden_files(spark, path)
     fixed = (F.lit(value).alias(name) for name, value in constants.items())
-    return lines.select(first_field("value").alias(column), *fixed)
+    return read_lines(spark, [path]).select(first_field("line").alias(column), *fixed)
 
 
-def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of each ``line`` of the text files that arrive under ``inbox``."""
-    return inbox_reader(spark).options(**LINE_OPTIONS).text(inbox).toDF("line")
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of the files under ``paths`` exactly as written. Large files are read in parallel.
+
+    Spark's line reader drops a U+FEFF that starts a file. Such a file shows by being larger than its lines, and its
+    first line gets the character back. Only in a compressed file can it not be told.
+    """
+    rows = spark.read.options(**LINE_OPTIONS).text([literal_path(path) for path in paths])
+    lines = rows.select(F.col("value").alias("line"), "_metadata.*")
+    # A file's last line may lack its line feed, which leaves two of the three bytes.
+    is_marked = F.max("file_size") - F.sum(F.octet_length("line") + 1) >= 2
+    files = lines.where(~F.col("file_path").rlike(COMPRESSED)).groupBy("file_path").agg(is_marked.alias("is_marked"))
+    marked = materialize(files.where("is_marked"), "marked-files")
+    if marked.isEmpty():
+        return lines.select("line")
+
+    placed = lines.select("line", "file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
+    openings = placed.where(F.col("file_block_start") == 0)
+    is_first = F.col("row") == F.min("row").over(Window.partitionBy("file_path"))
+    restored = F.when(is_first, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line")
+    return union_all(
+        [
+            openings.join(marked, "file_path", "left_semi").select(restored),
+            openings.join(marked, "file_path", "left_anti").select("line"),
+            placed.where(F.col("file_block_start") > 0).select("line"),
+        ]
+    )
+
+
+def refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Fail if anything with content under ``path`` has a name that makes Spark pass over it without a word."""
+    if hidden := hidden_paths(spark, path):
+        raise SourceError(f"names that start with _ or . cannot be loaded; rename or move {', '.join(hidden)}")
+
+
+def stream_paths(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the ``path`` of each file that arrives under ``inbox``. The files themselves are not read."""
+    return inbox_reader(spark).format("binaryFile").schema(BINARY_FILES).load(inbox).select("path")
 
 
 def export_csv(rows: DataFrame, path: str) -> str:

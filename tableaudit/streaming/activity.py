@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import day_of, was_updated
@@ -11,9 +11,11 @@ from tableaudit.functions.status import status_of
 from tableaudit.operators.intake import SUBMITTED
 from tableaudit.periods import SECONDS_PER_DAY, epoch_seconds
 from tableaudit.sources.schemas import FLAG, LONG, TEXT, table_schema
-from tableaudit.sources.stores import SnapshotTable
+from tableaudit.sources.stores import KeyedTable, SnapshotTable
+from tableaudit.sources.text import read_lines, refuse_hidden_files, stream_paths
 from tableaudit.streaming.monitor import SMALL_STATE, Monitor, keep_totals, large_state
 
+NAME_COUNTS = table_schema(name=TEXT, n_lines=LONG)
 SILENCES = table_schema(table_name=TEXT, silent_from=LONG, silent_until=LONG, silent_seconds=LONG, ongoing=FLAG)
 
 
@@ -40,11 +42,24 @@ def zone_activity(live: DataFrame, archive: DataFrame, path: str) -> Monitor:
     return keep_totals(totals, path, ["zone_id"], large_state(totals.sparkSession))
 
 
-def name_intake(lines: DataFrame, path: str) -> Monitor:
-    """Keep each submitted name once, exactly as it was written, with the number of lines that gave it."""
-    names = lines.select(first_field("line").alias("name")).where(F.col("name") != "")
-    totals = names.groupBy("name").agg(F.lit(SUBMITTED).alias("mon_reason"), F.count("*").alias("n_lines"))
-    return keep_totals(totals, path, ["name"], large_state(totals.sparkSession))
+def name_intake(spark: SparkSession, inbox: str, path: str) -> Monitor:
+    """Keep each name in the lists under ``inbox`` once, exactly as written, with the number of lines that gave it.
+
+    The stream names the new files, at most ``FILES_PER_BATCH`` at a time, and each batch adds their counts once.
+    """
+    table = KeyedTable(spark, path, NAME_COUNTS, ["name"], counter="n_lines")
+
+    def take_in(files: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files(spark, inbox)
+        if paths := [file.path for file in files.collect()]:
+            names = read_lines(spark, paths).select(first_field("line").alias("name")).where(F.col("name") != "")
+            table.upsert(names.groupBy("name").agg(F.count("*").alias("n_lines")), str(batch_id))
+
+    def read() -> DataFrame:
+        return table.read().select("name", F.lit(SUBMITTED).alias("mon_reason"), "n_lines")
+
+    refuse_hidden_files(spark, inbox)
+    return Monitor(spark, stream_paths(spark, inbox).writeStream.foreachBatch(take_in), path, read)
 
 
 def stats_silences(

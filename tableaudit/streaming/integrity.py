@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tableaudit.operators.integrity import UNLINKED, route_by_type
 from tableaudit.operators.skew import skew_join
 from tableaudit.sources.schemas import LONG, TEXT, table_schema
-from tableaudit.sources.stores import KeyedTable, SnapshotTable
+from tableaudit.sources.stores import KeyedTable, id_block
 from tableaudit.spec import Side
 from tableaudit.streaming.monitor import Monitor, keep_totals, large_state
 
 LINK_STATUS = table_schema(id=LONG, first_seen=LONG, last_seen=LONG, n_links=LONG, n_outside=LONG, status=TEXT)
-WAITING_LINKS = table_schema(id=LONG, seen=LONG)
+WAITING_LINKS = table_schema(id=LONG, seen=LONG, n_links=LONG)
 # Lets a small batch be cached, and so written, in few partitions.
 COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -59,11 +59,16 @@ def link_match(archive: DataFrame, links: DataFrame, path: str) -> Monitor:
 
 
 class LinkMatcher:
-    """The two tables behind ``link_match``: each set's counts, and the link rows whose set is still to come."""
+    """The two tables behind ``link_match``: each set's counts, and the link rows whose set is still to come.
+
+    Both lie in blocks of ids. A batch reads only the blocks that it names, and writes only the rows that it changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.statuses = KeyedTable(spark, f"{path}/statuses", LINK_STATUS, ["id"])
-        self.waiting = SnapshotTable(spark, f"{path}/waiting", WAITING_LINKS)
+        self.statuses = KeyedTable(spark, f"{path}/statuses", LINK_STATUS, ["id"], blocked_by="id")
+        self.waiting = KeyedTable(
+            spark, f"{path}/waiting", WAITING_LINKS, ["id", "seen"], counter="n_links", blocked_by="id"
+        )
 
     def read(self) -> DataFrame:
         """Each archived set's counts and its ``status``: UNLINKED, OUT_OF_RANGE or OK."""
@@ -75,15 +80,19 @@ class LinkMatcher:
         The counts are stored first. A link row leaves the waiting table only after that, so a failure in
         between cannot lose it.
         """
+        blocks = dict(arrivals.groupBy("is_set").agg(F.collect_set(id_block("id"))).collect())
         new_sets = arrivals.where("is_set").select("id", "first_seen", "last_seen")
-        sightings = arrivals.where(~F.col("is_set")).select("id", "seen").unionByName(self.waiting.read())
+        link_rows = arrivals.where(~F.col("is_set"))
         with (
-            _cached(sightings.select("id").distinct()) as sighted,
-            _cached(new_sets.unionByName(self.statuses.read(only=sighted), allowMissingColumns=True)) as sets,
-            _cached(_with_lifetimes(sightings, sets)) as matched,
+            _cached(link_rows.groupBy("id", "seen").agg(F.count("*").alias("n_links"))) as new_links,
+            _cached(self.waiting.read(new_sets.select("id"), blocks.get(True, ()))) as released,
+            _cached(self.statuses.read(new_links.select("id").distinct(), blocks.get(False, ()))) as known_sets,
         ):
+            sets = new_sets.unionByName(known_sets, allowMissingColumns=True)
+            matched = _with_lifetimes(new_links.unionByName(released), sets)
             self.statuses.upsert(_add_sightings(sets, matched.where("has_set")), str(batch_id))
-            self.waiting.replace(matched.where(F.col("has_set").isNull()).select("id", "seen"), str(batch_id))
+            unmatched = matched.where(F.col("has_set").isNull()).select(*WAITING_LINKS.names)
+            self.waiting.upsert(unmatched.unionByName(released.withColumn("n_links", -F.col("n_links"))), str(batch_id))
 
 
 @contextmanager
@@ -103,7 +112,7 @@ def _with_lifetimes(sightings: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _add_sightings(sets: DataFrame, matched: DataFrame) -> DataFrame:
     is_outside = (F.col("seen") < F.col("first_seen")) | (F.col("seen") > F.col("last_seen"))
-    increments = matched.withColumns({"n_links": F.lit(1), "n_outside": is_outside.cast("int")})
+    increments = matched.withColumn("n_outside", F.when(is_outside, F.col("n_links")))
     n_links, n_outside = F.zeroifnull(F.sum("n_links")), F.zeroifnull(F.sum("n_outside"))
     status = F.when(n_links == 0, UNLINKED).when(n_outside > 0, "OUT_OF_RANGE").otherwise("OK")
     return (

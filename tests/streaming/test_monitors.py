@@ -6,6 +6,7 @@ from datetime import timedelta
 from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +14,9 @@ from tableaudit import DNS_STORE
 from tableaudit.plans import monitors
 from tableaudit.plans.defaults import AUDIT_TIME
 from tableaudit.sources import versions
+from tableaudit.sources.errors import SourceError
+from tableaudit.sources.stores import ID_BLOCK_BITS
+from tableaudit.sources.text import BYTE_ORDER_MARK
 from tests.support.comparing import keyed, rows_of
 from tests.support.stores import DAY, NOW, SOURCES, at, ledger_rows, write_source
 
@@ -118,6 +122,38 @@ def test_a_finding_opens_without_payload_and_closes_when_the_right_one_comes(fee
     assert rows_of(findings.failing_step(payload=late)) == {(3, 5, "ds"): 1}
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+def test_a_set_that_comes_with_its_payload_is_never_stored(feed, tmp_path):
+    sets = [dict(id=id_, rr_type=43) for id_ in range(50)]
+    feed(monitors.watch_payloads).step(rrset=sets, payload=[dict(table_name="ds", set_id=id_) for id_ in range(1, 50)])
+    assert stored_rows(tmp_path / "out") == 1
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_links_and_statuses(feed, tmp_path):
+    far, out = 5 << ID_BLOCK_BITS, tmp_path / "out"
+    matches = feed(monitors.watch_archive_links)
+    waiting = [dict(id=0, exp_set_id=id_, seen=5) for id_ in (2, 2, 3, far + 1, far + 2)]
+    matches.step(exp_rrset=[dict(id=1), dict(id=far)], rrset_exp_rel=waiting)
+    before = stored_rows(out)
+
+    # The damage is made up for the test: a batch that read these files would fail.
+    unrelated = {path: path.read_bytes() for path in out.glob("*/v*/block=5/part-*")}
+    assert len(unrelated) == 2
+    for path in unrelated:
+        path.write_bytes(b"not a Parquet file")
+    for delivery in (dict(exp_rrset=[dict(id=2)]), dict(rrset_exp_rel=[dict(id=0, exp_set_id=1)])):
+        matches.deliver(**delivery)
+        matches.monitor().start().awaitTermination()
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+
+    assert stored_rows(out) == before + 3
+    assert keyed(matches.monitor().read(), "id", "n_links") == {1: 1, 2: 2, far: 0}
+
+
 def test_links_are_counted_once_whether_they_come_before_with_or_after_their_set(feed, as_if_large):
     def links(*times):
         return [dict(id=0, exp_set_id=1, seen=seen) for seen in times]
@@ -175,3 +211,18 @@ def test_a_name_is_kept_once_across_files_and_restarts_even_from_an_old_file(fee
     (intake.inbox / "second.txt").write_bytes(b"a.test.\nA.test.\na.test.\r\n")
     os.utime(intake.inbox / "second.txt", (NOW, NOW))
     assert keyed(intake.failing_step(), "name", "n_lines") == {"a.test.": 3, "A.test.": 1, "a.test.\r": 1}
+
+
+def test_a_name_that_starts_with_a_byte_order_mark_is_the_same_on_any_line(feed):
+    intake, name = feed(monitors.watch_zone_lists), f"{BYTE_ORDER_MARK}a.test."
+    (intake.inbox / "first 100%.txt").write_text(f"{name}\n{name}\n", encoding="utf-8")
+    intake.step()
+    (intake.inbox / "second[1].txt").write_text(f"b.test.\n{name}\n", encoding="utf-8")
+    assert keyed(intake.step(), "name", "n_lines") == {name: 3, "b.test.": 1}
+
+
+def test_a_list_with_a_hidden_name_is_refused_and_not_passed_over(feed):
+    intake = feed(monitors.watch_zone_lists)
+    (intake.inbox / "_tcp.txt").write_text("a.test.\n")
+    with pytest.raises(SourceError, match="_tcp.txt"):
+        intake.step()
