@@ -6,25 +6,28 @@ once and not once per record type. Every set is then put down to the worst candi
 candidates that others leave nothing to explain are dropped. The causes therefore never overlap.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import day_of
-from tableaudit.functions.scalars import one_row_each
+from tableaudit.functions.scalars import mapped, one_row_each
+from tableaudit.operators.ordered import preceding
+from tableaudit.operators.skew import lookup_join
 from tableaudit.sources.workspace import materialize
 
 # A pattern's shape is the sum of the flags of the attributes that it fixes. Fixing a day fixes its month.
 FLAGS = {"table_name": 1, "rr_type": 2, "zone_id": 4, "month": 8, "day": 16}
 N_MASKS = 2 ** len(FLAGS)
 SHAPES = [shape for shape in range(N_MASKS) if shape & FLAGS["month"] or not shape & FLAGS["day"]]
-# A cause holds at least this share of a check's failures, which bounds the candidates at 500 per shape.
-MIN_SHARE = 0.002
-# The least log-likelihood ratio that counts as evidence. Chance reaches it about four times in a million.
-MIN_EVIDENCE = 10.0
+# The chance that noise alone yields any cause. The evidence asked of a pattern rises with the number of patterns.
+FALSE_ALARM_RATE = 0.05
 # With enough sets any difference is significant, so a cause must also fail this many times as often.
 MIN_RISK_RATIO = 2.0
 # Severity counts this many sound sets on top, so that a tiny pattern cannot take sets from a solid one.
 PRIOR_SETS = 20
+COUNT_BITS = 32
 
 
 def explain_failures(cases: DataFrame) -> DataFrame:
@@ -35,8 +38,9 @@ def explain_failures(cases: DataFrame) -> DataFrame:
             ``first_seen`` and whether it ``failed``.
 
     Returns:
-        Per check and ``place``: the attributes that the cause fixes, its sets, their failures and
-        ``failure_rate``, the ``lift`` over the check's overall rate, and the ``share`` of all failures.
+        Per check and cause: its ``place``, which equally large causes share, the attributes that it fixes, its sets,
+        their failures and ``failure_rate``, the ``lift`` over the check's overall rate, and the ``share`` of all
+        failures. There is no limit to the number of causes.
     """
     needed = cases.select("check_name", "table_name", "rr_type", "zone_id", day_of("first_seen").alias("day"), "failed")
     cells = materialize(_cells(materialize(needed, "integrity-cases")), "integrity-cells")
@@ -48,32 +52,49 @@ def explain_failures(cases: DataFrame) -> DataFrame:
         .where(F.col("shape").bitwiseAND(known) == F.col("shape"))
         .withColumn("pattern", _pattern(F.col("shape")))
     )
-    candidates = _candidates(materialize(_totals_by_pattern(matches), "integrity-patterns"))
+    patterns = materialize(_totals_by_pattern(matches), "integrity-patterns")
+    # By the Chernoff bound, chance gives a log-likelihood ratio of x or more less than once in e ** x tests.
+    min_evidence = F.log(_per_check(patterns, tests=F.count("*"))["tests"] / FALSE_ALARM_RATE)
+    candidates = materialize(_candidates(patterns, min_evidence), "integrity-candidates")
     # Severity and shape are packed into one number, whose maximum needs no sorting and has no ties.
     priority = F.floor(F.col("severity") * 2**40) * N_MASKS + F.col("shape")
     attributed = (
-        matches.join(F.broadcast(candidates), "pattern")
+        lookup_join(matches.withColumn("key", _key("pattern")), candidates, "key")
+        .where(F.col("pattern") == F.col("candidate"))
         .groupBy(*cells.columns)
         .agg(_pattern(F.max(priority) % N_MASKS).alias("pattern"))
     )
-    return _ranked(_without_weak_causes(_totals_by_pattern(attributed)))
+    causes = materialize(_totals_by_pattern(attributed), "integrity-causes")
+    return _ranked(materialize(_without_weak_causes(causes, min_evidence), "integrity-causes"))
 
 
 def _cells(cases: DataFrame) -> DataFrame:
-    """Sets and failures per combination of attributes. Zones with too few failures to be a cause are pooled."""
-    failures = cases.where("failed").groupBy("check_name", "zone_id").count()
-    totals = failures.groupBy("check_name").agg(F.sum("count").alias("total"))
-    is_suspect = F.col("count") >= MIN_SHARE * F.col("total")
-    suspects = failures.join(F.broadcast(totals), "check_name").where(is_suspect)
+    """Sets and failures per combination of attributes. One failure is no pattern, so zones without two are pooled."""
+    failures = cases.where("failed").dropna(subset="zone_id").groupBy("zone_id").count()
+    suspects = materialize(failures.where(F.col("count") > 1), "integrity-suspects")
     return (
-        cases.join(F.broadcast(suspects), ["check_name", "zone_id"], "left")
-        .withColumn("zone_id", F.when(is_suspect, F.col("zone_id")))
+        lookup_join(cases, suspects, "zone_id")
+        .withColumn("zone_id", F.when(F.col("count").isNotNull(), F.col("zone_id")))
         .withColumn("month", F.trunc("day", "month"))
         .groupBy("check_name", *FLAGS)
         .agg(F.count("*").alias("n_sets"), F.count_if("failed").alias("n_failed"))
     )
 
 
+def _per_check(rows: DataFrame, **totals: Column) -> Mapping[str, Column]:
+    """Aggregates over each check's rows, as expressions that give any row the value for its own check."""
+    found = rows.groupBy("check_name").agg(*(total.alias(name) for name, total in totals.items())).collect()
+    return {
+        name: mapped("check_name", {row.check_name: row[name] or 0 for row in found}) if found else F.lit(0)
+        for name in totals
+    }
+
+
+def _key(pattern: str) -> Column:
+    """A number to join equal patterns on. Hashes pass over nulls, so the open attributes are hashed as well."""
+    return F.xxhash64(pattern, *(F.col(pattern)[name].isNull() for name in FLAGS))
+
+
 def _pattern(shape: Column) -> Column:
     """The row's pattern of the given shape. As a struct, it equals another whose open attributes are the same."""
     fixed = (F.when(shape.bitwiseAND(flag) > 0, F.col(name)).alias(name) for name, flag in FLAGS.items())
@@ -92,62 +113,67 @@ def _totals_by_pattern(rows: DataFrame) -> DataFrame:
     return totals.withColumn("pattern", F.struct(attributes))
 
 
-def _candidates(patterns: DataFrame) -> DataFrame:
+def _candidates(patterns: DataFrame, min_evidence: Column) -> DataFrame:
     """The patterns that stand out from all their wider ones, and the background, which is the least severe."""
-    backgrounds = patterns.where(_is_background())
-    totals = backgrounds.select("check_name", F.col("n_failed").alias("total"))
-    wider = patterns.select("pattern", "n_sets", "n_failed").toDF("wider", "wider_sets", "wider_failed")
-    stands_out = _fails_more(F.col("wider_failed") - F.col("n_failed"), F.col("wider_sets") - F.col("n_sets"))
-    tested = (
-        patterns.join(F.broadcast(totals), "check_name")
-        .where(F.col("n_failed") >= F.greatest(MIN_SHARE * F.col("total"), F.lit(1)))
-        .withColumn("kept", one_row_each(sum(FLAGS.values()) - flag for flag in FLAGS.values()))
+    failing = patterns.where(F.col("n_failed") > 1)
+    keyed = failing.select(_key("pattern"), "pattern", "n_sets", "n_failed")
+    wider = keyed.toDF("key", "found", "wider_sets", "wider_failed")
+    others = F.col("wider_failed") - F.col("n_failed"), F.col("wider_sets") - F.col("n_sets")
+    widened = (
+        failing.withColumn("kept", one_row_each(sum(FLAGS.values()) - flag for flag in FLAGS.values()))
         .withColumn("wider", _pattern(F.col("kept")))
         .where(F.col("wider") != F.col("pattern"))
-        .join(wider, "wider")
+    )
+    tested = (
+        lookup_join(widened.withColumn("key", _key("wider")), wider, "key")
+        .where(F.col("wider") == F.col("found"))
         .groupBy("pattern", (F.col("n_failed") / (F.col("n_sets") + PRIOR_SETS)).alias("severity"))
-        .agg(F.bool_and(stands_out).alias("stands_out"))
+        .agg(F.bool_and(_fails_more(*others, min_evidence)).alias("stands_out"))
     )
-    return tested.where("stands_out").drop("stands_out").union(backgrounds.select("pattern", F.lit(0.0)))
+    backgrounds = patterns.where(_is_background()).select("pattern", F.lit(0.0))
+    chosen = tested.where("stands_out").drop("stands_out").union(backgrounds)
+    return chosen.select(_key("pattern"), "*").toDF("key", "candidate", "severity")
 
 
-def _fails_more(other_failed: Column, other_sets: Column) -> Column:
+def _fails_more(other_failed: Column, other_sets: Column, min_evidence: Column) -> Column:
     """Whether the row's sets fail significantly more often than some others, by a likelihood-ratio test."""
     failed, sets = F.col("n_failed"), F.col("n_sets")
     apart = _log_likelihood(failed, sets) + _log_likelihood(other_failed, other_sets)
     together = _log_likelihood(failed + other_failed, sets + other_sets)
     is_worse = failed / sets >= MIN_RISK_RATIO * F.try_divide(other_failed, other_sets)
-    return is_worse & (apart - together >= MIN_EVIDENCE)
+    return is_worse & (apart - together >= min_evidence)
 
 
 def _log_likelihood(failed: Column, sets: Column) -> Column:
     return sum(F.zeroifnull(count * F.log(F.try_divide(count, sets))) for count in (failed, sets - failed))
 
 
-def _without_weak_causes(causes: DataFrame) -> DataFrame:
+def _without_weak_causes(causes: DataFrame, min_evidence: Column) -> DataFrame:
     """Fold into the background each cause whose remaining sets do not stand out from it."""
-    in_check = Window.partitionBy("check_name")
-    background = (
-        F.sum(F.when(_is_background(), F.col(name)).otherwise(0)).over(in_check) for name in ("n_failed", "n_sets")
-    )
-    is_large = F.col("n_failed") >= MIN_SHARE * F.sum("n_failed").over(in_check)
-    kept = F.when(is_large & _fails_more(*background), F.col("pattern")).otherwise(_pattern(F.lit(0)))
+    rest = _per_check(causes, **{name: F.sum(F.when(_is_background(), F.col(name))) for name in ("n_failed", "n_sets")})
+    stands_out = _fails_more(rest["n_failed"], rest["n_sets"], min_evidence)
+    kept = F.when(stands_out, F.col("pattern")).otherwise(_pattern(F.lit(0)))
     return _totals_by_pattern(causes.withColumn("pattern", kept))
 
 
 def _ranked(causes: DataFrame) -> DataFrame:
-    in_check = Window.partitionBy("check_name")
-    largest_first = in_check.orderBy(_is_background(), F.desc("n_failed"), "pattern")
-    share = F.try_divide("n_failed", F.sum("n_failed").over(in_check))
-    return causes.select(
+    whole = _per_check(causes, n_failed=F.sum("n_failed"), n_sets=F.sum("n_sets"), n_causes=F.count("*"))
+    sizes = causes.where(~_is_background()).groupBy("check_name", "n_failed").count()
+    ordered = sizes.withColumn("position", -F.col("n_failed"))
+    counted = preceding(ordered, "position", F.sum, {"n_larger": "count"}, ["check_name"], COUNT_BITS)
+    size = F.concat_ws(" ", "check_name", "n_failed").alias("size")
+    larger = materialize(counted.select(size, "n_larger"), "integrity-places")
+    place = F.when(_is_background(), whole["n_causes"]).otherwise(F.zeroifnull("n_larger") + 1)
+    share = F.try_divide("n_failed", whole["n_failed"])
+    return lookup_join(causes.select("*", size), larger, "size").select(
         "check_name",
-        F.row_number().over(largest_first).alias("place"),
+        place.cast("int").alias("place"),
         F.when(_is_background(), "all other sets").otherwise(_description()).alias("cause"),
         *FLAGS,
         "n_sets",
         "n_failed",
         (F.col("n_failed") / F.col("n_sets")).alias("failure_rate"),
-        (share / (F.col("n_sets") / F.sum("n_sets").over(in_check))).alias("lift"),
+        (share * whole["n_sets"] / F.col("n_sets")).alias("lift"),
         share.alias("share"),
     )
 

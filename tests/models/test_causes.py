@@ -6,7 +6,7 @@ from tableaudit.models.causes import explain_failures
 from tableaudit.plans.equivalent_sql import equivalent_sql
 from tableaudit.plans.estimates.jobs import integrity_failure_causes
 from tableaudit.plans.integrity.jobs import payload_integrity_full, unlinked_archived_sets
-from tests.support.comparing import keyed, sql_rows
+from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
 from tests.support.stores import DAY, at
 
 CASES = "check_name string, table_name string, rr_type int, zone_id long, first_seen long, failed boolean"
@@ -33,6 +33,26 @@ def test_planted_causes_are_found_once_each_and_noise_gets_none(frame):
     assert [row.failure_rate for row in causes] == pytest.approx([0.05, 0.9, 0.5, 0.01, 0], rel=0.25)
 
 
+@pytest.mark.parametrize("bad_zones", [600, 5_000])
+def test_every_bad_zone_is_named_however_many_there_are(spark, bad_zones):
+    sets = spark.range(20 * bad_zones * 12).selectExpr(
+        "'rrset' table_name", "2 rr_type", "id div 12 zone_id", "CAST(NULL AS LONG) first_seen", "id"
+    )
+    planted = sets.selectExpr("*", "'planted' check_name", "zone_id % 20 = 0 failed")
+    noise = sets.selectExpr("*", "'noise' check_name", "pmod(xxhash64(id), 20) = 0 failed")
+    named = explain_failures(planted.union(noise)).where("cause != 'all other sets'")
+    expected = {("planted", 1, 20 * zone, 12): 1 for zone in range(bad_zones)}
+    assert rows_of(named, "check_name", "place", "zone_id", "n_failed") == expected
+
+
+def test_causes_are_placed_by_size_when_nothing_can_be_broadcast(frame, as_if_large):
+    failures = {1: 30, 2: 50, 3: 30, 4: 20}
+    cases = [("check", None, None, zone, None, True) for zone, count in failures.items() for _ in range(count)]
+    causes = explain_failures(frame(CASES, cases + [("check", None, None, 9, None, False)] * 2_000))
+    assert keyed(causes, "zone_id", "place") == {2: 1, 1: 2, 3: 2, 4: 4, None: 5}
+    assert "Broadcast" not in plan_of(causes) and "Window" not in plan_of(causes)
+
+
 def test_every_set_and_every_failure_is_accounted_for_once(spark, sample_dir):
     outcomes = [row[-1] for row in sql_rows(sample_dir, equivalent_sql(payload_integrity_full))]
     n_unlinked = len(sql_rows(sample_dir, equivalent_sql(unlinked_archived_sets)))
