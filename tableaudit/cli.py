@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args
@@ -26,9 +26,9 @@ PARSERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, and show or save its result. Checks that fail are results, and do not fail the command."""
-    parser = build_parser()
+    parser = parser or build_parser()
     given = parser.parse_args(arguments)
     settings = {}
     for parameter in _parameters(given.job):
@@ -49,16 +49,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for every named job."""
+def build_parser(
+    jobs: Mapping[str, Callable] | None = None,
+    program: str = "tableaudit",
+    purpose: str = "Audit large related tables on Apache Spark.",
+) -> argparse.ArgumentParser:
+    """A parser with a command for each of ``jobs``, by default all the named ones."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     common.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
     common.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many rows to print otherwise")
 
-    parser = argparse.ArgumentParser(prog="tableaudit", description="Audit large related tables on Apache Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in named_jobs().items():
+    for name, job in (jobs or named_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -82,6 +86,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=PARSERS[kind], default=datetime.now(UTC), help="ISO time; default: now")
     elif kind is bool:
         command.add_argument(option, action="store_true")
+    elif kind == Sequence[int]:
+        command.add_argument(option, type=int, nargs="+", default=parameter.default, metavar="N")
     elif kind not in PARSERS or parameter.name in SECRETS:
         return
     elif parameter.default is parameter.empty:

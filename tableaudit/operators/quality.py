@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import month_of
-from tableaudit.operators.skew import hot_keys, lookup_join
+from tableaudit.operators.skew import lookup_join
 from tableaudit.periods import epoch_seconds
-from tableaudit.sources.frames import union_all
+from tableaudit.sources.workspace import materialize
 from tableaudit.spec import DNS_STORE, AuditSpec
 
 
@@ -35,17 +35,13 @@ def repeated_rows(children: DataFrame) -> DataFrame:
 
     ``n_ids`` tells exact repeats from rows stored again under a new id; ``keep_id`` is the lowest id.
 
-    Counting distinct ids normally shuffles the texts twice. Only hot sets need that, to spread their rows.
-    The rows of all other sets are brought together once, and the single ones dropped on the spot.
+    Candidates are found by a hash of the row, so only their texts are brought together and compared.
     """
-    keys = ["set_id", "table_name", "rdata"]
-    rows = children.where(F.col("set_id").isNotNull())
-    is_hot = F.col("set_id").isin(list(hot_keys(rows, "set_id")))
-    gathered = rows.where(~is_hot).withColumn("copies", F.count("*").over(Window.partitionBy(*keys)))
+    keys = ["table_name", "set_id", "rdata"]
+    rows = children.where(F.col("set_id").isNotNull()).withColumn("digest", F.xxhash64(*keys))
+    candidates = materialize(rows.groupBy("digest").count().where(F.col("count") > 1).drop("count"), "repeated-digests")
     figures = F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), F.min("id").alias("keep_id")
-    parts = gathered.where(F.col("copies") > 1), rows.where(is_hot)
-    groups = union_all(part.groupBy("table_name", "set_id", "rdata").agg(*figures) for part in parts)
-    return groups.where(F.col("n_rows") > 1)
+    return rows.join(candidates, "digest", "left_semi").groupBy(keys).agg(*figures).where(F.col("n_rows") > 1)
 
 
 def repeated_sets(sets: DataFrame) -> DataFrame:

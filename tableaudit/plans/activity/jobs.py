@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.operators import activity, filters
@@ -33,14 +33,13 @@ def newest_sets(
     """
     live = load_tables(spark, data_dir).live.select("id", "first_seen", "last_seen")
     listings = {
-        "newest": filters.latest_rows(live, 3),
-        "after_cutoff": filters.latest_rows(filters.time_cutoff(live, "first_seen", after=cutoff), n),
-        "before_now": filters.latest_rows(filters.time_cutoff(live, "first_seen", before=as_of), n),
-        f"last_{days}_days": filters.latest_rows(filters.trailing_days(live, "first_seen", days, as_of), n),
+        "newest": (F.lit(True), 3),
+        "after_cutoff": (filters.is_between("first_seen", after=cutoff), n),
+        "before_now": (filters.is_between("first_seen", before=as_of), n),
+        f"last_{days}_days": (filters.is_in_trailing_days("first_seen", days, as_of), n),
     }
-    listed = union_all(rows.withColumn("listing", F.lit(name)) for name, rows in listings.items())
-    place = F.row_number().over(Window.partitionBy("listing").orderBy(F.desc("id")))
-    return filters.decode_epochs(listed.select("listing", "id", place.alias("place"), "first_seen", "last_seen"))
+    listed = filters.latest_rows_by_listing(live, listings)
+    return filters.decode_epochs(listed.select("listing", "id", "place", "first_seen", "last_seen"))
 
 
 def active_set_counts(

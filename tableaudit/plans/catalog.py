@@ -1,7 +1,8 @@
 """Finding the jobs that can be run by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from tableaudit.plans import monitors, routine
 from tableaudit.plans.activity import jobs as activity
@@ -30,11 +31,11 @@ MODULES = (
 )
 
 
-def named_jobs() -> dict[str, Callable]:
+def named_jobs(modules: Iterable[ModuleType] = MODULES) -> dict[str, Callable]:
     """Every public function of the job modules whose first parameter is the session."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -18,13 +18,14 @@ def encrypt_column(
 ) -> DataFrame:
     """Store the submitted zone lists with a token in place of each line.
 
-    The result is the stored copy with each token decrypted again, which shows that nothing was lost.
+    The result shows each line beside its stored token. It is cached, so that every line is encrypted once and
+    no plain text is stored. A part of the cache that is lost gets new tokens, which decrypt to the same lines.
     """
     lines = load_tables(spark, data_dir)[SUBMITTED_LINES]
-    sealed = encrypt_columns(lines, ["line"], passphrase).withColumnRenamed("line", "token")
-    stored = publish(sealed, out_dir or fresh_folder(spark, "encrypted-lines"))
-    listed = stored.select("file_name", F.col("token").alias("line"), "token", F.length("token").alias("token_length"))
-    return decrypt_columns(listed, ["line"], passphrase)
+    sealed = encrypt_columns(lines.withColumn("token", F.col("line")), ["token"], passphrase)
+    listed = sealed.withColumn("token_length", F.length("token")).persist()
+    publish(listed.select("file_name", "token"), out_dir or fresh_folder(spark, "encrypted-lines"))
+    return listed
 
 
 def decrypt_column(spark: SparkSession, data_dir: str, passphrase: str = SAMPLE_PASSPHRASE) -> DataFrame:

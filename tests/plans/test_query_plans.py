@@ -44,7 +44,13 @@ def test_record_texts_are_not_read_where_they_are_not_needed(spark, sample_dir,
 
 @pytest.mark.parametrize(
     ("name", "n_tables"),
-    [("daily_activity", 1), ("monthly_activity", 2), ("top_zones_per_month", 2), ("id_gap_ranges", 3)],
+    [
+        ("newest_sets", 1),
+        ("daily_activity", 1),
+        ("monthly_activity", 2),
+        ("top_zones_per_month", 2),
+        ("id_gap_ranges", 3),
+    ],
 )
 def test_each_table_is_scanned_once(spark, sample_dir, name, n_tables):
     result = JOBS[name](spark, sample_dir)
@@ -53,8 +59,22 @@ def test_each_table_is_scanned_once(spark, sample_dir, name, n_tables):
     assert final_plan.count("Scan parquet") == n_tables
 
 
+@pytest.mark.parametrize(
+    "name", ["set_payload_join", "signed_payload_join", "archive_link_join", "set_lookup", "set_probe"]
+)
+def test_given_set_ids_reach_every_scan(spark, sample_dir, name):
+    plan = plan_of(JOBS[name](spark, sample_dir, set_ids=[7, 11]))
+    pushed = re.findall(r"PushedFilters: .*In\((?:id|set_id|exp_set_id), \[(?:7,11|11,7)\]\)", plan)
+    assert len(pushed) == plan.count("Location: ") > 0
+
+
+def test_encrypting_a_column_does_not_decrypt_it(spark, sample_dir):
+    plan = plan_of(JOBS["encrypt_column"](spark, sample_dir))
+    assert "aesEncrypt" in plan and "aesDecrypt" not in plan
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir):
-    assert "TakeOrderedAndProject" in plan_of(JOBS["newest_sets"](spark, sample_dir))
+    assert "row_number(), 100, Partial" in plan_of(JOBS["newest_sets"](spark, sample_dir))
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_zones_per_month"](spark, sample_dir))
 
 
