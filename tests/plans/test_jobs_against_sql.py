@@ -23,6 +23,22 @@ SLICING = [
     "zone_volume_check",
 ]
 GATED = ["daily_audit", "daily_audit_findings", "recent_integrity_check", "sampled_integrity_check"]
+# The reports that have a row for each table, check, day or month whatever the store holds.
+ROWS_WITHOUT_DATA = {
+    **dict.fromkeys(["daily_activity", "monthly_audit_backtest", "approx_polled_zones"], 853),
+    **dict.fromkeys(["archive_change_check", "calendar_volume_check", "link_population_check"], 28),
+    **dict.fromkeys(["daily_audit", "daily_audit_first_run"], 19),
+    "active_set_counts": 3,
+    "daily_audit_findings": 32,
+    "daily_intake_forecast": 4 * 31,
+    "full_integrity_findings": 5,
+    "monthly_audit": 1,
+    "period_activity": 3,
+    "set_probe": 2,
+    "table_column_profile": 34,
+    "zone_average_band_check": 28,
+}
+STATED_FOR_FILLED_TABLES = ("full_integrity_findings", "table_column_profile")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -47,5 +63,9 @@ def test_report_matches_its_sql_after_the_archive_lost_rows(spark, tmp_path, nam
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_runs_on_empty_tables(spark, tmp_path, name):
-    REPORTS[name](spark, write_store(tmp_path)).collect()
+def test_report_on_empty_tables_has_only_the_rows_that_need_no_data(spark, tmp_path, name):
+    store = write_store(tmp_path)
+    result = REPORTS[name](spark, store)
+    if name in STATED and name not in STATED_FOR_FILLED_TABLES:
+        assert_matches_sql(result, store, equivalent_sql(REPORTS[name]))
+    assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)
