@@ -6,7 +6,7 @@ Inline markup is folded into the text around it, so that a link or an emphasis c
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 ROOT, TEXT = "#root", "#text"
 
@@ -18,9 +18,7 @@ BLOCKS = HEADINGS | frozenset(
     ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_PROSE = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
-)
+NOT_PROSE = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 # The open elements whose end tag may be left out before each start tag. Any block also ends a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -32,9 +30,22 @@ ENDED_BY = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
     "tfoot": {"td", "th", "tr", "thead", "tbody"},
 }
-NAMING_ATTRIBUTES = frozenset({"id", "class", "role", "itemprop"})
+NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# No pattern backtracks, and unfinished markup runs to the end of the page, so any text is read in linear time.
+MARKUP = re.compile(
+    r"""< (?: (?P<slash>/?) (?P<tag>[a-zA-Z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?
+            | !-- (?:-?>|.*?(?:-->|\Z))
+            | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The elements whose content is not markup, each with what ends it.
+RAW_TEXT_END = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
+# Python refuses to convert a number of thousands of digits.
+OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 
 @dataclass(slots=True)
 class Node:
@@ -52,8 +63,20 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, so that parents come before their children. Any text is accepted."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    builder.close()
+    position = int(html.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    while markup := MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        tag, attributes = (markup["tag"] or "").lower(), markup["attributes"]
+        if markup["slash"]:
+            builder.end(tag)
+        elif tag in RAW_TEXT_END:
+            position = RAW_TEXT_END[tag].search(html, position).start()
+        elif tag:
+            builder.start(tag, {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)})
+            if tag in NOT_PROSE and attributes.endswith("/"):
+                builder.end(tag)
+    builder.add_text(html[position:])
     builder.end_text()
     return builder.nodes
 
@@ -69,37 +92,37 @@ class _Open:
     inline_names: str = ""
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node(ROOT, 0)]
         self._open = [_Open(ROOT, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Open]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        """Open an element, first ending those that cannot hold it."""
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag == "a":
-            self.handle_endtag(tag)
+            self.end(tag)
         elif tag in BLOCKS:
             self._end_implied(ENDED_BY.get(tag, ()))
         if tag in VOID:
             return
         outer = self._open[-1]
-        names = " ".join(value for name, value in attrs if value and name in NAMING_ATTRIBUTES) if attrs else ""
-        is_hidden = outer.is_hidden or tag in NOT_PROSE or (tag not in ("html", "body") and _hides(attrs))
+        names = " ".join(attributes[name] for name in NAMING_ATTRIBUTES if name in attributes) if attributes else ""
+        is_hidden = outer.is_hidden or tag in NOT_PROSE or (tag not in ("html", "body") and _hides(attributes))
         if tag in BLOCKS and not outer.is_hidden:
             self.nodes.append(Node(tag, outer.block, names))
             self._open.append(_Open(tag, len(self.nodes) - 1, is_hidden, outer.is_link))
         else:
-            is_link = outer.is_link or (tag == "a" and "href" in dict(attrs))
+            is_link = outer.is_link or (tag == "a" and "href" in attributes)
             inline_names = "" if tag in ("html", "body") else outer.inline_names or names
             self._open.append(_Open(tag, outer.block, is_hidden, is_link, inline_names))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        """Ends the innermost such element and all that is still open inside it. A stray end tag is ignored."""
+    def end(self, tag: str) -> None:
+        """End the innermost such element and all that is still open inside it. A stray end tag is ignored."""
         still_open = self._open_tags[tag]
         while still_open and self._open_tags[tag] == still_open:
             ended = self._open.pop()
@@ -107,9 +130,10 @@ class _TreeBuilder(HTMLParser):
             if ended.block != self._open[-1].block:
                 self.end_text()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_hidden:
-            self._pieces.append((data, self._open[-1]))
+    def add_text(self, text: str) -> None:
+        """Gather a piece of text, with its character references decoded."""
+        if text and not self._open[-1].is_hidden:
+            self._pieces.append((unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)), self._open[-1]))
 
     def end_text(self) -> None:
         """Make a node of the text gathered since the last block boundary, unless it is blank."""
@@ -126,8 +150,8 @@ class _TreeBuilder(HTMLParser):
             return
         self.end_text()
         while (tag := self.nodes[self._open[-1].block].tag) == "p" or tag in tags:
-            self.handle_endtag(tag)
+            self.end(tag)
 
 
-def _hides(attributes: list[tuple[str, str | None]]) -> bool:
-    return any(name == "hidden" or (name == "style" and HIDING_STYLE.search(value or "")) for name, value in attributes)
+def _hides(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or ("style" in attributes and bool(HIDING_STYLE.search(attributes["style"])))

@@ -122,7 +122,11 @@ def node_features(forest: Forest) -> np.ndarray:
     densest_below = forest.over_subtree(densest, np.maximum)
     # Marks on the way to the densest container describe the page's layout; only those off it set a part aside.
     is_aside = is_clutter & ((densest_below < 1) | (densest == 1))
-    is_title_box = (titles > 0) & (forest.over_ancestry(is_main) > 0)
+    mains_around = forest.over_ancestry(is_main)
+    is_title_box = (titles > 0) & (mains_around > 0)
+    asides_around = forest.over_ancestry(is_aside & ~is_title_box)
+    mains_below = forest.over_subtree(is_main & (asides_around == 0))
+    is_outside_main = (mains_below[root] > 0) & (mains_below + mains_around == 0)
     siblings = forest.over_siblings(np.ones(len(nodes)))
 
     markup = [
@@ -131,19 +135,13 @@ def node_features(forest: Forest) -> np.ndarray:
         group[parent],
         titles[parent],
     ]
-    subtree = [
-        chars,
-        chars / tags,
-        link_density,
-        _share(prose, prose[root]),
-        densest_below,
-        forest.over_subtree(is_main),
-    ]
+    subtree = [chars, chars / tags, link_density, _share(prose, prose[root]), densest_below, mains_below]
     ancestry = [
         forest.depth,
         clutter_around,
-        forest.over_ancestry(is_aside & ~is_title_box),
-        forest.over_ancestry(is_main),
+        asides_around,
+        mains_around,
+        is_outside_main,
         forest.over_ancestry(group == TAG_GROUP["article"]),
         forest.over_ancestry(densest * (forest.depth > 0), np.maximum),
         densest[container],

@@ -5,6 +5,7 @@ layouts of plain ``div`` elements, clutter inside the article, comments longer t
 The features never look at words, so main text is filled with one letter and clutter with another.
 """
 
+from collections.abc import Callable
 from random import Random
 
 from tableaudit.llm.extraction import features
@@ -23,17 +24,23 @@ class LayoutGenerator:
 
     def page(self) -> str:
         """The HTML of the next page."""
-        middle = [self._article() if self._chance(0.96) else "", *self._some(0.5, self._comments, self._sidebar)]
+        is_marked, has_article = self._chance(0.7), self._chance(0.94)
+        # Clutter without any mark can be told from the article only if that has one.
+        unmarked = [self._unmarked] * 2 if is_marked and has_article and self._chance(0.4) else []
+        middle = [self._article(is_marked) if has_article else "", *self._some(0.5, self._comments, self._sidebar)]
         if self._chance(0.2):
             self.random.shuffle(middle)
-        before = self._some(0.6, self._notice, self._site_header, self._menu, self._advert)
-        after = self._some(0.5, self._form, self._advert, self._footer)
-        body = self._wrapped("".join([*before, self._wrapped("".join(middle), main_chance=0.3), *after]))
+        before = self._some(0.6, self._notice, self._site_header, self._menu, self._advert, *unmarked)
+        after = self._some(0.5, *unmarked, self._form, self._advert, self._menu, self._footer)
+        parts = [*before, self._wrapped("".join(middle), main_chance=0.3), *after]
+        if self._chance(0.15):
+            parts = ["<table><tr>", *(_element("td", part) for part in parts), "</table>"]
+        body = self._wrapped("".join(parts))
         if self._chance(0.1):
             body = self._pick(f"<form>{body}</form>", f'<div class="{self._pick(*LAYOUT_NAMES)}">{body}</div>')
         return f"<html><body>{body}</body></html>"
 
-    def _article(self) -> str:
+    def _article(self, is_marked: bool) -> str:
         longest = self._pick(4, 15, 60, 60, 200)
         parts = [self._prose(longest) for _ in range(self._pick(1, 1, 2, 3, 5, 8, 14))]
         for inset in self._some(0.15, self._advert, self._sidebar, self._form, self._notice):
@@ -43,10 +50,12 @@ class LayoutGenerator:
             parts = [_element(tag, "".join(parts[start : start + 2])) for start in range(0, len(parts), 2)]
         title = _element(self._pick("h1", "h1", "h1", "h2"), self._words(MAIN_LETTER, 12)) if self._chance(0.9) else ""
         body = self._wrapped("".join(parts), main_chance=0.15) + "".join(self._some(0.15, self._footer, self._comments))
-        if self._chance(0.25):
+        if not is_marked:
             return self._pick(title + body, _element("div", title + body), f"<table><tr><td>{title}{body}</table>")
         if title.startswith("<h1") and self._chance(0.25):
             title = self._pick(_element("header", title), _element("div", title, "entry-header"))
+        if title.startswith("<h1") and self._chance(0.1):
+            return _element("article", title + body, self._pick(*LAYOUT_NAMES))
         return self._marked(title + body, self._pick("article", "article", "main"), features.MAIN_TOKENS)
 
     def _prose(self, longest: int) -> str:
@@ -67,7 +76,12 @@ class LayoutGenerator:
 
     def _menu(self) -> str:
         links = self._links()
-        return _element("div", links) if self._chance(0.3) else self._marked(links, "nav", features.FRAME_TOKENS)
+        marked = self._marked(links, "nav", features.FRAME_TOKENS)
+        return self._pick(links, _element("div", links), marked, marked) + "<hr>"
+
+    def _unmarked(self) -> str:
+        heading = _element("h3", self._words(CLUTTER_LETTER, 4)) if self._chance(0.3) else ""
+        return _element("div", heading + _element(self._pick("p", "span"), self._sentences(CLUTTER_LETTER, 40)))
 
     def _site_header(self) -> str:
         name = _element(self._pick("h1", "div", "p"), self._sentences(CLUTTER_LETTER, 8))
@@ -127,7 +141,7 @@ class LayoutGenerator:
             inner = _element("div", inner, self._pick(*NEUTRAL_NAMES))
         return inner
 
-    def _some(self, chance: float, *makers) -> list[str]:
+    def _some(self, chance: float, *makers: Callable[[], str]) -> list[str]:
         return [make() for make in makers if self._chance(chance)]
 
     def _chance(self, chance: float) -> bool:
