@@ -58,7 +58,9 @@ def _unique_matches(left: Sequence[Hashable], right: Sequence[Hashable], ours: r
 def _end_matches(left: Sequence[Hashable], right: Sequence[Hashable], ours: range, theirs: range) -> list[Match]:
     room = min(len(ours), len(theirs))
     head = next((n for n in range(room) if left[ours[n]] != right[theirs[n]]), room)
-    tail = next((n for n in range(room - head) if left[ours[-1 - n]] != right[theirs[-1 - n]]), room - head)
+    tail = next((n for n in range(room) if left[ours[-1 - n]] != right[theirs[-1 - n]]), room)
+    # Where both ends want an item, it goes to an end that touches an anchor, and so lengthens a block.
+    head, tail = (head, min(tail, room - head)) if ours.start else (min(head, room - tail), tail)
     return [(ours[n], theirs[n]) for n in (*range(head), *range(-tail, 0))]
 
 

@@ -125,7 +125,8 @@ def _write_email(text: Column, codes: Column) -> Column:
     return F.concat(_text(codes), F.lit("."), F.substring_index(text, ".", -1))
 
 
-def _date_format(layout: str) -> Format:
+def date_format(layout: str) -> Format:
+    """The dates from 1900 to 2099 in a layout of ``yyyy``, ``MM``, ``dd`` and separators."""
     high_radix, low_radix = DAY_RADICES
 
     def places(day: Column) -> Column:
@@ -185,5 +186,5 @@ FORMATS = (
         _read_phone,
         _write_phone,
     ),
-    *map(_date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")),
+    *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")),
 )

@@ -26,7 +26,8 @@ def pseudonymize(
     ``pii_kinds`` lists the kind of each replaced value in order, and replaces a column of that name. A number or
     date gets the same pseudonym however it is punctuated. Values that fail validation, such as 30 February or an
     IBAN with wrong check digits, stay. A long number that fails the Luhn test may still be an account or a mistyped
-    card, so it is replaced by another that fails it. ``inverse`` restores the originals.
+    card, so it is replaced by another that fails it. ``inverse`` restores the originals; for dates that put the
+    day before the month between slashes, only if ``formats`` leaves out the other order.
 
     Null and empty texts stay as they are, with no kinds. Only ``text`` is read, so repeated rows get the same result,
     and an empty table gives no rows. The key is a literal in the plan: hide it from logs with

@@ -24,7 +24,7 @@ MAX_PAIRS = 100_000
 PASS_SCORE = 0.7
 RIDGE = 1e-4
 NEWTON_STEPS = 50
-# Strengths are counted in steps of 1 / 64 up to this size, so the histogram has 65,537 rows at most.
+# Strengths are held within this size and counted in steps of 1 / 64, so their histogram has 65,537 rows at most.
 STRENGTH_LIMIT = 512
 STEPS_PER_UNIT = 64
 QUANTILE_LEVELS = np.linspace(0, 1, 2001)
@@ -44,7 +44,7 @@ class Ranker:
 
         def weigh(value: str) -> float | None:
             features = text_features(value)
-            return None if features is None else float(features @ weights)
+            return None if features is None else float(np.clip(features @ weights, -STRENGTH_LIMIT, STRENGTH_LIMIT))
 
         return in_batches(weigh, "double", readable(text))
 
