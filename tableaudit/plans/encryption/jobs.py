@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.operators.encryption import decrypt_columns, encrypt_columns, read_tokens, rotate_tokens
+from tableaudit.operators.encryption import encrypt_columns, read_tokens, rotate_tokens
 from tableaudit.sources.stores import publish
 from tableaudit.sources.tables import SUBMITTED_LINES, load_tables
 from tableaudit.sources.workspace import fresh_folder
