@@ -19,6 +19,8 @@ Ranges = Sequence[tuple[int, int]]
 DIGITS = [(ord("0"), ord("9"))]
 HEX_DIGITS = [*DIGITS, (ord("A"), ord("F")), (ord("a"), ord("f"))]
 LETTERS_AND_DIGITS = [*DIGITS, (ord("A"), ord("Z")), (ord("a"), ord("z"))]
+# Digits and Latin letters, accented ones included, for use in a character class.
+LATIN = r"0-9A-Za-z\x{C0}-\x{24F}"
 # The octets of one, two and three digits.
 OCTETS = [(0, 9), (10, 99), (100, 255)]
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -122,7 +124,9 @@ def _read_ssn(text: Column) -> Column:
 
 
 def _write_email(text: Column, codes: Column) -> Column:
-    return F.concat(_text(codes), F.lit("."), F.substring_index(text, ".", -1))
+    """Accented letters stay, and so does the top-level domain, which has no codes."""
+    characters = F.zip_with(F.split(text, ""), codes, lambda old, code: F.when(code < 128, F.char(code)).otherwise(old))
+    return F.array_join(characters, "")
 
 
 def date_format(layout: str) -> Format:
@@ -150,7 +154,7 @@ def date_format(layout: str) -> Format:
 FORMATS = (
     Format(
         "email",
-        r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
+        rf"[{LATIN}][{LATIN}._%+-]{{0,63}}+@(?:[{LATIN}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}",
         lambda text: _characters(F.regexp_replace(text, r"\.[^.]*$", ""), LETTERS_AND_DIGITS),
         _write_email,
     ),
@@ -163,7 +167,7 @@ FORMATS = (
     ),
     Format(
         "card_or_account",
-        "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+        r"(?<![0-9]\.)[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
         _read_card,
         _write_card,
     ),

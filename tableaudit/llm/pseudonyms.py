@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tableaudit.llm.columns import let
 from tableaudit.llm.feistel import permuted
 from tableaudit.llm.pii_formats import FORMATS, Format
-from tableaudit.sources.frames import spare_name
+from tableaudit.sources.frames import literal_frame, spare_name
 
 RESULT = "struct<text: string, kinds: array<string>>"
+# A value is no part of a longer word or number, except that a time of day may follow a date.
+VALUE_START = "(?<![0-9A-Za-z])"
+VALUE_END = "(?:(?![0-9A-Za-z])|(?=T[0-9]{2}:))"
 
 
 def pseudonymize(
@@ -30,21 +33,22 @@ def pseudonymize(
     day before the month between slashes, only if ``formats`` leaves out the other order.
 
     Null and empty texts stay as they are, with no kinds. Only ``text`` is read, so repeated rows get the same result,
-    and an empty table gives no rows. The key is a literal in the plan: hide it from logs with
-    ``spark.sql.redaction.string.regex``. Pseudonyms are reversible by design, so they are not anonymous.
+    and an empty table gives no rows. The key shows in no plan or log. Pseudonyms are reversible by design, so
+    they are not anonymous.
     """
     if not passphrase:
         raise ValueError("the passphrase must not be empty")
-    key = F.lit(hashlib.sha256(passphrase.encode()).hexdigest())
-    text, result = F.col("text"), spare_name(documents, "pseudonymized")
+    text, key, result = F.col("text"), spare_name(documents, "key"), spare_name(documents, "pseudonymized")
+    secret = literal_frame(documents.sparkSession, [[hashlib.sha256(passphrase.encode()).hexdigest()]], "key string")
     # Every format has a digit or an at sign, and looking for those is far cheaper than the full search.
-    rewritten = F.when(text.rlike("[0-9@]"), _rewritten(text, key, formats, inverse).cast(RESULT))
-    worked = documents.withColumn(result, rewritten.otherwise(F.struct(text, F.array()).cast(RESULT)))
-    return worked.withColumns({"text": F.col(result)["text"], "pii_kinds": F.col(result)["kinds"]}).drop(result)
+    rewritten = F.when(text.rlike("[0-9@]"), let(F.col(key), lambda bound: _rewritten(text, bound, formats, inverse)))
+    outcome = F.coalesce(rewritten.cast(RESULT), F.struct(text, F.array()).cast(RESULT))
+    worked = documents.withColumn(key, secret.scalar()).withColumn(result, outcome)
+    return worked.withColumns({"text": F.col(result)["text"], "pii_kinds": F.col(result)["kinds"]}).drop(key, result)
 
 
 def _rewritten(text: Column, key: Column, formats: Sequence[Format], inverse: bool) -> Column:
-    any_format = "(?<![0-9A-Za-z])(?:" + "|".join(form.pattern for form in formats) + ")(?![0-9A-Za-z])"
+    any_format = f"{VALUE_START}(?:{'|'.join(form.pattern for form in formats)}){VALUE_END}"
 
     def spliced(found: Column) -> Column:
         pieces = F.zip_with(F.split(text, any_format), found["text"], lambda gap, new: F.concat_ws("", gap, new))

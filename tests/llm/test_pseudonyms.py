@@ -1,5 +1,6 @@
 """Every address, number, date, token and passphrase here is made up for the tests."""
 
+import hashlib
 import re
 from datetime import datetime
 from ipaddress import IPv4Address
@@ -17,6 +18,7 @@ from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
 PASSPHRASE = "made-up passphrase"
 VALUES = {
     "Jo.Doe+7@mail.example.org": "email",
+    "josé@ćma.example": "email",
     "_jo_@example.org": "email",
     "0123456789abcdef0123456789abcdef01234567": "secret",
     "GB82WEST12345698765432": "iban",
@@ -34,10 +36,10 @@ VALUES = {
     "02/29/2000": "date",
     "29/02/2000": "date",
     "1900/01/01": "date",
-    "2099-12-31": "date",
+    "2099-12-31T10:00": "date",
 }
 HARMLESS = [
-    "Version 2.0 of 3 costs 1,299.50 in 2019; see section 1.2.3.4.5 or write to @name.",
+    "Version 3.14159265358979 costs 1,299.50 in 2019; see section 1.2.3.4.5 or write to @name.",
     "1900-02-29, 31.04.2020, 999.1.1.1, 000-12-3456, GB83WEST12345698765432, x4111111111111111, +1 2",
 ]
 
@@ -97,6 +99,11 @@ def test_only_the_same_passphrase_restores_the_originals(originals, replaced):
     assert not rows_of(pseudonymize(replaced, "another", inverse=True), "value", "text") & rows_of(originals)
 
 
+def test_the_key_shows_in_no_plan(originals, capsys):
+    pseudonymize(originals, PASSPHRASE).explain("extended")
+    assert hashlib.sha256(PASSPHRASE.encode()).hexdigest() not in capsys.readouterr().out
+
+
 def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
     number = F.col("id")
     places = [symbol(number % 7 + 3, 3, 9), symbol(F.floor(number / 7) % 10, 0, 9), symbol(F.floor(number / 70), 0, 12)]
@@ -110,7 +117,7 @@ def test_odd_rows_have_defined_results(documents, pseudonyms):
     long = f"{prose(0, 100_000)} {'7' * 100_000} {'a.' * 100_000}@ {'1 ' * 50_000}"
     rows = [(1, None), (2, ""), *enumerate(HARMLESS, 3), (5, f"{long}192.0.2.45")]
     rows += [(None, "192.0.2.45 192.0.2.45")] * 2
-    result = pseudonymize(with_clashing_columns(documents(rows), "pseudonymized", "pii_kinds"), PASSPHRASE)
+    result = pseudonymize(with_clashing_columns(documents(rows), "key", "pseudonymized", "pii_kinds"), PASSPHRASE)
     assert [(row.text, len(row.pii_kinds), row.pseudonymized) for row in result.collect()] == [
         (text and text.replace("192.0.2.45", pseudonyms["192.0.2.45"]), (text or "").count("192."), "pseudonymized")
         for _, text in rows
