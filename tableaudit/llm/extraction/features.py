@@ -102,60 +102,73 @@ def token_bits(names: str) -> int:
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature and one column for each node."""
-    nodes, parent, root = forest.nodes, forest.parent, forest.root
+    nodes, parent = forest.nodes, forest.parent
     group = np.array([TAG_GROUP.get(node.tag, len(TAG_GROUPS)) for node in nodes])
     tokens = np.array([token_bits(node.names) if node.names else 0 for node in nodes])
-    own = np.array([(len(node.text), node.link_chars, 1 + node.inline_tags, node.tag == "h1") for node in nodes])
-    chars, link_chars, tags, titles = forest.over_subtree(own).T
+    own = np.array([(len(node.text), node.link_chars, 1 + node.inline_tags) for node in nodes])
+    chars, link_chars, tags = forest.over_subtree(own).T
     link_density = _share(link_chars, chars)
+    is_container = [node.tag not in PROSE_TAGS for node in nodes]
+    container = forest.over_ancestry(np.arange(len(nodes)) * is_container, np.maximum).astype(int)
+    siblings, sibling_chars = forest.over_siblings(np.ones(len(nodes))), forest.over_siblings(chars)
 
+    markup = [
+        *(group == number for number in range(len(TAG_GROUPS))),
+        *(tokens >> bit & 1 for bit in range(1 + len(CLUTTER_TOKEN_GROUPS))),
+        forest.over_ancestry(group == TAG_GROUP["p"]),
+        forest.depth,
+    ]
+    density = [
+        chars,
+        (chars / tags)[container],
+        link_density,
+        link_density[parent],
+        link_density[parent[parent]],
+        link_density[container],
+    ]
+    among_siblings = [
+        siblings[container],
+        _share(sibling_chars, siblings)[container],
+        _share(forest.over_siblings(link_chars), sibling_chars),
+    ]
+    place = _place_in_page(forest, group, tokens, container, own_prose=own[:, 0] - own[:, 1])
+    return np.array(markup + density + among_siblings + place, np.float32)
+
+
+def _place_in_page(
+    forest: Forest, group: np.ndarray, tokens: np.ndarray, container: np.ndarray, own_prose: np.ndarray
+) -> list[np.ndarray]:
+    """Features of how each node lies towards the marks of main content and clutter, and towards the densest prose."""
+    root = forest.root
     is_main = (group == TAG_GROUP["article"]) | (tokens == 1)
-    is_clutter = np.array([node.tag in CLUTTER_TAGS for node in nodes]) | (tokens > 1)
-    clutter_around = forest.over_ancestry(is_clutter)
+    is_landmark = np.isin(group, [TAG_GROUP["nav"], TAG_GROUP["header"]])
+    is_clutter = is_landmark | (group == TAG_GROUP["form"]) | (tokens > 1)
+    has_title = forest.over_subtree(group == TAG_GROUP["h1"]) > 0
+    mains_around = forest.over_ancestry(is_main)
+
     # Text counts for less with each mark of clutter around it. A mark around the whole page then changes no share.
-    own_prose = (own[:, 0] - own[:, 1]) * 0.01 ** np.minimum(clutter_around, 8)
-    prose = forest.over_subtree(own_prose)
-    container = forest.over_ancestry(np.arange(len(nodes)) * [n.tag not in PROSE_TAGS for n in nodes], np.maximum)
-    container = container.astype(int)
-    held = np.bincount(container, own_prose, len(nodes))
+    weighted = own_prose * 0.001 ** np.minimum(forest.over_ancestry(is_clutter), 8)
+    held = np.bincount(container, weighted, len(root))
     densest = _share(held, forest.over_subtree(held, np.maximum)[root])
     densest_below = forest.over_subtree(densest, np.maximum)
-    # Marks on the way to the densest container describe the page's layout; only those off it set a part aside.
-    is_aside = is_clutter & ((densest_below < 1) | (densest == 1))
-    mains_around = forest.over_ancestry(is_main)
-    is_title_box = (titles > 0) & (mains_around > 0)
-    asides_around = forest.over_ancestry(is_aside & ~is_title_box)
+    prose, clear_prose = forest.over_subtree(np.column_stack([own_prose, weighted])).T
+
+    # Not every mark sets a part aside: one may wrap the whole article, or the title inside it.
+    is_wrapper = ~is_landmark & (densest_below == 1) & (has_title | (prose == prose[root]))
+    is_title_box = has_title & (mains_around > 0)
+    asides_around = forest.over_ancestry(is_clutter & ~is_wrapper & ~is_title_box)
     mains_below = forest.over_subtree(is_main & (asides_around == 0))
     is_outside_main = (mains_below[root] > 0) & (mains_below + mains_around == 0)
-    siblings = forest.over_siblings(np.ones(len(nodes)))
-
-    markup = [
-        *(group == number for number in range(len(TAG_GROUPS))),
-        *(tokens >> bit & 1 for bit in range(1 + len(CLUTTER_TOKEN_GROUPS))),
-        group[parent],
-        titles[parent],
-    ]
-    subtree = [chars, chars / tags, link_density, _share(prose, prose[root]), densest_below, mains_below]
-    ancestry = [
-        forest.depth,
-        clutter_around,
+    is_in_the_open = (asides_around == 0) & ~is_outside_main
+    return [
         asides_around,
         mains_around,
         is_outside_main,
-        forest.over_ancestry(group == TAG_GROUP["article"]),
-        forest.over_ancestry(densest * (forest.depth > 0), np.maximum),
+        _share(forest.over_subtree(own_prose * is_in_the_open), prose),
+        _share(clear_prose, clear_prose[root])[container],
         densest[container],
         densest_below[container],
-        link_density[container],
-    ]
-    among_siblings = [
-        siblings,
-        _share(chars, chars[parent]),
-        _share(forest.over_siblings(chars), siblings),
-        _share(forest.over_siblings(link_chars), forest.over_siblings(chars)),
-        link_density[parent[parent]],
     ]
-    return np.array(markup + subtree + ancestry + among_siblings, np.float32)
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ class LayoutGenerator:
         return f"<html><body>{body}</body></html>"
 
     def _article(self, is_marked: bool) -> str:
-        longest = self._pick(4, 15, 60, 60, 200)
+        longest = self._pick(4, 15, 60, 60, 200, 1_000)
         parts = [self._prose(longest) for _ in range(self._pick(1, 1, 2, 3, 5, 8, 14))]
         for inset in self._some(0.15, self._advert, self._sidebar, self._form, self._notice):
             parts.insert(self.random.randint(0, len(parts)), inset)
@@ -70,6 +70,7 @@ class LayoutGenerator:
             _element("table", _element("tr", items("th", 2)) + _element("tr", items("td", 4))),
             _element("blockquote", _element("p", self._sentences(MAIN_LETTER, longest))),
             _element(self._pick("blockquote", "pre"), self._words(MAIN_LETTER, longest)),
+            _element("p", self._link(MAIN_LETTER)),
             _element("figure", _element("figcaption", self._words(MAIN_LETTER, 12))),
             self._sentences(MAIN_LETTER, longest) + "<hr>",
         )
@@ -132,7 +133,13 @@ class LayoutGenerator:
         """``inner`` in an element that says what it is, by its tag or else by one of ``tokens`` in its class."""
         if landmark and self._chance(0.5):
             return _element(landmark, inner)
-        return _element(self._pick("div", "div", "section"), inner, self._pick(*sorted(tokens)))
+        name = self._pick(*sorted(tokens))
+        if "<" not in inner and self._chance(0.5):
+            return self._pick(_element("p", inner, name), f"<hr>{_element('span', inner, name)}<hr>")
+        if self._chance(0.15):
+            cell, items = _element("td", inner, name), _element("ul", _element("li", inner), name)
+            return self._pick(_element("table", _element("tr", cell)), items, _element("figure", inner, name))
+        return _element(self._pick("div", "div", "section"), inner, name)
 
     def _wrapped(self, inner: str, main_chance: float = 0.0) -> str:
         if self._chance(main_chance):

@@ -42,6 +42,11 @@ LAYOUTS = {
         <footer>Legal</footer>""",
     "unnamed clutter": f"""<div class="x1">We use cookies on this site.</div><article>{TITLE}{BODY}</article>
         <div class="x2"><h3>From our readers</h3><p>{SECOND}</p></div><div>Copyright 2020 Someone</div>""",
+    "roles": f"""<div role="banner"><p>A site about things</p></div><div role="navigation">{LINKS}</div>
+        <div role="main">{TITLE}{BODY}</div><div role="complementary"><p>{CHATTER}</p></div>""",
+    "marked paragraphs": f"""<main><p class="notice">We are moving soon.</p><article>{TITLE}<span class="ad">Buy.</span>
+        {BODY}<p class="advert">Buy more.</p><aside>{SECOND}</aside></article>
+        <ol class="comment-list"><li><p>{CHATTER}</p></li></ol></main>""",
     "bare": f"{TITLE}{BODY}",
 }
 
