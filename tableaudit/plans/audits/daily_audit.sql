@@ -47,7 +47,8 @@ facts AS (
         bool_or(inserted <> 0) FILTER (table_name IN ('rrsig', 'rr', 'dnskey', 'ds', 'tlsa')) AS child_moved,
         EXISTS (
             FROM rrset_exp_rel WHERE month(epoch_ms(seen * 1000)) = 8 AND exp_set_id IS NOT NULL
-        ) AS links_filled
+        ) AS links_filled,
+        EXISTS (FROM count_ledger) AS has_history
     FROM growth
 ),
 sets AS (
@@ -78,11 +79,12 @@ faults AS (
 )
 SELECT
     table_name,
-    (SELECT max(run_id) + 1 FROM count_ledger) AS run_id,
+    (SELECT coalesce(max(run_id), 0) + 1 FROM count_ledger) AS run_id,
     current_rows,
     previous_rows,
     inserted,
     CASE
+        WHEN NOT has_history THEN NULL
         WHEN table_name = 'rrset' THEN
             if(inserted < 0 OR (inserted > 0 AND NOT child_grew) OR (inserted = 0 AND child_moved), 'FAIL', 'PASS')
         WHEN table_name IN ('rrsig', 'rr', 'dnskey', 'ds', 'tlsa') THEN
@@ -91,6 +93,7 @@ SELECT
             if(inserted < 0 OR NOT links_filled OR (inserted > 0 AND root_inserted <= 0), 'FAIL', 'PASS')
     END AS verdict,
     CASE WHEN table_name IN ('rrset', 'exp_rrset', 'rrset_exp_rel') AND least(root_inserted, archive_inserted) >= 0
+        AND has_history
         THEN (SELECT count(*) FROM faults WHERE faults.table_name = growth.table_name)
     END AS broken
 FROM growth, facts
