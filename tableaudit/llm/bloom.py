@@ -36,9 +36,15 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
         """All ``rows`` whose key is in the filter, and a few others."""
-        tests = [F.getbit(self.blocks[f"word{n}"], place) == 1 for n, place in enumerate(_bit_places(rows[key]))]
-        in_block = _block(rows[key], self.block_count) == self.blocks["block"]
-        return rows.join(F.broadcast(self.blocks), reduce(operator.and_, tests, in_block), "left_semi")
+        return rows.join(F.broadcast(self.blocks), self._passes(rows[key]), "left_semi")
+
+    def certain_misses(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rest of ``rows``, none of whose keys is in the filter."""
+        return rows.join(F.broadcast(self.blocks), self._passes(rows[key]), "left_anti")
+
+    def _passes(self, key: Column) -> Column:
+        tests = [F.getbit(self.blocks[f"word{number}"], place) == 1 for number, place in enumerate(_bit_places(key))]
+        return reduce(operator.and_, tests, _block(key, self.block_count) == self.blocks["block"])
 
 
 def _block(key: Column, block_count: int) -> Column:

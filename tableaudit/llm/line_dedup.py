@@ -1,7 +1,8 @@
 """Deleting blocks of lines that an earlier document already has, by aligning overlapping documents in pairs.
 
 Each text is reduced to an *outline* of line hashes. Documents that share a rare line are paired, their outlines
-are aligned by patience diff, and the common blocks go from the later one. Texts move only in the final join.
+are aligned by patience diff, and the common blocks go from the later one. A Bloom filter of the documents that
+lose lines keeps the other texts out of the final join, so they are not shuffled.
 
 A line that many documents hold would pair them all. It is therefore hashed together with its neighbours, up to the
 size of a block, and a document is paired only with the first holder of that *context*. A passage is thus found
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tableaudit.llm.bloom import BlockedBloomFilter
 from tableaudit.llm.columns import in_batches, let, readable
 from tableaudit.llm.patience import common_blocks
 from tableaudit.operators.skew import skew_join
@@ -47,7 +49,9 @@ def remove_repeated_blocks(
     key, removed = spare_name(documents, "document"), spare_name(documents, "removed")
     outlines = _outlines(documents, min_block_chars)
     removals = _removals(outlines, _overlapping_pairs(outlines, rare_holders), min_block_chars).toDF(key, removed)
-    joined = documents.withColumn(key, _document_key()).join(removals, key, "left")
+    keyed, affected = documents.withColumn(key, _document_key()), BlockedBloomFilter.of(removals, key)
+    joined = affected.possible_hits(keyed, key).join(removals, key, "left")
+    joined = joined.unionByName(affected.certain_misses(keyed, key), allowMissingColumns=True)
     return joined.withColumns(
         {
             "text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(_without_lines("text", removed)),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tableaudit.llm.bloom import BlockedBloomFilter
 from tableaudit.llm.columns import in_batches
 from tableaudit.operators.components import connected_components
 from tableaudit.operators.skew import skew_join
@@ -39,11 +40,8 @@ def simhash_groups(
     Repeated rows each get their row. A row with a null id gets its group's id, which is null only if all ids in
     the group are. Other columns are ignored, and an empty table gives no rows.
     """
-    prints = _fingerprints(documents, shingle_words)
-    leaders = _leaders(prints, max_distance).select("fingerprint", F.col("leader.doc_id").alias("component_id"))
-    return skew_join(prints.select("document.doc_id", "fingerprint"), leaders, "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    members = _members(_fingerprints(documents, shingle_words), max_distance)
+    return members.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -51,12 +49,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``simhash_groups``, with all its columns: that with the smallest ``doc_id``.
 
-    Null ids come last, equal ids are ordered by a hash of the text, and of repeated rows one stays.
+    Null ids come last, equal ids are ordered by a hash of the text, and of repeated rows one stays. A Bloom filter of
+    the documents that are in any group keeps the other texts out of the shuffle.
     """
     key = spare_name(documents, "document")
-    leaders = _leaders(_fingerprints(documents, shingle_words), max_distance)
-    kept = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key))
-    return documents.withColumn(key, _document_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    members = _members(_fingerprints(documents, shingle_words), max_distance, with_loners=False)
+    members = materialize(members.select(F.col("document").alias(key), "leader"), "simhash-groups")
+    keyed, grouped = documents.withColumn(key, _document_key()), BlockedBloomFilter.of(members, key)
+    followers = members.where(F.col(key) != F.col("leader"))
+    leaders = grouped.possible_hits(keyed, key).join(followers, key, "left_anti").dropDuplicates([key])
+    return grouped.certain_misses(keyed, key).unionByName(leaders).drop(key)
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -138,12 +140,14 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(documents.select(_document_key().alias("document"), value.alias("fingerprint")), "simhashes")
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct fingerprint, its ``first`` document and the ``leader``, or first document, of its group."""
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("first")), "simhash-classes")
+def _members(prints: DataFrame, max_distance: int, with_loners: bool = True) -> DataFrame:
+    """Each ``document`` with its ``fingerprint`` and the ``leader``, or first document, of its group."""
+    classes = prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("copies"))
+    classes = materialize(classes, "simhash-classes")
     components = connected_components(fingerprint_links(classes, max_distance)).toDF("fingerprint", "component")
     placed = materialize(classes.join(components, "fingerprint", "left"), "simhash-components")
     linked = placed.where(F.col("component").isNotNull())
-    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")), "simhash-leaders")
-    alone = placed.where(F.col("component").isNull()).withColumn("leader", F.col("first"))
-    return skew_join(linked, leaders, "component").unionByName(alone)
+    firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")), "simhash-leaders")
+    unlinked = placed.where(F.col("component").isNull() & (F.lit(with_loners) | (F.col("copies") > 1)))
+    leaders = skew_join(linked, firsts, "component").unionByName(unlinked.withColumn("leader", F.col("first")))
+    return skew_join(prints, leaders.select("fingerprint", "leader"), "fingerprint")
