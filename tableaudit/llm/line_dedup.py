@@ -27,6 +27,7 @@ from tableaudit.sources.workspace import materialize
 MIN_BLOCK_CHARS = 100
 RARE_HOLDERS = 8
 OUTLINE = "array<struct<number: int, hash: long, size: int, contexts: array<long>>>"
+SPANS = "array<struct<first: int, last: int>>"
 
 
 def remove_repeated_blocks(
@@ -93,35 +94,55 @@ def _outlines(documents: DataFrame, min_block_chars: int) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    """The ids ``later`` and ``earlier`` of the documents to align."""
+    """The documents to align, ``later`` and ``earlier``: each one's id, and the stretch of lines that paired them."""
     distinct_lines = outlines.select(F.explode(F.array_distinct("lines.hash")).alias("hash"))
     shared = distinct_lines.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    lines = outlines.select(F.col("document.doc_id").alias("later"), F.inline("lines")).drop("number", "size")
+    placed = outlines.select("document.doc_id", F.posexplode("lines").alias("pos", "line"))
+    lines = placed.select("doc_id", "pos", "line.hash", "line.contexts")
     held = materialize(skew_join(lines, materialize(shared, "shared-lines"), "hash"), "line-holders")
 
-    rare = held.where(F.col("holders") <= rare_holders).select("hash", "later").distinct()
+    rare = held.where(F.col("holders") <= rare_holders).groupBy("hash", "doc_id")
+    rare = rare.agg(_stretch("doc_id", F.min("pos"), F.max("pos")).alias("later")).drop("doc_id")
     through_rare_lines = rare.join(rare.toDF("hash", "earlier"), "hash")
 
-    contexts = held.where(F.col("holders") > rare_holders).select(F.explode("contexts").alias("hash"), "later")
+    here = _stretch("doc_id", F.col("pos"), F.col("pos")).alias("later")
+    contexts = held.where(F.col("holders") > rare_holders).select(F.explode("contexts").alias("hash"), here)
     first_holders = materialize(contexts.groupBy("hash").agg(F.min("later").alias("earlier")), "context-holders")
     through_contexts = skew_join(contexts, first_holders, "hash")
 
-    pairs = through_rare_lines.unionByName(through_contexts).where(F.col("earlier") < F.col("later"))
-    return materialize(pairs.select("later", "earlier").distinct(), "overlapping-pairs")
+    sides = ("later", "earlier")
+    pairs = through_rare_lines.unionByName(through_contexts).where(F.col("earlier.doc_id") < F.col("later.doc_id"))
+    widest = (_stretch(f"{side}.doc_id", F.min(f"{side}.first"), F.max(f"{side}.last")).alias(side) for side in sides)
+    return materialize(pairs.groupBy("later.doc_id", "earlier.doc_id").agg(*widest).select(*sides), "overlapping-pairs")
+
+
+def _stretch(doc_id: str, first: Column, last: Column) -> Column:
+    return F.struct(F.col(doc_id).alias("doc_id"), first.alias("first"), last.alias("last"))
 
 
 def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document that loses lines, with their sorted numbers."""
+    """Each document that loses lines, with their sorted numbers.
+
+    Only the stretches that paired two documents are aligned, widened by the most lines that a context can have. A
+    long document that overlaps thousands of short ones is thus not aligned whole with each of them.
+    """
+
+    def lines_around(side: str) -> Column:
+        start = F.greatest(F.col(side)["first"] - min_block_chars // 2, F.lit(0))
+        return F.slice("lines", start + 1, F.col(side)["last"] + min_block_chars // 2 - start + 1)
 
     def repeated_spans(hashes: list[int], numbers: list[int], sizes: list[int], earlier: list[int]) -> list[tuple]:
         blocks = common_blocks(hashes, earlier)
         return [(numbers[b[0]], numbers[b[-1]]) for b in blocks if sum(sizes[b.start : b.stop]) >= min_block_chars]
 
-    doc_id = F.col("document.doc_id")
-    earlier_side = outlines.select(doc_id.alias("earlier"), F.col("lines.hash").alias("theirs"))
-    later_side = outlines.select(doc_id.alias("later"), "document", "lines.hash", "lines.number", "lines.size")
-    both = skew_join(pairs, earlier_side, "earlier").join(later_side, "later")
-    spans = in_batches(repeated_spans, "array<struct<first: int, last: int>>", "hash", "number", "size", "theirs")
+    by_id = outlines.withColumn("doc_id", F.col("document.doc_id"))
+    both = (
+        skew_join(pairs.withColumn("doc_id", F.col("earlier.doc_id")), by_id, "doc_id")
+        .select("later", "later.doc_id", lines_around("earlier")["hash"].alias("theirs"))
+        .join(by_id, "doc_id")
+        .select("document", "theirs", lines_around("later").alias("ours"))
+    )
+    spans = in_batches(repeated_spans, SPANS, "ours.hash", "ours.number", "ours.size", "theirs")
     numbers = F.flatten(F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"])))
     by_document = both.select("document", F.explode(spans).alias("span")).groupBy("document")
     return materialize(by_document.agg(F.sort_array(F.array_distinct(numbers)).alias("numbers")), "removed-lines")

@@ -75,6 +75,14 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(documents, as_if_la
     assert keyed(result, "doc_id", "text") == expected
 
 
+def test_a_long_digest_overlaps_thousands_of_short_documents_before_and_after_it(documents):
+    notes = {doc_id: "\n".join(prose((doc_id, line), 6) for line in range(10)) for doc_id in range(0, 6_000, 2)}
+    digest = "\n".join(f"entry {doc_id}\n{note}" for doc_id, note in notes.items())
+    texts = keyed(remove_repeated_blocks(documents([*notes.items(), (2_999, digest)])), "doc_id", "text")
+    assert texts.pop(2_999) == "\n".join(f"entry {i}" + f"\n{note}" * (i > 2_999) for i, note in notes.items())
+    assert texts == {doc_id: note * (doc_id < 2_999) for doc_id, note in notes.items()}
+
+
 def test_odd_rows_have_defined_results(documents):
     passage, many_lines = prose("passage", 60), "\n".join(f"line {number % 40_000}" for number in range(50_000))
     rows = [(None, passage), (1, None), (2, ""), (3, passage), (3, passage), (3, f"own\n{passage}")]
