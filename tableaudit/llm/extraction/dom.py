@@ -53,7 +53,7 @@ class Node:
 
     tag: str
     parent: int
-    #: The values of the naming attributes; for a block of text, those of an inline element around all of it.
+    #: The values of its naming attributes, and of those of an inline or custom element around all of it.
     names: str = ""
     text: str = ""
     link_chars: int = 0
@@ -113,7 +113,7 @@ class _TreeBuilder:
         names = " ".join(attributes[name] for name in NAMING_ATTRIBUTES if name in attributes) if attributes else ""
         is_hidden = outer.is_hidden or tag in NOT_PROSE or (tag not in ("html", "body") and _hides(attributes))
         if tag in BLOCKS and not outer.is_hidden:
-            self.nodes.append(Node(tag, outer.block, names))
+            self.nodes.append(Node(tag, outer.block, f"{outer.inline_names} {names}".strip()))
             self._open.append(_Open(tag, len(self.nodes) - 1, is_hidden, outer.is_link))
         else:
             is_link = outer.is_link or (tag == "a" and "href" in attributes)
