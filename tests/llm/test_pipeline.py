@@ -26,7 +26,7 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def corpus_dir(frame, documents, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(doc_id, text, None, doc_id and f"source{doc_id % 2}") for doc_id, text in (CLEAN | JUNK | PLANTED).items()]
+    rows = [(i, text, None, "web" if i in CLEAN else None) for i, text in (CLEAN | JUNK | PLANTED).items()]
     write_table(frame("doc_id long, quality int", [(i, int(i in CLEAN)) for i in CLEAN | JUNK]), folder, "labels")
     write_table(frame("item_id long, text string", [(1, ITEM)]), folder, "benchmark")
     clashing = ("score", "removed_lines", "document", "fingerprint", "item_id", "quality", "rate")
