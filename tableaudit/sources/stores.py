@@ -3,6 +3,7 @@
 import re
 import secrets
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,6 +105,14 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+class IdSpan(NamedTuple):
+    """Where some ids lie: in which ``id_block`` values, and between which bounds."""
+
+    blocks: Collection[int] = ()
+    lowest: int = 0
+    highest: int = 0
+
+
 class KeyedTable:
     """A table of one row per key, whose updates cost only as much as the rows they change.
 
@@ -113,8 +122,8 @@ class KeyedTable:
     Args:
         keep_if: A column; a key whose newest row is false there has been removed.
         counter: If given, the only column besides the keys. Upserts add to it, and a key is removed at 0.
-        blocked_by: An id among the keys. Rows lie in a folder for each ``id_block`` of it, so that a read can
-            leave the other blocks alone.
+        blocked_by: An id among the keys. Rows are sorted by it, in a folder for each ``id_block``, so that a read
+            of an ``IdSpan`` leaves other folders alone and skips pages in its own.
     """
 
     CHANGES, COMPACTED = "changes", "compacted"
@@ -140,9 +149,9 @@ class KeyedTable:
         self.blocked_by = blocked_by
         self.folder = VersionedFolder(spark, path)
 
-    def read(self, only: DataFrame | None = None, blocks: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or just those in ``blocks`` that agree with a row of ``only``, which has key columns."""
-        rows = self._current_rows(only, blocks)
+    def read(self, only: DataFrame | None = None, span: IdSpan | None = None) -> DataFrame:
+        """The current rows, or just those in ``span`` that agree with a row of ``only``, which has key columns."""
+        rows = self._current_rows(only, span)
         return rows.drop(self.keep_if) if self.keep_if else rows
 
     def upsert(self, changes: DataFrame, batch: str = "") -> None:
@@ -154,15 +163,17 @@ class KeyedTable:
             self._write(self._current_rows(), self.COMPACTED)
 
     def _without_needless_removals(self, changes: DataFrame) -> DataFrame:
-        present = self.read().select(*self.keys, F.lit(True).alias("_is_present"))
-        marked = changes.join(present, self.keys, "left")
-        return marked.where(F.col(self.keep_if) | F.col("_is_present")).drop("_is_present")
+        present = self.read().select(F.struct(self.keys).alias("_stored_key"))
+        marked = changes.join(present, F.struct(self.keys) == F.col("_stored_key"), "left")
+        return marked.where(F.col(self.keep_if) | F.col("_stored_key").isNotNull()).drop("_stored_key")
 
-    def _current_rows(self, only: DataFrame | None = None, blocks: Collection[int] | None = None) -> DataFrame:
+    def _current_rows(self, only: DataFrame | None = None, span: IdSpan | None = None) -> DataFrame:
         stored_schema = StructType([*self.schema, StructField("_version", LongType())])
         versions = self._current_versions()
-        paths = (path for version in versions for path in self._folders(version, blocks))
+        paths = (path for version in versions for path in self._folders(version, span))
         rows = read_parquet(self.spark, stored_schema, *paths)
+        if span is not None:
+            rows = rows.where(F.col(self.blocked_by).between(span.lowest, span.highest))
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if self.counter:
@@ -172,18 +183,18 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return (rows.where(self.keep_if) if self.keep_if else rows).select(*self.schema.names)
 
-    def _folders(self, version: Version, blocks: Collection[int] | None) -> list[str]:
+    def _folders(self, version: Version, span: IdSpan | None) -> list[str]:
         if not self.blocked_by:
             return [version.path]
         stored = filter(None, map(BLOCK_FOLDER.fullmatch, list_names(self.spark, version.path)))
-        return [f"{version.path}/{name[0]}" for name in stored if blocks is None or int(name[1]) in blocks]
+        return [f"{version.path}/{name[0]}" for name in stored if span is None or int(name[1]) in span.blocks]
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.folder.publishing(label) as version:
             stamped = conform(rows, self.schema).withColumn("_version", F.lit(version.number).cast("long"))
             if self.blocked_by:
                 blocked = stamped.withColumn("block", id_block(self.blocked_by)).hint("rebalance", "block")
-                blocked.write.partitionBy("block").parquet(version.path)
+                blocked.sortWithinPartitions("block", self.blocked_by).write.partitionBy("block").parquet(version.path)
             else:
                 stamped.write.parquet(version.path)
 

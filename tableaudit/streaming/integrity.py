@@ -1,5 +1,6 @@
 """Integrity while sets and their child or link rows arrive separately, in any order and however far apart."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tableaudit.operators.integrity import UNLINKED, route_by_type
 from tableaudit.operators.skew import skew_join
 from tableaudit.sources.schemas import LONG, TEXT, table_schema
-from tableaudit.sources.stores import KeyedTable, id_block
+from tableaudit.sources.stores import IdSpan, KeyedTable, id_block
 from tableaudit.spec import Side
 from tableaudit.streaming.monitor import Monitor, keep_totals, large_state
 
@@ -80,13 +81,14 @@ class LinkMatcher:
         The counts are stored first. A link row leaves the waiting table only after that, so a failure in
         between cannot lose it.
         """
-        blocks = dict(arrivals.groupBy("is_set").agg(F.collect_set(id_block("id"))).collect())
+        extents = arrivals.groupBy("is_set").agg(F.collect_set(id_block("id")), F.min("id"), F.max("id"))
+        spans = defaultdict(IdSpan, {is_set: IdSpan(*extent) for is_set, *extent in extents.collect()})
         new_sets = arrivals.where("is_set").select("id", "first_seen", "last_seen")
         link_rows = arrivals.where(~F.col("is_set"))
         with (
             _cached(link_rows.groupBy("id", "seen").agg(F.count("*").alias("n_links"))) as new_links,
-            _cached(self.waiting.read(new_sets.select("id"), blocks.get(True, ()))) as released,
-            _cached(self.statuses.read(new_links.select("id").distinct(), blocks.get(False, ()))) as known_sets,
+            _cached(self.waiting.read(new_sets.select("id"), spans[True])) as released,
+            _cached(self.statuses.read(new_links.select("id").distinct(), spans[False])) as known_sets,
         ):
             sets = new_sets.unionByName(known_sets, allowMissingColumns=True)
             matched = _with_lifetimes(new_links.unionByName(released), sets)
