@@ -8,6 +8,7 @@ gives no rows for no rows; the operators' docstrings say what becomes of nulls,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit import cli
 from tableaudit.llm.decontamination import drop_leaks
 from tableaudit.llm.jobs import quality_ranker
 from tableaudit.llm.line_dedup import remove_repeated_blocks
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.build_parser({"run": run}, "corpus_pipeline.py", "Turn documents into a training mix."))

@@ -1,5 +1,7 @@
 """The corpus operators as named jobs over a data folder."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,9 +79,12 @@ def quality_scores(spark: SparkSession, data_dir: str, reject_share: float | Non
     )
 
 
-def mixed_documents(spark: SparkSession, data_dir: str, epochs: float = 1.0, seed: int = 0) -> DataFrame:
-    """A shuffled training mix in which each source weighs the square root of its size."""
-    return mix_sources(read_table(spark, data_dir, "documents"), epochs=epochs, seed=seed)
+def mixed_documents(
+    spark: SparkSession, data_dir: str, weights: str | None = None, epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """A shuffled training mix of the sources, weighted as a JSON object says or else by the roots of their sizes."""
+    targets = json.loads(weights) if weights else None
+    return mix_sources(read_table(spark, data_dir, "documents"), targets, epochs, seed=seed)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
