@@ -143,7 +143,8 @@ def _place_in_page(
     is_main = (group == TAG_GROUP["article"]) | (tokens == 1)
     is_landmark = np.isin(group, [TAG_GROUP["nav"], TAG_GROUP["header"]])
     is_clutter = is_landmark | (group == TAG_GROUP["form"]) | (tokens > 1)
-    has_title = forest.over_subtree(group == TAG_GROUP["h1"]) > 0
+    is_title = group == TAG_GROUP["h1"]
+    has_title = forest.over_subtree(is_title) > 0
     mains_around = forest.over_ancestry(is_main)
 
     # Text counts for less with each mark of clutter around it. A mark around the whole page then changes no share.
@@ -157,13 +158,15 @@ def _place_in_page(
     is_wrapper = ~is_landmark & (densest_below == 1) & (has_title | (prose == prose[root]))
     is_title_box = has_title & (mains_around > 0)
     asides_around = forest.over_ancestry(is_clutter & ~is_wrapper & ~is_title_box)
-    mains_below = forest.over_subtree(is_main & (asides_around == 0))
-    is_outside_main = (mains_below[root] > 0) & (mains_below + mains_around == 0)
+    is_outside_main = _is_apart_from(forest, is_main & (asides_around == 0))
+    is_titled = np.bincount(container, is_title & (asides_around == 0), len(root)) > 0
     is_in_the_open = (asides_around == 0) & ~is_outside_main
     return [
         asides_around,
         mains_around,
         is_outside_main,
+        _is_apart_from(forest, is_titled) & (mains_around == 0),
+        _is_apart_from(forest, densest == 1),
         _share(forest.over_subtree(own_prose * is_in_the_open), prose),
         _share(clear_prose, clear_prose[root])[container],
         densest[container],
@@ -171,5 +174,11 @@ def _place_in_page(
     ]
 
 
+def _is_apart_from(forest: Forest, is_chosen: np.ndarray) -> np.ndarray:
+    """Whether a node's page has chosen nodes, but none of them is the node itself, above it or below it."""
+    below = forest.over_subtree(is_chosen)
+    return (below[forest.root] > 0) & (below + forest.over_ancestry(is_chosen) == 0)
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.divide(part, whole, out=np.zeros(len(part)), where=whole > 0)

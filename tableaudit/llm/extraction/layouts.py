@@ -11,6 +11,8 @@ from random import Random
 from tableaudit.llm.extraction import features
 
 MAIN_LETTER, CLUTTER_LETTER = "m", "c"
+# An article stands in an element that says so, in one that does not, or in none.
+MARKED, BOXED, BARE = "marked", "boxed", "bare"
 NEUTRAL_NAMES = ("box", "col", "container", "grid", "inner", "page", "row", "wrapper")
 # Names of wrappers around a whole page that merely mention clutter.
 LAYOUT_NAMES = ("has-sidebar", "content-sidebar-wrap", "with-ads", "nav-closed", "comments-open")
@@ -24,10 +26,10 @@ class LayoutGenerator:
 
     def page(self) -> str:
         """The HTML of the next page."""
-        is_marked, has_article = self._chance(0.7), self._chance(0.94)
-        # Clutter without any mark can be told from the article only if that has one.
-        unmarked = [self._unmarked] * 2 if is_marked and has_article and self._chance(0.4) else []
-        middle = [self._article(is_marked) if has_article else "", *self._some(0.5, self._comments, self._sidebar)]
+        style = self._pick(*[MARKED] * 11, *[BOXED] * 4, *[BARE] * 2, None)
+        # Clutter without any mark can be told from the article only if that stands in an element of its own.
+        unmarked = [self._unmarked] * 2 if style in (MARKED, BOXED) and self._chance(0.4) else []
+        middle = [self._article(style) if style else "", *self._some(0.5, self._comments, self._sidebar)]
         if self._chance(0.2):
             self.random.shuffle(middle)
         before = self._some(0.6, self._notice, self._site_header, self._menu, self._advert, *unmarked)
@@ -40,7 +42,7 @@ class LayoutGenerator:
             body = self._pick(f"<form>{body}</form>", f'<div class="{self._pick(*LAYOUT_NAMES)}">{body}</div>')
         return f"<html><body>{body}</body></html>"
 
-    def _article(self, is_marked: bool) -> str:
+    def _article(self, style: str) -> str:
         longest = self._pick(4, 15, 60, 60, 200, 1_000)
         parts = [self._prose(longest) for _ in range(self._pick(1, 1, 2, 3, 5, 8, 14))]
         for inset in self._some(0.15, self._advert, self._sidebar, self._form, self._notice):
@@ -50,8 +52,10 @@ class LayoutGenerator:
             parts = [_element(tag, "".join(parts[start : start + 2])) for start in range(0, len(parts), 2)]
         title = _element(self._pick("h1", "h1", "h1", "h2"), self._words(MAIN_LETTER, 12)) if self._chance(0.9) else ""
         body = self._wrapped("".join(parts), main_chance=0.15) + "".join(self._some(0.15, self._footer, self._comments))
-        if not is_marked:
-            return self._pick(title + body, _element("div", title + body), f"<table><tr><td>{title}{body}</table>")
+        if style == BARE:
+            return title + body
+        if style == BOXED:
+            return self._pick(*[_element("div", title + body)] * 2, f"<table><tr><td>{title}{body}</table>")
         if title.startswith("<h1") and self._chance(0.25):
             title = self._pick(_element("header", title), _element("div", title, "entry-header"))
         if title.startswith("<h1") and self._chance(0.1):

@@ -20,7 +20,7 @@ from tableaudit.llm.sampling import hash_sample
 
 SAMPLE_PAGES = 150
 NODES_PER_PAGE = 100
-GENERATED_PAGES = 600
+GENERATED_PAGES = 1_000
 # Pages are classified together until they have this many nodes.
 FOREST_NODES = 20_000
 EXAMPLES = "array<struct<features: array<float>, label: boolean>>"

@@ -30,6 +30,7 @@ LAYOUTS = {
     "named divs": f"""<div id="cookieBar">We use cookies.</div><div class="topMenu">{LINKS}</div><div id="content">
         {TITLE}<div class="post-body">{BODY}</div></div><div id="sidebar"><p>{CHATTER}</p></div>""",
     "nameless divs": f"<div><div class=x2>{LINKS}</div><div class=x3>{TITLE}{BODY}</div><div>{LINKS}</div></div>",
+    "nothing named": f"<div>We use cookies.</div><div><div>{TITLE}{BODY}</div></div><div>&copy; 2020 Someone</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td class=footer>All rights reserved</table>",
     "long comments": f"""<article>{TITLE}{BODY}</article><section id="comments"><h2>Comments</h2>
         {f"<article><p>{CHATTER}</p></article>" * 40}</section>""",
