@@ -61,11 +61,11 @@ def remove_repeated_blocks(
     ).drop(key, removed)
 
 
-def outline(text: str, min_block_chars: int) -> list[tuple[int, int, int, list[int]]]:
+def outline(text: str, min_block_chars: int) -> list[tuple[int, int, int, list[int] | None]]:
     """The number, hash, size and contexts of each line that is not blank.
 
     A line's contexts are the hashes of the shortest blocks that start and that end with it. Every line of a
-    longer block lies in a context that is inside that block.
+    longer block lies in a context that is inside that block. None stands for a line that is a block by itself.
     """
     lines = [(number, line) for number, raw in enumerate(text.split("\n")) if (line := raw.strip())]
     hashes = array("q", (_hash(line.encode()) for _, line in lines))
@@ -74,7 +74,8 @@ def outline(text: str, min_block_chars: int) -> list[tuple[int, int, int, list[i
     for at, (number, line) in enumerate(lines):
         forward = at, bisect_left(offsets, offsets[at] + min_block_chars)
         backward = bisect_right(offsets, offsets[at + 1] - min_block_chars) - 1, at + 1
-        contexts = [_hash(hashes[a:b].tobytes()) for a, b in {forward, backward} if a >= 0 and b <= len(lines)]
+        blocks = [hashes[a:b] for a, b in {forward, backward} if a >= 0 and b <= len(lines)]
+        contexts = [_hash(block.tobytes()) for block in blocks] if len(line) + 1 < min_block_chars else None
         entries.append((number, hashes[at], len(line) + 1, contexts))
     return entries
 
@@ -90,7 +91,7 @@ def _document_key() -> Column:
 def _outlines(documents: DataFrame, min_block_chars: int) -> DataFrame:
     lines = in_batches(lambda text: outline(text, min_block_chars), OUTLINE, readable("text"))
     outlines = documents.dropna(subset=["doc_id"]).select(_document_key().alias("document"), lines.alias("lines"))
-    return materialize(outlines.dropDuplicates(["document"]), "line-outlines")
+    return materialize(outlines, "line-outlines")
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
@@ -106,7 +107,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     through_rare_lines = rare.join(rare.toDF("hash", "earlier"), "hash")
 
     here = _stretch("doc_id", F.col("pos"), F.col("pos")).alias("later")
-    contexts = held.where(F.col("holders") > rare_holders).select(F.explode("contexts").alias("hash"), here)
+    context = F.explode(F.coalesce("contexts", F.array("hash"))).alias("hash")
+    contexts = held.where(F.col("holders") > rare_holders).select(context, here)
     first_holders = materialize(contexts.groupBy("hash").agg(F.min("later").alias("earlier")), "context-holders")
     through_contexts = skew_join(contexts, first_holders, "hash")
 
@@ -120,6 +122,13 @@ def _stretch(doc_id: str, first: Column, last: Column) -> Column:
     return F.struct(F.col(doc_id).alias("doc_id"), first.alias("first"), last.alias("last"))
 
 
+def _paired_outlines(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What an alignment needs of each document that is in some pair, once however often its row repeats."""
+    ids = pairs.select(F.explode(F.array("later.doc_id", "earlier.doc_id")).alias("doc_id")).distinct()
+    narrow = outlines.select("document.doc_id", "document", "lines.hash", "lines.number", "lines.size")
+    return materialize(narrow.join(ids, "doc_id", "left_semi").distinct(), "paired-outlines")
+
+
 def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
     """Each document that loses lines, with their sorted numbers.
 
@@ -127,22 +136,22 @@ def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> Da
     long document that overlaps thousands of short ones is thus not aligned whole with each of them.
     """
 
-    def lines_around(side: str) -> Column:
+    def around(side: str, values: str) -> Column:
         start = F.greatest(F.col(side)["first"] - min_block_chars // 2, F.lit(0))
-        return F.slice("lines", start + 1, F.col(side)["last"] + min_block_chars // 2 - start + 1)
+        return F.slice(values, start + 1, F.col(side)["last"] + min_block_chars // 2 - start + 1)
 
     def repeated_spans(hashes: list[int], numbers: list[int], sizes: list[int], earlier: list[int]) -> list[tuple]:
         blocks = common_blocks(hashes, earlier)
         return [(numbers[b[0]], numbers[b[-1]]) for b in blocks if sum(sizes[b.start : b.stop]) >= min_block_chars]
 
-    by_id = outlines.withColumn("doc_id", F.col("document.doc_id"))
+    paired = _paired_outlines(outlines, pairs)
     both = (
-        skew_join(pairs.withColumn("doc_id", F.col("earlier.doc_id")), by_id, "doc_id")
-        .select("later", "later.doc_id", lines_around("earlier")["hash"].alias("theirs"))
-        .join(by_id, "doc_id")
-        .select("document", "theirs", lines_around("later").alias("ours"))
+        skew_join(pairs.withColumn("doc_id", F.col("earlier.doc_id")), paired, "doc_id")
+        .select("later", "later.doc_id", around("earlier", "hash").alias("theirs"))
+        .join(paired, "doc_id")
+        .select("document", "theirs", *(around("later", name).alias(name) for name in ("hash", "number", "size")))
     )
-    spans = in_batches(repeated_spans, SPANS, "ours.hash", "ours.number", "ours.size", "theirs")
+    spans = in_batches(repeated_spans, SPANS, "hash", "number", "size", "theirs")
     numbers = F.flatten(F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"])))
     by_document = both.select("document", F.explode(spans).alias("span")).groupBy("document")
     return materialize(by_document.agg(F.sort_array(F.array_distinct(numbers)).alias("numbers")), "removed-lines")
