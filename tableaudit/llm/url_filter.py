@@ -62,7 +62,8 @@ def judge_urls(
     precedence = F.struct(F.length("rule").alias("length"), "verdict", "rule")
     matched = materialize(hits.groupBy("url").agg(F.max(precedence).alias(winner)), "matched-urls")
     rule, verdict = F.col(winner)["rule"], F.coalesce(F.col(winner)["verdict"], F.lit(unlisted))
-    judged = skew_join(pages, matched, "url", "left")
+    # URLs compress so well that their stored size would let the planner choose a far too large broadcast.
+    judged = skew_join(pages, matched.hint("merge"), "url", "left")
     return judged.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict}).drop(winner)
 
 
