@@ -100,7 +100,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     shared = distinct_lines.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
     placed = outlines.select("document.doc_id", F.posexplode("lines").alias("pos", "line"))
     lines = placed.select("doc_id", "pos", "line.hash", "line.contexts")
-    held = materialize(skew_join(lines, materialize(shared, "shared-lines"), "hash"), "line-holders")
+    # Shared lines, like paired ids below, grow with the corpus, so they are merged and not broadcast at any size.
+    held = materialize(skew_join(lines, materialize(shared, "shared-lines").hint("merge"), "hash"), "line-holders")
 
     rare = held.where(F.col("holders") <= rare_holders).groupBy("hash", "doc_id")
     rare = rare.agg(_stretch("doc_id", F.min("pos"), F.max("pos")).alias("later")).drop("doc_id")
@@ -126,7 +127,7 @@ def _paired_outlines(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
     """What an alignment needs of each document that is in some pair, once however often its row repeats."""
     ids = pairs.select(F.explode(F.array("later.doc_id", "earlier.doc_id")).alias("doc_id")).distinct()
     narrow = outlines.select("document.doc_id", "document", "lines.hash", "lines.number", "lines.size")
-    return materialize(narrow.join(ids, "doc_id", "left_semi").distinct(), "paired-outlines")
+    return materialize(narrow.join(ids.hint("merge"), "doc_id", "left_semi").distinct(), "paired-outlines")
 
 
 def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
