@@ -10,7 +10,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StructType
 
 from tableaudit.functions.scalars import mapped
 from tableaudit.sources.frames import spare_name, union_all
@@ -83,13 +83,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def _slice(dealt: DataFrame, copied: DataFrame, slices: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     # The partition separates identical rows. Unlike a random number, it is the same when a task is rerun.
     # Only whole numbers are hashed with it, so that wide columns are not read for the salt's sake.
-    numbers = [field.name.replace("`", "``") for field in dealt.schema if isinstance(field.dataType, IntegralType)]
+    numbers = [field.name.replace("`", "``") for field in dealt.schema if _is_narrow(field.dataType)]
     spread = F.hash(F.spark_partition_id(), *(f"`{name}`" for name in numbers))
     one_slice = F.when(slices > 1, F.pmod(spread, slices)).otherwise(0)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     return dealt.withColumn(salt, one_slice), copied.withColumn(salt, every_slice)
 
 
+def _is_narrow(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_narrow(field.dataType) for field in kind)
+    return isinstance(kind, IntegralType | BooleanType)
+
+
 def _slice_count(key: str, hot: HotKeys) -> Column:
     slices = F.when(F.col(key).isNull(), hot.get(None, 1))
     if values := {value: count for value, count in hot.items() if value is not None}:
