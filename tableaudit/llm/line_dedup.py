@@ -11,6 +11,7 @@ however often it repeats, and the pairs stay in proportion to the lines.
 
 from array import array
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from tableaudit.sources.workspace import materialize
 
 MIN_BLOCK_CHARS = 100
 RARE_HOLDERS = 8
+KEY = ("doc_id", "digest")
 OUTLINE = "array<struct<number: int, hash: long, size: int, contexts: array<long>>>"
 SPANS = "array<struct<first: int, last: int>>"
 
@@ -85,7 +87,8 @@ def _hash(data: bytes) -> int:
 
 
 def _document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    """A document's id, which orders it, and a digest that tells it from other texts under the same id."""
+    return F.struct("doc_id", F.xxhash64("doc_id", "text").alias("digest"))
 
 
 def _outlines(documents: DataFrame, min_block_chars: int) -> DataFrame:
@@ -95,19 +98,19 @@ def _outlines(documents: DataFrame, min_block_chars: int) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    """The documents to align, ``later`` and ``earlier``: each one's id, and the stretch of lines that paired them."""
+    """The documents to align, ``later`` and ``earlier``: each one's key, and the stretch of lines that paired them."""
     distinct_lines = outlines.select(F.explode(F.array_distinct("lines.hash")).alias("hash"))
     shared = distinct_lines.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    placed = outlines.select("document.doc_id", F.posexplode("lines").alias("pos", "line"))
-    lines = placed.select("doc_id", "pos", "line.hash", "line.contexts")
-    # Shared lines, like paired ids below, grow with the corpus, so they are merged and not broadcast at any size.
+    placed = outlines.select("document.*", F.posexplode("lines").alias("pos", "line"))
+    lines = placed.select(*KEY, "pos", "line.hash", "line.contexts")
+    # Shared lines, like paired keys below, grow with the corpus, so they are merged and not broadcast at any size.
     held = materialize(skew_join(lines, materialize(shared, "shared-lines").hint("merge"), "hash"), "line-holders")
 
-    rare = held.where(F.col("holders") <= rare_holders).groupBy("hash", "doc_id")
-    rare = rare.agg(_stretch("doc_id", F.min("pos"), F.max("pos")).alias("later")).drop("doc_id")
+    rare = held.where(F.col("holders") <= rare_holders).groupBy("hash", *KEY)
+    rare = rare.agg(_stretch(F.min("pos"), F.max("pos")).alias("later")).drop(*KEY)
     through_rare_lines = rare.join(rare.toDF("hash", "earlier"), "hash")
 
-    here = _stretch("doc_id", F.col("pos"), F.col("pos")).alias("later")
+    here = _stretch(F.col("pos"), F.col("pos")).alias("later")
     context = F.explode(F.coalesce("contexts", F.array("hash"))).alias("hash")
     contexts = held.where(F.col("holders") > rare_holders).select(context, here)
     first_holders = materialize(contexts.groupBy("hash").agg(F.min("later").alias("earlier")), "context-holders")
@@ -115,19 +118,19 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
 
     sides = ("later", "earlier")
     pairs = through_rare_lines.unionByName(through_contexts).where(F.col("earlier.doc_id") < F.col("later.doc_id"))
-    widest = (_stretch(f"{side}.doc_id", F.min(f"{side}.first"), F.max(f"{side}.last")).alias(side) for side in sides)
-    return materialize(pairs.groupBy("later.doc_id", "earlier.doc_id").agg(*widest).select(*sides), "overlapping-pairs")
+    widest = (_stretch(F.min(f"{side}.first"), F.max(f"{side}.last"), [f"{side}.digest"]).alias(side) for side in sides)
+    return materialize(pairs.groupBy("later.digest", "earlier.digest").agg(*widest).select(*sides), "overlapping-pairs")
 
 
-def _stretch(doc_id: str, first: Column, last: Column) -> Column:
-    return F.struct(F.col(doc_id).alias("doc_id"), first.alias("first"), last.alias("last"))
+def _stretch(first: Column, last: Column, key: Sequence[str] = KEY) -> Column:
+    return F.struct(*key, first.alias("first"), last.alias("last"))
 
 
 def _paired_outlines(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
     """What an alignment needs of each document that is in some pair, once however often its row repeats."""
-    ids = pairs.select(F.explode(F.array("later.doc_id", "earlier.doc_id")).alias("doc_id")).distinct()
-    narrow = outlines.select("document.doc_id", "document", "lines.hash", "lines.number", "lines.size")
-    return materialize(narrow.join(ids.hint("merge"), "doc_id", "left_semi").distinct(), "paired-outlines")
+    digests = pairs.select(F.explode(F.array("later.digest", "earlier.digest")).alias("digest")).distinct()
+    narrow = outlines.select("document.*", "lines.hash", "lines.number", "lines.size").dropDuplicates(["digest"])
+    return materialize(narrow.join(digests.hint("merge"), "digest"), "paired-outlines")
 
 
 def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
@@ -147,14 +150,14 @@ def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> Da
 
     paired = _paired_outlines(outlines, pairs)
     both = (
-        skew_join(pairs.withColumn("doc_id", F.col("earlier.doc_id")), paired, "doc_id")
-        .select("later", "later.doc_id", around("earlier", "hash").alias("theirs"))
-        .join(paired, "doc_id")
-        .select("document", "theirs", *(around("later", name).alias(name) for name in ("hash", "number", "size")))
+        skew_join(pairs.withColumn("digest", F.col("earlier.digest")), paired, "digest")
+        .select("later", "later.digest", around("earlier", "hash").alias("theirs"))
+        .join(paired, "digest")
+        .select(*KEY, "theirs", *(around("later", name).alias(name) for name in ("hash", "number", "size")))
     )
     spans = in_batches(repeated_spans, SPANS, "hash", "number", "size", "theirs")
     numbers = F.flatten(F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"])))
-    by_document = both.select("document", F.explode(spans).alias("span")).groupBy("document")
+    by_document = both.select(F.struct(*KEY).alias("document"), F.explode(spans).alias("span")).groupBy("document")
     return materialize(by_document.agg(F.sort_array(F.array_distinct(numbers)).alias("numbers")), "removed-lines")
 
 

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tableaudit.llm import line_dedup
 from tableaudit.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
 from tableaudit.llm.patience import align, common_blocks
 from tests.llm.corpus import prose, with_clashing_columns
@@ -83,6 +84,23 @@ def test_a_long_digest_overlaps_thousands_of_short_documents_before_and_after_it
     assert texts == {doc_id: note * (doc_id < 2_999) for doc_id, note in notes.items()}
 
 
+def test_a_document_is_aligned_only_with_the_text_it_overlaps_among_many_under_one_id(spark, documents, monkeypatch):
+    alignments = spark.sparkContext.accumulator(0)
+
+    def counted_blocks(left, right):
+        alignments.add(1)
+        return common_blocks(left, right)
+
+    monkeypatch.setattr(line_dedup, "common_blocks", counted_blocks)
+    originals = [(0, prose(number, 40)) for number in range(1, 201)]
+    quoting = [(number, f"quoted\n{prose(number, 40)}") for number in range(1, 201)]
+
+    result = remove_repeated_blocks(documents(originals + quoting))
+
+    assert set(rows_of(result, "doc_id", "text")) == {*originals, *((number, "quoted") for number, _ in quoting)}
+    assert alignments.value == len(quoting)
+
+
 def test_odd_rows_have_defined_results(documents):
     passage, many_lines = prose("passage", 60), "\n".join(f"line {number % 40_000}" for number in range(50_000))
     rows = [(None, passage), (1, None), (2, ""), (3, passage), (3, passage), (3, f"own\n{passage}")]
