@@ -52,13 +52,15 @@ def top_k_search(
     def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search(block, shard, width, k), HITS)
 
-    def cells(rows: DataFrame, dealt: str, parts: int, copied: str, copies: int) -> GroupedData:
-        placed = rows.withColumn(dealt, F.pmod(F.hash("vec_id"), F.lit(parts)))
-        spread = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        # A cell is far more work than its bytes suggest, so cells must not be coalesced by size.
-        return spread.repartition(blocks * shards, "block", "shard").groupBy("block", "shard")
-
-    grid = cells(queries, "block", blocks, "shard", shards).cogroup(cells(candidates, "shard", shards, "block", blocks))
+    def cells(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
+        placed = rows.withColumn("block", block).withColumn("shard", shard)
+        numbered = placed.select("vec_id", "vector", (F.col("block") * shards + F.col("shard")).alias("cell"))
+        # A cell is far more work than its bytes suggest, so each gets a task of its own.
+        return numbered.repartitionById(blocks * shards, "cell").groupBy("cell")
+
+    # The vector separates candidates that share an id, and the partition those that are alike in all.
+    own_block, own_shard = _one_of(blocks, "vec_id"), _one_of(shards, "vec_id", "vector", F.spark_partition_id())
+    grid = cells(queries, own_block, _each_of(shards)).cogroup(cells(candidates, _each_of(blocks), own_shard))
     hits = grid.applyInArrow(search_cell, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -105,6 +107,14 @@ class SortedLists:
         return results
 
 
+def _one_of(parts: int, *values: Column | str) -> Column:
+    return F.pmod(F.hash(*values), F.lit(parts))
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))

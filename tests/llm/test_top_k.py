@@ -6,11 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tableaudit.llm import top_k
 from tableaudit.llm.jobs import nearest_vectors
 from tableaudit.llm.top_k import SortedLists, quantized, top_k_search
 from tableaudit.plans.equivalent_sql import equivalent_sql
 from tests.llm.corpus import with_clashing_columns, write_table
-from tests.support.comparing import assert_matches_sql, keyed, rows_of
+from tests.support.comparing import assert_matches_sql, keyed, plan_of, rows_of
 
 VECTORS = "vec_id long, vector array<long>"
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -59,6 +60,22 @@ def test_any_grid_of_shards_and_blocks_gives_what_brute_force_does(frame, cell_c
     assert rows_of(found) == brute_force(queries, rows, 5)
 
 
+def test_shards_stay_small_when_half_the_candidates_share_an_id(frame, monkeypatch):
+    search = top_k._search
+
+    def bounded_search(block, shard, width, k):
+        if shard.num_rows > 200:
+            raise MemoryError(f"a shard of {shard.num_rows} vectors")
+        return search(block, shard, width, k)
+
+    monkeypatch.setattr(top_k, "_search", bounded_search)
+    chance = random.Random(0)
+    rows = [(id_ * (id_ % 2), chance.choices(range(-50, 50), k=3)) for id_ in range(1_000)]
+    found = top_k_search(frame(VECTORS, rows[:2]), frame(VECTORS, rows), k=5, cell_components=300)
+    assert "hashpartitioning(cell" not in plan_of(found)
+    assert rows_of(found) == brute_force(rows[:2], rows, 5)
+
+
 def test_large_scores_stay_exact_and_few_candidates_are_all_returned(frame):
     rows = [(1, [2**31, 1]), (2, [2**31, 0]), (3, [2**31, 1]), (4, [-(2**63), 0])]
     found = top_k_search(frame(VECTORS, rows[:1]), frame(VECTORS, rows), k=5)
