@@ -2,7 +2,8 @@
 
 A URL is expanded into the entries that could cover it: its host or a parent domain, followed by its path or a folder
 above it. The broadcast filter discards nearly all of these where they are made. Only the possible hits are
-shuffled to the join with the list, which removes the false positives. Everything is a built-in expression.
+shuffled to the join with the list, which removes the false positives. A second filter, of the hosts on which some
+rule fitted, lets the pages of all other hosts pass without a shuffle. Everything is a built-in expression.
 """
 
 import string
@@ -54,17 +55,20 @@ def judge_urls(
     entries = listed.select("rule", "verdict").dropna().groupBy("rule").agg(F.max("verdict").alias("verdict"))
     entries = materialize(entries, "listed-urls")
     host, path = canonical(F.col("url"))
-    lookups = _lookups(pages.select("url", host.alias("host"), path.alias("path")), entries)
+    placed = pages.withColumns({"host": host, "path": path})
+    lookups = _lookups(placed, entries)
     possible = BlockedBloomFilter.of(entries, "rule", bits_per_key).possible_hits(lookups, "rule")
     hits = possible.join(entries.hint("shuffle_hash"), "rule")
 
     winner = spare_name(pages, "winner")
     precedence = F.struct(F.length("rule").alias("length"), "verdict", "rule")
     matched = materialize(hits.groupBy("url").agg(F.max(precedence).alias(winner)), "matched-urls")
-    rule, verdict = F.col(winner)["rule"], F.coalesce(F.col(winner)["verdict"], F.lit(unlisted))
+    hosts = BlockedBloomFilter.of(materialize(matched.select(host.alias("host")).distinct(), "matched-hosts"), "host")
     # URLs compress so well that their stored size would let the planner choose a far too large broadcast.
-    judged = skew_join(pages, matched.hint("merge"), "url", "left")
-    return judged.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict}).drop(winner)
+    joined = skew_join(hosts.possible_hits(placed, "host"), matched.hint("merge"), "url", "left")
+    judged = hosts.certain_misses(placed, "host").unionByName(joined, allowMissingColumns=True)
+    rule, verdict = F.col(winner)["rule"], F.coalesce(F.col(winner)["verdict"], F.lit(unlisted))
+    return judged.withColumns({"rule": rule, "verdict": verdict}).drop(winner)
 
 
 def _lookups(urls: DataFrame, entries: DataFrame) -> DataFrame:

@@ -74,6 +74,15 @@ def test_the_join_removes_the_false_positives_of_an_overfull_filter(spark):
     assert rows_of(judged.selectExpr("id % 2", "verdict")) == {(0, "block"): 2_000, (1, "allow"): 2_000}
 
 
+def test_the_pages_of_unlisted_hosts_stay_in_their_partition(spark, frame, as_if_large):
+    url = F.format_string("http://site%d.test/%d", F.col("id") % 1_000, "id")
+    pages = spark.range(4_000, numPartitions=4).withColumn("url", url)
+    judged = judge_urls(pages, frame(RULES, [(f"site{number}.test/", "block") for number in range(10)]))
+    assert judged.columns == ["id", "url", "host", "path", "rule", "verdict"]
+    outcomes = rows_of(judged.selectExpr("verdict", "spark_partition_id() = id DIV 1000 AS has_stayed"))
+    assert outcomes.total() == 4_000 and outcomes["block", False] == 40 and outcomes["allow", True] > 3_900
+
+
 def test_empty_tables_have_defined_results(frame, rules):
     assert judge_urls(frame("url string", []), rules).isEmpty()
     assert judge_urls(frame("url string", [("http://a.test/",)]), frame(RULES, [])).first().verdict == "allow"
