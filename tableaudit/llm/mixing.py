@@ -3,9 +3,13 @@
 A source's repetition rate is the size it should have in the mix divided by the size it has. Each of its documents
 appears a Poisson-distributed number of times with that mean. The number comes from inverting the distribution at a
 hash of the document, so it needs no coordination between tasks and is the same whenever a task is rerun.
+
+The copies are ordered by a second hash. Being uniform, it can be cut into equal ranges without sampling it first,
+so the texts are read once and shuffled once.
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from tableaudit.sources.frames import spare_name
 from tableaudit.sources.workspace import materialize
 
 SMOOTHING_EXPONENT = 0.5
+SHARD_ROWS = 100_000
 
 
 def mix_sources(
@@ -25,6 +30,7 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | str = "n_chars",
     seed: int = 0,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Copies of the rows of ``documents`` in one random order, each ``source`` having its weight in expectation.
 
@@ -32,15 +38,20 @@ def mix_sources(
     same names: the source's ``repetition_rate``, ``copy`` (from 1) and ``shuffle_key``, by which the result is
     sorted. Rows and order depend on ``seed``, ``doc_id`` and ``text``, and not on partitioning. Null ids and null or
     empty texts are drawn like any other; repeated rows draw the same count and keys. An empty table gives no rows.
+
+    The result has the session's number of shuffle partitions, or more if one would expect over ``shard_rows`` rows.
     """
     key, rate = spare_name(documents, "source_key"), spare_name(documents, "rate")
-    rates = repetition_rates(documents, weights, epochs, size).select(F.xxhash64("source"), "repetition_rate")
-    rated = lookup_join(documents.withColumn(key, F.xxhash64("source")), rates.toDF(key, rate), key)
+    sources = repetition_rates(documents, weights, epochs, size)
+    rates = sources.select(F.xxhash64("source"), "repetition_rate").toDF(key, rate)
+    rated = lookup_join(documents.withColumn(key, F.xxhash64("source")), rates, key)
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
     count = poisson_quantile(F.col(rate), uniform(identity))
     copies = rated.withColumn("copy", F.explode(let(count, lambda n: F.when(n > 0, F.sequence(F.lit(1), n)))))
     keyed = copies.withColumns({"repetition_rate": F.col(rate), "shuffle_key": F.xxhash64(identity, "copy")})
-    return keyed.drop(key, rate).orderBy("shuffle_key")
+    expected_rows = sources.agg(F.sum(F.col("n_rows") * F.col("repetition_rate"))).first()[0] or 0
+    shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(expected_rows / shard_rows))
+    return _sorted_by_hash(keyed.drop(key, rate), "shuffle_key", shards)
 
 
 def repetition_rates(
@@ -49,7 +60,7 @@ def repetition_rates(
     epochs: float = 1.0,
     size: Column | str = "n_chars",
 ) -> DataFrame:
-    """Each ``source`` with its ``size``, its ``target_share`` of the mix and the ``repetition_rate`` that gives it.
+    """Each ``source`` with its ``n_rows`` and ``size``, its ``target_share`` and the ``repetition_rate`` for that.
 
     The mix is ``epochs`` times as large as the corpus, measured in ``size``; null and negative sizes count as 0.
     ``weights`` are scaled to sum to 1 over the sources that have any size, and a source that they do not name gets
@@ -58,7 +69,8 @@ def repetition_rates(
     """
     if epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("epochs and weights must not be negative")
-    sizes = documents.groupBy("source").agg(F.sum(F.greatest(size, F.lit(0))).alias("size"))
+    figures = F.count("*").alias("n_rows"), F.sum(F.greatest(size, F.lit(0))).alias("size")
+    sizes = documents.groupBy("source").agg(*figures)
     if weights is None:
         weight = F.pow("size", SMOOTHING_EXPONENT)
     else:
@@ -68,7 +80,7 @@ def repetition_rates(
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum(F.col("weight").cast("decimal(38,18)"))).first()
     share = F.coalesce(F.try_divide("weight", F.lit(float(total_weight or 0))), F.lit(0.0))
     rate = F.coalesce(F.try_divide(share * (epochs * (total_size or 0)), "size"), F.lit(0.0))
-    return weighted.select("source", "size", share.alias("target_share"), rate.alias("repetition_rate"))
+    return weighted.select("source", "n_rows", "size", share.alias("target_share"), rate.alias("repetition_rate"))
 
 
 def poisson_quantile(mean: Column, level: Column) -> Column:
@@ -87,5 +99,10 @@ def poisson_quantile(mean: Column, level: Column) -> Column:
     return F.aggregate(counts, _progress(level, -mean, F.lit(0)), add_term, lambda state: state["count"])
 
 
+def _sorted_by_hash(rows: DataFrame, key: str, shards: int) -> DataFrame:
+    high_bits = F.shiftright(key, 32) + 2**31
+    return rows.repartitionById(shards, F.shiftright(high_bits * shards, 32).cast("int")).sortWithinPartitions(key)
+
+
 def _progress(left: Column, log_term: Column, count: Column) -> Column:
     return F.struct(left.alias("left"), log_term.alias("log_term"), count.alias("count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableaudit.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
-from tests.support.comparing import keyed, rows_of
+from tests.support.comparing import keyed, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,16 @@ def test_the_order_is_shuffled_and_depends_on_the_seed_but_not_on_partitioning(c
     assert order(corpus.repartition(3), 0) == ids != order(corpus, 1)
 
 
+def test_the_mix_is_sorted_across_even_shards_whose_number_grows_with_it(corpus):
+    mixed = mix_sources(corpus, {"web": 1}, shard_rows=1_500)
+    assert "rangepartitioning" not in plan_of(mixed)
+    keys, shards = np.array(mixed.select("shuffle_key", F.spark_partition_id()).collect()).T
+    assert (keys[:-1] < keys[1:]).all()
+    sizes, even = np.bincount(shards), 32_000 / 22
+    # One in a thousand fair deals into 22 shards has a higher chi-squared statistic.
+    assert len(sizes) == 22 and ((sizes - even) ** 2 / even).sum() < 46.8
+
+
 def test_sources_weigh_the_root_of_their_size_by_default_and_null_is_a_source(frame):
     rows = frame("source string, n_chars long", [("a", 900), ("a", None), (None, 100), ("b", None), ("b", -5)])
     assert keyed(repetition_rates(rows), "source", "size", "target_share", "repetition_rate") == {
