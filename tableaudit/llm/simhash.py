@@ -57,7 +57,8 @@ def drop_near_duplicates(
     members = materialize(members.select(F.col("document").alias(key), "leader"), "simhash-groups")
     keyed, grouped = documents.withColumn(key, _document_key()), BlockedBloomFilter.of(members, key)
     followers = members.where(F.col(key) != F.col("leader"))
-    leaders = grouped.possible_hits(keyed, key).join(followers, key, "left_anti").dropDuplicates([key])
+    # Repeated rows are merged where they are read, or they would all meet in one task of the join.
+    leaders = grouped.possible_hits(keyed, key).dropDuplicates([key]).join(followers, key, "left_anti")
     return grouped.certain_misses(keyed, key).unionByName(leaders).drop(key)
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tableaudit.llm import simhash
 from tableaudit.llm.jobs import near_duplicate_groups
 from tests.llm.corpus import prose, with_clashing_columns, write_table
-from tests.support.comparing import keyed, rows_of, sql_rows
+from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
 
 MASK = 2**64 - 1
 
@@ -93,6 +93,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_documents):
     assert rows_of(kept) <= rows_of(odd_documents)
 
 
+def test_repeated_rows_are_merged_before_their_texts_are_shuffled(odd_documents, as_if_large):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(simhash.drop_near_duplicates(odd_documents)), re.MULTILINE)
+    assert steps[: steps.index("SortMergeJoin")].count("SortAggregate") == 2
+    assert steps[steps.index("SortAggregate") + 1] == "Exchange"
+
+
 def test_an_empty_table_has_no_groups(documents):
     assert simhash.simhash_groups(documents([])).isEmpty()
 
