@@ -11,8 +11,9 @@ from tableaudit.operators.activity import fill_calendar
 from tableaudit.operators.filters import in_period
 from tableaudit.operators.intervals import count_in_intervals
 from tableaudit.operators.ordered import EPOCH_BITS, preceding
-from tableaudit.operators.skew import hot_keys
+from tableaudit.operators.skew import crowded_values, lookup_join
 from tableaudit.periods import Period
+from tableaudit.sources.workspace import materialize
 from tableaudit.spec import DNS_STORE, AuditSpec
 
 # 2^14 HyperLogLog registers: at most 16 kB a sketch, and a standard error of 0.8 %.
@@ -74,16 +75,18 @@ def sighting_gaps(links: DataFrame) -> DataFrame:
     """For each distinct sighting of a set after its first: when it was ``seen``, and the ``gap`` in seconds.
 
     Ordinary sets are put in order with one shuffle. Those with too many sightings for one task are ordered
-    in blocks of time instead.
+    in blocks of time instead, however many such sets there are.
     """
     sightings = links.select("set_id", "seen").dropna()
-    hot = list(hot_keys(sightings, "set_id"))
-    is_hot = F.col("set_id").isin(hot)
-    in_order = Window.partitionBy("set_id").orderBy("seen")
-    steps = sightings.where(~is_hot).withColumn("before", F.lag("seen").over(in_order))
-    if hot:
-        crowded = sightings.where(is_hot).distinct()
-        steps = steps.unionByName(preceding(crowded, "seen", F.max, {"before": "seen"}, ["set_id"], EPOCH_BITS))
+    hot = materialize(crowded_values(sightings.select("set_id")), "hot-sets")
+    before = F.lag("seen").over(Window.partitionBy("set_id").orderBy("seen")).alias("before")
+    if hot.isEmpty():
+        steps = sightings.select("*", before)
+    else:
+        marked, is_hot = lookup_join(sightings, hot, "set_id"), F.col("slices").isNotNull()
+        ordinary = marked.where(~is_hot).select("set_id", "seen", before)
+        crowded = marked.where(is_hot).select("set_id", "seen").distinct()
+        steps = ordinary.unionByName(preceding(crowded, "seen", F.max, {"before": "seen"}, ["set_id"], EPOCH_BITS))
     return steps.select("set_id", "seen", (F.col("seen") - F.col("before")).alias("gap")).where(F.col("gap") > 0)
 
 

@@ -35,17 +35,22 @@ def hot_keys(rows: DataFrame, key: str, rows_per_slice: int | None = None) -> Ho
 
 def hot_keys_of_each(inputs: Sequence[DataFrame], key: str, rows_per_slice: int | None = None) -> list[HotKeys]:
     """The ``hot_keys`` of several DataFrames, found in one query."""
-    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
-    fraction = min(1.0, PROBES_PER_SLICE / rows_per_slice)
     keys = union_all(rows.select(F.lit(number), key).toDF("input", "key") for number, rows in enumerate(inputs))
-    slices = (F.count("*") / (fraction * rows_per_slice)).alias("slices")
-    sizes = keys.sample(fraction, seed=0).groupBy("input", "key").agg(slices).where("slices > 1")
+    sizes = crowded_values(keys, rows_per_slice)
     found = [{} for _ in inputs]
     for number, value, count in sizes.orderBy(F.desc("slices")).take(MAX_HOT_KEYS * len(inputs)):
         found[number][value] = min(ceil(count), MAX_SLICES)
     return found
 
 
+def crowded_values(keys: DataFrame, rows_per_slice: int | None = None) -> DataFrame:
+    """Every distinct row of ``keys`` that occurs too often for one task, with an estimate of the ``slices`` needed."""
+    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+    fraction = min(1.0, PROBES_PER_SLICE / rows_per_slice)
+    slices = (F.count("*") / (fraction * rows_per_slice)).alias("slices")
+    return keys.sample(fraction, seed=0).groupBy(keys.columns).agg(slices).where("slices > 1")
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
