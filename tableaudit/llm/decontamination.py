@@ -11,7 +11,7 @@ into blocks, and each block takes one scan.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -64,7 +64,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSe
     """``doc_id``, ``item_id``, ``shared_shingles`` and ``containment`` for each item that a document contains.
 
     Containment is the share of the item's distinct word shingles that occur anywhere in the whole document; case
-    and punctuation are ignored. A text shorter than a shingle is one shingle, so it matches only the same words.
+    and punctuation are ignored. An item shorter than a shingle is found wherever all its words stand in a row.
     Null and wordless texts match nothing. Ids are only carried along and may be null. A repeated document gets its
     rows again, and a repeated item counts once. Other columns are ignored, and an empty table gives no rows.
     """
@@ -80,16 +80,19 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSe
     return documents
 
 
-def shingle_set(text: str, shingle_words: int) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of a text's word shingles."""
-    words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, WORD.findall(text.casefold()))), np.uint64)
-    if not len(words):
-        return words
-    width = min(shingle_words, len(words))
-    hashes = np.zeros(len(words) - width + 1, np.uint64)
-    for offset in range(width):
-        hashes += words[offset : offset + len(hashes)]
-        hashes *= MULTIPLIER
+def word_hashes(text: str) -> np.ndarray:
+    """The 64-bit hash of each word of a text, in order."""
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, WORD.findall(text.casefold()))), np.uint64)
+
+
+def shingle_set(words: np.ndarray, widths: set[int]) -> np.ndarray:
+    """The sorted, distinct 64-bit hashes of the runs of ``words`` that have one of these ``widths``."""
+    runs, shingles = np.zeros(len(words), np.uint64), [words[:0]]
+    for offset in range(min(max(widths), len(words))):
+        runs = (runs[: len(words) - offset] + words[offset:]) * MULTIPLIER
+        if offset + 1 in widths:
+            shingles.append(runs)
+    hashes = np.concatenate(shingles)
     hashes.sort()
     return minhash(hashes, 64)
 
@@ -114,9 +117,20 @@ class ItemIndex:
     next lower one of its item, and the value is the least in its bin if any of those is a bin bit.
     """
 
-    def __init__(self, item_ids: list[int | None], sizes: np.ndarray, shingles: np.ndarray, search: ContainmentSearch):
-        """``shingles`` holds the items' sets one after another, and ``sizes`` their sizes."""
+    def __init__(
+        self,
+        item_ids: list[int | None],
+        sizes: np.ndarray,
+        shingles: np.ndarray,
+        search: ContainmentSearch,
+        widths: Iterable[int] = (),
+    ):
+        """``shingles`` holds the items' sets one after another, and ``sizes`` their sizes.
+
+        Documents are also shingled at ``widths``, the word counts of the items that are shorter than a shingle.
+        """
         self.item_ids, self.shingles, self.search = item_ids, shingles, search
+        self.widths = {search.shingle_words, *widths}
         self.starts = np.concatenate([[0], sizes.cumsum()])
         items = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         differences = shingles ^ np.roll(shingles, 1)
@@ -130,7 +144,7 @@ class ItemIndex:
 
     def matches(self, text: str) -> list[tuple[int | None, int, float]]:
         """The id, shared shingles and containment of each candidate that ``text`` does contain."""
-        document = shingle_set(text, self.search.shingle_words)
+        document = shingle_set(word_hashes(text), self.widths)
         found = []
         for item in sorted(self.candidates(document)):
             wanted = self.shingles[self.starts[item] : self.starts[item + 1]]
@@ -156,11 +170,15 @@ class ItemIndex:
 
 def _block_matches(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[Column]:
     """For each block of the benchmark, an expression for the items of that block which ``text`` contains."""
-    shingles = in_batches(
-        lambda text: shingle_set(text, search.shingle_words).view(np.int64), "array<long>", readable("text")
-    )
-    items = benchmark.select("item_id", "text").distinct().select("item_id", shingles.alias("shingles"))
-    items = materialize(items, "benchmark-shingles").where(F.size("shingles") > 0)
+
+    def shingled(text: str) -> tuple[int, np.ndarray]:
+        words = word_hashes(text)
+        width = min(search.shingle_words, len(words))
+        return width, shingle_set(words, {width}).view(np.int64)
+
+    item = in_batches(shingled, "struct<width: int, shingles: array<long>>", readable("text"))
+    items = benchmark.select("item_id", "text").distinct().select("item_id", item.alias("item"))
+    items = materialize(items, "benchmark-shingles").select("item_id", "item.*").where(F.size("shingles") > 0)
     total = items.agg(F.sum(F.size("shingles"))).first()[0] or 1
     blocks = ceil(total / search.block_shingles)
     for block in range(blocks):
@@ -170,5 +188,6 @@ def _block_matches(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[
 def _matches(block: DataFrame, search: ContainmentSearch) -> Column:
     items = block.toArrow()
     sizes, shingles = pc.list_value_length(items["shingles"]), pc.list_flatten(items["shingles"])
-    index = ItemIndex(items["item_id"].to_pylist(), sizes.to_numpy(), shingles.to_numpy().view(np.uint64), search)
+    item_ids, widths = items["item_id"].to_pylist(), items["width"].unique().to_pylist()
+    index = ItemIndex(item_ids, sizes.to_numpy(), shingles.to_numpy().view(np.uint64), search, widths)
     return in_batches(index.matches, MATCHES, readable("text"))
