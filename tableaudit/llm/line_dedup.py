@@ -1,19 +1,19 @@
 """Deleting blocks of lines that an earlier document already has, by aligning overlapping documents in pairs.
 
-Each text is reduced to an *outline* of line hashes. Documents that share a rare line are paired, their outlines
-are aligned by patience diff, and the common blocks go from the later one. A Bloom filter of the documents that
-lose lines keeps the other texts out of the final join, so they are not shuffled.
+Each text is reduced to an *outline* of line hashes. Documents that share a rare line are paired. If the two overlap,
+their outlines are aligned by patience diff, and every common block goes from the later one. A Bloom filter of the
+documents that lose lines keeps the other texts out of the final join, so they are not shuffled.
 
-A line that many documents hold would pair them all. It is therefore hashed together with its neighbours, up to the
-size of a block, and a document is paired only with the first holder of that *context*. A passage is thus found
-however often it repeats, and the pairs stay in proportion to the lines.
+A line that many documents hold would pair them all. For each such *common* line a document is therefore paired with
+just one earlier holder that it overlaps, if there is any. It loses the same lines as if all pairs were compared, and
+the pairs stay in proportion to the lines.
 """
 
-from array import array
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -27,9 +27,7 @@ from tableaudit.sources.workspace import materialize
 
 MIN_BLOCK_CHARS = 100
 RARE_HOLDERS = 8
-KEY = ("doc_id", "digest")
-OUTLINE = "array<struct<number: int, hash: long, size: int, contexts: array<long>>>"
-SPANS = "array<struct<first: int, last: int>>"
+OUTLINE = "array<struct<number: int, hash: long, size: int>>"
 
 
 def remove_repeated_blocks(
@@ -40,9 +38,11 @@ def remove_repeated_blocks(
 ) -> DataFrame:
     """Every row of ``documents``, without the blocks of lines that a document with a smaller ``doc_id`` has too.
 
-    Lines are compared without outer white space. A block is a run of lines with at least ``min_block_chars``
-    characters, counting one for each line end; blank lines inside it are passed over and go with it. A line is rare
-    if at most ``rare_holders`` documents have it, which decides only how its holders are paired.
+    Lines are compared without outer white space. Two documents overlap if the lines that both have, wherever they
+    stand, total ``min_block_chars`` characters or are the whole later document. A line counts one more for its end,
+    and as often as both have it. The later one then loses every common block, however short; blank lines inside a
+    block go with it. A line is rare if at most ``rare_holders`` documents have it, which decides only how its
+    holders are paired.
 
     ``text`` is replaced, and the column ``output`` lists the numbers, from 0, of the lines that went; it replaces a
     column of that name. Other columns are kept. A whole copy is left with an empty text. Null and empty texts stay
@@ -50,8 +50,8 @@ def remove_repeated_blocks(
     repeated rows get the same result. An empty table gives no rows.
     """
     key, removed = spare_name(documents, "document"), spare_name(documents, "removed")
-    outlines = _outlines(documents, min_block_chars)
-    removals = _removals(outlines, _overlapping_pairs(outlines, rare_holders), min_block_chars).toDF(key, removed)
+    held = _held_lines(_outlines(documents))
+    removals = _removals(held, _pairs(held, rare_holders, min_block_chars), min_block_chars).toDF(key, removed)
     keyed, affected = documents.withColumn(key, _document_key()), BlockedBloomFilter.of(removals, key)
     joined = affected.possible_hits(keyed, key).join(removals, key, "left")
     joined = joined.unionByName(affected.certain_misses(keyed, key), allowMissingColumns=True)
@@ -63,23 +63,10 @@ def remove_repeated_blocks(
     ).drop(key, removed)
 
 
-def outline(text: str, min_block_chars: int) -> list[tuple[int, int, int, list[int] | None]]:
-    """The number, hash, size and contexts of each line that is not blank.
-
-    A line's contexts are the hashes of the shortest blocks that start and that end with it. Every line of a
-    longer block lies in a context that is inside that block. None stands for a line that is a block by itself.
-    """
-    lines = [(number, line) for number, raw in enumerate(text.split("\n")) if (line := raw.strip())]
-    hashes = array("q", (_hash(line.encode()) for _, line in lines))
-    offsets = [0, *accumulate(len(line) + 1 for _, line in lines)]
-    entries = []
-    for at, (number, line) in enumerate(lines):
-        forward = at, bisect_left(offsets, offsets[at] + min_block_chars)
-        backward = bisect_right(offsets, offsets[at + 1] - min_block_chars) - 1, at + 1
-        blocks = [hashes[a:b] for a, b in {forward, backward} if a >= 0 and b <= len(lines)]
-        contexts = [_hash(block.tobytes()) for block in blocks] if len(line) + 1 < min_block_chars else None
-        entries.append((number, hashes[at], len(line) + 1, contexts))
-    return entries
+def outline(text: str) -> list[tuple[int, int, int]]:
+    """The number, hash and size of each line that is not blank."""
+    lines = ((number, line) for number, raw in enumerate(text.split("\n")) if (line := raw.strip()))
+    return [(number, _hash(line.encode()), len(line) + 1) for number, line in lines]
 
 
 def _hash(data: bytes) -> int:
@@ -91,74 +78,157 @@ def _document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("doc_id", "text").alias("digest"))
 
 
-def _outlines(documents: DataFrame, min_block_chars: int) -> DataFrame:
-    lines = in_batches(lambda text: outline(text, min_block_chars), OUTLINE, readable("text"))
+def _outlines(documents: DataFrame) -> DataFrame:
+    lines = in_batches(outline, OUTLINE, readable("text"))
     outlines = documents.dropna(subset=["doc_id"]).select(_document_key().alias("document"), lines.alias("lines"))
-    return materialize(outlines, "line-outlines")
+    return materialize(outlines.withColumn("chars", _total("lines.size")), "line-outlines")
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    """The documents to align, ``later`` and ``earlier``: each one's key, and the stretch of lines that paired them."""
-    distinct_lines = outlines.select(F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    shared = distinct_lines.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    placed = outlines.select("document.*", F.posexplode("lines").alias("pos", "line"))
-    lines = placed.select(*KEY, "pos", "line.hash", "line.contexts")
-    # Shared lines, like paired keys below, grow with the corpus, so they are merged and not broadcast at any size.
-    held = materialize(skew_join(lines, materialize(shared, "shared-lines").hint("merge"), "hash"), "line-holders")
+def _total(sizes: Column | str) -> Column:
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
 
-    rare = held.where(F.col("holders") <= rare_holders).groupBy("hash", *KEY)
-    rare = rare.agg(_stretch(F.min("pos"), F.max("pos")).alias("later")).drop(*KEY)
-    through_rare_lines = rare.join(rare.toDF("hash", "earlier"), "hash")
 
-    here = _stretch(F.col("pos"), F.col("pos")).alias("later")
-    context = F.explode(F.coalesce("contexts", F.array("hash"))).alias("hash")
-    contexts = held.where(F.col("holders") > rare_holders).select(context, here)
-    first_holders = materialize(contexts.groupBy("hash").agg(F.min("later").alias("earlier")), "context-holders")
-    through_contexts = skew_join(contexts, first_holders, "hash")
+def _needed(later: str, min_block_chars: int) -> Column:
+    """The characters that an earlier document must share with ``later`` to overlap it."""
+    return F.least(F.col(later)["chars"], F.lit(min_block_chars))
 
-    sides = ("later", "earlier")
-    pairs = through_rare_lines.unionByName(through_contexts).where(F.col("earlier.doc_id") < F.col("later.doc_id"))
-    widest = (_stretch(F.min(f"{side}.first"), F.max(f"{side}.last"), [f"{side}.digest"]).alias(side) for side in sides)
-    return materialize(pairs.groupBy("later.digest", "earlier.digest").agg(*widest).select(*sides), "overlapping-pairs")
 
-
-def _stretch(first: Column, last: Column, key: Sequence[str] = KEY) -> Column:
-    return F.struct(*key, first.alias("first"), last.alias("last"))
+def _held_lines(outlines: DataFrame) -> DataFrame:
+    """Each line that several documents have, once for each such ``document``, with its ``places`` there."""
+    distinct_lines = outlines.select(F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    shared = distinct_lines.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    placed = outlines.select("document.*", "chars", F.posexplode("lines").alias("pos", "line"))
+    lines = placed.select("*", "line.*").drop("line")
+    # Shared lines, like the tables made from them, grow with the corpus, so they are merged and never broadcast.
+    held = skew_join(lines, materialize(shared, "shared-lines").hint("merge"), "hash")
+    by_holder = held.groupBy(F.struct("doc_id", "digest", "chars").alias("document"), "hash", "size", "holders")
+    return materialize(by_holder.agg(F.collect_set(F.struct("pos", "number")).alias("places")), "line-holders")
 
 
-def _paired_outlines(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """What an alignment needs of each document that is in some pair, once however often its row repeats."""
-    digests = pairs.select(F.explode(F.array("later.digest", "earlier.digest")).alias("digest")).distinct()
-    narrow = outlines.select("document.*", "lines.hash", "lines.number", "lines.size").dropDuplicates(["digest"])
-    return materialize(narrow.join(digests.hint("merge"), "digest"), "paired-outlines")
+def _pairs(held: DataFrame, rare_holders: int, min_block_chars: int) -> DataFrame:
+    """The documents to compare, ``later`` and ``earlier``."""
+    rare = held.where(F.col("holders") <= rare_holders).select("hash", "document")
+    through_rare_lines = rare.toDF("hash", "later").join(rare.toDF("hash", "earlier"), "hash").drop("hash")
+    through_common_lines = _common_line_pairs(held.where(F.col("holders") > rare_holders), min_block_chars)
+    pairs = through_rare_lines.unionByName(through_common_lines).where("earlier.doc_id < later.doc_id")
+    return materialize(pairs.distinct(), "document-pairs")
 
 
-def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document that loses lines, with their sorted numbers.
+def _common_line_pairs(common: DataFrame, min_block_chars: int) -> DataFrame:
+    """For each common line of a document, one holder that overlaps the document in common lines alone.
 
-    Only the stretches that paired two documents are aligned, widened by the most lines that a context can have. A
-    long document that overlaps thousands of short ones is thus not aligned whole with each of them.
+    Documents with the same common lines are of one *kind*, and its first document stands for them all. A line's
+    first holder serves if it is the first holder of enough of the kind's lines. Only otherwise are the rest searched.
     """
-
-    def around(side: str, values: str) -> Column:
-        start = F.greatest(F.col(side)["first"] - min_block_chars // 2, F.lit(0))
-        return F.slice(values, start + 1, F.col(side)["last"] + min_block_chars // 2 - start + 1)
-
-    def repeated_spans(hashes: list[int], numbers: list[int], sizes: list[int], earlier: list[int]) -> list[tuple]:
-        blocks = common_blocks(hashes, earlier)
-        return [(numbers[b[0]], numbers[b[-1]]) for b in blocks if sum(sizes[b.start : b.stop]) >= min_block_chars]
-
-    paired = _paired_outlines(outlines, pairs)
-    both = (
-        skew_join(pairs.withColumn("digest", F.col("earlier.digest")), paired, "digest")
-        .select("later", "later.digest", around("earlier", "hash").alias("theirs"))
-        .join(paired, "digest")
-        .select(*KEY, "theirs", *(around("later", name).alias(name) for name in ("hash", "number", "size")))
+    first_holders = materialize(common.groupBy("hash").agg(F.min("document").alias("earlier")), "first-holders")
+    line = F.struct("hash", "size", F.size("places").alias("times"), "earlier")
+    profiles = materialize(
+        skew_join(common, first_holders.hint("merge"), "hash")
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .withColumn("needed", _needed("document", min_block_chars))
+        .withColumn("kind", F.xxhash64("needed", "lines.hash", "lines.times")),
+        "common-lines",
     )
-    spans = in_batches(repeated_spans, SPANS, "hash", "number", "size", "theirs")
-    numbers = F.flatten(F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"])))
-    by_document = both.select(F.struct(*KEY).alias("document"), F.explode(spans).alias("span")).groupBy("document")
-    return materialize(by_document.agg(F.sort_array(F.array_distinct(numbers)).alias("numbers")), "removed-lines")
+    kinds = profiles.groupBy("kind", "needed").agg(F.min("document").alias("document"), F.first("lines").alias("lines"))
+    weights = F.transform("lines", lambda line: line["size"] * line["times"])
+    kinds = materialize(kinds.withColumns({"hashes": F.col("lines.hash"), "weights": weights}), "kinds")
+
+    by_first_holder = materialize(
+        kinds.where(_total("weights") >= F.col("needed"))
+        .select("kind", "needed", F.inline("lines"))
+        .groupBy("kind", "earlier")
+        .agg((F.sum("size") >= F.max("needed")).alias("overlaps"), F.collect_list("hash").alias("hashes")),
+        "first-holder-overlaps",
+    )
+    unsettled = by_first_holder.where(~F.col("overlaps")).select(F.explode("hashes").alias("hash")).distinct()
+    holders = kinds.drop("lines").withColumn("hash", F.explode("hashes")).join(unsettled.hint("merge"), "hash")
+    partners = by_first_holder.where(F.col("overlaps")).select("kind", "earlier")
+    partners = partners.unionByName(holders.groupBy("hash").applyInArrow(_overlapping_holders, partners.schema))
+    later = profiles.select("kind", F.col("document").alias("later"))
+    return skew_join(later, materialize(partners.distinct(), "kind-partners").hint("merge"), "kind").drop("kind")
+
+
+def _overlapping_holders(kinds: pa.Table) -> pa.Table:
+    """For each of the kinds that hold one line, an earlier one's document that overlaps it, or else its own first."""
+    kinds = kinds.append_column("doc_id", kinds["document"].combine_chunks().field("doc_id"))
+    kinds = kinds.sort_by([("doc_id", "ascending"), ("kind", "ascending")])
+    ids, needed = kinds["doc_id"].to_pylist(), kinds["needed"].to_pylist()
+    profiles = zip(kinds["hashes"], kinds["weights"], strict=True)
+    lines = [dict(zip(hashes.as_py(), weights.as_py(), strict=True)) for hashes, weights in profiles]
+    holders = defaultdict(list)
+
+    def overlapping(row: int) -> Iterator[int]:
+        own = lines[row]
+        commonest_first = sorted(own, key=lambda line: -len(holders[line]))
+        for line, reach in zip(commonest_first, accumulate(map(own.get, commonest_first)), strict=True):
+            # Until the commonest lines are enough for an overlap, a partner must also hold one of the others.
+            for other in holders[line] if reach >= needed[row] else ():
+                if sum(min(own[each], lines[other][each]) for each in own.keys() & lines[other].keys()) >= needed[row]:
+                    yield other
+
+    rows, partners = [], []
+    for _, same_id in groupby(range(len(ids)), ids.__getitem__):
+        for row in (same_id := list(same_id)):
+            if sum(lines[row].values()) >= needed[row]:
+                rows.append(row)
+                partners.append(next(overlapping(row), row))
+        for row in same_id:
+            for line in lines[row]:
+                holders[line].append(row)
+    rows, partners = pa.array(rows, pa.int64()), pa.array(partners, pa.int64())
+    return pa.table({"kind": kinds["kind"].take(rows), "earlier": kinds["document"].take(partners)})
+
+
+def _overlaps(held: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    """The pairs that overlap, with the ``lines`` that both have: each one's hash, and its places in either.
+
+    The lines of the shorter document are looked up in the longer. A long document that overlaps thousands of short
+    ones is thus not read whole for each of them.
+    """
+
+    def in_order(first: str, second: str) -> Column:
+        return F.when(F.col("later.chars") <= F.col("earlier.chars"), F.col(first)).otherwise(F.col(second))
+
+    in_shorter = held.select("document.digest", "hash", "size", F.col("places").alias("in_shorter"))
+    in_longer = held.select(F.xxhash64("document.digest", "hash").alias("line"), F.col("places").alias("in_longer"))
+    by_shorter = pairs.withColumn("digest", in_order("later.digest", "earlier.digest"))
+    sought = skew_join(by_shorter, in_shorter.hint("merge"), "digest").drop("digest")
+    sought = sought.withColumn("line", F.xxhash64(in_order("earlier.digest", "later.digest"), "hash"))
+    found = skew_join(materialize(sought, "sought-lines"), in_longer.hint("merge"), "line")
+
+    ours, theirs = in_order("in_shorter", "in_longer"), in_order("in_longer", "in_shorter")
+    lines = F.collect_list(F.struct("hash", ours.alias("ours"), theirs.alias("theirs")))
+    shared = F.sum(F.col("size") * F.least(F.size("in_shorter"), F.size("in_longer")))
+    compared = found.groupBy("later", "earlier.digest").agg(lines.alias("lines"), shared.alias("shared"))
+    return compared.where(F.col("shared") >= _needed("later", min_block_chars))
+
+
+def _removals(held: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document that loses lines, with their sorted numbers."""
+
+    def repeated_numbers(lines: list[dict]) -> list[int]:
+        (ours, numbers), (theirs, _) = _in_sequence(lines, "ours"), _in_sequence(lines, "theirs")
+        blocks = common_blocks(ours, theirs)
+        return [number for block in blocks for number in range(numbers[block[0]], numbers[block[-1]] + 1)]
+
+    number = F.explode(in_batches(repeated_numbers, "array<int>", "lines")).alias("number")
+    document = F.struct("later.doc_id", "later.digest").alias("document")
+    by_document = _overlaps(held, pairs, min_block_chars).select(document, number).groupBy("document")
+    return materialize(by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")), "removed-lines")
+
+
+def _in_sequence(lines: list[dict], side: str) -> tuple[list[int | str], list[int | None]]:
+    """The hashes and numbers of one side's shared lines. The side's name stands for each run of its other lines."""
+    hashes, numbers, following = [], [], 0
+    for pos, number, line in sorted((at["pos"], at["number"], line["hash"]) for line in lines for at in line[side]):
+        if pos > following:
+            hashes.append(side)
+            numbers.append(None)
+        hashes.append(line)
+        numbers.append(number)
+        following = pos + 1
+    return hashes, numbers
 
 
 def _without_lines(text: str, numbers: str) -> Column:

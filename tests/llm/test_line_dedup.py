@@ -38,19 +38,32 @@ def test_the_alignment_picks_which_of_several_equal_lines_a_block_starts_from():
     assert common_blocks("xab", "xqxab") == [range(3)]
 
 
-def test_a_block_goes_from_the_later_document_only_once_it_is_long_enough(documents):
+def test_blocks_go_from_the_later_document_only_once_the_two_share_enough(documents):
     enough, too_little = f"{'a' * 49}\n{'b' * 49}", f"{'c' * 49}\n{'d' * 48}"
     respaced = f"  {'a' * 49}\r\n\n{'b' * 49}"
     first = f"one\n{enough}\ntwo\n{too_little}"
     rows = [(2, f"{too_little}\nthree\n{respaced}\n\nfour"), (1, first), (3, first), (4, f"{enough} and more")]
+    rows += [(5, f"five\n{too_little}"), (6, f"six\n{enough}")]
     assert keyed(remove_repeated_blocks(documents(rows)), "doc_id", "text", "removed_lines") == {
         1: (first, []),
-        2: (f"{too_little}\nthree\n\nfour", [3, 4, 5]),
+        2: ("three\n\nfour", [0, 1, 3, 4, 5]),
         3: ("", [0, 1, 2, 3, 4, 5]),
         4: (f"{enough} and more", []),
+        5: (f"five\n{too_little}", []),
+        6: ("six", [1, 2]),
     }
 
 
+@pytest.mark.parametrize("rare_holders", [1, 8])
+def test_short_copies_and_scattered_lines_go_but_chance_lines_stay(documents, rare_holders):
+    a, b, c = "a" * 60, "b" * 60, "c" * 60
+    own = {doc_id: "\n".join(f"line {number} of {doc_id}" for number in range(200)) for doc_id in (3, 4)}
+    kept = {1: f"{a}\none", 2: f"{b}\n{c}", 3: f"{a}\n{own[3]}\n{b}\nend", 5: f"{a}\n{c}\n{a}", 10: "short\nnote"}
+    repeats = {4: f"end\n{b}\n{own[4]}\n{a}"} | dict.fromkeys(range(11, 30), "short\nnote") | {30: "note"}
+    result = remove_repeated_blocks(documents((kept | repeats).items()), rare_holders=rare_holders)
+    assert keyed(result, "doc_id", "text") == kept | dict.fromkeys(repeats, "") | {4: own[4]}
+
+
 @pytest.mark.parametrize("rare_holders", [1, 8, 1_000])
 def test_the_removed_lines_are_those_that_comparing_all_pairs_finds(documents, rare_holders):
     chance, texts = random.Random(0), []
@@ -60,9 +73,9 @@ def test_the_removed_lines_are_those_that_comparing_all_pairs_finds(documents, r
         texts.append(list(dict.fromkeys(line for at in starts for line in pool[at : at + chance.randint(1, 5)])))
 
     def repeated(doc_id, lines):
-        earlier = "".join("\n".join(["|", *text, ""]) for text in texts[:doc_id])
-        runs = {range(a, b): "\n".join([*lines[a:b], ""]) for b in range(len(lines) + 1) for a in range(b)}
-        found = (run for run, block in runs.items() if len(block) >= MIN_BLOCK_CHARS and f"\n{block}" in earlier)
+        shared = ([at for at, line in enumerate(lines) if line in earlier] for earlier in texts[:doc_id])
+        needed = min(MIN_BLOCK_CHARS, sum(len(line) + 1 for line in lines))
+        found = (numbers for numbers in shared if sum(len(lines[at]) + 1 for at in numbers) >= needed)
         return sorted(set().union(*found))
 
     result = remove_repeated_blocks(documents(enumerate(map("\n".join, texts))), rare_holders=rare_holders)
