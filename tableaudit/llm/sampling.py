@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.scalars import mapped
 from tableaudit.llm.columns import uniform
+from tableaudit.sources.workspace import materialize
 
 # More rows are drawn than wanted, so that neither chance nor a large group of copies leaves the sample short.
 OVERDRAW = 3
@@ -18,9 +19,21 @@ def hash_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def stratified_sample(rows: DataFrame, by: str, counts: Mapping[str, int], size: int) -> DataFrame:
-    """A ``hash_sample`` for each value of the column ``by``, whose rows the caller has counted in ``counts``."""
+    """For each value of the column ``by``, its ``size`` distinct rows with the lowest hashes, or all if it has fewer.
+
+    The caller has counted each value's rows in ``counts``. Copies share one draw, so a value with many can come out
+    short. Its draw is then widened until it has enough rows or takes them all.
+    """
+    populations, wanted = dict(counts), OVERDRAW * size
+    while True:
+        drawn = materialize(_drawn(rows, size, mapped(by, populations)), "drawn-rows")
+        found = dict(drawn.groupBy(by).count().collect())
+        short = [value for value in populations if found.get(value, 0) < size and populations[value] > wanted]
+        if not short:
+            break
+        populations |= {value: populations[value] * found.get(value, 1) // wanted for value in short}
     place = F.row_number().over(Window.partitionBy(by).orderBy(uniform(*rows.columns)))
-    placed = _drawn(rows, size, mapped(by, counts)).select(F.struct("*").alias("row"), place.alias("place"))
+    placed = drawn.select(F.struct("*").alias("row"), place.alias("place"))
     return placed.where(F.col("place") <= size).select("row.*")
 
 
