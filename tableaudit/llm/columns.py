@@ -19,6 +19,11 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def total(numbers: Column | str) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
+
 def readable(text: Column | str) -> Column:
     """``text`` as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -1,19 +1,24 @@
 """The corpus operators as named jobs over a data folder."""
 
 import json
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm import quality
 from tableaudit.llm.decontamination import find_leaks
+from tableaudit.llm.divergence import MIN_DOCUMENTS, source_divergence
 from tableaudit.llm.extraction import extract_main_text, fit_extractor
 from tableaudit.llm.language import fit_dictionaries, identify_languages
 from tableaudit.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
 from tableaudit.llm.mixing import mix_sources
+from tableaudit.llm.packing import END_ID, SEQUENCE_TOKENS, pack_documents, place_pieces
 from tableaudit.llm.pseudonyms import pseudonymize
+from tableaudit.llm.resampling import PERCENT, drawn_documents, importance_draw
 from tableaudit.llm.simhash import MAX_DISTANCE, simhash_groups
 from tableaudit.llm.tables import read_table
+from tableaudit.llm.tokens import token_pieces
 from tableaudit.llm.top_k import quantized, top_k_search
 from tableaudit.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tableaudit.sources.frames import literal_frame
@@ -21,6 +26,8 @@ from tableaudit.sources.workspace import materialize
 
 # Good for trials only, since anyone who knows it can restore the originals.
 SAMPLE_PASSPHRASE = "sample-passphrase"
+# Unless a job is given a tokenizer, it takes this file from the folder that the variable names.
+TOKENIZER_VARIABLE, TOKENIZER_NAME = "TOKENIZER_DIR", "word_bpe_49k.json"
 URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
 
 
@@ -103,11 +110,50 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, max_distance: int
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def source_divergences(spark: SparkSession, data_dir: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """For every source of every language, its distance to each other source and the terms that it overuses most."""
+    return source_divergence(read_table(spark, data_dir, "documents"), min_documents)
+
+
+def importance_ranks(spark: SparkSession, data_dir: str, percent: int = PERCENT, max_words: int = 1) -> DataFrame:
+    """How much every document looks like the benchmark, and its rank if a draw weighted by that picks it."""
+    documents, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return importance_draw(documents, target, percent, max_words=max_words).drop("n_words")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str, percent: int = PERCENT, max_words: int = 1) -> DataFrame:
+    """The documents that ``importance_ranks`` draws, with all their columns."""
+    draw = importance_ranks(spark, data_dir, percent, max_words)
+    return drawn_documents(read_table(spark, data_dir, "documents"), draw)
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """All documents as training sequences of token ids, with the span that each piece of a document takes there."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file or _usual_tokenizer(), capacity)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """The sequence and offset of every piece of every document, with a checksum in place of its token ids."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(documents, tokenizer_file or _usual_tokenizer(), capacity, END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def quality_ranker(documents: DataFrame, labels: DataFrame) -> quality.Ranker:
     """The ranker that is learned from the labels outside the held-out quarter."""
     return quality.fit_ranker(documents, quality.label_preferences(labels.where(~_is_quality_test())))
 
 
+def _usual_tokenizer() -> str:
+    if TOKENIZER_VARIABLE not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set {TOKENIZER_VARIABLE} to the folder with {TOKENIZER_NAME}")
+    return os.path.join(os.environ[TOKENIZER_VARIABLE], TOKENIZER_NAME)
+
+
 def _is_quality_test() -> Column:
     return _in_fold(2, of=4)
 

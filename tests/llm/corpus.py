@@ -17,6 +17,11 @@ def prose(seed: object, words: int, letters: str = string.ascii_lowercase) -> st
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(words))
 
 
+def ascii_lower(text: str) -> str:
+    """``text`` with only A-Z lower-cased."""
+    return text.encode().lower().decode()
+
+
 def document(doc_id: int | None, text: str | None, lang: str | None = None, source: str | None = None) -> tuple:
     """A row of ``DOCUMENTS``."""
     return doc_id, text, lang, source, None if text is None else len(text)
