@@ -1,9 +1,14 @@
 """The few folder operations that DataFrames lack, on whatever storage the session is set up for."""
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+FILES_AT_ONCE = 16
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system wants it."""
@@ -12,6 +17,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system. The catalog would look for a relative path in its warehouse."""
+    storage, hadoop_path = resolve(spark, path)
+    return storage.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. A storage failure is raised, not taken for absence."""
     storage, hadoop_path = resolve(spark, path)
@@ -54,6 +65,37 @@ def hidden_paths(spark: SparkSession, path: str) -> list[str]:
     return sorted(each.toString() for each in named if storage.getContentSummary(each).getLength())
 
 
+def first_bytes(spark: SparkSession, paths: Sequence[str], count: int) -> list[bytes]:
+    """Up to ``count`` bytes from the start of each file, decompressed as Spark's readers would."""
+    context = spark.sparkContext
+    settings, to_path = context._jsc.hadoopConfiguration(), context._jvm.org.apache.hadoop.fs.Path
+    open_stream = context._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def read(path: str) -> bytes:
+        with closing(open_stream(settings, to_path(path))) as stream:
+            return bytes(stream.readNBytes(count))
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(read, paths))
+
+
+def parquet_schemas(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The columns of each Parquet file in their order, written as ``struct<id:bigint,...>``."""
+    context = spark.sparkContext
+    apache, settings = context._jvm.org.apache, context._jsc.hadoopConfiguration()
+    to_path, read_footer = apache.hadoop.fs.Path, apache.parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    parquet = apache.spark.sql.execution.datasources.parquet
+    converter = parquet.ParquetToSparkSchemaConverter(spark._jsparkSession.sessionState().conf())
+
+    def read(path: str) -> str:
+        footer = read_footer(settings, to_path(path), schema_only)
+        return converter.convert(footer.getFileMetaData().getSchema()).catalogString()
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(read, paths))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     storage, hadoop_path = resolve(spark, path)

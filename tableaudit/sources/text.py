@@ -1,24 +1,23 @@
 """Text files: lists of names coming in, and quoted CSV going out."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tableaudit.functions.names import first_field
 from tableaudit.sources.errors import SourceError
-from tableaudit.sources.filesystem import hidden_paths, literal_path
-from tableaudit.sources.frames import union_all
+from tableaudit.sources.filesystem import first_bytes, hidden_paths, literal_path
 from tableaudit.sources.inbox import inbox_reader
 from tableaudit.sources.versions import VersionedFolder
-from tableaudit.sources.workspace import materialize
 
 # Only a line feed ends a line. A carriage return is part of the text.
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# The endings of the files that Spark decompresses.
-COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 CSV_NULL = r"\N"
 
@@ -34,31 +33,40 @@ def load_lines(spark: SparkSession, path: str, column: str, constants: Mapping[s
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``line`` of the files under ``paths`` exactly as written. Large files are read in parallel.
+    """Each ``line`` of the files under ``paths`` exactly as written, from one scan in which large plain files split.
 
-    Spark's line reader drops a U+FEFF that starts a file. Such a file shows by being larger than its lines, and its
-    first line gets the character back. Only in a compressed file can it not be told.
+    Spark's line reader drops a U+FEFF that starts a file, compressed or not. So the first three bytes of each file are
+    looked at while the scan is planned, and the files that have the character get it back as their lines go by.
     """
-    rows = spark.read.options(**LINE_OPTIONS).text([literal_path(path) for path in paths])
-    lines = rows.select(F.col("value").alias("line"), "_metadata.*")
-    # A file's last line may lack its line feed, which leaves two of the three bytes.
-    is_marked = F.max("file_size") - F.sum(F.octet_length("line") + 1) >= 2
-    files = lines.where(~F.col("file_path").rlike(COMPRESSED)).groupBy("file_path").agg(is_marked.alias("is_marked"))
-    marked = materialize(files.where("is_marked"), "marked-files")
-    if marked.isEmpty():
-        return lines.select("line")
-
-    placed = lines.select("line", "file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
-    openings = placed.where(F.col("file_block_start") == 0)
-    is_first = F.col("row") == F.min("row").over(Window.partitionBy("file_path"))
-    restored = F.when(is_first, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line")
-    return union_all(
-        [
-            openings.join(marked, "file_path", "left_semi").select(restored),
-            openings.join(marked, "file_path", "left_anti").select("line"),
-            placed.where(F.col("file_block_start") > 0).select("line"),
-        ]
-    )
+
+    def scan(files: Sequence[str]) -> DataFrame:
+        return spark.read.options(**LINE_OPTIONS).text([literal_path(path) for path in files])
+
+    everything, mark = scan(paths), BYTE_ORDER_MARK.encode()
+    files = [unquote(uri) for uri in everything.inputFiles()]
+    openings = first_bytes(spark, files, len(mark))
+    marked = {path for path, opening in zip(files, openings, strict=True) if opening == mark}
+    if not marked:
+        return everything.toDF("line")
+    restored, unmarked = _with_opening_mark(scan(sorted(marked))), sorted(set(files) - marked)
+    return restored.union(scan(unmarked)) if unmarked else restored
+
+
+def _with_opening_mark(rows: DataFrame) -> DataFrame:
+    """The lines of a scan with U+FEFF before the first of each file. A task meets a file's lines in their order."""
+    mark = BYTE_ORDER_MARK.encode()
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            lines, files = batch["line"].cast(pa.binary()), batch["opened_file"]
+            before = pa.concat_arrays([pa.array([previous], files.type), files[:-1]]).fill_null("")
+            is_first, previous = pc.not_equal(files, before).fill_null(False), files[-1].as_py()
+            yield pa.record_batch({"line": pc.binary_join_element_wise(pc.if_else(is_first, mark, b""), lines, b"")})
+
+    opened_file = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+    lines = rows.select(F.col("value").cast("binary").alias("line"), opened_file.alias("opened_file"))
+    return lines.mapInArrow(restore, "line binary").select(F.col("line").cast("string"))
 
 
 def refuse_hidden_files(spark: SparkSession, path: str) -> None:

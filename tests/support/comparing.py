@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +41,41 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def run_steps(frame: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run ``frame``, and give the description and the metrics of each step of the plan that it ran by."""
+    frame.collect()
+
+    def steps(node) -> Iterator[tuple[str, dict[str, int]]]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from steps(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+            return
+        names = filter(None, node.metrics().keys().mkString(",").split(","))
+        yield node.simpleString(100), {name: node.metrics().apply(name).value() for name in names}
+        for place in range(node.children().size()):
+            yield from steps(node.children().apply(place))
+
+    return list(steps(frame._jdf.queryExecution().executedPlan()))
+
+
+def metric_total(frame: DataFrame, step: str, metric: str) -> int:
+    """The sum of a metric over those ``run_steps`` whose description starts with ``step``."""
+    return sum(metrics[metric] for description, metrics in run_steps(frame) if description.startswith(step))
+
+
+@contextmanager
+def recording_plans(frame_type: type) -> Iterator[list[str]]:
+    """A list of the plans of all DataFrames that are collected in the block."""
+    plans, collect = [], frame_type.collect
+
+    def recorded(frame: DataFrame) -> list:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return collect(frame)
+
+    with patch.object(frame_type, "collect", recorded):
+        yield plans
+
+
 @contextmanager
 def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the ids of the Spark jobs that ran in it."""
