@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.operators.encryption import encrypt_columns, read_tokens, rotate_tokens
+from tableaudit.operators.encryption import decrypt_columns, encrypt_columns, read_tokens, rotate_tokens
 from tableaudit.sources.stores import publish
 from tableaudit.sources.tables import SUBMITTED_LINES, load_tables
 from tableaudit.sources.workspace import fresh_folder
@@ -18,14 +18,14 @@ def encrypt_column(
 ) -> DataFrame:
     """Store the submitted zone lists with a token in place of each line.
 
-    The result shows each line beside its stored token. It is cached, so that every line is encrypted once and
-    no plain text is stored. A part of the cache that is lost gets new tokens, which decrypt to the same lines.
+    The result is read back from what was stored: each token, beside the line that it decrypts to. So it shows the
+    stored tokens even after a task was run again, and no plain text is stored or cached.
     """
     lines = load_tables(spark, data_dir)[SUBMITTED_LINES]
-    sealed = encrypt_columns(lines.withColumn("token", F.col("line")), ["token"], passphrase)
-    listed = sealed.withColumn("token_length", F.length("token")).persist()
-    publish(listed.select("file_name", "token"), out_dir or fresh_folder(spark, "encrypted-lines"))
-    return listed
+    sealed = encrypt_columns(lines.withColumnRenamed("line", "token"), ["token"], passphrase)
+    stored = publish(sealed, out_dir or fresh_folder(spark, "encrypted-lines"))
+    opened = decrypt_columns(stored.withColumn("line", F.col("token")), ["line"], passphrase)
+    return opened.select("file_name", "line", "token", F.length("token").alias("token_length"))
 
 
 def decrypt_column(spark: SparkSession, data_dir: str, passphrase: str = SAMPLE_PASSPHRASE) -> DataFrame:

@@ -115,3 +115,14 @@ def test_rotation_rekeys_readable_tokens_and_keeps_the_others(spark, tmp_path):
     stored = spark.read.parquet(latest_path(spark, f"{tmp_path}/out"))
     assert stored.columns == ["id", "name", "parent_id", "contact_token", "status"]
     assert keyed(stored, "id", "contact_token") == {row.id: row.new_token for row in rows}
+
+
+def test_every_call_encrypts_the_lines_as_they_are_now_and_caches_nothing(spark, tmp_path):
+    tokens = set()
+    for lines in (["a", "b"], ["a", "b"], ["c", "d", "e"]):
+        store = write_store(tmp_path, hopper_lines=[dict(file_name="list", line=line) for line in lines])
+        rows = encrypt_column(spark, store).collect()
+        assert sorted(row.line for row in rows) == lines
+        tokens |= {row.token for row in rows}
+    assert len(tokens) == 7
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
