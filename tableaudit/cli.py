@@ -88,6 +88,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, action="store_true")
     elif kind == Sequence[int]:
         command.add_argument(option, type=int, nargs="+", default=parameter.default, metavar="N")
+    elif kind == Sequence[str]:
+        command.add_argument(option, nargs="+", default=parameter.default, metavar="NAME")
     elif kind not in PARSERS or parameter.name in SECRETS:
         return
     elif parameter.default is parameter.empty:

@@ -1,24 +1,34 @@
-"""Calendar fields of epoch seconds, by arithmetic, so that the session time zone plays no part."""
+"""Calendar fields of epoch seconds in a named time zone. The zones of the session and the machine play no part."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableaudit.periods import SECONDS_PER_DAY
+SECONDS_PER_DAY = 86_400
+UTC_ZONE = "UTC"
 
 
-def day_of(column: str) -> Column:
-    """The UTC day of an epoch column."""
-    return F.date_from_unix_date(F.floor(F.col(column) / SECONDS_PER_DAY).cast("int"))
+def day_of(column: str, time_zone: str = UTC_ZONE) -> Column:
+    """The day of an epoch column on the clocks of ``time_zone``."""
+    clock = F.col(column)
+    if time_zone != UTC_ZONE:
+        clock = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(clock), time_zone))
+    return F.date_from_unix_date(F.floor(clock / SECONDS_PER_DAY).cast("int"))
 
 
-def month_of(column: str) -> Column:
-    """The first day of the UTC month of an epoch column."""
-    return F.trunc(day_of(column), "month")
+def month_of(column: str, time_zone: str = UTC_ZONE) -> Column:
+    """The first day of the month of an epoch column."""
+    return F.trunc(day_of(column, time_zone), "month")
 
 
-def is_in_month(column: str, month: int) -> Column:
-    """Whether an epoch column lies in UTC month number ``month`` of any year."""
-    return F.month(day_of(column)) == month
+def day_start(day: Column, time_zone: str = UTC_ZONE) -> Column:
+    """The first epoch second of a day, also where the clocks skip its midnight or show it twice."""
+    midnight = (F.lit(0),) * 3
+    return F.unix_seconds(F.make_timestamp_ltz(F.year(day), F.month(day), F.day(day), *midnight, F.lit(time_zone)))
+
+
+def month_column(column: str) -> str:
+    """The name of the partition column of a table that is laid out by the UTC month of ``column``."""
+    return f"{column}_month"
 
 
 def was_updated(first: str = "first_seen", last: str = "last_seen") -> Column:

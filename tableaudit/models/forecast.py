@@ -23,9 +23,10 @@ def forecast_intake(sets: DataFrame, side: Side, target: Period, training_months
     common linear trend. Taking out the weekday means leaves a one-variable regression, so the exact fit
     needs only window sums over a route's hundred or so days.
     """
-    span = Period(month_start(target.first_day, -training_months), target.last_day)
+    span = Period(month_start(target.first_day, -training_months), target.last_day, target.time_zone)
     routed = route_by_type(in_period(sets, "first_seen", span), side)
-    counts = routed.groupBy("route", day_of("first_seen").alias("day")).agg(F.count("*").alias("actual"))
+    by_day = routed.groupBy("route", day_of("first_seen", span.time_zone).alias("day"))
+    counts = by_day.agg(F.count("*").alias("actual"))
     grid = span.days(sets.sparkSession).select(one_row_each(side.payloads).alias("route"), "day")
 
     in_training = F.col("day") < target.first_day

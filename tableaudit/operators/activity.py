@@ -1,12 +1,12 @@
 """What was added, updated and removed, for one period or for every day and month."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of, month_of, was_updated
+from tableaudit.functions.epochs import UTC_ZONE, day_of, month_of, was_updated
 from tableaudit.functions.status import WARN, status_of
 from tableaudit.operators.filters import changed_rows, in_month_of_year, in_period
 from tableaudit.periods import Period, days_before, epoch_seconds, month_start
@@ -33,9 +33,9 @@ def changed_vs_total(archive: DataFrame, period: Period, by: Sequence[Column] =
     return groups.agg(F.count("*").alias("n_sets"), F.count_if(was_updated()).alias("n_changed"))
 
 
-def linked_count(links: DataFrame, month: int) -> DataFrame:
+def linked_count(links: DataFrame, month: int, time_zone: str = UTC_ZONE) -> DataFrame:
     """``n_linked``: the link rows with an archive id that were seen in that month of any year."""
-    return in_month_of_year(links, "seen", month).agg(F.count("exp_set_id").alias("n_linked"))
+    return in_month_of_year(links, "seen", month, time_zone).agg(F.count("exp_set_id").alias("n_linked"))
 
 
 def active_count(live: DataFrame, horizons: Sequence[tuple[datetime, int]]) -> DataFrame:
@@ -68,12 +68,12 @@ def fill_calendar(calendar: DataFrame, counts: DataFrame) -> DataFrame:
 def activity_by_day(live: DataFrame, period: Period) -> DataFrame:
     """For every day of ``period``, the live sets added and updated; a day without updates is a WARN."""
     events = _events(live, _live_event_times()).where(period.contains("time"))
-    counts = _count_events(events, ["n_added", "n_updated"], day_of, "day")
+    counts = _count_events(events, ["n_added", "n_updated"], day_of("time", period.time_zone).alias("day"))
     days = fill_calendar(period.days(live.sparkSession), counts)
     return days.withColumn("status", status_of(F.col("n_updated") == 0, WARN))
 
 
-def activity_by_month(live: DataFrame, archive: DataFrame) -> DataFrame:
+def activity_by_month(live: DataFrame, archive: DataFrame, time_zone: str = UTC_ZONE) -> DataFrame:
     """For every month with any activity, the sets added, updated, removed and ended.
 
     An archived set counts as removed in the month of its first sighting and as ended in that of its last.
@@ -81,7 +81,7 @@ def activity_by_month(live: DataFrame, archive: DataFrame) -> DataFrame:
     live_times = _live_event_times()
     archive_times = {"n_removed": F.col("first_seen"), "n_ended": F.col("last_seen")}
     events = _events(live, live_times).unionByName(_events(archive, archive_times))
-    return _count_events(events.dropna(), [*live_times, *archive_times], month_of, "month")
+    return _count_events(events.dropna(), [*live_times, *archive_times], month_of("time", time_zone).alias("month"))
 
 
 def _live_event_times() -> dict[str, Column]:
@@ -93,16 +93,14 @@ def _events(rows: DataFrame, times: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(time.alias(kind) for kind, time in times.items())).unpivot([], None, "kind", "time")
 
 
-def _count_events(
-    events: DataFrame, kinds: Sequence[str], unit_of: Callable[[str], Column], unit: str
-) -> DataFrame:
+def _count_events(events: DataFrame, kinds: Sequence[str], unit: Column) -> DataFrame:
     counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
-    return events.groupBy(unit_of("time").alias(unit)).agg(*counts)
+    return events.groupBy(unit).agg(*counts)
 
 
 def archive_changes_by_month(archive: DataFrame, period: Period) -> DataFrame:
     """For every month of ``period``, WARN if a set last seen in it was archived without ever being updated."""
-    counts = changed_vs_total(archive, period.whole_months(), [month_of("last_seen").alias("month")])
+    counts = changed_vs_total(archive, period.whole_months(), [month_of("last_seen", period.time_zone).alias("month")])
     months = fill_calendar(period.months(archive.sparkSession), counts)
     return months.withColumn("status", status_of(F.col("n_sets") != F.col("n_changed"), WARN))
 
@@ -114,7 +112,7 @@ def link_population_by_month(links: DataFrame, period: Period) -> DataFrame:
     last year's rows can hide an outage from it. ``strict_status`` looks at the month itself.
     """
     until_end = links.where(F.col("seen") < period.whole_months().end)
-    counts = until_end.groupBy(month_of("seen").alias("month")).agg(
+    counts = until_end.groupBy(month_of("seen", period.time_zone).alias("month")).agg(
         F.count("*").alias("n_rows"), F.count("exp_set_id").alias("n_linked")
     )
     over_the_years = Window.partitionBy(F.month("month")).orderBy("month")
@@ -143,7 +141,7 @@ def observed_by_day(sets: DataFrame, period: Period, by: str = "rr_type") -> Dat
     is_start = F.col("kind") == "first_seen"
     changes = (
         events.where(F.col("time") < period.end)
-        .groupBy(by, F.greatest(day_of("time"), F.lit(period.first_day)).alias("changed_on"))
+        .groupBy(by, F.greatest(day_of("time", period.time_zone), F.lit(period.first_day)).alias("changed_on"))
         .agg(
             F.count_if(is_start).alias("entered"),
             F.count_if(is_start & (F.col("time") >= period.start)).alias("started"),

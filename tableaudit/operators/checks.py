@@ -7,18 +7,19 @@ so the same rules judge today's run and replay the past.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import is_in_month, was_updated
+from tableaudit.functions.epochs import UTC_ZONE, was_updated
 from tableaudit.functions.scalars import mapped
 from tableaudit.functions.status import FAIL, PASS, SKIPPED, WARN, status_of
 from tableaudit.operators.integrity import MISSING_PAYLOAD, UNMAPPED_TYPE
-from tableaudit.periods import Period, utc_date
+from tableaudit.periods import MonthOfYear, Period, local_date
 from tableaudit.sources.frames import literal_frame, tagged, union_all
 from tableaudit.sources.schemas import FINDINGS
+from tableaudit.sources.tables import Selection
 from tableaudit.spec import DNS_STORE, AuditSpec
 
 HISTORY = "history"
@@ -36,8 +37,6 @@ LINK_INTEGRITY = "link_integrity"
 ROUTED_TYPES = "routed_types"
 
 VERDICT_CHECKS = (ROW_LOSS, ROOT_GROWTH, ROOT_IDLE, CHILD_GROWTH, LINK_POPULATED)
-# The years that a 32-bit time can lie in. Databases share no date functions, so their months are listed as ranges.
-EPOCH_YEARS = range(1970, 2039)
 
 
 def judge(
@@ -122,46 +121,46 @@ def growth_findings(summary: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFram
 
 @dataclass(frozen=True)
 class ContentRule:
-    """A check on how many rows of one table match a condition, so that it can share the scan that counts the table.
+    """A check on how many rows of one table are in a ``selection``.
 
     Attributes:
-        matches: The condition, for Spark.
-        matches_sql: The same in plain SQL for a database, with each column's name in braces.
         wants_matches: Whether the check fires without any such row, or else as soon as there is one.
     """
 
     check: str
     table: str
-    matches: Column
-    matches_sql: str
+    selection: Selection
     wants_matches: bool
     reason: str
     severity: str
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The finding on the table's ``rows``."""
-        return self.judge(rows.agg(F.count_if(self.matches)))
+        return self.judge(self.selection.of(rows).agg(F.count("*")))
+
+    def is_violated(self, n_matching: Column) -> Column:
+        """Whether the check fires for that number of selected rows."""
+        return n_matching == 0 if self.wants_matches else n_matching > 0
 
     def judge(self, count: DataFrame) -> DataFrame:
         """The finding for the number of matching rows, given as a DataFrame of that one value."""
         facts, observed = tagged(count.toDF("n_matching"), self.table), F.col("n_matching")
-        violated = observed == 0 if self.wants_matches else observed > 0
-        return judge(facts, self.check, observed, violated, self.reason, self.severity)
+        return judge(facts, self.check, observed, self.is_violated(observed), self.reason, self.severity)
 
 
-def content_rules(as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool = False) -> dict[str, ContentRule]:
+def content_rules(
+    as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool = False, time_zone: str = UTC_ZONE
+) -> dict[str, ContentRule]:
     """The freshness and link checks of an audit at ``as_of``, by the table that each one reads."""
-    today = utc_date(as_of)
-    day, month = Period.day(today), Period.month(today)
-    link_years = [today.year] if match_year else range(EPOCH_YEARS.start, max(EPOCH_YEARS.stop, today.year + 1))
-    link_months = " OR ".join(_between("seen", Period.month(date(year, today.month, 1))) for year in link_years)
-    in_link_month = month.contains("seen") if match_year else is_in_month("seen", today.month)
+    today = local_date(as_of, time_zone)
+    day, month = Period.day(today, time_zone), Period.month(today, time_zone)
+    link_month = month if match_year else MonthOfYear(today.month, time_zone)
+    never_updated = ~was_updated().eqNullSafe(True)
     rules = (
         ContentRule(
             UPDATED_TODAY,
             spec.live.sets,
-            matches=day.contains("last_seen") & was_updated(),
-            matches_sql=_between("last_seen", day) + " AND {first_seen} <> {last_seen}",
+            Selection("last_seen", day, was_updated(), "{first_seen} <> {last_seen}"),
             wants_matches=True,
             reason="no set in %s was seen again today",
             severity=WARN,
@@ -169,8 +168,7 @@ def content_rules(as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool
         ContentRule(
             ARCHIVE_CHANGED,
             spec.archive.sets,
-            matches=month.contains("last_seen") & ~was_updated().eqNullSafe(True),
-            matches_sql=_between("last_seen", month) + " AND ({first_seen} = {last_seen} OR {first_seen} IS NULL)",
+            Selection("last_seen", month, never_updated, "{first_seen} = {last_seen} OR {first_seen} IS NULL"),
             wants_matches=False,
             reason="%s has %d sets last seen this month that were never updated",
             severity=WARN,
@@ -178,8 +176,7 @@ def content_rules(as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool
         ContentRule(
             LINK_POPULATED,
             spec.link,
-            matches=F.col("exp_set_id").isNotNull() & in_link_month,
-            matches_sql=f"{{exp_set_id}} IS NOT NULL AND ({link_months})",
+            Selection("seen", link_month, F.col("exp_set_id").isNotNull(), "{exp_set_id} IS NOT NULL"),
             wants_matches=True,
             reason="no row of %s for this month has an archive id",
             severity=FAIL,
@@ -188,28 +185,28 @@ def content_rules(as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool
     return {rule.table: rule for rule in rules}
 
 
-def _between(column: str, period: Period) -> str:
-    return f"{{{column}}} BETWEEN {period.start} AND {period.end - 1}"
-
-
-def check_updated_today(live: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE) -> DataFrame:
+def check_updated_today(
+    live: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE, time_zone: str = UTC_ZONE
+) -> DataFrame:
     """Some known live set should have been seen again on the day of the audit."""
-    return content_rules(as_of, spec)[spec.live.sets].apply(live)
+    return content_rules(as_of, spec, time_zone=time_zone)[spec.live.sets].apply(live)
 
 
-def check_archive_changed(archive: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE) -> DataFrame:
+def check_archive_changed(
+    archive: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE, time_zone: str = UTC_ZONE
+) -> DataFrame:
     """Every archived set last seen in the month of the audit should have been updated at least once."""
-    return content_rules(as_of, spec)[spec.archive.sets].apply(archive)
+    return content_rules(as_of, spec, time_zone=time_zone)[spec.archive.sets].apply(archive)
 
 
 def check_link_populated(
-    links: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool = False
+    links: DataFrame, as_of: datetime, spec: AuditSpec = DNS_STORE, match_year: bool = False, time_zone: str = UTC_ZONE
 ) -> DataFrame:
     """Some link row seen in the month of the audit must carry an archive id.
 
     That month of any year counts, unless ``match_year`` is set.
     """
-    return content_rules(as_of, spec, match_year)[spec.link].apply(links)
+    return content_rules(as_of, spec, match_year, time_zone)[spec.link].apply(links)
 
 
 def integrity_gate(summary: DataFrame, spec: AuditSpec = DNS_STORE) -> dict[str, int] | None:

@@ -55,7 +55,7 @@ def polled_zones(stats: DataFrame, period: Period, spans: Sequence[int] = (1, 7,
     The rows are sketched once, by day. The longer spans merge those sketches and never see a row.
     """
     polls = in_period(stats, "seen", period.with_lead_in(max(spans) - 1)).where(F.col("zone_id").isNotNull())
-    sketches = polls.groupBy(day_of("seen").alias("polled_on")).agg(
+    sketches = polls.groupBy(day_of("seen", period.time_zone).alias("polled_on")).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("zone_id", SKETCH_BITS).alias("sketch")
     )
     age = F.col("age")

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import is_in_month, was_updated
+from tableaudit.functions.epochs import UTC_ZONE, month_column, was_updated
 from tableaudit.functions.scalars import mapped, one_row_each
-from tableaudit.periods import Period, days_before, epoch_seconds
+from tableaudit.operators.keys import KeySet, is_among
+from tableaudit.periods import MonthOfYear, Period, Span, days_before, epoch_seconds
 
 
 def decode_epochs(rows: DataFrame, columns: Iterable[str] = ("first_seen", "last_seen")) -> DataFrame:
@@ -39,14 +40,16 @@ def is_in_trailing_days(column: str, days: int, as_of: datetime) -> Column:
     return F.col(column) > days_before(as_of, days)
 
 
-def in_period(rows: DataFrame, column: str, period: Period) -> DataFrame:
-    """The rows whose time lies in ``period``."""
+def in_period(rows: DataFrame, column: str, period: Span) -> DataFrame:
+    """The rows whose time lies in ``period``. If they have its ``month_column``, other months' folders stay unread."""
+    if month_column(column) in rows.columns:
+        rows = rows.where(period.touches(month_column(column)))
     return rows.where(period.contains(column))
 
 
-def in_month_of_year(rows: DataFrame, column: str, month: int) -> DataFrame:
+def in_month_of_year(rows: DataFrame, column: str, month: int, time_zone: str = UTC_ZONE) -> DataFrame:
     """The rows whose time lies in month number ``month`` of any year."""
-    return rows.where(is_in_month(column, month))
+    return in_period(rows, column, MonthOfYear(month, time_zone))
 
 
 def changed_rows(rows: DataFrame, first: str = "first_seen", last: str = "last_seen") -> DataFrame:
@@ -88,7 +91,7 @@ def latest_rows_by_listing(rows: DataFrame, listings: Mapping[str, tuple[Column,
 
 def with_keys(rows: DataFrame, key: str, wanted: Collection[int] | None) -> DataFrame:
     """The rows whose key is among a few ``wanted`` ones, which scans can skip to; all rows for None."""
-    return rows if wanted is None else rows.where(F.col(key).isin(list(wanted)))
+    return rows if wanted is None else rows.where(is_among(key, wanted))
 
 
 def recent_id_window(rows: DataFrame, key: str, highest: int, inserted: int) -> DataFrame:
@@ -96,7 +99,12 @@ def recent_id_window(rows: DataFrame, key: str, highest: int, inserted: int) ->
     return rows.where(F.col(key) >= highest - inserted)
 
 
-def lookup_keys(rows: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
-    """One row per distinct non-null value in the one-column ``keys``: its row, and whether it was ``found``."""
-    wanted = keys.toDF(key).dropna().distinct()
-    return wanted.join(rows.withColumn("found", F.lit(True)), key, "left").fillna({"found": False})
+def lookup_keys(rows: DataFrame, keys: DataFrame | Collection[int], key: str = "id") -> DataFrame:
+    """One row per distinct non-null id in ``keys``, a list or one column: its row, and whether it was ``found``.
+
+    The ids are the kept side of the join, which Spark cannot broadcast. So ``rows`` is first cut down to them where
+    it is read, and only what is left of it is shuffled.
+    """
+    wanted = KeySet.of(rows.sparkSession, keys)
+    candidates = wanted.narrow(rows, key).withColumn("found", F.lit(True))
+    return wanted.keys.toDF(key).join(candidates, key, "left").fillna({"found": False})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableaudit.functions.epochs import day_of
 from tableaudit.functions.scalars import mapped
 from tableaudit.operators.skew import hot_keys, skew_join
+from tableaudit.sources.frames import union_all
 from tableaudit.spec import Side
 
 SIGNED = "SIGNED"
@@ -33,7 +34,8 @@ def classify_sets(sets: DataFrame, children: DataFrame, side: Side) -> DataFrame
     """
     flags = {table: 1 << place for place, table in enumerate(side.children)}
     tables_with_rows = F.bit_or(mapped("table_name", flags)).alias("flags")
-    per_set = children.groupBy(F.col("set_id").alias("id")).agg(tables_with_rows)
+    # Spark keeps the bucketing of stacked tables only for a key that has a new name in all of them.
+    per_set = children.withColumnRenamed("set_id", "owner").groupBy("owner").agg(tables_with_rows).toDF("id", "flags")
 
     def lacks_rows_in(table: Column) -> Column:
         return F.zeroifnull("flags").bitwiseAND(mapped(table, flags)) == 0
@@ -106,13 +108,7 @@ def probe_sets(sets: DataFrame, children: DataFrame, sightings: DataFrame, side:
     counted = route_by_type(sets, side).join(per_set, "id", "left").join(sightings.groupBy("id").count(), "id", "left")
     rows_in = {table: F.zeroifnull(f"in_{table}") for table in side.children}
     n_payload = sum(F.when(F.col("route") == table, rows_in[table]).otherwise(0) for table in side.payloads)
-    outcome = (
-        F.when(~F.col("found"), NOT_FOUND)
-        .when(F.col("route").isNull(), UNMAPPED_TYPE)
-        .when(n_payload == 0, MISSING_PAYLOAD)
-        .when(rows_in[side.signatures] > 0, SIGNED)
-        .otherwise(UNSIGNED)
-    )
+    outcome = _outcome(F.col("found"), F.when(F.col("route").isNotNull(), n_payload), rows_in[side.signatures])
     return counted.select(
         "id",
         "rr_type",
@@ -124,6 +120,49 @@ def probe_sets(sets: DataFrame, children: DataFrame, sightings: DataFrame, side:
     )
 
 
+def id_census(
+    sets: DataFrame, children: DataFrame, sightings: DataFrame, side: Side, is_one_id: bool = False
+) -> DataFrame:
+    """A row for every id that a side's tables name, null included: its ``outcome``, if it is ``linked``, and its rows.
+
+    ``sightings`` has the ``id`` that each link row names on this side. The tables are stacked and not joined, since
+    a full outer join would lose their bucketing and a stack keeps it. Rows known to have one id need no grouping.
+    """
+    columns = ["table_name", "named_id", "rr_type"]
+    no_table, no_type = F.lit(None).cast("string"), F.lit(None).cast("int")
+    stacked = union_all(
+        [
+            sets.select(F.lit(side.sets), "id", "rr_type").toDF(*columns),
+            children.select("table_name", "set_id", no_type).toDF(*columns),
+            sightings.select(no_table, "id", no_type).toDF(*columns),
+        ]
+    )
+    table, rr_type = F.col("table_name"), F.max("rr_type")
+    rows_in = {name: F.count_if(table == name) for name in side.tables}
+    n_routed = F.coalesce(*(F.when(rr_type.isin(*types), rows_in[name]) for name, types in side.payloads.items()))
+    n_links = F.count_if(table.isNull())
+    counted = stacked.groupBy([] if is_one_id else ["named_id"]).agg(
+        _outcome(rows_in[side.sets] > 0, n_routed, rows_in[side.signatures]).alias("outcome"),
+        (n_links > 0).alias("linked"),
+        sum(rows_in[name] for name in side.payloads).alias("n_payload"),
+        rows_in[side.signatures].alias("n_signatures"),
+        n_links.alias("n_links"),
+        F.count("*").alias("n_rows"),
+    )
+    return counted.where(F.col("n_rows") > 0).drop("named_id", "n_rows")
+
+
+def _outcome(is_found: Column, n_routed: Column, n_signatures: Column) -> Column:
+    """The outcome of an id. ``n_routed`` is its rows in its routed table, and null if it has no route."""
+    return (
+        F.when(~is_found, NOT_FOUND)
+        .when(n_routed.isNull(), UNMAPPED_TYPE)
+        .when(n_routed == 0, MISSING_PAYLOAD)
+        .when(n_signatures > 0, SIGNED)
+        .otherwise(UNSIGNED)
+    )
+
+
 def reconcile_moves(live: DataFrame, archive: DataFrame, links: DataFrame) -> DataFrame:
     """Follow each live id through the link table, and keep those whose story has a ``problem``.
 

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import month_of
+from tableaudit.functions.epochs import UTC_ZONE, month_of
 from tableaudit.functions.scalars import one_row_each
 from tableaudit.periods import epoch_seconds
 from tableaudit.spec import DNS_STORE, AuditSpec
@@ -218,12 +218,12 @@ def run_index(ledger: DataFrame, spec: AuditSpec = DNS_STORE) -> DataFrame:
     )
 
 
-def monthly_gauge(ledger: DataFrame, table: str = DNS_STORE.gauge) -> DataFrame:
+def monthly_gauge(ledger: DataFrame, table: str = DNS_STORE.gauge, time_zone: str = UTC_ZONE) -> DataFrame:
     """The count of ``table`` last written in each month, and its ``change`` from the month just before.
 
     A month without a count has no row: an old count is never carried forward.
     """
-    counts = ledger.where(F.col("table_name") == table).groupBy("table_name", month_of("ts").alias("month"))
+    counts = ledger.where(F.col("table_name") == table).groupBy("table_name", month_of("ts", time_zone).alias("month"))
     monthly = counts.agg(F.max_by("run_id", "id").alias("run_id"), F.max_by("n_rows", "id").alias("n_rows"))
     in_order = Window.partitionBy("table_name").orderBy("month")
     follows_directly = F.lag("month").over(in_order) == F.add_months("month", -1)

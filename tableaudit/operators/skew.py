@@ -71,10 +71,10 @@ def skew_join(
     salts = []
     if left_hot:
         salts.append(spare_name(left, "_left_slice"))
-        left, right = _slice(left, right, _slice_count(key, left_hot), salts[-1])
+        left, right = _slice(left, right, slice_count(key, left_hot), salts[-1])
     if right_hot:
         salts.append(spare_name(left, "_right_slice"))
-        right, left = _slice(right, left, _slice_count(key, right_hot), salts[-1])
+        right, left = _slice(right, left, slice_count(key, right_hot), salts[-1])
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
@@ -101,7 +101,8 @@ def _is_narrow(kind: DataType) -> bool:
     return isinstance(kind, IntegralType | BooleanType)
 
 
-def _slice_count(key: str, hot: HotKeys) -> Column:
+def slice_count(key: str, hot: HotKeys) -> Column:
+    """The number of slices that a row's key needs."""
     slices = F.when(F.col(key).isNull(), hot.get(None, 1))
     if values := {value: count for value, count in hot.items() if value is not None}:
         slices = slices.when(F.col(key).isin(list(values)), mapped(key, values))

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import month_of
+from tableaudit.functions.epochs import UTC_ZONE, month_of
 from tableaudit.functions.status import FAIL, PASS
 from tableaudit.operators.activity import fill_calendar
 from tableaudit.operators.filters import in_period
@@ -22,7 +22,7 @@ def count_by_key(sets: DataFrame, by: str = "zone_id") -> DataFrame:
 def period_count_by_key(sets: DataFrame, period: Period | None = None, by: str = "zone_id") -> DataFrame:
     """``n_sets`` and the ``earliest`` first sighting per month and key, within ``period`` if one is given."""
     dated = in_period(sets, "first_seen", period) if period else sets.where(F.col("first_seen").isNotNull())
-    groups = dated.groupBy(month_of("first_seen").alias("month"), by)
+    groups = dated.groupBy(month_of("first_seen", period.time_zone if period else UTC_ZONE).alias("month"), by)
     return groups.agg(F.count("*").alias("n_sets"), F.min("first_seen").alias("earliest"))
 
 

@@ -1,12 +1,17 @@
-"""Calendar periods over columns of epoch seconds. Days and months are always UTC."""
+"""Calendar periods over columns of epoch seconds. Days and months are UTC unless a time zone is named."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
+from tableaudit.functions.epochs import SECONDS_PER_DAY, UTC_ZONE, day_of
+
+# The Gregorian calendar repeats after this many years and days.
+CYCLE_YEARS, CYCLE_DAYS = 400, 146_097
+EPOCH_DAY = date(1970, 1, 1)
 
 
 def epoch_seconds(moment: datetime) -> int:
@@ -19,9 +24,14 @@ def days_before(moment: datetime, days: int) -> int:
     return epoch_seconds(moment) - days * SECONDS_PER_DAY
 
 
+def local_date(moment: datetime, time_zone: str) -> date:
+    """The day that holds ``moment`` in a zone such as ``America/New_York``."""
+    return datetime.fromtimestamp(epoch_seconds(moment), _zone(time_zone)).date()
+
+
 def utc_date(moment: datetime) -> date:
     """The UTC day that holds ``moment``."""
-    return datetime.fromtimestamp(epoch_seconds(moment), UTC).date()
+    return local_date(moment, UTC_ZONE)
 
 
 def month_start(day: date, offset: int = 0) -> date:
@@ -30,63 +40,119 @@ def month_start(day: date, offset: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def _zone(name: str) -> ZoneInfo:
+    try:
+        return ZoneInfo(name)
+    except ZoneInfoNotFoundError:
+        raise ValueError(f"unknown time zone {name!r}") from None
+
+
 @dataclass(frozen=True)
 class Period:
-    """The whole days from ``first_day`` to ``last_day``, both included."""
+    """The whole days from ``first_day`` to ``last_day``, both included, on the clocks of ``time_zone``."""
 
     first_day: date
     last_day: date
+    time_zone: str = UTC_ZONE
 
     def __post_init__(self) -> None:
+        _zone(self.time_zone)
         if self.last_day < self.first_day:
             raise ValueError(f"the period ends on {self.last_day}, before it starts on {self.first_day}")
 
     def __str__(self) -> str:
-        return f"{self.first_day}/{self.last_day}"
+        return f"{self.first_day}/{self.last_day}" + ("" if self.time_zone == UTC_ZONE else f"@{self.time_zone}")
 
     @classmethod
     def parse(cls, text: str) -> "Period":
-        """A period written as ``2019-05-01/2019-08-31``."""
-        first_day, last_day = map(date.fromisoformat, text.split("/"))
-        return cls(first_day, last_day)
+        """A period written as ``2019-05-01/2019-08-31`` or ``2019-05-01/2019-08-31@America/New_York``."""
+        days, _, time_zone = text.partition("@")
+        first_day, last_day = map(date.fromisoformat, days.split("/"))
+        return cls(first_day, last_day, time_zone or UTC_ZONE)
 
     @classmethod
-    def day(cls, day: date) -> "Period":
+    def day(cls, day: date, time_zone: str = UTC_ZONE) -> "Period":
         """One day."""
-        return cls(day, day)
+        return cls(day, day, time_zone)
 
     @classmethod
-    def month(cls, day: date) -> "Period":
+    def month(cls, day: date, time_zone: str = UTC_ZONE) -> "Period":
         """The calendar month that holds ``day``."""
-        return cls.day(day).whole_months()
+        return cls.day(day, time_zone).whole_months()
 
     @property
     def start(self) -> int:
         """The first epoch second inside the period."""
-        return epoch_seconds(datetime.combine(self.first_day, time.min))
+        return self._start_of(self.first_day)
 
     @property
     def end(self) -> int:
         """The first epoch second after the period."""
-        return epoch_seconds(datetime.combine(self.last_day, time.min)) + SECONDS_PER_DAY
+        return self._start_of(self.last_day + timedelta(days=1))
 
     def whole_months(self) -> "Period":
         """The period widened to the calendar months that it touches."""
-        return Period(month_start(self.first_day), month_start(self.last_day, 1) - timedelta(days=1))
+        last_day = month_start(self.last_day, 1) - timedelta(days=1)
+        return replace(self, first_day=month_start(self.first_day), last_day=last_day)
+
+    def each_month(self) -> list["Period"]:
+        """The calendar months that the period touches."""
+        count = 12 * (self.last_day.year - self.first_day.year) + self.last_day.month - self.first_day.month + 1
+        return [self.month(month_start(self.first_day, offset), self.time_zone) for offset in range(count)]
 
     def with_lead_in(self, days: int) -> "Period":
         """The period started ``days`` earlier."""
-        return Period(self.first_day - timedelta(days=days), self.last_day)
+        return replace(self, first_day=self.first_day - timedelta(days=days))
 
     def contains(self, column: str) -> Column:
         """Whether an epoch column lies in the period, as a plain range that scans can push down."""
         return F.col(column).between(self.start, self.end - 1)
 
+    def touches(self, utc_month: str) -> Column:
+        """Whether the UTC month whose first day is in that column overlaps the period."""
+        first, last = (month_start(datetime.fromtimestamp(second, UTC).date()) for second in (self.start, self.end - 1))
+        return F.col(utc_month).between(first, last)
+
     def days(self, spark: SparkSession) -> DataFrame:
         """One row per ``day`` of the period."""
-        numbers = spark.range(self.start // SECONDS_PER_DAY, self.end // SECONDS_PER_DAY, numPartitions=1)
+        numbers = spark.range((self.first_day - EPOCH_DAY).days, (self.last_day - EPOCH_DAY).days + 1, numPartitions=1)
         return numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
 
     def months(self, spark: SparkSession) -> DataFrame:
         """One row per ``month`` that the period touches, given by its first day."""
         return self.whole_months().days(spark).where(F.dayofmonth("day") == 1).toDF("month")
+
+    def _start_of(self, day: date) -> int:
+        return epoch_seconds(datetime.combine(day, time.min, _zone(self.time_zone)))
+
+
+@dataclass(frozen=True)
+class MonthOfYear:
+    """Month number ``month`` of every year, on the clocks of ``time_zone``."""
+
+    month: int
+    time_zone: str = UTC_ZONE
+
+    def __post_init__(self) -> None:
+        _zone(self.time_zone)
+        if not 1 <= self.month <= 12:
+            raise ValueError(f"there is no month {self.month}")
+
+    def contains(self, column: str) -> Column:
+        """Whether an epoch column lies in the month."""
+        return F.month(day_of(column, self.time_zone)) == self.month
+
+    def touches(self, utc_month: str) -> Column:
+        """Whether the UTC month whose first day is in that column can overlap the month."""
+        reach = [0] if self.time_zone == UTC_ZONE else [-1, 0, 1]
+        return F.month(utc_month).isin([(self.month + step - 1) % 12 + 1 for step in reach])
+
+    def bounds(self, year: int) -> tuple[int, int]:
+        """The first epoch second of the month in ``year`` and the first after it, even in years that no date has."""
+        known_year = year if 1 < year < 9_999 else year % CYCLE_YEARS + (CYCLE_YEARS if year <= 1 else 9_200)
+        shift = (year - known_year) // CYCLE_YEARS * CYCLE_DAYS * SECONDS_PER_DAY
+        period = Period.month(date(known_year, self.month, 1), self.time_zone)
+        return period.start + shift, period.end + shift
+
+
+Span = Period | MonthOfYear

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators import activity, filters
 from tableaudit.operators.coverage import crawl_output
 from tableaudit.operators.distributions import lifetime_percentiles
@@ -54,10 +55,11 @@ def period_activity(
 ) -> DataFrame:
     """Count the sets added, updated and removed in one period, reading only that period's rows."""
     tables = load_tables(spark, data_dir)
+    live, archive = (tables.during(name, "first_seen", period) for name in tables.spec.set_tables)
     counts = {
-        "added": activity.added_count(tables.live, period),
+        "added": activity.added_count(live, period),
         "updated": activity.updated_count(tables.live, period),
-        "removed": activity.removed_count(tables.archive, period),
+        "removed": activity.removed_count(archive, period),
     }
     return union_all(count.select(F.lit(event), "*").toDF("event", "n_sets") for event, count in counts.items())
 
@@ -67,21 +69,26 @@ def daily_activity(spark: SparkSession, data_dir: str, period: Period = HISTORY)
     return activity.activity_by_day(load_tables(spark, data_dir).live, period)
 
 
-def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_activity(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Count the sets added, updated, removed and ended in each month."""
     tables = load_tables(spark, data_dir)
-    return activity.activity_by_month(tables.live, tables.archive)
+    return activity.activity_by_month(tables.live, tables.archive, time_zone)
 
 
-def updated_sets_listing(spark: SparkSession, data_dir: str, month: date = date(2019, 7, 1)) -> DataFrame:
+def updated_sets_listing(
+    spark: SparkSession, data_dir: str, month: date = date(2019, 7, 1), time_zone: str = UTC_ZONE
+) -> DataFrame:
     """List the live sets behind one month's count of updates, with readable times."""
-    last_seen_then = filters.in_period(load_tables(spark, data_dir).live, "last_seen", Period.month(month))
+    last_seen_then = filters.in_period(load_tables(spark, data_dir).live, "last_seen", Period.month(month, time_zone))
     return filters.decode_epochs(filters.changed_rows(last_seen_then))
 
 
-def linked_rows_listing(spark: SparkSession, data_dir: str, month: date = date(2019, 8, 1)) -> DataFrame:
+def linked_rows_listing(
+    spark: SparkSession, data_dir: str, month: date = date(2019, 8, 1), time_zone: str = UTC_ZONE
+) -> DataFrame:
     """List one month's link rows that already carry an archive id, with readable times."""
-    linked = filters.linked_rows(load_tables(spark, data_dir).links, Period.month(month))
+    tables, period = load_tables(spark, data_dir), Period.month(month, time_zone)
+    linked = filters.linked_rows(tables.during(tables.spec.link, "seen", period), period)
     return filters.decode_epochs(linked, ["seen"])
 
 

@@ -1,26 +1,36 @@
 """The audits as named jobs over a data folder."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import UTC_ZONE
+from tableaudit.operators.calendar_checks import calendar_findings
 from tableaudit.operators.checks import HISTORY as HISTORY_CHECK
 from tableaudit.operators.checks import content_rules, findings_report
 from tableaudit.operators.ledger import monthly_gauge, next_run_id
-from tableaudit.operators.volume import TOLERANCE, baseline_volume, check_volume, proportional_volume
-from tableaudit.periods import Period, utc_date
+from tableaudit.operators.volume import TOLERANCE, baseline_volume, check_volume, months_needed, proportional_volume
+from tableaudit.periods import Period, local_date
 from tableaudit.plans.audits.counting import Census, preview_run
-from tableaudit.plans.audits.daily import health_findings, run_daily_audit
+from tableaudit.plans.audits.daily import AuditOptions, health_findings, run_daily_audit
 from tableaudit.plans.audits.monthly import judge_volumes, run_monthly_audit
 from tableaudit.plans.audits.records import AuditRecords
 from tableaudit.plans.defaults import AUDIT_TIME, HISTORY
 from tableaudit.sources.tables import load_tables
 from tableaudit.sources.workspace import fresh_folder
 
+# One zone west of Greenwich, and one in the east whose offset is not whole hours and whose summer is in January.
+SAMPLE_ZONES = ("America/New_York", "Australia/Adelaide")
+
 
 def daily_audit(
-    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AUDIT_TIME,
+    out_dir: str | None = None,
+    time_zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Run the whole run-to-run audit, and give each table's counts, verdict and number of broken sets.
 
@@ -30,7 +40,8 @@ def daily_audit(
     tables = load_tables(spark, data_dir)
     records = AuditRecords(spark, out_dir or fresh_folder(spark, "daily-audit"))
     records.adopt_ledger(tables.ledger)
-    return run_daily_audit(tables, records, as_of, first_own_run=next_run_id(tables.ledger)).report.drop("status")
+    options = AuditOptions(time_zone=time_zone)
+    return run_daily_audit(tables, records, as_of, options, next_run_id(tables.ledger)).report.drop("status")
 
 
 def daily_audit_first_run(
@@ -48,24 +59,56 @@ def daily_audit_first_run(
 
 
 def daily_audit_findings(
-    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AUDIT_TIME,
+    out_dir: str | None = None,
+    time_zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Store and list the outcome of every growth, freshness and link check, without recording any counts."""
     tables = load_tables(spark, data_dir)
     records = AuditRecords(spark, out_dir or fresh_folder(spark, "audit-findings"))
-    census = Census(tables, content_rules(as_of, tables.spec))
+    census = Census(tables, content_rules(as_of, tables.spec, time_zone=time_zone))
     run, summary = preview_run(census, tables.spec.checked, as_of)
     records.store(run, findings_report(run.run_id, health_findings(census, summary)))
     stored = records.current_findings().join(summary, ["run_id", "table_name"])
     return stored.select("check_name", "table_name", "inserted", "status")
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every monitored table's count and highest id, from the file footers where a table has files of its own."""
+    census = Census(load_tables(spark, data_dir))
+    census.take_or_fail(census.tables.spec.tables)
+    return census.counts()
+
+
+def local_time_audit(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AUDIT_TIME,
+    time_zones: Sequence[str] = SAMPLE_ZONES,
+    since: date = HISTORY.first_day,
+) -> DataFrame:
+    """Make the daily audit's freshness and link checks for every day up to ``as_of``, on the clocks of some zones.
+
+    The checks ask about today and this month, so an evening audit can get another answer locally than in UTC.
+    """
+    tables = load_tables(spark, data_dir)
+    periods = [Period(since, local_date(as_of, zone), zone) for zone in dict.fromkeys(time_zones)]
+    return calendar_findings(tables, content_rules(as_of, tables.spec), periods)
+
+
 def monthly_audit(
-    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME, tolerance: int = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AUDIT_TIME,
+    tolerance: int = TOLERANCE,
+    time_zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Test the month's new live sets against the range that the three months before it predict."""
-    tables = load_tables(spark, data_dir)
-    return run_monthly_audit(tables.live, tables.ledger, utc_date(as_of), tolerance).drop("reason")
+    tables, today = load_tables(spark, data_dir), local_date(as_of, time_zone)
+    recent = tables.during(tables.spec.live.sets, "first_seen", months_needed(Period.day(today, time_zone)))
+    return run_monthly_audit(recent, tables.ledger, today, tolerance, time_zone=time_zone).drop("reason")
 
 
 def monthly_audit_backtest(

@@ -11,6 +11,7 @@ from tableaudit.plans.encryption import jobs as encryption
 from tableaudit.plans.estimates import jobs as estimates
 from tableaudit.plans.history import jobs as history
 from tableaudit.plans.integrity import jobs as integrity
+from tableaudit.plans.layouts import jobs as layouts
 from tableaudit.plans.quality import jobs as quality
 from tableaudit.plans.transfers import exports, intake
 from tableaudit.plans.zones import jobs as zones
@@ -21,6 +22,7 @@ MODULES = (
     activity,
     history,
     integrity,
+    layouts,
     quality,
     zones,
     exports,

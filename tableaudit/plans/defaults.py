@@ -7,3 +7,5 @@ from tableaudit.periods import Period
 AUDIT_TIME = datetime(2019, 8, 31, 23, tzinfo=UTC)
 HISTORY = Period(date(2017, 5, 1), date(2019, 8, 31))
 SEED = 42
+SAMPLE_DAY = date(2019, 7, 16)
+SAMPLE_SET_ID = 59_753

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.functions.status import SKIPPED
-from tableaudit.operators import imports, integrity, joins
+from tableaudit.operators import backfill, imports, integrity, joins
 from tableaudit.operators.checks import integrity_findings, integrity_gate
 from tableaudit.operators.components import tangled_links
-from tableaudit.operators.filters import in_period, latest_rows, lookup_keys, with_keys
+from tableaudit.operators.filters import latest_rows, lookup_keys, with_keys
 from tableaudit.operators.sampling import draw_until
 from tableaudit.operators.skew import hot_keys_of_each
 from tableaudit.periods import Period
 from tableaudit.plans.audits.counting import Census, preview_run
 from tableaudit.plans.audits.scope import Scope, set_outcomes
-from tableaudit.plans.defaults import AUDIT_TIME, SEED
+from tableaudit.plans.defaults import AUDIT_TIME, SAMPLE_DAY, SAMPLE_SET_ID, SEED
 from tableaudit.sources.frames import literal_frame, union_all
 from tableaudit.sources.schemas import FLAG, LONG, SETS, TEXT, table_schema
 from tableaudit.sources.stores import publish
@@ -26,17 +26,18 @@ from tableaudit.sources.workspace import fresh_folder, materialize
 from tableaudit.spec import Side
 
 OUTCOMES = table_schema(table_name=TEXT, id=LONG, outcome=TEXT, linked=FLAG)
-SAMPLE_SET_ID = 59_753
 PROBED_NEWEST = 100
 
 
 def payload_integrity_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every live and archived set by whether it has the records its type calls for, and a signature."""
-    tables = load_tables(spark, data_dir)
-    classified = tables.per_side(
-        lambda side: integrity.classify_sets(tables[side.sets], tables.stacked(side.children), side)
-    )
-    return classified.select("table_name", "id", "rr_type", "outcome")
+
+    def classify(tables: Tables) -> DataFrame:
+        return tables.per_side(
+            lambda side: integrity.classify_sets(tables[side.sets], tables.stacked(side.children, "set_id"), side)
+        )
+
+    return load_tables(spark, data_dir).per_share(classify).select("table_name", "id", "rr_type", "outcome")
 
 
 def full_integrity_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def integrity_trend(spark: SparkSession, data_dir: str, baseline_days: int = 30)
 def unlinked_archived_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all archived sets that no link row points to."""
     tables = load_tables(spark, data_dir)
-    return integrity.unlinked_sets(tables.archive, tables.links)
+    return tables.per_share(lambda share: integrity.unlinked_sets(share.archive, share.links_of(share.spec.archive)))
 
 
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,44 +124,56 @@ def link_tangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_payload_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
     """Pair live and archived sets, all or those of ``set_ids``, with the records in the table their type selects."""
-    tables = of_sets(load_tables(spark, data_dir), set_ids)
-    payloads = [tables.stacked(side.payloads) for side in tables.spec.sides]
-    return union_all(
-        joins.payload_join(tables[side.sets], payload, side, hot)
-        for side, payload, hot in zip(tables.spec.sides, payloads, hot_keys_of_each(payloads, "set_id"), strict=True)
-    ).select("table_name", "set_id", "zone_id", "rr_type", "payload_id", "rdata")
+
+    def pair(tables: Tables) -> DataFrame:
+        sides = tables.spec.sides
+        payloads = [tables.stacked(side.payloads) for side in sides]
+        return union_all(
+            joins.payload_join(tables[side.sets], payload, side, hot)
+            for side, payload, hot in zip(sides, payloads, hot_keys_of_each(payloads, "set_id"), strict=True)
+        )
+
+    paired = load_tables(spark, data_dir).per_share(lambda share: pair(of_sets(share, set_ids)))
+    return paired.select("table_name", "set_id", "zone_id", "rr_type", "payload_id", "rdata")
 
 
 def signed_payload_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
     """List every combination of a set, one of its records and one of its signatures; or only those of ``set_ids``."""
-    tables = of_sets(load_tables(spark, data_dir), set_ids)
-    sides = tables.spec.sides
-    children = [(tables.stacked(side.payloads, "id", "set_id"), tables[side.signatures]) for side in sides]
-    hot = iter(joins.crowded_sets([rows for pair in children for rows in pair]))
-    return union_all(
-        joins.signed_join(tables[side.sets].select("id", "rr_type"), *pair, side, (next(hot), next(hot)))
-        for side, pair in zip(sides, children, strict=True)
-    ).select("table_name", "set_id", "rr_type", "payload_id", "signature_id")
+
+    def combine(tables: Tables) -> DataFrame:
+        sides = tables.spec.sides
+        children = [(tables.stacked(side.payloads, "id", "set_id"), tables[side.signatures]) for side in sides]
+        hot = iter(joins.crowded_sets([rows for pair in children for rows in pair]))
+        return union_all(
+            joins.signed_join(tables[side.sets].select("id", "rr_type"), *pair, side, (next(hot), next(hot)))
+            for side, pair in zip(sides, children, strict=True)
+        )
+
+    combined = load_tables(spark, data_dir).per_share(lambda share: combine(of_sets(share, set_ids)))
+    return combined.select("table_name", "set_id", "rr_type", "payload_id", "signature_id")
 
 
 def archive_link_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None = None) -> DataFrame:
     """Pair archived sets, all or those of ``set_ids``, with their link rows: former live ids and sightings."""
-    tables = of_sets(load_tables(spark, data_dir), set_ids)
-    paired = joins.link_join(tables.archive, with_keys(tables.links, "exp_set_id", set_ids))
+
+    def pair(tables: Tables) -> DataFrame:
+        links = with_keys(tables.links_of(tables.spec.archive), "exp_set_id", set_ids)
+        return joins.link_join(with_keys(tables.archive, "id", set_ids), links)
+
+    paired = load_tables(spark, data_dir).per_share(pair)
     return paired.select("link_id", "exp_set_id", "set_id", "seen", "zone_id", "rr_type")
 
 
 def set_lookup(
-    spark: SparkSession, data_dir: str, day: date = date(2019, 7, 16), set_ids: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, day: date = SAMPLE_DAY, set_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """Fetch the type of every live and archived set that one day's link rows name, or else of ``set_ids``."""
-    tables = of_sets(load_tables(spark, data_dir), set_ids)
+    tables = load_tables(spark, data_dir)
 
     def look_up(side: Side) -> DataFrame:
-        if set_ids is None:
-            wanted = in_period(tables.links, "seen", Period.day(day)).select(tables.spec.link_column(side))
-        else:
-            wanted = _id_list(spark, set_ids)
+        wanted = set_ids
+        if wanted is None:
+            wanted = tables.during(tables.spec.link, "seen", Period.day(day)).select(tables.spec.link_column(side))
         return lookup_keys(tables[side.sets], wanted).select("id", "found", "rr_type")
 
     return tables.per_side(look_up)
@@ -176,8 +189,8 @@ def set_probe(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None
     narrowed = of_sets(tables, set_ids)
 
     def probe(side: Side) -> DataFrame:
-        sets = lookup_keys(narrowed[side.sets], _id_list(spark, set_ids))
-        sightings = with_keys(tables.links.select(tables.spec.link_column(side)).toDF("id"), "id", set_ids)
+        sets = lookup_keys(tables[side.sets], set_ids)
+        sightings = with_keys(tables.links_of(side).select(tables.spec.link_column(side)).toDF("id"), "id", set_ids)
         return integrity.probe_sets(sets, narrowed.stacked(side.children, "set_id"), sightings, side)
 
     return tables.per_side(probe)
@@ -201,6 +214,18 @@ def snapshot_row_diff(
     return changes.select("table_name", "id", "change", "exp_set_id", *SETS.names[1:], "changed_columns")
 
 
+def link_archive_id_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill in the missing archive ids that a set's other sightings settle, and list every row that lacked one.
+
+    The whole repaired link table is stored in ``out_dir``. The store itself is not changed.
+    """
+    tables = load_tables(spark, data_dir)
+    actions = materialize(backfill.archive_id_actions(tables.live, tables.archive, tables.links), "archive-id-actions")
+    repaired, listing = backfill.apply_actions(tables.links, actions)
+    publish(repaired, out_dir or fresh_folder(spark, "repaired-links"))
+    return listing
+
+
 def of_sets(tables: Tables, set_ids: Sequence[int] | None) -> Tables:
     """The store with only the sets of these ids, on either side, and their child rows; the whole store for None."""
     spec = tables.spec
@@ -213,10 +238,6 @@ def of_sets(tables: Tables, set_ids: Sequence[int] | None) -> Tables:
     return replace(tables, open=open_source)
 
 
-def _id_list(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
-    return literal_frame(spark, [(id_,) for id_ in ids], "id long")
-
-
 def _edge_ids(tables: Tables) -> list[int]:
     ids = [tables[name].select("id") for name in tables.spec.set_tables]
     edges = union_all(edge for rows in ids for edge in (rows.orderBy("id").limit(1), latest_rows(rows, PROBED_NEWEST)))

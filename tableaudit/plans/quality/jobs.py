@@ -75,4 +75,4 @@ def late_arrivals(
 def table_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the large sources, to spot columns that are not being set and keys that repeat."""
     tables = load_tables(spark, data_dir)
-    return profile_columns({source: tables.open(source) for source in tables.by_source(tables.spec.checked)})
+    return profile_columns({source: tables[source] for source in tables.by_source(tables.spec.checked)})

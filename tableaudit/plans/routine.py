@@ -5,16 +5,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableaudit.plans.audits.daily import AuditOptions, run_daily_audit
+from tableaudit.functions.epochs import UTC_ZONE
+from tableaudit.operators.volume import TOLERANCE
+from tableaudit.periods import local_date
+from tableaudit.plans.audits.daily import AuditOptions, run_daily_audit, run_daily_audit_in_database
+from tableaudit.plans.audits.monthly import run_monthly_audit_in_database
 from tableaudit.plans.audits.records import AuditRecords
-from tableaudit.plans.transfers.database_import import import_tables
+from tableaudit.plans.layouts.arranging import arrange
+from tableaudit.plans.transfers.copies import publish_if_faithful
+from tableaudit.plans.transfers.database_import import describe_tables, import_tables
 from tableaudit.plans.transfers.exports import merge_zone_counts
 from tableaudit.plans.transfers.ledgers import record_run_in_database
 from tableaudit.plans.transfers.run_log import run_log_append, run_record
 from tableaudit.sources.database import Database
+from tableaudit.sources.filesystem import exists
 from tableaudit.sources.schemas import SETS
 from tableaudit.sources.stores import read_parquet
-from tableaudit.sources.tables import load_tables
+from tableaudit.sources.tables import LEDGER, load_tables
 
 PASSWORD_VARIABLE = "TABLEAUDIT_DATABASE_PASSWORD"
 
@@ -29,16 +36,42 @@ def audit(
     all_sets: bool = False,
     sample_size: int | None = None,
     seed: int = 0,
+    time_zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Run the daily audit, add its counts, findings and broken sets to the store, and return the findings.
 
     With ``database_file``, that database counts its tables itself, and only the recent sets are fetched from it.
     """
     tables = _database(database_file).tables(spark) if database_file else load_tables(spark, store_dir)
-    options = AuditOptions(match_year, all_sets, sample_size, seed)
+    options = AuditOptions(match_year, all_sets, sample_size, seed, time_zone)
     return run_daily_audit(tables, AuditRecords(spark, store_dir), as_of, options).findings
 
 
+def audit_database(
+    spark: SparkSession,
+    database_file: str,
+    records_dir: str,
+    *,
+    as_of: datetime,
+    match_year: bool = False,
+    time_zone: str = UTC_ZONE,
+) -> DataFrame:
+    """Run the daily audit on a SQL database and its own ledger, and give each table's counts and verdict.
+
+    The counts are appended to that ledger. The findings and the ids of the broken sets go to ``records_dir``.
+    """
+    options = AuditOptions(match_year, time_zone=time_zone)
+    return run_daily_audit_in_database(spark, _database(database_file), records_dir, as_of, options).report
+
+
+def audit_database_volume(
+    spark: SparkSession, database_file: str, *, as_of: datetime, tolerance: int = TOLERANCE, time_zone: str = UTC_ZONE
+) -> DataFrame:
+    """Run the monthly audit on a SQL database and its own ledger, without importing or changing anything."""
+    today = local_date(as_of, time_zone)
+    return run_monthly_audit_in_database(spark, _database(database_file), today, tolerance, time_zone=time_zone)
+
+
 def count_in_database(spark: SparkSession, database_file: str, *, as_of: datetime) -> DataFrame:
     """Have a SQL database count its tables, and append the counts to its own ledger as a new run."""
     return record_run_in_database(spark, _database(database_file), as_of)
@@ -56,6 +89,25 @@ def import_ledger(spark: SparkSession, database_file: str, store_dir: str) -> Da
     return records.ledger.read()
 
 
+def copy_store(spark: SparkSession, store_dir: str, copy_dir: str) -> DataFrame:
+    """Copy the monitored tables, compare the copy with them row for row, and publish it only if nothing differs."""
+    tables = load_tables(spark, store_dir)
+    return publish_if_faithful(tables, tables, copy_dir)
+
+
+def arrange_store(spark: SparkSession, store_dir: str, layout: str, copy_dir: str) -> DataFrame:
+    """Store the monitored tables ``by-month``, ``by-set`` or ``by-id``, and describe the copy.
+
+    Any job can read the copy as its data folder. ``copy_dir`` may be an imported store itself, whose next import then
+    replaces the arranged copy. Any other folder is also given the store's ledger.
+    """
+    tables = load_tables(spark, store_dir)
+    arranged = arrange(tables, layout, copy_dir)
+    if copy_dir != store_dir and exists(spark, f"{store_dir}/{LEDGER}.parquet"):
+        AuditRecords(spark, copy_dir).adopt_ledger(tables.ledger)
+    return describe_tables(arranged)
+
+
 def log_crawl(
     spark: SparkSession, log_path: str, crawl_id: int, started: datetime, ended: datetime | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableaudit.operators.filters import in_period
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators.zones import count_by_key, merge_counts
 from tableaudit.periods import Period
 from tableaudit.sources.schemas import LONG, TEXT, table_schema
@@ -23,10 +23,15 @@ def zone_counts_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def month_zone_counts_export(
-    spark: SparkSession, data_dir: str, month: date = date(2017, 6, 1), out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    month: date = date(2017, 6, 1),
+    out_dir: str | None = None,
+    time_zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Export one month's new live sets per zone as quoted CSV, and return what the files hold."""
-    return _export_counts(in_period(load_tables(spark, data_dir).live, "first_seen", Period.month(month)), out_dir)
+    tables = load_tables(spark, data_dir)
+    return _export_counts(tables.during(tables.spec.live.sets, "first_seen", Period.month(month, time_zone)), out_dir)
 
 
 def _export_counts(sets: DataFrame, out_dir: str | None) -> DataFrame:

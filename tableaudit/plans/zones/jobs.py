@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators import health, zones
 from tableaudit.operators.filters import decode_epochs
 from tableaudit.operators.integrity import classify_sets
-from tableaudit.operators.volume import TOLERANCE, check_zone_volumes
-from tableaudit.periods import Period, utc_date
+from tableaudit.operators.volume import TOLERANCE, check_zone_volumes, months_needed
+from tableaudit.periods import Period, local_date
 from tableaudit.plans.defaults import AUDIT_TIME, HISTORY
 from tableaudit.sources.tables import load_tables
 
@@ -40,10 +41,16 @@ def top_zones_per_month(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def zone_volume_check(
-    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME, tolerance: int = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AUDIT_TIME,
+    tolerance: int = TOLERANCE,
+    time_zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Apply the monthly volume test to each zone, to find the zones behind an unexpected total."""
-    return check_zone_volumes(load_tables(spark, data_dir).live, utc_date(as_of), tolerance)
+    tables, today = load_tables(spark, data_dir), local_date(as_of, time_zone)
+    recent = tables.during(tables.spec.live.sets, "first_seen", months_needed(Period.day(today, time_zone)))
+    return check_zone_volumes(recent, today, tolerance, time_zone)
 
 
 def zone_health_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Failures to read a source."""
+"""Failures to read or copy a source."""
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,6 +8,10 @@ class SourceError(RuntimeError):
     """A table or its database could not be reached. The message holds no credentials."""
 
 
+class IncompleteCopyError(RuntimeError):
+    """A copy does not account for the rows of its source, and was not published."""
+
+
 READ_ERRORS = (SourceError, PySparkException, Py4JJavaError)
 
 

@@ -1,19 +1,24 @@
 """Access to a store's tables by name, wherever and however they are laid out."""
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
-from functools import cache
+from dataclasses import dataclass, field, replace
+from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tableaudit.sources import schemas
+from tableaudit.functions.epochs import month_column
+from tableaudit.operators.filters import in_period
+from tableaudit.periods import Span
+from tableaudit.sources import layouts, schemas
+from tableaudit.sources.footers import cache_per_reader, guarded
 from tableaudit.sources.frames import tagged, union_all
 from tableaudit.sources.inbox import FILES_PER_BATCH, inbox_reader
+from tableaudit.sources.layouts import standard_bundles
 from tableaudit.sources.stores import read_parquet
-from tableaudit.sources.versions import latest_path
+from tableaudit.sources.versions import Version, latest_version
 from tableaudit.spec import DNS_STORE, AuditSpec, Side
 
 LEDGER = "count_ledger"
@@ -30,6 +35,24 @@ class TableFigures(NamedTuple):
     n_matching: int | None = None
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The rows whose time ``column`` lies in ``span`` and that meet a condition.
+
+    Attributes:
+        condition_sql: The condition in plain SQL for a database, with each column's name in braces.
+    """
+
+    column: str
+    span: Span
+    condition: Column
+    condition_sql: str
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``."""
+        return in_period(rows, self.column, self.span).where(self.condition)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables of one store, as batch or streaming DataFrames.
@@ -39,17 +62,23 @@ class Tables:
         spec: The monitored tables.
         bundles: For tables that share a source with others, that source. Its ``table_name`` column tells
             them apart. Every other table is a source of its own.
-        measure: If the store can count by itself: gives a table's figures, for its name and a SQL condition.
+        measure: If the store can count by itself: gives a table's figures, for its name and a selection.
+        months: For sources that lie in a folder per month, the time column that picks the folder.
+        archive_links: The source, if there is one, that holds the link table arranged by archive id.
+        shares: If the rows of the sets lie in several shares, each with all rows of its sets, how to open each.
     """
 
     spark: SparkSession
     open: Callable[[str], DataFrame]
     spec: AuditSpec = DNS_STORE
     bundles: Mapping[str, str] = field(default_factory=dict)
-    measure: Callable[[str, str | None], TableFigures] | None = None
+    measure: Callable[[str, Selection | None], TableFigures] | None = None
+    months: Mapping[str, str] = field(default_factory=dict)
+    archive_links: str | None = None
+    shares: Mapping[str, Callable[[str], DataFrame]] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.stacked([name]).drop("table_name") if name in self.bundles else self.open(name)
+        return self.stacked([name]).drop("table_name") if name in self.bundles else self._source(name)
 
     @property
     def live(self) -> DataFrame:
@@ -86,6 +115,19 @@ class Tables:
         """The counts that earlier audits left in the store."""
         return self[LEDGER]
 
+    def links_of(self, side: Side) -> DataFrame:
+        """The link table, from the copy of it that is best for joining with a side's sets."""
+        return self[self.archive_links] if self.archive_links and side != self.spec.live else self.links
+
+    def during(self, source: str, column: str, span: Span) -> DataFrame:
+        """The rows of a source whose time lies in ``span``, from only those months' folders if it is laid out so."""
+        return in_period(self.open(source), column, span).drop(*map(month_column, self.months.values()))
+
+    def whole(self, source: str) -> DataFrame:
+        """All rows of one of a data folder's sources, put together if its tables lie apart here."""
+        members = [table for table, bundle in standard_bundles(self.spec).items() if bundle == source]
+        return self[source] if self.bundles.keys() >= set(members) else self.stacked(members)
+
     def by_source(self, names: Iterable[str]) -> dict[str, list[str]]:
         """``names`` grouped by the source that holds them."""
         sources: dict[str, list[str]] = {}
@@ -97,7 +139,7 @@ class Tables:
         """``table_name`` and ``columns`` (by default all) of several tables, scanning each source once."""
         parts = []
         for source, members in self.by_source(names).items():
-            rows = self.open(source)
+            rows = self._source(source)
             if members == [source]:
                 rows = tagged(rows, source)
             else:
@@ -109,14 +151,19 @@ class Tables:
         """What ``build`` gives for each side, behind the name of that side's set table."""
         return union_all(tagged(build(side), side.sets) for side in self.spec.sides)
 
+    def share(self, name: str) -> "Tables":
+        """The rows of one of the ``shares``."""
+        return replace(self, open=self.shares[name], shares={})
 
-def standard_bundles(spec: AuditSpec) -> dict[str, str]:
-    """The shared sources of a data folder: one for each side's payload tables, one for the stats tables."""
-    return {
-        **dict.fromkeys(spec.live.payloads, "payload"),
-        **dict.fromkeys(spec.archive.payloads, f"{spec.archive_prefix}payload"),
-        **dict.fromkeys(spec.stats, "stat_rows"),
-    }
+    def per_share(self, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """What ``build``, which must treat each set by itself, gives for the store, worked out share by share.
+
+        If the rows without a set id are a share of their own, they are left out.
+        """
+        return union_all(map(build, [self.share(name) for name in self.shares if name != layouts.UNKEYED] or [self]))
+
+    def _source(self, name: str) -> DataFrame:
+        return self.open(name).drop(month_column(self.months[name])) if name in self.months else self.open(name)
 
 
 def declared_schemas(spec: AuditSpec = DNS_STORE) -> dict[str, StructType]:
@@ -127,7 +174,7 @@ def declared_schemas(spec: AuditSpec = DNS_STORE) -> dict[str, StructType]:
         **dict.fromkeys(spec.live.children + spec.archive.children, schemas.CHILD_ROWS),
         **dict.fromkeys(spec.tracked, schemas.RUN_LOG),
         **dict.fromkeys(spec.stats, schemas.STATS),
-        spec.link: schemas.LINKS,
+        **dict.fromkeys((spec.link, layouts.archive_links(spec)), schemas.LINKS),
         spec.gauge: schemas.ZONES,
         LEDGER: schemas.LEDGER,
         SUBMITTED_LINES: schemas.SUBMITTED_LINES,
@@ -145,21 +192,43 @@ def load_tables(
 ) -> Tables:
     """The Parquet tables under ``data_dir``, each read with its declared schema when it is first asked for.
 
-    The folder either holds ``<source>.parquet`` with the standard bundles, or is the target of a database
-    import, whose newest complete version has one folder per monitored table. ``locations`` gives the paths of
-    tables that lie elsewhere.
+    The folder either holds ``<source>.parquet`` with the standard bundles, or has versions, of which the newest
+    complete one counts. That of an import or a verified copy has one folder per monitored table, and that of an
+    arranged copy one of the ``layouts``. ``locations`` gives the paths of tables that lie elsewhere.
     """
     locations = locations or {}
     declared = declared_schemas(spec)
-    imported = latest_path(spark, data_dir)
-    bundles = {} if imported else standard_bundles(spec)
+    version = latest_version(spark, data_dir)
+    layout = layouts.Layout.of(version.label) if version else None
+    bundles = {} if version and not layout else standard_bundles(spec)
+    in_version = {*spec.tables, *bundles.values(), layouts.archive_links(spec)} if version else ()
 
-    @cache
     def open_source(name: str) -> DataFrame:
-        usual = f"{imported}/{name}" if imported and name in spec.tables else f"{data_dir}/{name}.parquet"
-        return read_parquet(spark, declared[name], locations.get(name, usual))
+        if name in locations or name not in in_version:
+            return guarded(read_parquet(spark, declared[name], locations.get(name, f"{data_dir}/{name}.parquet")))
+        return read_parquet(spark, declared[name], f"{version.path}/{name}").drop(layouts.SHARE)
+
+    shared = {name: bundles[name] for name in bundles.keys() - locations}
+    tables = Tables(spark, cache_per_reader(spark, open_source), spec, shared)
+    return _arranged(tables, version, layout) if layout else tables
+
+
+def _arranged(tables: Tables, version: Version, layout: layouts.Layout) -> Tables:
+    """``tables``, knowing what their layout lets a job skip."""
+    spark, spec = tables.spark, tables.spec
+    if layout.name == layouts.BY_MONTH:
+        return replace(tables, months=layouts.time_columns(spec))
+    tables = replace(tables, archive_links=layouts.archive_links(spec))
+    if layout.name != layouts.BY_SET:
+        return tables
+    declared, keys = declared_schemas(spec), layouts.set_keys(spec, *spec.sides)
+
+    @cache
+    def open_share(share: str, name: str) -> DataFrame:
+        return layouts.read_share(spark, declared[name], f"{version.path}/{name}", share, keys[name], layout.buckets)
 
-    return Tables(spark, open_source, spec, {name: bundles[name] for name in bundles.keys() - locations})
+    present = layouts.stored_shares(spark, [f"{version.path}/{name}" for name in keys])
+    return replace(tables, shares={share: partial(open_share, share) for share in present})
 
 
 def stream_tables(

@@ -45,10 +45,15 @@ def published_versions(spark: SparkSession, root: str) -> list[Version]:
     return sorted(Version(root, int(marker[1]), unquote(marker[2])) for marker in markers)
 
 
+def latest_version(spark: SparkSession, root: str) -> Version | None:
+    """The newest complete version under ``root``, if there is one."""
+    return max(published_versions(spark, root), default=None)
+
+
 def latest_path(spark: SparkSession, root: str) -> str | None:
-    """The folder of the newest complete version under ``root``, if there is one."""
-    versions = published_versions(spark, root)
-    return versions[-1].path if versions else None
+    """The folder of the ``latest_version``."""
+    version = latest_version(spark, root)
+    return version and version.path
 
 
 class VersionedFolder:
@@ -65,13 +70,22 @@ class VersionedFolder:
         """Whether a version with this label was ever published."""
         return any(version.label == label for version in self.versions)
 
-    @contextmanager
-    def publishing(self, label: str = "") -> Iterator[Version]:
-        """Give a new version to write, and publish it if the block ends without an error."""
+    def start(self, label: str = "") -> Version:
+        """A new version to write, which no reader sees until it is published."""
         version = Version(self.root, self._last_started + 1, label)
         if exists(self.spark, version.path):
             raise RuntimeError(f"another writer has changed {self.root} since it was opened")
         self._last_started = version.number
-        yield version
+        return version
+
+    def publish(self, version: Version) -> None:
+        """Make a version that was started here the one that readers get."""
         create_marker(self.spark, version.marker)
         self.versions.append(version)
+
+    @contextmanager
+    def publishing(self, label: str = "") -> Iterator[Version]:
+        """Give a new version to write, and publish it if the block ends without an error."""
+        version = self.start(label)
+        yield version
+        self.publish(version)

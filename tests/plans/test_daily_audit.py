@@ -1,3 +1,4 @@
+from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -128,6 +129,20 @@ def test_a_retry_after_a_repair_leaves_no_stale_finding_or_broken_set(spark, rec
     assert faults(records) == RECENT_FAULTS - {("exp_rrset", 2, "UNLINKED")}
 
 
+@pytest.mark.parametrize("stops_before_findings", [False, True])
+def test_a_retry_with_one_set_repaired_and_another_broken_lists_only_the_new_one(
+    spark, store, records, tmp_path, stops_before_findings
+):
+    with suppress(InterruptedError), pytest.MonkeyPatch.context() as patch:
+        if stops_before_findings:
+            patch.setattr(records.findings, "append", Mock(side_effect=InterruptedError))
+        run_daily_audit(load_tables(spark, store), records, AUDIT_TIME)
+
+    swapped = write_store(tmp_path / "swapped", **{**STORE, "payload": [dict(id=1, table_name="rr", set_id=9)]})
+    run_daily_audit(load_tables(spark, swapped), records, AUDIT_TIME)
+    assert faults(records) == RECENT_FAULTS ^ {("rrset", 8, "MISSING_PAYLOAD"), ("rrset", 9, "MISSING_PAYLOAD")}
+
+
 @pytest.mark.parametrize(("match_year", "observed"), [(False, 3), (True, 1)])
 def test_the_link_figure_covers_every_year_unless_the_year_must_match(spark, records, tmp_path, match_year, observed):
     times = ("2017-08-01", "2018-08-31 23:59:59", "2018-09-01", "2019-08-02")

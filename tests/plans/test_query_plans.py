@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from tableaudit import load_tables
+from tableaudit.operators import keys
 from tableaudit.operators.integrity import mark_missing_payload
 from tableaudit.operators.ledger import snapshot_counts
 from tableaudit.plans.catalog import named_jobs
@@ -25,7 +26,9 @@ JOBS = named_jobs()
         ("daily_intake_forecast", "first_seen", "2019-05-01"),
     ],
 )
-def test_period_bounds_reach_the_scan(spark, sample_dir, name, column, start):
+def test_period_bounds_reach_the_scan(spark, sample_dir, name, column, start, monkeypatch):
+    # Left unstored, the wanted ids of a lookup show in its plan how they were selected.
+    monkeypatch.setattr(keys, "materialize", lambda rows, purpose: rows)
     assert f"GreaterThanOrEqual({column},{at(start)})" in plan_of(JOBS[name](spark, sample_dir))
 
 
@@ -68,9 +71,9 @@ def test_given_set_ids_reach_every_scan(spark, sample_dir, name):
     assert len(pushed) == plan.count("Location: ") > 0
 
 
-def test_encrypting_a_column_does_not_decrypt_it(spark, sample_dir):
+def test_the_tokens_of_an_encrypted_column_are_read_back_and_not_made_again_or_cached(spark, sample_dir):
     plan = plan_of(JOBS["encrypt_column"](spark, sample_dir))
-    assert "aesEncrypt" in plan and "aesDecrypt" not in plan
+    assert "aesEncrypt" not in plan and "InMemoryRelation" not in plan
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir):
