@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-TREES = 50
-DEPTH = 5
+TREES = 70
+DEPTH = 6
 LEARNING_RATE = 0.3
 RIDGE = 2.0
 BINS = 32
+# A tree is grown on about this many examples.
+TREE_EXAMPLES = 15_000
 
 
 @dataclass(frozen=True)
@@ -39,22 +41,25 @@ class BoostedTrees:
 
 
 def fit_trees(features: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-    """Fit ``TREES`` trees, each to the gradient of the logistic loss that the earlier ones leave."""
+    """Fit ``TREES`` trees, each to the gradient of the logistic loss that the earlier ones leave.
+
+    Each tree sees a draw that favours the examples with large gradients, weighted so that its sums are unbiased.
+    """
     edges = np.quantile(features, np.linspace(0, 1, BINS), axis=1, method="lower").T
     binned = np.array([row_edges.searchsorted(row) for row_edges, row in zip(edges, features, strict=True)])
-    trees, log_odds = [], np.zeros(len(labels))
+    trees, log_odds, draws = [], np.zeros(len(labels)), np.random.default_rng(0)
     for _ in range(TREES):
         chance = 1 / (1 + np.exp(-log_odds))
-        tree, leaf = _grow(binned, edges, labels - chance, chance * (1 - chance))
-        trees.append(tree)
-        log_odds += tree.leaves[leaf]
+        residual, curvature = labels - chance, chance * (1 - chance)
+        odds = np.minimum(1, TREE_EXAMPLES * np.abs(residual) / np.abs(residual).sum())
+        drawn = np.flatnonzero(draws.random(len(labels)) < odds)
+        trees.append(_grow(binned[:, drawn], edges, residual[drawn] / odds[drawn], curvature[drawn] / odds[drawn]))
+        log_odds += BoostedTrees(trees[-1:]).log_odds(features)
     return BoostedTrees(trees)
 
 
-def _grow(
-    binned: np.ndarray, edges: np.ndarray, residual: np.ndarray, curvature: np.ndarray
-) -> tuple[Tree, np.ndarray]:
-    """The tree whose splits, chosen level by level, lower the loss most, and the leaf of each example."""
+def _grow(binned: np.ndarray, edges: np.ndarray, residual: np.ndarray, curvature: np.ndarray) -> Tree:
+    """The tree whose splits, chosen level by level, lower the loss most."""
     examples, fork = np.arange(binned.shape[1]), np.zeros(binned.shape[1], np.intp)
     features, thresholds = [], []
     for level in range(DEPTH):
@@ -67,7 +72,7 @@ def _grow(
         thresholds.append(edges[feature, last_bin])
         fork = 2 * fork + (binned[feature[fork], examples] > last_bin[fork])
     step = np.bincount(fork, residual, 1 << DEPTH) / (np.bincount(fork, curvature, 1 << DEPTH) + RIDGE)
-    return Tree(features, thresholds, LEARNING_RATE * step), fork
+    return Tree(features, thresholds, LEARNING_RATE * step)
 
 
 def _running_sums(cells: np.ndarray, values: np.ndarray, forks: int) -> np.ndarray:

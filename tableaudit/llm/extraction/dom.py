@@ -1,14 +1,19 @@
 """A page as a tree of its block-level elements, with its blocks of text as leaves.
 
 Inline markup is folded into the text around it, so that a link or an emphasis can never be cut out of a sentence.
+Only an inline element that is named as clutter is also a node of its own, an *inset*, below its block of text.
 """
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
-ROOT, TEXT = "#root", "#text"
+from tableaudit.llm.extraction.names import token_bits
+
+ROOT, TEXT, INSET = "#root", "#text", "#inset"
 
 # Groups of HTML elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -58,6 +63,16 @@ class Node:
     text: str = ""
     link_chars: int = 0
     inline_tags: int = 0
+    #: Its id, which is among its names too.
+    anchor: str = ""
+    #: For a block of text with insets, its stretches as written; every second one is an inset's.
+    stretches: tuple[str, ...] = ()
+
+
+def block_text(block: Node, keeps_inset: Sequence[bool]) -> str:
+    """The text of a block without those of its insets, in their order, that are not kept."""
+    kept = (stretch for place, stretch in enumerate(block.stretches) if place % 2 == 0 or keeps_inset[place // 2])
+    return " ".join("".join(kept).split()) if block.stretches else block.text
 
 
 def parse(html: str) -> list[Node]:
@@ -90,6 +105,7 @@ class _Open:
     is_hidden: bool = False
     is_link: bool = False
     inline_names: str = ""
+    inset_names: str = ""
 
 
 class _TreeBuilder:
@@ -114,11 +130,13 @@ class _TreeBuilder:
         is_hidden = outer.is_hidden or tag in NOT_PROSE or (tag not in ("html", "body") and _hides(attributes))
         if tag in BLOCKS and not outer.is_hidden:
             self.nodes.append(Node(tag, outer.block, f"{outer.inline_names} {names}".strip()))
+            self.nodes[-1].anchor = attributes.get("id", "")
             self._open.append(_Open(tag, len(self.nodes) - 1, is_hidden, outer.is_link))
         else:
             is_link = outer.is_link or (tag == "a" and "href" in attributes)
             inline_names = "" if tag in ("html", "body") else outer.inline_names or names
-            self._open.append(_Open(tag, outer.block, is_hidden, is_link, inline_names))
+            inset_names = outer.inset_names or (names if inline_names and token_bits(names) > 1 else "")
+            self._open.append(_Open(tag, outer.block, is_hidden, is_link, inline_names, inset_names))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -143,6 +161,19 @@ class _TreeBuilder:
             link_chars = min(len(text), sum(len(piece.strip()) for piece, within in pieces if within.is_link))
             shared_names = "" if "" in names else " ".join(sorted(names))
             self.nodes.append(Node(TEXT, pieces[0][1].block, shared_names, text, link_chars, len(pieces) - 1))
+            if not shared_names and any(within.inset_names for _, within in pieces):
+                self._add_insets(pieces)
+
+    def _add_insets(self, pieces: list[tuple[str, _Open]]) -> None:
+        block, stretches = len(self.nodes) - 1, [""]
+        for names, run in groupby(pieces, lambda piece: piece[1].inset_names):
+            written = "".join(piece for piece, _ in run)
+            if names and not written.isspace():
+                self.nodes.append(Node(INSET, block, names, " ".join(written.split())))
+                stretches += [written, ""]
+            else:
+                stretches[-1] += written
+        self.nodes[block].stretches = tuple(stretches)
 
     def _end_implied(self, tags: set[str] | tuple) -> None:
         innermost = self._open[-1]

@@ -1,11 +1,18 @@
 """Features of DOM nodes: tags, attribute tokens, subtree densities, depth, and statistics of siblings."""
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 
-from tableaudit.llm.extraction.dom import HEADINGS, ROOT, TEXT, Node
+from tableaudit.llm.extraction.dom import HEADINGS, INSET, ROOT, TEXT, Node
+from tableaudit.llm.extraction.names import (
+    CLUTTER_TOKEN_GROUPS,
+    EVERYDAY_TOKENS,
+    SITE_TOKENS,
+    TOKEN_BITS,
+    name_tokens,
+    token_bits,
+)
 
 MAIN_TAGS = frozenset({"article", "main"})
 CLUTTER_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav", "search"})
@@ -21,31 +28,14 @@ TAG_GROUPS = (
     {"blockquote", "figcaption", "p", "pre"},
     {"dl", "ol", "table", "tbody", "tfoot", "thead", "tr", "ul"},
     {"dd", "dt", "li", "td", "th"},
+    {INSET},
 )
 TAG_GROUP = {tag: number for number, group in enumerate(TAG_GROUPS) for tag in group}
 # Elements that give shape to prose. Their text belongs to the nearest container of another kind.
 PROSE_TAGS = frozenset({TEXT, "figure"}.union(*TAG_GROUPS[6:]))
-
-# Words that site authors use in ids, classes and roles, by what they usually name.
-MAIN_TOKENS = frozenset("article body content entry main post prose story text".split())
-FRAME_TOKENS = frozenset(
-    """bottom breadcrumb colophon contentinfo copyright foot footer head header legal masthead menu nav navbar
-    navigation pager pagination skip toolbar topbar""".split()
-)
-SIDE_TOKENS = frozenset(
-    """aside complementary popular rail recommended related share sharing side sidebar social tags teaser trending
-    widget""".split()
-)
-ADVERT_TOKENS = frozenset(
-    "ad adsbygoogle advert advertisement advertising banner promo promotion sponsor sponsored".split()
-)
-NOTICE_TOKENS = frozenset(
-    "alert consent cookie dialog gdpr login modal newsletter notice paywall popup search signup subscribe".split()
-)
-COMMENT_TOKENS = frozenset("comment commentlist discussion feedback replies reply respond response".split())
-CLUTTER_TOKEN_GROUPS = (FRAME_TOKENS, SIDE_TOKENS, ADVERT_TOKENS, NOTICE_TOKENS, COMMENT_TOKENS)
-TOKEN_BITS = {token: 1 << bit for bit, group in enumerate((MAIN_TOKENS, *CLUTTER_TOKEN_GROUPS)) for token in group}
-TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The parts of a data table, and the names that they bear without being the frame of a site.
+TABLE_PARTS = frozenset({"tfoot", "th", "thead", "tr"})
+TABLE_TOKENS = frozenset({"foot", "footer", "head", "header"})
 
 
 @dataclass(frozen=True)
@@ -92,20 +82,48 @@ class Forest:
         return np.bincount(self.parent, counted)[self.parent] - counted
 
 
-def token_bits(names: str) -> int:
-    """Bit 0 if an attribute token names main content, and one higher bit for each kind of clutter named."""
-    bits = 0
-    for token in TOKEN.findall(names):
-        bits |= TOKEN_BITS.get(token.lower()) or TOKEN_BITS.get(token.lower().removesuffix("s"), 0)
-    return bits
+def name_evidence(forest: Forest) -> np.ndarray:
+    """For each node whose name has a clutter word, the signs that it is part of an article all the same.
+
+    The rows say whether such words are only in its id, what share of the id's words are those of a site, whether the
+    id repeats the node's heading, whether the clutter words are everyday ones, and whether they name a table's part.
+    The last row sums these up: whether there is *doubt* that the name marks clutter.
+    """
+    evidence = np.zeros((6, len(forest.nodes)))
+    for position, node in enumerate(forest.nodes):
+        if not (clutter := {token for token in name_tokens(node.names) if TOKEN_BITS.get(token, 0) > 1}):
+            continue
+        anchor = name_tokens(node.anchor)
+        is_in_id = bool(anchor) and token_bits(node.names.replace(node.anchor, "", 1)) < 2
+        site_share = sum(token in SITE_TOKENS for token in anchor) / len(anchor) if anchor else 1
+        repeats = is_in_id and set(anchor) <= set(name_tokens(_heading(forest, position)))
+        is_everyday, is_table_part = clutter <= EVERYDAY_TOKENS, node.tag in TABLE_PARTS and clutter <= TABLE_TOKENS
+        is_section = node.tag == "section" or node.tag in HEADINGS
+        is_topic = is_in_id and ((repeats and site_share < 1) or (is_everyday and (repeats or is_section)))
+        evidence[:, position] = is_in_id, site_share, repeats, is_everyday, is_table_part, is_topic or is_table_part
+    return evidence
+
+
+def _heading(forest: Forest, position: int) -> str:
+    """The text of the heading that a node is or opens with."""
+    for place in range(position + 1, len(forest.nodes)):
+        if forest.parent[place] != place - 1:
+            break
+        if forest.nodes[place - 1].tag in HEADINGS:
+            return forest.nodes[place].text
+    return ""
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature and one column for each node."""
     nodes, parent = forest.nodes, forest.parent
     group = np.array([TAG_GROUP.get(node.tag, len(TAG_GROUPS)) for node in nodes])
-    tokens = np.array([token_bits(node.names) if node.names else 0 for node in nodes])
     own = np.array([(len(node.text), node.link_chars, 1 + node.inline_tags) for node in nodes])
+    # The text of an inset is counted with the block that it stands in.
+    own[group == TAG_GROUP[INSET]] = 0, 0, 1
+    named, evidence = np.array([token_bits(node.names) if node.names else 0 for node in nodes]), name_evidence(forest)
+    is_doubted = _is_doubted(forest, group, named, evidence[-1] > 0)
+    tokens = np.where(is_doubted, named & 1, named)
     chars, link_chars, tags = forest.over_subtree(own).T
     link_density = _share(link_chars, chars)
     is_container = [node.tag not in PROSE_TAGS for node in nodes]
@@ -118,6 +136,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.over_ancestry(group == TAG_GROUP["p"]),
         forest.depth,
     ]
+    naming = [*evidence, forest.over_ancestry(is_doubted)]
     density = [
         chars,
         (chars / tags)[container],
@@ -132,7 +151,16 @@ def node_features(forest: Forest) -> np.ndarray:
         _share(forest.over_siblings(link_chars), sibling_chars),
     ]
     place = _place_in_page(forest, group, tokens, container, own_prose=own[:, 0] - own[:, 1])
-    return np.array(markup + density + among_siblings + place, np.float32)
+    return np.array(markup + naming + density + among_siblings + place, np.float32)
+
+
+def _is_doubted(forest: Forest, group: np.ndarray, named: np.ndarray, has_doubt: np.ndarray) -> np.ndarray:
+    """Doubt counts for a node that lies inside something marked as main and holds no form or reader's comment."""
+    comment_bit = TOKEN_BITS["comment"]
+    is_chatter = (group == TAG_GROUP["form"]) | ((named & comment_bit > 0) & ~has_doubt & (group != TAG_GROUP[INSET]))
+    is_inside_main = forest.over_ancestry((group == TAG_GROUP["article"]) | (named == 1)) > 0
+    is_heading = np.isin(group, [TAG_GROUP["h1"], TAG_GROUP["h2"]])
+    return has_doubt & (is_inside_main | is_heading) & (forest.over_subtree(is_chatter) == 0)
 
 
 def _place_in_page(

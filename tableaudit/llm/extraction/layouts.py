@@ -8,7 +8,7 @@ The features never look at words, so main text is filled with one letter and clu
 from collections.abc import Callable
 from random import Random
 
-from tableaudit.llm.extraction import features
+from tableaudit.llm.extraction import names
 
 MAIN_LETTER, CLUTTER_LETTER = "m", "c"
 # An article stands in an element that says so, in one that does not, or in none.
@@ -45,6 +45,7 @@ class LayoutGenerator:
     def _article(self, style: str) -> str:
         longest = self._pick(4, 15, 60, 60, 200, 1_000)
         parts = [self._prose(longest) for _ in range(self._pick(1, 1, 2, 3, 5, 8, 14))]
+        parts += self._some(0.12, *[self._topic, self._data_table, self._sources] * (style == MARKED))
         for inset in self._some(0.15, self._advert, self._sidebar, self._form, self._notice):
             parts.insert(self.random.randint(0, len(parts)), inset)
         if self._chance(0.15):
@@ -60,12 +61,14 @@ class LayoutGenerator:
             title = self._pick(_element("header", title), _element("div", title, "entry-header"))
         if title.startswith("<h1") and self._chance(0.1):
             return _element("article", title + body, self._pick(*LAYOUT_NAMES))
-        return self._marked(title + body, self._pick("article", "article", "main"), features.MAIN_TOKENS)
+        return self._marked(title + body, self._pick("article", "article", "main"), names.MAIN_TOKENS)
 
     def _prose(self, longest: int) -> str:
         def items(tag: str, words: int) -> str:
             return "".join(_element(tag, self._sentences(MAIN_LETTER, words)) for _ in range(self.random.randint(2, 4)))
 
+        if self._chance(0.08):
+            return _element("p", f"{self._sentences(MAIN_LETTER, longest)} {self._named_inline()} {MAIN_LETTER}")
         if self._chance(0.75):
             return _element(self._pick(*"ppppp", "div"), self._sentences(MAIN_LETTER, longest))
         return self._pick(
@@ -79,9 +82,41 @@ class LayoutGenerator:
             self._sentences(MAIN_LETTER, longest) + "<hr>",
         )
 
+    def _topic(self) -> str:
+        """A part of an article whose anchor happens to have a clutter word."""
+        word = self._pick(*sorted(self._pick(names.EVERYDAY_TOKENS, names.TOKEN_BITS.keys() - names.MAIN_TOKENS)))
+        is_everyday = word in names.EVERYDAY_TOKENS
+        words = [word] if is_everyday and self._chance(0.4) else self.random.sample([word, "zz"], 2)
+        anchor, title = "-".join(words), f"{' '.join(words)} {MAIN_LETTER}"
+        body = "".join(self._prose(60) for _ in range(self._pick(1, 1, 2, 3)))
+        if self._chance(0.4):
+            return f'<h2 id="{anchor}">{title}</h2>{body}'
+        heading = "" if is_everyday and self._chance(0.3) else _element("h2", title)
+        tag = self._pick("section", "section", "div") if heading else "section"
+        return f'<{tag} id="{anchor}">{heading}{body}</{tag}>'
+
+    def _data_table(self) -> str:
+        def row(cell: str, name: str) -> str:
+            return _element("tr", _element(cell, self._words(MAIN_LETTER, 3)) * self.random.randint(1, 4), name)
+
+        return _element("table", row(self._pick("th", "td"), self._pick("header", "table-head")) + row("td", "odd"))
+
+    def _sources(self) -> str:
+        heading = _element("h2", self._words(MAIN_LETTER, 2)) if self._chance(0.7) else ""
+        items = "".join(_element("li", self._link(MAIN_LETTER)) for _ in range(self.random.randint(1, 8)))
+        return heading + _element(self._pick("ul", "ol"), items)
+
+    def _named_inline(self) -> str:
+        """An advert inside a sentence, or words of the sentence whose element has some other clutter word as name."""
+        is_advert = self._chance(0.5)
+        tokens = names.ADVERT_TOKENS - names.EVERYDAY_TOKENS
+        tokens = tokens if is_advert else names.TOKEN_BITS.keys() - names.MAIN_TOKENS - tokens
+        words = self._words(CLUTTER_LETTER if is_advert else MAIN_LETTER, 6)
+        return _element("span", words, self._pick(*sorted(tokens)))
+
     def _menu(self) -> str:
         links = self._links()
-        marked = self._marked(links, "nav", features.FRAME_TOKENS)
+        marked = self._marked(links, "nav", names.FRAME_TOKENS)
         return self._pick(links, _element("div", links), marked, marked) + "<hr>"
 
     def _unmarked(self) -> str:
@@ -90,20 +125,20 @@ class LayoutGenerator:
 
     def _site_header(self) -> str:
         name = _element(self._pick("h1", "div", "p"), self._sentences(CLUTTER_LETTER, 8))
-        return self._marked(name + "".join(self._some(0.5, self._menu)), "header", features.FRAME_TOKENS)
+        return self._marked(name + "".join(self._some(0.5, self._menu)), "header", names.FRAME_TOKENS)
 
     def _footer(self) -> str:
-        return self._marked(self._blurb(30) + "".join(self._some(0.3, self._links)), "footer", features.FRAME_TOKENS)
+        return self._marked(self._blurb(30) + "".join(self._some(0.3, self._links)), "footer", names.FRAME_TOKENS)
 
     def _sidebar(self) -> str:
         heading = _element("h3", self._words(CLUTTER_LETTER, 4)) if self._chance(0.6) else ""
-        return self._marked(heading + self._pick(self._links(), self._blurb(80)), "aside", features.SIDE_TOKENS)
+        return self._marked(heading + self._pick(self._links(), self._blurb(80)), "aside", names.SIDE_TOKENS)
 
     def _advert(self) -> str:
-        return self._marked(self._blurb(30), None, features.ADVERT_TOKENS)
+        return self._marked(self._blurb(30), None, names.ADVERT_TOKENS)
 
     def _notice(self) -> str:
-        return self._marked(self._blurb(50), None, features.NOTICE_TOKENS)
+        return self._marked(self._blurb(50), None, names.NOTICE_TOKENS)
 
     def _form(self) -> str:
         return _element("form", self._blurb(20) + "<input>")
@@ -113,7 +148,7 @@ class LayoutGenerator:
         author = _element("div", self._words(CLUTTER_LETTER, 3)) if self._chance(0.5) else ""
         heading = _element(self._pick("h2", "h3"), self._words(CLUTTER_LETTER, 3)) if self._chance(0.5) else ""
         comments = (_element(tag, author + self._blurb(self._pick(20, 150)), name) for _ in range(self._pick(1, 2, 5)))
-        return self._marked(heading + "".join(comments), None, features.COMMENT_TOKENS)
+        return self._marked(heading + "".join(comments), None, names.COMMENT_TOKENS)
 
     def _links(self) -> str:
         links = [self._link(CLUTTER_LETTER) for _ in range(self.random.randint(2, 6))]
@@ -134,7 +169,7 @@ class LayoutGenerator:
         return " ".join([letter * self.random.randint(2, 8)] * self.random.randint(1, most))
 
     def _marked(self, inner: str, landmark: str | None, tokens: frozenset[str]) -> str:
-        """``inner`` in an element that says what it is, by its tag or else by one of ``tokens`` in its class."""
+        """``inner`` in an element that says what it is, by its tag or else by one of ``tokens`` in its name."""
         if landmark and self._chance(0.5):
             return _element(landmark, inner)
         name = self._pick(*sorted(tokens))
@@ -143,11 +178,13 @@ class LayoutGenerator:
         if self._chance(0.15):
             cell, items = _element("td", inner, name), _element("ul", _element("li", inner), name)
             return self._pick(_element("table", _element("tr", cell)), items, _element("figure", inner, name))
+        if name not in names.EVERYDAY_TOKENS and self._chance(0.3):
+            return _element(self._pick("div", "section"), inner, self._pick(name, f"site-{name}", f"{name}-zz"), "id")
         return _element(self._pick("div", "div", "section"), inner, name)
 
     def _wrapped(self, inner: str, main_chance: float = 0.0) -> str:
         if self._chance(main_chance):
-            inner = self._marked(inner, "main", features.MAIN_TOKENS)
+            inner = self._marked(inner, "main", names.MAIN_TOKENS)
         while self._chance(0.3):
             inner = _element("div", inner, self._pick(*NEUTRAL_NAMES))
         return inner
@@ -162,5 +199,5 @@ class LayoutGenerator:
         return self.random.choice(options)
 
 
-def _element(tag: str, inner: str, name: str = "") -> str:
-    return f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
+def _element(tag: str, inner: str, name: str = "", attribute: str = "class") -> str:
+    return f'<{tag} {attribute}="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"

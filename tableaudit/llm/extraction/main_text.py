@@ -13,29 +13,33 @@ from pyspark.sql import functions as F
 
 from tableaudit.llm.columns import in_batches, readable
 from tableaudit.llm.extraction.boosting import BoostedTrees, fit_trees
-from tableaudit.llm.extraction.dom import parse
-from tableaudit.llm.extraction.features import CLUTTER_TAGS, Forest, node_features, token_bits
+from tableaudit.llm.extraction.dom import INSET, TEXT, block_text, parse
+from tableaudit.llm.extraction.features import CLUTTER_TAGS, Forest, name_evidence, node_features
 from tableaudit.llm.extraction.layouts import MAIN_LETTER, LayoutGenerator
+from tableaudit.llm.extraction.names import token_bits
 from tableaudit.llm.sampling import hash_sample
 
 SAMPLE_PAGES = 150
 NODES_PER_PAGE = 100
-GENERATED_PAGES = 1_000
+GENERATED_PAGES = 3_000
 # Pages are classified together until they have this many nodes.
 FOREST_NODES = 20_000
 EXAMPLES = "array<struct<features: array<float>, label: boolean>>"
 
 
 def fit_extractor(
-    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, generated_pages: int = GENERATED_PAGES
+    pages: DataFrame,
+    sample_pages: int = SAMPLE_PAGES,
+    generated_pages: int = GENERATED_PAGES,
+    nodes_per_page: int = NODES_PER_PAGE,
 ) -> BoostedTrees:
     """Fit the classifier on ``generated_pages`` layouts, and on those of ``sample_pages`` pages that mark an article.
 
-    The markup of a sampled page labels its nodes, of which at most ``NODES_PER_PAGE``, evenly spread, leave the
+    The markup of a sampled page labels its nodes, of which at most ``nodes_per_page``, evenly spread, leave the
     executors. Null and repeated pages add nothing, and with an empty table only the layouts are learned.
     """
     sample = hash_sample(pages.select(readable("html").alias("html")), sample_pages)
-    examples = sample.select(F.inline(in_batches(_marked_examples, EXAMPLES, "html"))).toArrow()
+    examples = sample.select(F.inline(in_batches(_marked_examples, EXAMPLES, "html", F.lit(nodes_per_page)))).toArrow()
 
     generator = LayoutGenerator(seed=0)
     forest = Forest.of([parse(generator.page()) for _ in range(generated_pages)])
@@ -65,9 +69,10 @@ def main_texts(htmls: Iterable[str], classifier: BoostedTrees) -> Iterator[str]:
     """The main text of each page."""
     for forest in _forests(htmls):
         blocks = {root: [] for root in np.flatnonzero(forest.depth == 0)}
-        for position in np.flatnonzero(decode(forest, classifier.log_odds(node_features(forest)))):
-            if text := forest.nodes[position].text:
-                blocks[forest.root[position]].append(text)
+        is_kept = decode(forest, classifier.log_odds(node_features(forest)))
+        for position in np.flatnonzero(is_kept):
+            if (node := forest.nodes[position]).tag == TEXT:
+                blocks[forest.root[position]].append(block_text(node, is_kept[position + 1 :]))
         yield from map("\n\n".join, blocks.values())
 
 
@@ -94,8 +99,11 @@ def _forests(htmls: Iterable[str]) -> Iterator[Forest]:
         yield Forest.of(pages)
 
 
-def _marked_examples(html: str) -> list[tuple[np.ndarray, bool]]:
-    """Features and labels of nodes, if the page has one ``article`` outside its clutter. That is the main text."""
+def _marked_examples(html: str, most: int) -> list[tuple[np.ndarray, bool]]:
+    """Features and labels of nodes, if the page has one ``article`` outside its clutter. That is the main text.
+
+    Markup cannot settle what an inset is, or anything under a name that is in doubt, so such nodes are no examples.
+    """
     forest = Forest.of([parse(html)])
     tags = np.array([node.tag for node in forest.nodes])
     is_clutter = np.array([node.tag in CLUTTER_TAGS or token_bits(node.names) > 1 for node in forest.nodes])
@@ -105,5 +113,6 @@ def _marked_examples(html: str) -> list[tuple[np.ndarray, bool]]:
         return []
     has_text = np.array([bool(node.text) for node in forest.nodes])
     labels = forest.over_subtree(has_text & is_clear & (forest.over_ancestry(is_article) > 0)) > 0
-    chosen = np.unique(np.linspace(0, len(labels) - 1, NODES_PER_PAGE).astype(int))
+    chosen = np.unique(np.linspace(0, len(labels) - 1, most).astype(int))
+    chosen = chosen[forest.over_ancestry(name_evidence(forest)[-1] + (tags == INSET))[chosen] == 0]
     return list(zip(node_features(forest).T[chosen], labels[chosen].tolist(), strict=True))

@@ -14,8 +14,16 @@ OVERDRAW = 3
 
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows: those with the lowest hashes. Only a few times as many leave the scan."""
-    return _drawn(rows, size, F.lit(rows.count())).orderBy(uniform(*rows.columns)).limit(size)
+    """The ``size`` distinct rows with the lowest hashes, or all if there are fewer. Few others leave the scan.
+
+    Copies share one draw, so a table with many can come out short. The draw is then widened until it has enough.
+    """
+    population, wanted = rows.count(), OVERDRAW * size
+    while True:
+        drawn = materialize(_drawn(rows, size, F.lit(population)), "drawn-rows")
+        if population <= wanted or (found := drawn.count()) >= size:
+            return drawn.orderBy(uniform(*rows.columns)).limit(size)
+        population = population * max(found, 1) // wanted
 
 
 def stratified_sample(rows: DataFrame, by: str, counts: Mapping[str, int], size: int) -> DataFrame:

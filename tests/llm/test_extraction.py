@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tableaudit.llm.extraction import extract_main_text, fit_extractor
 from tableaudit.llm.extraction.boosting import fit_trees
-from tableaudit.llm.extraction.dom import Node, parse
+from tableaudit.llm.extraction.dom import TEXT, Node, block_text, parse
 from tableaudit.llm.extraction.features import Forest
 from tableaudit.llm.extraction.layouts import MAIN_LETTER, LayoutGenerator
 from tableaudit.llm.extraction.main_text import decode, main_texts
@@ -62,10 +62,44 @@ def test_the_article_is_found_in_layouts_written_by_hand(classifier, layout):
     assert list(main_texts([LAYOUTS[layout]], classifier)) == [MAIN_TEXT]
 
 
+TOPICS = ["Discussion", "Side effects", "Social history", "Binary search", "Immune response", "Related work"]
+TOPICS += ["Cookie dough", "Legal status", "Celestial navigation", "Market share"]
+PARTS = {
+    **{
+        markup.format(topic.lower().replace(" ", "-"), topic, SECOND): [topic, SECOND]
+        for markup in ('<section id="{}"><h2>{}</h2><p>{}</p></section>', '<h2 id="{}">{}</h2><p>{}</p>')
+        for topic in TOPICS
+    },
+    f'<section id="side-effects"><p>{SECOND}</p></section>': [SECOND],
+    '<table><tr class="header"><th>Dose<th>Rate<tr class="odd"><td>5<td>7</table>': ["Dose", "Rate", "5", "7"],
+    '<h2>Sources</h2><ul><li><a href="/a">A study</a><li><a href="/b">Book</a></ul>': ["Sources", "A study", "Book"],
+    '<p>It rained <span class="advert">Buy an umbrella!</span> all day.</p>': ["It rained all day."],
+    '<p>Read on.<a class="sponsored-link" href="/x">Our partner</a></p>': ["Read on."],
+    '<p>Type the <b class="search-term">word</b>s.</p>': ["Type the words."],
+    '<pre>x = 1 <span class="comment"># one</span></pre>': ["x = 1 # one"],
+    f'<section id="comments"><h2>Comments</h2><p>{CHATTER}</p></section>': [],
+    f'<section id="discussion"><h2>Discussion</h2><div class="comment"><p>{CHATTER}</p></div></section>': [],
+    f'<section id="related-posts"><h2>Related posts</h2>{LINKS}</section>': [],
+    '<div id="cookie-notice"><h2>Cookie notice</h2><p>We use cookies.</p></div>': [],
+}
+
+
+@pytest.mark.parametrize("part", PARTS, ids=lambda part: part[:40])
+def test_a_clutter_word_in_a_name_drops_a_part_of_an_article_only_if_it_marks_clutter(classifier, part):
+    page = f"<nav>{LINKS}</nav><article>{TITLE}{BODY}{part}</article><footer>Legal</footer>"
+    assert list(main_texts([page], classifier)) == ["\n\n".join([MAIN_TEXT, *PARTS[part]])]
+
+
 def test_unseen_generated_layouts_are_extracted_exactly(classifier):
     generator = LayoutGenerator(seed=1)
     pages = [generator.page() for _ in range(500)]
-    expected = ["\n\n".join(node.text for node in parse(page) if MAIN_LETTER in node.text) for page in pages]
+
+    def planted(nodes):
+        is_main = [MAIN_LETTER in node.text for node in nodes]
+        blocks = (at for at, node in enumerate(nodes) if node.tag == TEXT and is_main[at])
+        return "\n\n".join(block_text(nodes[at], is_main[at + 1 :]) for at in blocks)
+
+    expected = [planted(parse(page)) for page in pages]
     assert sum(map(str.__eq__, main_texts(pages, classifier), expected)) >= 0.97 * len(pages)
 
 
