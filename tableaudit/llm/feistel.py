@@ -5,12 +5,16 @@ This is an alternating Feistel network with symbol-wise addition, as in the FFX
 preserves a format. It is not a certified cipher such as FF1.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableaudit.llm.columns import let
 
 ROUNDS = 10
+# If a third of the numerals have a trait, a walk to one of them takes longer than this once in 10**22.
+MAX_STEPS = 128
 
 
 def symbol(value: Column, low: Column | int, high: Column | int) -> Column:
@@ -19,11 +23,16 @@ def symbol(value: Column, low: Column | int, high: Column | int) -> Column:
     return F.struct(*(column.cast("int").alias(name) for name, column in bounds.items()))
 
 
-def permuted(symbols: Column, key: Column, tweak: Column, inverse: bool = False) -> Column:
+def permuted(
+    symbols: Column, key: Column, tweak: Column, inverse: bool = False, trait: Callable[[Column], Column] | None = None
+) -> Column:
     """The new values of an array of ``symbol``. Each ``key`` and ``tweak`` gives another permutation.
 
     The two halves are the even and the odd places. Each round adds a keyed hash of one half to the other, so
     ``inverse`` undoes it by subtracting the same hashes in the opposite order.
+
+    With ``trait``, the network is applied again until the values have the trait that they started with. This *cycle
+    walking* (Black and Rogaway, 2002) permutes the numerals of each trait among themselves.
     """
 
     def one_round(values: Column, number: Column) -> Column:
@@ -40,7 +49,18 @@ def permuted(symbols: Column, key: Column, tweak: Column, inverse: bool = False)
         )
 
     first, last = (ROUNDS - 1, 0) if inverse else (0, ROUNDS - 1)
-    return F.aggregate(F.sequence(F.lit(first), F.lit(last)), symbols["value"], one_round)
+
+    def network(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(first), F.lit(last)), values, one_round)
+
+    def walk(wanted: Column) -> Column:
+        def step(values: Column, number: Column) -> Column:
+            return F.when((number > 1) & (trait(values) == wanted), values).otherwise(network(values))
+
+        steps = F.sequence(F.lit(1), F.when(wanted.isNull(), 1).otherwise(MAX_STEPS))
+        return F.aggregate(steps, symbols["value"], step)
+
+    return let(trait(symbols["value"]), walk) if trait else network(symbols["value"])
 
 
 def _digest(*parts: Column) -> Column:

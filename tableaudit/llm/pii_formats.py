@@ -18,9 +18,14 @@ Ranges = Sequence[tuple[int, int]]
 
 DIGITS = [(ord("0"), ord("9"))]
 HEX_DIGITS = [*DIGITS, (ord("A"), ord("F")), (ord("a"), ord("f"))]
-LETTERS_AND_DIGITS = [*DIGITS, (ord("A"), ord("Z")), (ord("a"), ord("z"))]
-# Digits and Latin letters, accented ones included, for use in a character class.
-LATIN = r"0-9A-Za-z\x{C0}-\x{24F}"
+# Digits, and runs of small or caseless letters: Latin, accented Latin, Greek, Cyrillic, Armenian, Hebrew and Arabic.
+ADDRESS_ALPHABETS = [(ord(low), ord(high)) for low, high in "09 az àö øþ αρ τω ая աֆ".split()]
+ADDRESS_ALPHABETS += [(0x5D0, 0x5EA), (0x627, 0x63A), (0x641, 0x64A)]
+# Digits and the letters of those scripts, for a character class. Other scripts may put no space before an address.
+ADDRESS_LETTERS = r"0-9[\p{L}&&[\x{41}-\x{6FF}]]"
+HEXTET = "[0-9A-Fa-f]{1,4}+"
+# Numbers of 13 digits that start so are ISBNs, or times in milliseconds from 2001 to 2033.
+NOT_AN_ACCOUNT = "(?:97[89]|1[0-9]{2})"
 # The octets of one, two and three digits.
 OCTETS = [(0, 9), (10, 99), (100, 255)]
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -43,6 +48,8 @@ class Format:
     read: Callable[[Column], Column]
     #: From a matched text and the permuted values of its symbols to the pseudonym.
     write: Callable[[Column, Column], Column]
+    #: From the values of symbols to a yes or no that a pseudonym must share with its original.
+    trait: Callable[[Column], Column] | None = None
 
 
 def luhn_remainder(digits: Column) -> Column:
@@ -123,14 +130,45 @@ def _read_ssn(text: Column) -> Column:
     return F.array(*(_within(parts[place], ranges) for place, ranges in enumerate(SSN_PARTS)))
 
 
+def _address_parts(text: Column) -> list[Column]:
+    """Any punctuation before an address, the part that is replaced, and the top-level domain."""
+    return [F.regexp_extract(text, r"^([._%+-]*+)(.*)(\.[^.]*)$", group) for group in (1, 2, 3)]
+
+
+def _read_email(text: Column) -> Column:
+    codes = F.transform(F.split(_address_parts(text)[1], ""), lambda character: F.ascii(_small(character)))
+    return F.transform(codes, lambda code: F.coalesce(_within(code, ADDRESS_ALPHABETS), symbol(code, code, code)))
+
+
 def _write_email(text: Column, codes: Column) -> Column:
-    """Accented letters stay, and so does the top-level domain, which has no codes."""
-    characters = F.zip_with(F.split(text, ""), codes, lambda old, code: F.when(code < 128, F.char(code)).otherwise(old))
-    return F.array_join(characters, "")
+    """Capitals stay where they were, so an address gets the same pseudonym however it is capitalized."""
+
+    def character(old: Column, code: Column) -> Column:
+        new = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+        return F.when(_small(old) == old, new).otherwise(F.upper(new))
+
+    before, address, top_level = _address_parts(text)
+    return F.concat(before, F.array_join(F.zip_with(F.split(address, ""), codes, character), ""), top_level)
+
+
+def _small(character: Column) -> Column:
+    """A character in lower case, if upper-casing gives it back."""
+    return let(F.lower(character), lambda small: F.when(F.upper(small) == character, small).otherwise(character))
+
+
+def _read_ipv6(text: Column) -> Column:
+    """Without its first digit, which says what kind of address it is. ``::`` stands for groups that are left out."""
+    groups, gaps = F.regexp_count(text, F.lit(HEXTET)), F.regexp_count(text, F.lit("::"))
+    is_valid = ((groups == 8) & (gaps == 0)) | ((groups < 8) & (gaps == 1))
+    return F.when(is_valid, _characters(F.substr(text, F.lit(2)), HEX_DIGITS))
 
 
 def date_format(layout: str) -> Format:
-    """The dates from 1900 to 2099 in a layout of ``yyyy``, ``MM``, ``dd`` and separators."""
+    """The dates from 1900 to 2099 in a layout of ``yyyy``, ``MM``, ``dd`` and separators.
+
+    A date whose day could be taken for a month becomes another such date, and no other does. Between slashes the same
+    text is therefore read the same way before and after, so two dates never share a pseudonym.
+    """
     high_radix, low_radix = DAY_RADICES
 
     def places(day: Column) -> Column:
@@ -141,24 +179,29 @@ def date_format(layout: str) -> Format:
         fields = (F.substring(text, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
         return let(F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(FIRST_DAY)), places)
 
+    def date_of(values: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY), values[0] * low_radix + values[1])
+
     def write(_: Column, values: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), values[0] * low_radix + values[1])
+        day = date_of(values)
         template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
         return F.format_string(template, F.year(day), F.month(day), F.day(day))
 
     pattern = re.escape(layout).replace("yyyy", YEAR).replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}")
-    return Format("date", pattern, read, write)
+    return Format("date", pattern, read, write, trait=lambda values: F.day(date_of(values)) <= 12)
 
 
 # Where several formats match at one place, the first counts.
 FORMATS = (
     Format(
         "email",
-        rf"[{LATIN}][{LATIN}._%+-]{{0,63}}+@(?:[{LATIN}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}",
-        lambda text: _characters(F.regexp_replace(text, r"\.[^.]*$", ""), LETTERS_AND_DIGITS),
+        # A name of any length is sought where a run of its characters starts, so no text is searched twice over.
+        rf"(?:(?<![{ADDRESS_LETTERS}._%+-])[{ADDRESS_LETTERS}._%+-]++|[0-9A-Za-z][0-9A-Za-z._%+-]{{0,63}}+)"
+        rf"@(?:[{ADDRESS_LETTERS}-]++\.){{1,126}}[{ADDRESS_LETTERS}&&[^0-9]]{{2,63}}",
+        _read_email,
         _write_email,
     ),
-    Format("secret", "[0-9A-Fa-f]{32,128}+", lambda text: _characters(text, HEX_DIGITS), lambda _, codes: _text(codes)),
+    Format("secret", "[0-9A-Fa-f]{32,}+", lambda text: _characters(text, HEX_DIGITS), lambda _, codes: _text(codes)),
     Format(
         "iban",
         "[A-Z]{2}(?!00|01|99)[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9]{4}){1,6}(?: [0-9]{1,3})?)",
@@ -167,9 +210,11 @@ FORMATS = (
     ),
     Format(
         "card_or_account",
-        r"(?<![0-9]\.)[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+        rf"(?<![0-9]\.)(?!{NOT_AN_ACCOUNT}[0-9]{{10}}(?![0-9]))[0-9]{{13,19}}"
+        r"|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
         _read_card,
         _write_card,
+        trait=lambda codes: _text(codes).rlike(f"^{NOT_AN_ACCOUNT}[0-9]{{9}}$"),
     ),
     Format(
         "ip_address",
@@ -177,6 +222,12 @@ FORMATS = (
         lambda text: F.transform(F.split(text, r"\.").cast("array<int>"), lambda octet: _within(octet, OCTETS)),
         lambda _, octets: F.array_join(octets.cast("array<string>"), "."),
     ),
+    Format(
+        "ip_address",
+        f"(?<![0-9A-Fa-f]{{4}}:)[23Ff][0-9A-Fa-f]{{3}}(?:::?{HEXTET}){{1,7}}+(?![.:][0-9A-Fa-f])",
+        _read_ipv6,
+        lambda text, codes: F.concat(F.left(text, F.lit(1)), _text(codes)),
+    ),
     Format(
         "social_security_number",
         "(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",

@@ -27,14 +27,15 @@ def pseudonymize(
     """Every row of ``documents`` with the personal data in its whole ``text`` replaced, and nothing else changed.
 
     ``pii_kinds`` lists the kind of each replaced value in order, and replaces a column of that name. A number or
-    date gets the same pseudonym however it is punctuated. Values that fail validation, such as 30 February or an
-    IBAN with wrong check digits, stay. A long number that fails the Luhn test may still be an account or a mistyped
-    card, so it is replaced by another that fails it. ``inverse`` restores the originals; for dates that put the
-    day before the month between slashes, only if ``formats`` leaves out the other order.
-
-    Null and empty texts stay as they are, with no kinds. Only ``text`` is read, so repeated rows get the same result,
-    and an empty table gives no rows. The key shows in no plan or log. Pseudonyms are reversible by design, so
-    they are not anonymous.
+    date gets the same pseudonym however it is punctuated, and a mail address however it is capitalized. Values that
+    fail validation, such as 30 February or an IBAN with wrong check digits, stay. A long number that fails the Luhn
+    test may still be an account or a mistyped card, so it is replaced by another that fails it, unless it looks like
+    an ISBN or a time in milliseconds. Where several ``formats`` fit a value, the first in which it is valid counts.
+    ``inverse`` restores the originals.
+
+    Null and empty texts stay as they are, with no kinds, and texts of any length are searched whole. Only ``text`` is
+    read, so repeated rows get the same result, and an empty table gives no rows. The key shows in no plan or log.
+    Pseudonyms are reversible by design, so they are not anonymous.
     """
     if not passphrase:
         raise ValueError("the passphrase must not be empty")
@@ -69,12 +70,15 @@ def _replacement(match: Column, key: Column, formats: Sequence[Format], inverse:
         return F.when(match.rlike(f"^(?:{form.pattern})$"), let(form.read(match), labelled))
 
     def replaced(value: Column) -> Column:
-        values = permuted(value["symbols"], key, value["kind"], inverse)
+        def trait(values: Column) -> Column:
+            return _by_format(value["format"], formats, lambda form: form.trait and form.trait(values))
+
+        values = permuted(value["symbols"], key, value["kind"], inverse, trait)
         pseudonym = let(values, lambda new: _by_format(value["format"], formats, lambda form: form.write(match, new)))
         return F.struct(value["kind"].alias("kind"), F.coalesce(pseudonym, match).alias("text"))
 
     return let(F.coalesce(*(reading(number, form) for number, form in enumerate(formats))), replaced)
 
 
-def _by_format(chosen: Column, formats: Sequence[Format], outcome: Callable[[Format], Column]) -> Column:
+def _by_format(chosen: Column, formats: Sequence[Format], outcome: Callable[[Format], Column | None]) -> Column:
     return F.coalesce(*(F.when(chosen == number, outcome(form)) for number, form in enumerate(formats)))

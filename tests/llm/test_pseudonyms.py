@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tableaudit.llm.feistel import permuted, symbol
 from tableaudit.llm.jobs import pseudonymized_documents
-from tableaudit.llm.pii_formats import date_format
 from tableaudit.llm.pseudonyms import pseudonymize
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
@@ -20,6 +19,13 @@ VALUES = {
     "Jo.Doe+7@mail.example.org": "email",
     "josé@ćma.example": "email",
     "_jo_@example.org": "email",
+    "jo.doe+7@MAIL.example.org": "email",
+    "Иван@пример.рф": "email",
+    f"{'jo.' * 40}x@example.org": "email",
+    "0123456789abcdef" * 16: "secret",
+    "7" * 10_000: "secret",
+    "2001:db8::8a2e:370:7334": "ip_address",
+    "fe80:0:0:0:202:B3FF:FE1E:8329": "ip_address",
     "0123456789abcdef0123456789abcdef01234567": "secret",
     "GB82WEST12345698765432": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
@@ -41,6 +47,7 @@ VALUES = {
 HARMLESS = [
     "Version 3.14159265358979 costs 1,299.50 in 2019; see section 1.2.3.4.5 or write to @name.",
     "1900-02-29, 31.04.2020, 999.1.1.1, 000-12-3456, GB83WEST12345698765432, x4111111111111111, +1 2",
+    "ISBN 9780306406157 came at 1567292400000; see 2019:12, 2001:db8:1, face::a::b and 12:30:45.",
 ]
 
 
@@ -50,7 +57,22 @@ def luhn(number):
 
 
 def shape(text):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text)))
+    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+
+
+def feistel(values, ranges, tweak):
+    """The network in plain Python."""
+
+    def digest(*parts):
+        return hashlib.sha256(",".join(map(str, parts)).encode()).hexdigest()
+
+    values = list(values)
+    for number in range(10):
+        mixed = digest(digest(PASSPHRASE), tweak, number, len(values), *values[1 - number % 2 :: 2])
+        for place in range(number % 2, len(values), 2):
+            options = ranges[place]
+            values[place] = options[(options.index(values[place]) + int(digest(mixed, place)[:15], 16)) % len(options)]
+    return values
 
 
 @pytest.fixture(scope="module")
@@ -86,19 +108,49 @@ def test_a_value_stays_linked_however_it_is_punctuated(pseudonyms):
     assert pseudonyms["4111-1111-1111-1111"].replace("-", "") == pseudonyms["4111111111111111"]
     assert pseudonyms["GB82 WEST 1234 5698 7654 32"].replace(" ", "") == pseudonyms["GB82WEST12345698765432"]
     assert pseudonyms["+1 (202) 555-0143"] == "+1 ({}) {}-{}".format(*pseudonyms["202-555-0143"].split("-"))
+    assert pseudonyms["Jo.Doe+7@mail.example.org"].lower() == pseudonyms["jo.doe+7@MAIL.example.org"].lower()
     day = datetime.fromisoformat(pseudonyms["2000-02-29"])
     assert (pseudonyms["29.02.2000"], pseudonyms["02/29/2000"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
 def test_only_the_same_passphrase_restores_the_originals(originals, replaced):
-    is_day_first = F.col("value") == "29/02/2000"
-    restored = pseudonymize(replaced.where(~is_day_first), PASSPHRASE, inverse=True).union(
-        pseudonymize(replaced.where(is_day_first), PASSPHRASE, [date_format("dd/MM/yyyy")], inverse=True)
-    )
+    restored = pseudonymize(replaced, PASSPHRASE, inverse=True)
     assert rows_of(restored, "value", "text") == rows_of(originals)
     assert not rows_of(pseudonymize(replaced, "another", inverse=True), "value", "text") & rows_of(originals)
 
 
+def test_pseudonyms_are_those_of_a_plain_feistel_network(frame):
+    def other_date(day):
+        number = divmod((day - date(1900, 1, 1)).days, 4297)
+        while True:
+            number = feistel(number, [range(17), range(4297)], "date")
+            if ((new := date(1900, 1, 1) + timedelta(number[0] * 4297 + number[1])).day <= 12) == (day.day <= 12):
+                return new
+
+    def other_secret(text):
+        ranges = [b"0123456789" if character.isdigit() else b"abcdef" for character in text]
+        return bytes(feistel(text.encode(), ranges, "secret")).decode()
+
+    def line(day, secret, octets):
+        return f"On {day:%d.%m.%Y}, {secret} came from {'.'.join(map(str, octets))}."
+
+    expected, octet_ranges = {}, [range(100, 256), range(10), range(10), range(10, 100)]
+    for n in range(10, 100):
+        day, secret, octets = date(1900, 1, 1) + timedelta(n * 733), hashlib.md5(b"%d" % n).hexdigest(), (192, 0, 2, n)
+        others = other_date(day), other_secret(secret), feistel(octets, octet_ranges, "ip_address")
+        expected[line(day, secret, octets)] = line(*others)
+    result = pseudonymize(frame("original string, text string", [(text, text) for text in expected]), PASSPHRASE)
+    assert keyed(result, "original", "text") == expected
+
+
+def test_all_dates_between_slashes_are_permuted_among_those_that_are_valid_in_the_same_order(frame):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(73_049)]
+    orders = [{day.strftime(layout) for day in days} for layout in ("%d/%m/%Y", "%m/%d/%Y")]
+    written = frame("value string, text string", [(value, value) for value in set.union(*orders)])
+    new = keyed(pseudonymize(written, PASSPHRASE), "value", "text")
+    assert [{new[value] for value in valid} for valid in orders] == orders
+
+
 def test_the_key_shows_in_no_plan(originals, capsys):
     pseudonymize(originals, PASSPHRASE).explain("extended")
     assert hashlib.sha256(PASSPHRASE.encode()).hexdigest() not in capsys.readouterr().out
@@ -114,7 +166,7 @@ def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
 
 
 def test_odd_rows_have_defined_results(documents, pseudonyms):
-    long = f"{prose(0, 100_000)} {'7' * 100_000} {'a.' * 100_000}@ {'1 ' * 50_000}"
+    long = f"{prose(0, 100_000)} {'7' * 100_000}x {'a.' * 100_000}@ {'1 ' * 50_000}"
     rows = [(1, None), (2, ""), *enumerate(HARMLESS, 3), (5, f"{long}192.0.2.45")]
     rows += [(None, "192.0.2.45 192.0.2.45")] * 2
     result = pseudonymize(with_clashing_columns(documents(rows), "key", "pseudonymized", "pii_kinds"), PASSPHRASE)
