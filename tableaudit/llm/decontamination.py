@@ -10,6 +10,7 @@ The index travels to the documents, so they are never shuffled. A benchmark too
 into blocks, and each block takes one scan.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +26,10 @@ from tableaudit.llm.columns import in_batches, readable
 from tableaudit.sources.frames import union_all
 from tableaudit.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+ALARM_SHARE = 0.05
+NAMED_ITEMS = 20
 WORD = re.compile(r"\w+")
 # The odd multiplier of Fibonacci hashing, 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,8 +76,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSe
     return union_all(documents.select("doc_id", F.inline(matches)) for matches in _block_matches(benchmark, search))
 
 
+def leaks_by_item(leaks: DataFrame, n_documents: int, alarm_share: float = ALARM_SHARE) -> DataFrame:
+    """For each ``item_id`` in the result of ``find_leaks``: its ``n_documents``, and their ``share`` of the corpus.
+
+    An item of a word or two can be in much of a corpus. Items in over ``alarm_share`` of it are named in a warning.
+    """
+    counted = leaks.groupBy("item_id").agg(F.count("*").alias("n_documents"))
+    report = materialize(counted.withColumn("share", F.try_divide("n_documents", F.lit(n_documents))), "item-leaks")
+    for item in report.where(F.col("share") > alarm_share).orderBy(F.desc("share"), "item_id").take(NAMED_ITEMS):
+        log.warning("benchmark item %s is in %.0f%% of all documents; is it too short?", item.item_id, 100 * item.share)
+    return report
+
+
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = DEFAULT_SEARCH) -> DataFrame:
-    """The rows of ``documents``, unchanged, in which ``find_leaks`` finds nothing."""
+    """The rows of ``documents``, unchanged, in which ``find_leaks`` finds nothing.
+
+    If some items are shorter than a shingle, ``leaks_by_item`` first warns of those that remove a large share.
+    """
+    short_items = benchmark.where(F.regexp_count("text", F.lit(r"(?U)\w+")).between(1, search.shingle_words - 1))
+    if not short_items.isEmpty():
+        leaks_by_item(find_leaks(documents, short_items, search), documents.count())
     for number, matches in enumerate(_block_matches(benchmark, search)):
         # Storing the rows between blocks keeps a task from holding several blocks at once.
         remaining = materialize(documents, "decontaminated") if number else documents

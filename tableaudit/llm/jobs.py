@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm import quality
-from tableaudit.llm.decontamination import find_leaks
+from tableaudit.llm.decontamination import find_leaks, leaks_by_item
 from tableaudit.llm.divergence import MIN_DOCUMENTS, source_divergence
 from tableaudit.llm.extraction import extract_main_text, fit_extractor
 from tableaudit.llm.language import fit_dictionaries, identify_languages
@@ -74,6 +74,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that some documents contain, with how many would go for it and their share of all."""
+    return leaks_by_item(benchmark_leaks(spark, data_dir), read_table(spark, data_dir, "documents").count())
+
+
 def quality_scores(spark: SparkSession, data_dir: str, reject_share: float | None = None) -> DataFrame:
     """The quality of every document. A quarter is ``held_out`` of training, so that accuracy can be measured."""
     documents = read_table(spark, data_dir, "documents")

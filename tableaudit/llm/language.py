@@ -31,17 +31,20 @@ GUESS = pa.struct([("best_language", pa.string()), ("margin", pa.float64())])
 
 
 def fit_dictionaries(
-    examples: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, dictionary_bytes: int = DICTIONARY_BYTES
+    examples: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, commonest language first, from up to ``sample_documents`` of its whole texts.
 
     Rows with a null language or without a letter teach nothing, and repeated texts count once. The dictionaries are
-    broadcast, so more than ``MAX_LANGUAGES`` languages are refused.
+    broadcast, so more than ``max_languages`` languages are refused.
     """
     labelled = examples.select("lang", readable("text").alias("text")).dropna()
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all languages")
 
     def build(texts: pa.Table) -> pa.Table:
         holders = Counter(word for text in texts["text"] for word in set(_words(text.as_py())))

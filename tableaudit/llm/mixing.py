@@ -37,7 +37,8 @@ def mix_sources(
     See ``repetition_rates`` for ``weights``, ``epochs`` and ``size``. Three columns are added, replacing any of the
     same names: the source's ``repetition_rate``, ``copy`` (from 1) and ``shuffle_key``, by which the result is
     sorted. Rows and order depend on ``seed``, ``doc_id`` and ``text``, and not on partitioning. Null ids and null or
-    empty texts are drawn like any other; repeated rows draw the same count and keys. An empty table gives no rows.
+    empty texts are drawn like any other; repeated rows draw the same count and keys. A text of any length is copied
+    whole, and an empty table gives no rows.
 
     The result has the session's number of shuffle partitions, or more if one would expect over ``shard_rows`` rows.
     """

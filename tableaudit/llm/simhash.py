@@ -38,7 +38,7 @@ def simhash_groups(
     Fingerprints link when they differ in ``max_distance`` bits (0 to 4) or fewer, and ``component_id`` is the
     smallest ``doc_id`` that links lead to. Null and blank texts have the fingerprint 0 and link like any other.
     Repeated rows each get their row. A row with a null id gets its group's id, which is null only if all ids in
-    the group are. Other columns are ignored, and an empty table gives no rows.
+    the group are. Texts of any length count whole. Other columns are ignored, and an empty table gives no rows.
     """
     members = _members(_fingerprints(documents, shingle_words), max_distance)
     return members.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -46,14 +46,14 @@ def judge_urls(
     ``listed`` has the columns ``rule``, a canonical host and path such as ``example.com/en/``, and ``verdict``. A rule
     fits its host and all subdomains. If it ends in a slash it fits every path that starts with its own, and otherwise
     only that page. The longest rule wins, then ``block`` over ``allow``, then the last in text order. Where none
-    fits, ``rule`` is null and the verdict is ``unlisted``.
+    fits, ``rule`` is null and the verdict is ``unlisted``. Rules are made canonical as URLs are, and a bare host
+    stands for all its pages. A rule without a host, with a query or fragment, or with another verdict is refused.
 
     A null URL or one without ``://`` has an empty host and path and is unlisted. List rows with a null are ignored,
     and repeated ones count once. Repeated pages each keep their row. The four columns replace any of the same names,
     and an empty table gives no rows. ``bits_per_key`` sizes the filter and never changes the result.
     """
-    entries = listed.select("rule", "verdict").dropna().groupBy("rule").agg(F.max("verdict").alias("verdict"))
-    entries = materialize(entries, "listed-urls")
+    entries = _entries(listed, canonical)
     host, path = canonical(F.col("url"))
     placed = pages.withColumns({"host": host, "path": path})
     lookups = _lookups(placed, entries)
@@ -71,6 +71,18 @@ def judge_urls(
     return judged.withColumns({"rule": rule, "verdict": verdict}).drop(winner)
 
 
+def _entries(listed: DataFrame, canonical: Canonicalizer) -> DataFrame:
+    """The list with one row for each rule, written as URLs are once they are canonical."""
+    written = F.trim("rule")
+    as_url = F.when(written.rlike(r"^[A-Za-z][\w+.-]*://"), written).otherwise(F.concat(F.lit("://"), written))
+    host, path = canonical(as_url)
+    is_sound = (host != "") & ~written.rlike("[?#]") & F.col("verdict").isin(ALLOW, BLOCK)
+    complaint = F.format_string("a rule needs a host, no query, and allow or block: %s %s", "verdict", "rule")
+    rule = F.when(is_sound, F.concat(host, F.when(path == "", "/").otherwise(path))).otherwise(F.raise_error(complaint))
+    by_rule = listed.select("rule", "verdict").dropna().withColumn("rule", rule).groupBy("rule")
+    return materialize(by_rule.agg(F.max("verdict").alias("verdict")), "listed-urls")
+
+
 def _lookups(urls: DataFrame, entries: DataFrame) -> DataFrame:
     """Each ``url`` with every ``rule`` that would fit it and has no more labels or folders than some entry."""
     listed_labels, listed_folders = entries.agg(

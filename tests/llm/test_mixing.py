@@ -1,13 +1,18 @@
 import math
+import struct
+from collections import Counter
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from tableaudit.llm.jobs import mixed_documents
 from tableaudit.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
-from tests.support.comparing import keyed, plan_of, rows_of
+from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -16,11 +21,30 @@ def corpus(spark):
     return spark.range(20_000).selectExpr("id doc_id", "'same text' text", source, "if(id < 16000, 10, 40) n_chars")
 
 
-def test_the_quantile_inverts_the_poisson_distribution_even_for_large_means(frame):
-    def quantile(mean, level):
-        terms = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(10_000))
-        return next(count for count, total in enumerate(accumulate(terms)) if total > level) if mean else 0
+def quantile(mean, level):
+    terms = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(10_000))
+    return next(count for count, total in enumerate(accumulate(terms)) if total > level) if mean else 0
+
+
+def copies_of(rows, epochs):
+    """The id and number of every copy of some documents, in the order of the mix."""
+
+    def chained_hash(*parts):
+        return reduce(lambda seed, part: seed if part is None else xxh64_intdigest(part, seed), parts, 42)
+
+    sizes, keys = Counter(), []
+    for *_, source, n_chars in rows:
+        sizes[source] += n_chars or 0
+    for doc_id, text, _, source, _ in rows:
+        rate = epochs * sizes.total() / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        parts = None if doc_id is None else struct.pack("<q", doc_id), None if text is None else text.encode()
+        identity = struct.pack("<Q", chained_hash(struct.pack("<i", 0), *parts))
+        for copy in range(1, 1 + quantile(rate, (chained_hash(identity) >> 11) / 2**53)):
+            keys.append((chained_hash(identity, struct.pack("<i", copy)) ^ 2**63, doc_id, copy))
+    return [key[1:] for key in sorted(keys)]
 
+
+def test_the_quantile_inverts_the_poisson_distribution_even_for_large_means(frame):
     cases = [(mean, level) for mean in (0.0, 0.01, 1.0, 7.5, 2_000.0) for level in (1e-9, 0.3, 0.5, 0.995, 1 - 1e-9)]
     result = frame("mean double, level double", cases).select("*", poisson_quantile(F.col("mean"), F.col("level")))
     assert set(rows_of(result)) == {(*case, quantile(*case)) for case in cases}
@@ -73,6 +97,12 @@ def test_odd_rows_are_copied_unchanged(frame):
     assert mixed.columns == [*given_rows.columns, "repetition_rate"]
     added = ("copy", "shuffle_key", "repetition_rate")
     assert set(rows_of(mixed.drop(*added))) == set(rows_of(given_rows.drop(*added)))
+    assert rows_of(mixed, "doc_id", "copy") == Counter(copies_of(rows, epochs=20))
+
+
+def test_the_job_gives_the_copies_and_the_order_that_plain_python_does(spark, sample_dir):
+    mixed = mixed_documents(spark, sample_dir).select("doc_id", "copy")
+    assert mixed.collect() == copies_of(sql_rows(sample_dir, "FROM documents"), epochs=1)
 
 
 def test_nothing_to_mix_gives_no_rows(documents, corpus):

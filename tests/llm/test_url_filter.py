@@ -1,4 +1,8 @@
+import random
+import re
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableaudit.llm.bloom import BlockedBloomFilter
@@ -86,3 +90,33 @@ def test_the_pages_of_unlisted_hosts_stay_in_their_partition(spark, frame, as_if
 def test_empty_tables_have_defined_results(frame, rules):
     assert judge_urls(frame("url string", []), rules).isEmpty()
     assert judge_urls(frame("url string", [("http://a.test/",)]), frame(RULES, [])).first().verdict == "allow"
+
+
+def test_rules_are_made_canonical_as_urls_are(frame):
+    listed = frame(RULES, [(rule, "block") for rule in ("Example.COM/", " bad.org", "https://c.test/x/")])
+    urls = ["http://example.com/a", "http://bad.org/x", "http://c.test/x/y", "http://c.test/y"]
+    judged = keyed(judge_urls(frame("url string", [(url,) for url in urls]), listed), "url", "rule")
+    assert [judged[url] for url in urls] == ["example.com/", "bad.org/", "c.test/x/", None]
+
+
+@pytest.mark.parametrize("entry", [("/no/host", "block"), ("a.test/page?id=1", "block"), ("a.test/", "deny")])
+def test_a_rule_that_could_not_work_is_refused(frame, entry):
+    with pytest.raises(PySparkException, match="a rule needs a host"):
+        judge_urls(frame("url string", []), frame(RULES, [entry]))
+
+
+def test_the_job_gives_what_trying_every_rule_on_every_url_does(spark, frame, tmp_path):
+    chance = random.Random(0)
+    parts = ["http://", "://", ""], ["", "WWW.", "a.www.", "not"], ["example.com", "com", "x.net", "net.org"]
+    parts += ["", "/", "/en/", "/EN/", "/es/", "/fr"], ["", "a/b", "?/en/", "#x"]
+    urls = ["".join(map(chance.choice, parts)) for _ in range(500)]
+
+    def judged(url):
+        host, path = re.match("([^/]*)(.*)", re.split("[?#]", url.partition("://")[2])[0]).groups()
+        rules = ((rule, *rule.partition("/")[::2]) for rule in URL_RULES)
+        fitting = (rule for rule, h, p in rules if f".{host.lower()}".endswith(f".{h}") and path.startswith(f"/{p}"))
+        rule = max(fitting, key=len, default=None)
+        return host.lower(), path, rule, URL_RULES.get(rule, "allow")
+
+    result = url_verdicts(spark, write_table(frame("page_id long, url string", enumerate(urls)), tmp_path, "pages"))
+    assert keyed(result, *result.columns) == dict(enumerate(map(judged, urls)))
