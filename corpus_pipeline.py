@@ -21,12 +21,19 @@ from tableaudit.sources.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality ranker rejects, null and blank ones among them."""
+    """Drop the documents that the quality ranker rejects, null and blank ones among them.
+
+    Texts of any length are scored whole. Documents that tie at the cut stay, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, quality_ranker(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks that an earlier document has, recount ``n_chars`` there, and drop what that leaves blank."""
+    """Delete the blocks that an earlier document has, recount ``n_chars`` there, and drop what that leaves blank.
+
+    Null and empty texts and rows with a null id stay as they are. Texts of any length are compared whole. Rows that tie
+    in id are not compared with each other, so repeated rows all get the same result.
+    """
     removed = spare_name(docs, "removed_lines")
     is_trimmed = F.size(removed) > 0
     kept = remove_repeated_blocks(docs, output=removed).where(~is_trimmed | F.col("text").rlike(r"(?U)\S"))
@@ -34,17 +41,29 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash near-duplicates: that with the smallest id."""
+    """Keep one document of each group of SimHash near-duplicates: that with the smallest id.
+
+    Null and blank texts form one group. Null ids come last, a tie in id goes by a hash of the text, and of repeated
+    rows one stays. Texts of any length count whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay, and texts of any length are searched whole. An item just at the threshold counts as
+    contained. Repeated rows stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its target weight, and shuffle the result."""
+    """Repeat or thin out each source to its target weight, and shuffle the result.
+
+    Null is a source like any other, and a null ``n_chars`` counts as 0. Null, empty and long texts are copied as they
+    are. Repeated rows draw the same copies, which tie in the order and stand together.
+    """
     return mix_sources(docs)
 
 
