@@ -3,25 +3,59 @@
 Ids are kept as bytes, little-endian and 32 bits each, the form in which training loaders map them from disk.
 """
 
-import os
 import re
 import struct
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tableaudit.llm.columns import in_batches, readable
+from tableaudit.llm.columns import readable
+from tableaudit.llm.words import chunks
 
 ID_BYTES = 4
-# A worker remembers the ids of this many words, if they are short. That takes about 150 MB.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_WORD_BYTES = 40
-# A long text is split into words a stretch at a time. No stretch ends inside a word.
-STRETCH = re.compile(rb"(?s).{1,100000}\S*")
-# Shows whether a tokenizer's ids depend on the white space between words.
-PROBE = " One's two,\n\n3  four\t(five) \r\nsix \u0301seven\x0b\x0ceight. "
+# A worker remembers the ids of this many words, if they are short. That takes about 200 MB.
+REMEMBERED_WORDS = 1_300_000
+REMEMBERED_WORD_LENGTH = 40
+# The distinct words of this much text are looked up together.
+LOOKUP_BYTES = 8 * 2**20
+LATIN_LETTERS = re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1"))
+PLAIN_WORD = re.compile(f"([{''.join(LATIN_LETTERS)}]+)([.,:;!?]*)")
+PROBE = f" One's Two,\n\n3  FOUR\t(five) \r\nsix... \u0301seven\x0b\x0cEight?! nine: ten; {''.join(LATIN_LETTERS)}. "
+
+
+class WordIds(dict):
+    """The ids of each word, worked out when it is first asked for. ``encodes_by_word`` says if a tokenizer allows it.
+
+    Most of a tokenizer's time goes to normalizing and splitting. For plain Latin letters that is done once for each
+    letter, and a word of them goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(letter): split(normalize(letter))[0][0] for letter in LATIN_LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            ids = _encoded(word, self.tokenizer)
+        elif (letters := plain[1].lower()) == word:
+            ids = _packed([token.id for token in self.model.tokenize(word.translate(self.spelling))])
+        else:
+            ids = self[letters] + self[plain[2]]
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_LENGTH:
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each of some non-null texts."""
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        known = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, known.take(words.indices)), b"").to_pylist()
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -34,50 +68,41 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = ignores_white_space(tokenizer)
-    # A worker unpacks a broadcast once, so the words that one of its tasks remembers serve the next as well.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    by_word = encodes_by_word(tokenizer)
+    # A worker unpacks a broadcast once, so the words that one of its tasks remembers there serve the next as well.
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     end, step = _packed([end_id]), max_tokens * ID_BYTES
 
-    def pieces(text: bytes) -> list[bytes]:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, remembered = shared.value
-        if by_word:
-            parts = [_word_ids(stretch.split(), encoder, remembered) for stretch in STRETCH.findall(text)]
-        else:
-            parts = _encoded([text], encoder)
-        ids = b"".join([*parts, end])
-        return [ids[start : start + step] for start in range(0, len(ids), step)]
+    def encode(texts: pa.Array) -> list[bytes]:
+        worker = shared.value
+        if not by_word:
+            return [_encoded(text, worker["tokenizer"]) for text in texts.to_pylist()]
+        if "words" not in worker:
+            worker["words"] = WordIds(worker["tokenizer"])
+        return worker["words"].encode(texts)
+
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array) -> pa.Array:
+        ended = (ids + end for rows in chunks(texts, LOOKUP_BYTES) for ids in encode(texts[rows]))
+        return pa.array([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended])
 
-    cut = in_batches(pieces, "array<binary>", readable("text").cast("binary"))
     start = (F.col("piece").cast("long") * max_tokens).alias("start")
     length = (F.length("ids") / ID_BYTES).cast("long").alias("length")
-    numbered = documents.select("doc_id", F.posexplode(cut).alias("piece", "ids"))
+    numbered = documents.select("doc_id", F.posexplode(cut(readable("text"))).alias("piece", "ids"))
     return numbered.select("doc_id", "piece", start, length, "ids")
 
 
-def ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text has the same ids as its words one by one. Each distinct word then needs encoding only once."""
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (PROBE, *PROBE.split()))
-    return whole == [id_ for ids in words for id_ in ids]
-
-
-def _word_ids(words: list[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> bytes:
-    ids = list(map(remembered.get, words))
-    if missing := [place for place, known in enumerate(ids) if known is None]:
-        unseen = list({words[place] for place in missing})
-        learned = dict(zip(unseen, _encoded(unseen, tokenizer), strict=True))
-        for place in missing:
-            ids[place] = learned[words[place]]
-        if len(remembered) < REMEMBERED_WORDS:
-            remembered.update(item for item in learned.items() if len(item[0]) <= REMEMBERED_WORD_BYTES)
-    return b"".join(ids)
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer drops white space, folds case and splits off punctuation, also around its added tokens."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([PROBE, *added, *map(str.upper, added)])
+    return WordIds(tokenizer).encode(pa.array([probe])) == [_encoded(probe, tokenizer)]
 
 
-def _encoded(texts: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-    return [_packed(encoding.ids) for encoding in encodings]
+def _encoded(text: str, tokenizer: Tokenizer) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _packed(ids: Sequence[int]) -> bytes:

@@ -37,8 +37,8 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole rows that cover ``texts`` with about ``CHUNK_BYTES`` each."""
+def chunks(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Slices of whole rows that cover ``texts`` with about ``size`` bytes each, by default ``CHUNK_BYTES``."""
     ends = pc.binary_length(texts).to_numpy().cumsum(dtype=np.int64)
-    starts = np.unique(ends // CHUNK_BYTES, return_index=True)[1].tolist()
+    starts = np.unique(ends // (size or CHUNK_BYTES), return_index=True)[1].tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))

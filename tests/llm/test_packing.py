@@ -132,7 +132,7 @@ def test_the_sample_corpus_is_packed_whole_and_near_the_least_possible(spark, sa
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_can_be_read_back_from_their_sequences(documents, monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
-    assert tokens.ignores_white_space(Tokenizer.from_file(tokenizer_file(name))) == by_word
+    assert tokens.encodes_by_word(Tokenizer.from_file(tokenizer_file(name))) == by_word
     awkward = "AaJΣİs't1.é\u0301\u030c \t\n\r\x0b\x0c\x00\x1c\x85\xa0\u2028\u3000한\U0001f600"
     rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "a " * 63), (5, "a " * 64), (6, prose(6, 40_000))]
     rows += [(7, "twice"), (7, "twice"), (8, "x<|endoftext|>y <|ENDOFTEXT|>"), (9, "z" * 5_000)]
