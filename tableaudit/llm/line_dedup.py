@@ -1,17 +1,17 @@
 """Deleting blocks of lines that an earlier document already has, by aligning overlapping documents in pairs.
 
-Each text is reduced to an *outline* of line hashes. Documents that share a rare line are paired. If the two overlap,
-their outlines are aligned by patience diff, and every common block goes from the later one. A Bloom filter of the
-documents that lose lines keeps the other texts out of the final join, so they are not shuffled.
+Each text is reduced to an *outline* of line hashes, and that to the lines which some other document has too. Documents
+that share a rare line are paired. If the two overlap, their outlines are aligned by patience diff, and every aligned
+block goes from the later one. A Bloom filter of the documents that lose lines keeps the other texts out of the final
+join, so they are not shuffled.
 
-A line that many documents hold would pair them all. For each such *common* line a document is therefore paired with
-just one earlier holder that it overlaps, if there is any. It loses the same lines as if all pairs were compared, and
-the pairs stay in proportion to the lines.
+A line that many documents hold would pair them all, so ``common_lines`` pairs a document with just one of its holders.
+The document loses the same lines as if all pairs were aligned, and the pairs stay in proportion to the lines.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate, groupby
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tableaudit.llm.bloom import BlockedBloomFilter
-from tableaudit.llm.columns import in_batches, let, readable
+from tableaudit.llm.columns import in_batches, let, readable, total
+from tableaudit.llm.common_lines import common_line_pairs
 from tableaudit.llm.patience import common_blocks
-from tableaudit.operators.skew import skew_join
+from tableaudit.llm.sizing import crowded_keys
+from tableaudit.operators.skew import skew_join, slice_count
 from tableaudit.sources.frames import spare_name
 from tableaudit.sources.workspace import materialize
 
 MIN_BLOCK_CHARS = 100
 RARE_HOLDERS = 8
 OUTLINE = "array<struct<number: int, hash: long, size: int>>"
+ALIGNED = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("places", pa.list_(pa.int64()))])
+# A line's *place* holds its position among the lines that are not blank and, in this many low bits, its number.
+NUMBER_BITS = 31
 
 
 def remove_repeated_blocks(
@@ -40,20 +45,20 @@ def remove_repeated_blocks(
 
     Lines are compared without outer white space. Two documents overlap if the lines that both have, wherever they
     stand, total ``min_block_chars`` characters or are the whole later document. A line counts one more for its end,
-    and as often as both have it. The later one then loses every common block, however short; blank lines inside a
-    block go with it. A line is rare if at most ``rare_holders`` documents have it, which decides only how its
-    holders are paired.
+    and as often as both have it. The later one then loses every aligned block, however short, and the blank lines
+    between lines that go. A line is rare if at most ``rare_holders`` documents have it, which decides only
+    how its holders are paired.
 
     ``text`` is replaced, and the column ``output`` lists the numbers, from 0, of the lines that went; it replaces a
     column of that name. Other columns are kept. A whole copy is left with an empty text. Null and empty texts stay
     as they are, and rows with a null id take no part. Rows with the same id are not compared with each other, so
-    repeated rows get the same result. An empty table gives no rows.
+    repeated rows get the same result. Texts of any length are compared whole, and an empty table gives no rows.
     """
     key, removed = spare_name(documents, "document"), spare_name(documents, "removed")
-    held = _held_lines(_outlines(documents))
-    removals = _removals(held, _pairs(held, rare_holders, min_block_chars), min_block_chars).toDF(key, removed)
+    outlines = _shared_lines(_outlines(documents))
+    removals = _removals(outlines, _pairs(outlines, rare_holders, min_block_chars), min_block_chars).toDF(key, removed)
     keyed, affected = documents.withColumn(key, _document_key()), BlockedBloomFilter.of(removals, key)
-    joined = affected.possible_hits(keyed, key).join(removals, key, "left")
+    joined = affected.possible_hits(keyed, key).join(removals.hint("merge"), key, "left")
     joined = joined.unionByName(affected.certain_misses(keyed, key), allowMissingColumns=True)
     return joined.withColumns(
         {
@@ -75,160 +80,118 @@ def _hash(data: bytes) -> int:
 
 def _document_key() -> Column:
     """A document's id, which orders it, and a digest that tells it from other texts under the same id."""
-    return F.struct("doc_id", F.xxhash64("doc_id", "text").alias("digest"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("digest"))
 
 
 def _outlines(documents: DataFrame) -> DataFrame:
     lines = in_batches(outline, OUTLINE, readable("text"))
     outlines = documents.dropna(subset=["doc_id"]).select(_document_key().alias("document"), lines.alias("lines"))
-    return materialize(outlines.withColumn("chars", _total("lines.size")), "line-outlines")
+    return materialize(outlines.select("document.*", total("lines.size").alias("chars"), "lines"), "line-outlines")
 
 
-def _total(sizes: Column | str) -> Column:
-    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """Each ``document`` with those ``lines``, in order, that have several ``holders``, and each one's ``first``."""
+    identity = ["doc_id", "digest", "chars"]
+    first = F.struct(*(F.min_by(name, "doc_id").alias(name) for name in identity))
+    held = outlines.withColumn("hash", F.explode(F.array_distinct("lines.hash"))).groupBy("hash")
+    shared = held.agg(F.count("*").alias("holders"), first.alias("first")).where("holders > 1")
+    shared = materialize(shared, "shared-lines")
 
-
-def _needed(later: str, min_block_chars: int) -> Column:
-    """The characters that an earlier document must share with ``later`` to overlap it."""
-    return F.least(F.col(later)["chars"], F.lit(min_block_chars))
-
-
-def _held_lines(outlines: DataFrame) -> DataFrame:
-    """Each line that several documents have, once for each such ``document``, with its ``places`` there."""
-    distinct_lines = outlines.select(F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    shared = distinct_lines.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    placed = outlines.select("document.*", "chars", F.posexplode("lines").alias("pos", "line"))
-    lines = placed.select("*", "line.*").drop("line")
+    place = F.shiftleft(F.col("position").cast("long"), NUMBER_BITS) + F.col("line.number")
+    lines = outlines.select(*identity, F.posexplode("lines").alias("position", "line"))
+    lines = lines.select(*identity, place.alias("place"), "line.hash", "line.size")
     # Shared lines, like the tables made from them, grow with the corpus, so they are merged and never broadcast.
-    held = skew_join(lines, materialize(shared, "shared-lines").hint("merge"), "hash")
-    by_holder = held.groupBy(F.struct("doc_id", "digest", "chars").alias("document"), "hash", "size", "holders")
-    return materialize(by_holder.agg(F.collect_set(F.struct("pos", "number")).alias("places")), "line-holders")
+    joined = skew_join(lines, shared.hint("merge"), "hash", left_hot=crowded_keys(shared, "hash", "holders"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "hash", "size", "holders", "first")))
+    by_document = joined.groupBy(F.struct(identity).alias("document")).agg(in_order.alias("lines"))
+    return materialize(by_document, "shared-outlines")
 
 
-def _pairs(held: DataFrame, rare_holders: int, min_block_chars: int) -> DataFrame:
+def _pairs(outlines: DataFrame, rare_holders: int, min_block_chars: int) -> DataFrame:
     """The documents to compare, ``later`` and ``earlier``."""
-    rare = held.where(F.col("holders") <= rare_holders).select("hash", "document")
-    through_rare_lines = rare.toDF("hash", "later").join(rare.toDF("hash", "earlier"), "hash").drop("hash")
-    through_common_lines = _common_line_pairs(held.where(F.col("holders") > rare_holders), min_block_chars)
-    pairs = through_rare_lines.unionByName(through_common_lines).where("earlier.doc_id < later.doc_id")
+    rare = F.filter("lines", lambda line: line["holders"] <= rare_holders)
+    by_line = outlines.withColumn("hash", F.explode(F.array_distinct(rare["hash"]))).groupBy("hash")
+    holders = by_line.agg(F.collect_list("document").alias("holders")).withColumn("later", F.explode("holders"))
+    through_rare_lines = holders.select("later", F.explode("holders").alias("earlier"))
+
+    common = F.filter("lines", lambda line: line["holders"] > rare_holders)
+    in_common = outlines.select("document", _needed("document", min_block_chars), common.alias("lines"))
+    pairs = through_rare_lines.unionByName(common_line_pairs(in_common)).where("earlier.doc_id < later.doc_id")
     return materialize(pairs.distinct(), "document-pairs")
 
 
-def _common_line_pairs(common: DataFrame, min_block_chars: int) -> DataFrame:
-    """For each common line of a document, one holder that overlaps the document in common lines alone.
+def _needed(later: str, min_block_chars: int) -> Column:
+    """The characters that an earlier document must share with ``later`` to overlap it."""
+    return F.least(F.col(later)["chars"], F.lit(min_block_chars)).alias("needed")
 
-    Documents with the same common lines are of one *kind*, and its first document stands for them all. A line's
-    first holder serves if it is the first holder of enough of the kind's lines. Only otherwise are the rest searched.
-    """
-    first_holders = materialize(common.groupBy("hash").agg(F.min("document").alias("earlier")), "first-holders")
-    line = F.struct("hash", "size", F.size("places").alias("times"), "earlier")
-    profiles = materialize(
-        skew_join(common, first_holders.hint("merge"), "hash")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        .withColumn("needed", _needed("document", min_block_chars))
-        .withColumn("kind", F.xxhash64("needed", "lines.hash", "lines.times")),
-        "common-lines",
-    )
-    kinds = profiles.groupBy("kind", "needed").agg(F.min("document").alias("document"), F.first("lines").alias("lines"))
-    weights = F.transform("lines", lambda line: line["size"] * line["times"])
-    kinds = materialize(kinds.withColumns({"hashes": F.col("lines.hash"), "weights": weights}), "kinds")
-
-    by_first_holder = materialize(
-        kinds.where(_total("weights") >= F.col("needed"))
-        .select("kind", "needed", F.inline("lines"))
-        .groupBy("kind", "earlier")
-        .agg((F.sum("size") >= F.max("needed")).alias("overlaps"), F.collect_list("hash").alias("hashes")),
-        "first-holder-overlaps",
-    )
-    unsettled = by_first_holder.where(~F.col("overlaps")).select(F.explode("hashes").alias("hash")).distinct()
-    holders = kinds.drop("lines").withColumn("hash", F.explode("hashes")).join(unsettled.hint("merge"), "hash")
-    partners = by_first_holder.where(F.col("overlaps")).select("kind", "earlier")
-    partners = partners.unionByName(holders.groupBy("hash").applyInArrow(_overlapping_holders, partners.schema))
-    later = profiles.select("kind", F.col("document").alias("later"))
-    return skew_join(later, materialize(partners.distinct(), "kind-partners").hint("merge"), "kind").drop("kind")
-
-
-def _overlapping_holders(kinds: pa.Table) -> pa.Table:
-    """For each of the kinds that hold one line, an earlier one's document that overlaps it, or else its own first."""
-    kinds = kinds.append_column("doc_id", kinds["document"].combine_chunks().field("doc_id"))
-    kinds = kinds.sort_by([("doc_id", "ascending"), ("kind", "ascending")])
-    ids, needed = kinds["doc_id"].to_pylist(), kinds["needed"].to_pylist()
-    profiles = zip(kinds["hashes"], kinds["weights"], strict=True)
-    lines = [dict(zip(hashes.as_py(), weights.as_py(), strict=True)) for hashes, weights in profiles]
-    holders = defaultdict(list)
-
-    def overlapping(row: int) -> Iterator[int]:
-        own = lines[row]
-        commonest_first = sorted(own, key=lambda line: -len(holders[line]))
-        for line, reach in zip(commonest_first, accumulate(map(own.get, commonest_first)), strict=True):
-            # Until the commonest lines are enough for an overlap, a partner must also hold one of the others.
-            for other in holders[line] if reach >= needed[row] else ():
-                if sum(min(own[each], lines[other][each]) for each in own.keys() & lines[other].keys()) >= needed[row]:
-                    yield other
-
-    rows, partners = [], []
-    for _, same_id in groupby(range(len(ids)), ids.__getitem__):
-        for row in (same_id := list(same_id)):
-            if sum(lines[row].values()) >= needed[row]:
-                rows.append(row)
-                partners.append(next(overlapping(row), row))
-        for row in same_id:
-            for line in lines[row]:
-                holders[line].append(row)
-    rows, partners = pa.array(rows, pa.int64()), pa.array(partners, pa.int64())
-    return pa.table({"kind": kinds["kind"].take(rows), "earlier": kinds["document"].take(partners)})
-
-
-def _overlaps(held: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """The pairs that overlap, with the ``lines`` that both have: each one's hash, and its places in either.
-
-    The lines of the shorter document are looked up in the longer. A long document that overlaps thousands of short
-    ones is thus not read whole for each of them.
-    """
 
-    def in_order(first: str, second: str) -> Column:
-        return F.when(F.col("later.chars") <= F.col("earlier.chars"), F.col(first)).otherwise(F.col(second))
-
-    in_shorter = held.select("document.digest", "hash", "size", F.col("places").alias("in_shorter"))
-    in_longer = held.select(F.xxhash64("document.digest", "hash").alias("line"), F.col("places").alias("in_longer"))
-    by_shorter = pairs.withColumn("digest", in_order("later.digest", "earlier.digest"))
-    sought = skew_join(by_shorter, in_shorter.hint("merge"), "digest").drop("digest")
-    sought = sought.withColumn("line", F.xxhash64(in_order("earlier.digest", "later.digest"), "hash"))
-    found = skew_join(materialize(sought, "sought-lines"), in_longer.hint("merge"), "line")
-
-    ours, theirs = in_order("in_shorter", "in_longer"), in_order("in_longer", "in_shorter")
-    lines = F.collect_list(F.struct("hash", ours.alias("ours"), theirs.alias("theirs")))
-    shared = F.sum(F.col("size") * F.least(F.size("in_shorter"), F.size("in_longer")))
-    compared = found.groupBy("later", "earlier.digest").agg(lines.alias("lines"), shared.alias("shared"))
-    return compared.where(F.col("shared") >= _needed("later", min_block_chars))
-
-
-def _removals(held: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document that loses lines, with their sorted numbers."""
-
-    def repeated_numbers(lines: list[dict]) -> list[int]:
-        (ours, numbers), (theirs, _) = _in_sequence(lines, "ours"), _in_sequence(lines, "theirs")
-        blocks = common_blocks(ours, theirs)
-        return [number for block in blocks for number in range(numbers[block[0]], numbers[block[-1]] + 1)]
-
-    number = F.explode(in_batches(repeated_numbers, "array<int>", "lines")).alias("number")
-    document = F.struct("later.doc_id", "later.digest").alias("document")
-    by_document = _overlaps(held, pairs, min_block_chars).select(document, number).groupBy("document")
-    return materialize(by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")), "removed-lines")
-
-
-def _in_sequence(lines: list[dict], side: str) -> tuple[list[int | str], list[int | None]]:
-    """The hashes and numbers of one side's shared lines. The side's name stands for each run of its other lines."""
-    hashes, numbers, following = [], [], 0
-    for pos, number, line in sorted((at["pos"], at["number"], line["hash"]) for line in lines for at in line[side]):
-        if pos > following:
-            hashes.append(side)
-            numbers.append(None)
-        hashes.append(line)
-        numbers.append(number)
-        following = pos + 1
-    return hashes, numbers
+def _removals(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document that loses lines, with their sorted numbers.
+
+    The outline of a pair's shorter document, the *guest*, is sent to that of the longer, its *host*. A long document
+    that overlaps thousands of short ones is thus read once for each slice of its guests, not once for each guest.
+    """
+    is_later = F.col("later.chars") <= F.col("earlier.chars")
+    digests = F.when(is_later, F.array("later.digest", "earlier.digest"))
+    digests = digests.otherwise(F.array("earlier.digest", "later.digest"))
+    visits = pairs.select(digests[0].alias("guest"), digests[1].alias("host"), is_later.alias("is_later"), "later")
+    sequences = outlines.select(F.col("document.digest"), "lines.hash", "lines.size", "lines.place")
+    hot_guests, hot_hosts = (crowded_keys(visits.groupBy(role).count(), role, "count") for role in ("guest", "host"))
+
+    guest_lines = sequences.withColumnRenamed("digest", "guest").hint("merge")
+    guests = skew_join(visits, guest_lines, "guest", left_hot=hot_guests)
+    slices = slice_count("host", hot_hosts)
+    guests = guests.select("*", F.pmod("guest", slices).alias("slice"), _needed("later", min_block_chars)).drop("guest")
+    hosts = sequences.withColumnRenamed("digest", "host").drop("size")
+    hosts = hosts.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    met = guests.unionByName(hosts, allowMissingColumns=True).repartition("host", "slice")
+    in_turn = met.sortWithinPartitions("host", F.asc_nulls_first("needed"))
+    aligned = in_turn.mapInArrow(_align_guests, "doc_id long, digest long, places array<long>")
+
+    by_document = aligned.withColumn("place", F.explode("places")).groupBy(F.struct("doc_id", "digest").alias("key"))
+    gone = by_document.agg(F.sort_array(F.collect_set("place")).alias("places"))
+    return materialize(gone.select("key", _line_numbers(F.col("places")).alias("numbers")), "removed-lines")
+
+
+def _align_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each guest, which comes after its host, the later of the two with the places of its aligned lines."""
+    for batch in batches:
+        found, pairs = [], batch.select(["later", "is_later", "needed"]).to_pylist()
+        for pair, hashes, sizes, places in zip(pairs, batch["hash"], batch["size"], batch["place"], strict=True):
+            lines = list(zip(hashes.values.to_numpy().tolist(), places.values.to_numpy().tolist(), strict=True))
+            if pair["later"] is None:
+                host = defaultdict(list)
+                for line, place in lines:
+                    host[line].append(place)
+            elif aligned := _aligned_places(lines, sizes.values.to_numpy(), host, pair["is_later"], pair["needed"]):
+                found.append({**pair["later"], "places": aligned})
+        yield pa.RecordBatch.from_pylist(found, ALIGNED)
+
+
+def _aligned_places(
+    guest: list[tuple[int, int]], sizes: Sequence[int], host: dict[int, list[int]], is_later: bool, needed: int
+) -> list[int]:
+    """The places of the later document's aligned lines, if the two overlap. ``is_later`` is said of the guest."""
+    times = Counter((line, int(size)) for (line, _), size in zip(guest, sizes, strict=True) if line in host)
+    if sum(size * min(count, len(host[line])) for (line, size), count in times.items()) < needed:
+        return []
+    usable = ((line, host[line][:count] if is_later else host[line]) for (line, _), count in times.items())
+    hosted = sorted(((line, place) for line, places in usable for place in places), key=itemgetter(1))
+    later, earlier = (guest, hosted) if is_later else (hosted, guest)
+    blocks = common_blocks([line for line, _ in later], [line for line, _ in earlier])
+    return [later[position][1] for block in blocks for position in block]
+
+
+def _line_numbers(places: Column) -> Column:
+    """The numbers of the lines at some sorted places, and of the blank lines between two that follow each other."""
+
+    def numbers(place: Column, index: Column) -> Column:
+        following, low_bits = F.get(places, index + 1), 2**NUMBER_BITS - 1
+        is_next = F.shiftright(following, NUMBER_BITS) == F.shiftright(place, NUMBER_BITS) + 1
+        last = F.when(is_next, following - 1).otherwise(place)
+        return F.sequence(place.bitwiseAND(low_bits), last.bitwiseAND(low_bits))
+
+    return F.flatten(F.transform(places, numbers)).cast("array<int>")
 
 
 def _without_lines(text: str, numbers: str) -> Column:

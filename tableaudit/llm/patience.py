@@ -1,7 +1,7 @@
 """Patience diff: aligning two sequences on the items that occur once in each."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
@@ -29,26 +29,36 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
 
 
 def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[range]:
-    """The runs of positions in ``left`` that are aligned with consecutive positions in ``right``.
-
-    An alignment cannot cross itself, so it leaves out blocks that were moved or are repeated. Such a block is
-    followed from where its first item first stands in ``right``.
-    """
-    aligned = dict(align(left, right))
-    first_places = {item: place for place, item in reversed(list(enumerate(right)))}
+    """The runs of positions in ``left`` that ``align_in_passes`` matches with consecutive positions in ``right``."""
     blocks, expected = [], None
-    for position, item in enumerate(left):
-        if expected is not None and expected < len(right) and right[expected] == item:
-            blocks[-1] = range(blocks[-1].start, position + 1)
-            expected += 1
-        elif item in first_places:
-            blocks.append(range(position, position + 1))
-            expected = aligned.get(position, first_places[item]) + 1
-        else:
-            expected = None
+    for ours, theirs in align_in_passes(left, right):
+        start = blocks.pop().start if (ours, theirs) == expected else ours
+        blocks.append(range(start, ours + 1))
+        expected = ours + 1, theirs + 1
     return blocks
 
 
+def align_in_passes(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
+    """The matches of ``align``, and of further passes over what it leaves of ``left``, in the order of ``left``.
+
+    An alignment cannot cross itself, so one pass leaves out blocks that were moved or are repeated. Each further pass
+    aligns half of what the last one left with the items of ``right`` that it can use. The passes thus get shorter, and
+    even a reversed sequence takes only a logarithmic number of rounds.
+    """
+    matches, places = dict(align(left, right)), defaultdict(list)
+    for place, item in enumerate(right):
+        places[item].append(place)
+    stretches = [[place for place, item in enumerate(left) if place not in matches and item in places]]
+    while stretches:
+        ours = stretches.pop()
+        items = [left[place] for place in ours]
+        theirs = sorted(place for item, times in Counter(items).items() for place in places[item][:times])
+        matches.update((ours[i], theirs[j]) for i, j in align(items, [right[place] for place in theirs]))
+        if len(ours) > 1 and (rest := [place for place in ours if place not in matches]):
+            stretches += [rest[: len(rest) // 2], rest[len(rest) // 2 :]]
+    return sorted(matches.items())
+
+
 def _unique_matches(left: Sequence[Hashable], right: Sequence[Hashable], ours: range, theirs: range) -> list[Match]:
     our_counts, their_counts = Counter(left[i] for i in ours), Counter(right[j] for j in theirs)
     places = {right[j]: j for j in theirs if their_counts[right[j]] == 1}

@@ -2,7 +2,13 @@
 
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tableaudit.operators import skew
+
+# Thinner slices of a key would cost more in copies of its partners than they save.
+MIN_SLICE_ROWS = 500
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -12,4 +18,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def rows_per_task(spark: SparkSession, n_rows: int, most: int, least: int = 1) -> int:
     """One shuffle task's even share of ``n_rows``, held between two bounds."""
-    return max(least, min(most, ceil(n_rows / shuffle_tasks(spark))))
+    return min(most, max(least, ceil(n_rows / shuffle_tasks(spark))))
+
+
+def crowded_keys(counts: DataFrame, key: str, n_rows: str) -> skew.HotKeys:
+    """The ``hot_keys`` for a join, from each key's exact number of rows. The heaviest are spread over all tasks."""
+    heaviest = counts.where(F.col(n_rows) > min(MIN_SLICE_ROWS, skew.ROWS_PER_SLICE)).orderBy(F.desc(n_rows))
+    sizes = dict(heaviest.select(key, n_rows).take(skew.MAX_HOT_KEYS))
+    per_slice = rows_per_task(counts.sparkSession, sum(sizes.values()), skew.ROWS_PER_SLICE, MIN_SLICE_ROWS)
+    return {value: min(ceil(size / per_slice), skew.MAX_SLICES) for value, size in sizes.items() if size > per_slice}

@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tableaudit.llm import line_dedup
+from tableaudit.llm import common_lines, line_dedup, patience
 from tableaudit.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
 from tableaudit.llm.patience import align, common_blocks
 from tests.llm.corpus import prose, with_clashing_columns
@@ -29,6 +30,19 @@ def test_every_block_stands_whole_in_the_other_sequence(left, right):
     assert [i for block in blocks for i in block] == [i for i, item in enumerate(left) if item in right]
 
 
+def test_moved_and_repeated_blocks_are_found_by_further_passes():
+    assert align("abcxyz", "xyzabc") in ([(0, 3), (1, 4), (2, 5)], [(3, 0), (4, 1), (5, 2)])
+    assert common_blocks("abcxyz-abc", "xyzabc") == [range(3), range(3, 6), range(7, 10)]
+    assert len(common_blocks(range(20_000), range(20_000)[::-1])) == 20_000
+
+
+def test_only_what_an_alignment_matches_is_deleted(documents, monkeypatch):
+    monkeypatch.setattr(patience, "align", lambda left, right: [(1, 1)] if len(left) == 3 else [])
+    lines = [prose(number, 30) for number in range(3)]
+    result = remove_repeated_blocks(documents([(1, "\n".join(lines)), (2, "\n".join(lines))]))
+    assert keyed(result, "doc_id", "removed_lines") == {1: [], 2: [1]}
+
+
 def test_unique_items_anchor_the_alignment_and_repeated_ones_are_matched_between_them():
     assert align("xxxa", "axxx") == [(3, 0)]
     assert align("pxaqxr", "xsatxu") == [(1, 0), (2, 2), (4, 4)]
@@ -64,22 +78,24 @@ def test_short_copies_and_scattered_lines_go_but_chance_lines_stay(documents, ra
     assert keyed(result, "doc_id", "text") == kept | dict.fromkeys(repeats, "") | {4: own[4]}
 
 
-@pytest.mark.parametrize("rare_holders", [1, 8, 1_000])
-def test_the_removed_lines_are_those_that_comparing_all_pairs_finds(documents, rare_holders):
+@pytest.mark.parametrize(("rare_holders", "block_kinds"), [(1, 1_000), (1, 2), (8, 3), (1_000, 1_000)])
+def test_the_removed_lines_are_those_that_aligning_all_pairs_finds(documents, monkeypatch, rare_holders, block_kinds):
+    monkeypatch.setattr(common_lines, "BLOCK_KINDS", block_kinds)
     chance, texts = random.Random(0), []
     pool = [prose(number, chance.choice([3, 6, 9, 20])) for number in range(60)]
-    for _ in range(70):
+    for _ in range(150):
         starts = (int(chance.random() ** 2 * len(pool)) for _ in range(3))
-        texts.append(list(dict.fromkeys(line for at in starts for line in pool[at : at + chance.randint(1, 5)])))
+        texts.append([line for at in starts for line in pool[at : at + chance.randint(1, chance.choice([1, 5]))]])
 
-    def repeated(doc_id, lines):
-        shared = ([at for at, line in enumerate(lines) if line in earlier] for earlier in texts[:doc_id])
+    def aligned(doc_id, lines):
         needed = min(MIN_BLOCK_CHARS, sum(len(line) + 1 for line in lines))
-        found = (numbers for numbers in shared if sum(len(lines[at]) + 1 for at in numbers) >= needed)
-        return sorted(set().union(*found))
+        for earlier in texts[:doc_id]:
+            if sum(len(line) + 1 for line in (Counter(lines) & Counter(earlier)).elements()) >= needed:
+                yield from common_blocks(lines, earlier)
 
     result = remove_repeated_blocks(documents(enumerate(map("\n".join, texts))), rare_holders=rare_holders)
-    assert keyed(result, "doc_id", "removed_lines") == {i: repeated(i, lines) for i, lines in enumerate(texts)}
+    expected = {doc_id: sorted(set().union(*aligned(doc_id, lines))) for doc_id, lines in enumerate(texts)}
+    assert keyed(result, "doc_id", "removed_lines") == expected
 
 
 def test_a_passage_in_most_documents_stays_only_in_the_first(documents, as_if_large):
