@@ -1,11 +1,15 @@
 """Comparing tables with their copies row for row, where rows have no key and may repeat.
 
 Pairing off all rows would shuffle both sides whole. So every row is hashed, and the hashes are summed by bucket where
-the rows are read. A bucket is equal on both sides if its count and two 64-bit hashes' sums are. Only the rows of the
-other buckets are read again and paired off by their values, so a faithful copy costs one scan of each side.
+the rows are read. A bucket is equal on both sides if its count and its sums are; a changed row escapes that once in
+2**64. Only the rows of the other buckets are read again and paired off by their values, so a faithful copy costs one
+scan of each side.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.sources.workspace import materialize
@@ -14,36 +18,29 @@ BUCKETS = 4_096
 
 
 def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name") -> DataFrame:
-    """For each of the few values of ``by``: ``source_rows``, ``copy_rows``, ``n_missing`` and ``n_extra``.
+    """For each of the few non-null values of ``by``: ``source_rows``, ``copy_rows``, ``n_missing`` and ``n_extra``.
 
     Rows are equal if all their values are, null equalling only null. Equal rows pair off one to one. Those of the
     source that are left over are missing, and those of the copy are extra.
     """
     values, side = source.columns, F.col("_side")
     signed = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
-    hashed = signed.withColumns({"_hash": _row_hash(values, 0), "_other_hash": _row_hash(values, 1)})
+    # Spark's hash passes over nulls, so without the flags a value could move to a null neighbour unseen.
+    hashed = signed.withColumn("_hash", F.xxhash64(*values, *(F.col(name).isNull() for name in values)))
     rows = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
-    balances = [F.sum(side), *(F.sum(F.col(name).cast("decimal(19, 0)") * side) for name in ("_hash", "_other_hash"))]
-    buckets = materialize(
-        rows.groupBy(by, "_bucket").agg(
-            F.count_if(side > 0).alias("source_rows"),
-            F.count_if(side < 0).alias("copy_rows"),
-            (F.greatest(*map(F.abs, balances)) > 0).alias("differs"),
-        ),
-        "row-digests",
-    )
-
-    suspects = buckets.where("differs")
+    # The halves of a hash are summed apart. A sum that overflows even so leaves its bucket in doubt.
+    amounts = (F.lit(1), F.shiftrightunsigned("_hash", 32), F.col("_hash").bitwiseAND(2**32 - 1))
+    is_equal = reduce(and_, (F.try_sum(amount * side).eqNullSafe(0) for amount in amounts))
+    sizes = F.count_if(side > 0).alias("source_rows"), F.count_if(side < 0).alias("copy_rows")
+    buckets = materialize(rows.groupBy(by, "_bucket").agg(*sizes, is_equal.alias("is_equal")), "row-digests")
+
+    suspects = buckets.where(~F.col("is_equal"))
+    concerned = rows.where(F.col(by).isin(suspects.agg(F.collect_set(by)).first()[0]))
     # There are at most ``BUCKETS`` suspects for each value of ``by``.
-    in_doubt = rows.limit(0) if suspects.isEmpty() else rows.join(F.broadcast(suspects), [by, "_bucket"], "left_semi")
+    in_doubt = concerned.join(F.broadcast(suspects), [by, "_bucket"], "left_semi")
     surplus = F.sum(side)
     unpaired = in_doubt.groupBy(values).agg(
         F.greatest(surplus, F.lit(0)).alias("n_missing"), F.greatest(-surplus, F.lit(0)).alias("n_extra")
     )
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "copy_rows", "n_missing", "n_extra"))
     return buckets.unionByName(unpaired, allowMissingColumns=True).groupBy(by).agg(*totals)
-
-
-def _row_hash(columns: list[str], seed: int) -> Column:
-    # Spark's hash passes over nulls, so without the flags a value could move to a null neighbour unseen.
-    return F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))

@@ -86,7 +86,8 @@ def _write_by_id(key: str, group_rows: int, rows: DataFrame, path: str) -> None:
     options = {
         "parquet.block.row.count.limit": group_rows,
         "parquet.page.row.count.limit": ceil(group_rows / PAGES_PER_GROUP),
-        # A row group whose keys all fit a dictionary is tested against that instead.
+        # Parquet writes no Bloom filter for keys that all fit a dictionary, which is far larger to read.
+        f"parquet.enable.dictionary#{key}": False,
         f"parquet.bloom.filter.enabled#{key}": True,
         f"parquet.bloom.filter.expected.ndv#{key}": group_rows,
     }
@@ -108,11 +109,11 @@ def _bucket_writers(tables: Tables, buckets: int | None) -> tuple[int, Mapping[s
 
 
 def _write_by_set(key: str, buckets: int, hot: skew.HotKeys, rows: DataFrame, path: str) -> None:
-    """An ordinary row goes to the task of its bucket, which thus gets one file. The others are dealt out in slices."""
+    """An ordinary row goes to the task of its bucket, which thus gets one file. Hot keys spread to the next tasks."""
     share = F.when(F.col(key).isNull(), layouts.UNKEYED).when(is_among(key, hot.keys() - {None}), layouts.CROWDED)
-    one_slice = F.xxhash64(key, F.pmod(_spread(), skew.slice_count(key, hot)))
-    task = F.when(share.isNull(), F.col(key)).otherwise(one_slice)
-    dealt = rows.withColumns({SHARE: share.otherwise(layouts.ORDINARY), "_task": task}).repartition(buckets, "_task")
+    task = F.pmod(F.hash(key), F.lit(buckets)) + F.pmod(_spread(), skew.slice_count(key, hot))
+    placed = rows.withColumns({SHARE: share.otherwise(layouts.ORDINARY), "_task": task % buckets})
+    dealt = placed.repartitionById(buckets, "_task")
     writer = dealt.drop("_task").write.partitionBy(SHARE).bucketBy(buckets, key).sortBy(key)
     with layouts.catalog_entry(rows.sparkSession) as table:
         writer.saveAsTable(table, "parquet", path=absolute(rows.sparkSession, path))

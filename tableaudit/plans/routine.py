@@ -77,9 +77,13 @@ def count_in_database(spark: SparkSession, database_file: str, *, as_of: datetim
     return record_run_in_database(spark, _database(database_file), as_of)
 
 
-def import_database(spark: SparkSession, database_file: str, store_dir: str) -> DataFrame:
-    """Copy the monitored tables from a SQL database into the store, and account for every row."""
-    return import_tables(spark, _database(database_file), store_dir)
+def import_database(spark: SparkSession, database_file: str, store_dir: str, layout: str | None = None) -> DataFrame:
+    """Copy the monitored tables from a SQL database into the store, and account for every row.
+
+    With ``layout``, the import is then arranged as by ``arrange_store``.
+    """
+    imported = import_tables(spark, _database(database_file), store_dir)
+    return arrange_store(spark, store_dir, layout, store_dir) if layout else imported
 
 
 def import_ledger(spark: SparkSession, database_file: str, store_dir: str) -> DataFrame:

@@ -58,7 +58,11 @@ def guarded(rows: DataFrame) -> DataFrame:
     files = [unquote(uri) for uri in rows.inputFiles()]
     if len(files) <= MAX_INSPECTED_FILES and set(parquet_schemas(spark, files)) <= {rows.schema.simpleString()}:
         return rows
-    # Filters and column pruning pass through this step, but aggregates do not.
+    return without_footers(rows)
+
+
+def without_footers(rows: DataFrame) -> DataFrame:
+    """``rows`` behind a step that filters and column pruning pass on their way to the scan, but no aggregate."""
     return rows.coalesce(MAX_TASKS)
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tableaudit.functions.epochs import month_column
 from tableaudit.operators.filters import in_period
@@ -202,22 +202,22 @@ def load_tables(
     layout = layouts.Layout.of(version.label) if version else None
     bundles = {} if version and not layout else standard_bundles(spec)
     in_version = {*spec.tables, *bundles.values(), layouts.archive_links(spec)} if version else ()
+    months = layouts.time_columns(spec) if layout and layout.name == layouts.BY_MONTH else {}
 
     def open_source(name: str) -> DataFrame:
         if name in locations or name not in in_version:
             return guarded(read_parquet(spark, declared[name], locations.get(name, f"{data_dir}/{name}.parquet")))
-        return read_parquet(spark, declared[name], f"{version.path}/{name}").drop(layouts.SHARE)
+        month = [StructField(month_column(months[name]), DateType())] if name in months else []
+        return read_parquet(spark, StructType([*declared[name], *month]), f"{version.path}/{name}").drop(layouts.SHARE)
 
     shared = {name: bundles[name] for name in bundles.keys() - locations}
-    tables = Tables(spark, cache_per_reader(spark, open_source), spec, shared)
-    return _arranged(tables, version, layout) if layout else tables
+    tables = Tables(spark, cache_per_reader(spark, open_source), spec, shared, months=months)
+    return _keyed_by_set(tables, version, layout) if layout and not months else tables
 
 
-def _arranged(tables: Tables, version: Version, layout: layouts.Layout) -> Tables:
-    """``tables``, knowing what their layout lets a job skip."""
+def _keyed_by_set(tables: Tables, version: Version, layout: layouts.Layout) -> Tables:
+    """``tables``, knowing their second link table and, if they are bucketed, their shares."""
     spark, spec = tables.spark, tables.spec
-    if layout.name == layouts.BY_MONTH:
-        return replace(tables, months=layouts.time_columns(spec))
     tables = replace(tables, archive_links=layouts.archive_links(spec))
     if layout.name != layouts.BY_SET:
         return tables

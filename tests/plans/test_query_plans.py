@@ -27,8 +27,9 @@ JOBS = named_jobs()
     ],
 )
 def test_period_bounds_reach_the_scan(spark, sample_dir, name, column, start, monkeypatch):
-    # Left unstored, the wanted ids of a lookup show in its plan how they were selected.
+    # Neither stored nor listed, the wanted ids of a lookup show in its plan how they were selected.
     monkeypatch.setattr(keys, "materialize", lambda rows, purpose: rows)
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
     assert f"GreaterThanOrEqual({column},{at(start)})" in plan_of(JOBS[name](spark, sample_dir))
 
 
