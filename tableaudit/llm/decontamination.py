@@ -73,7 +73,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSe
     Null and wordless texts match nothing. Ids are only carried along and may be null. A repeated document gets its
     rows again, and a repeated item counts once. Other columns are ignored, and an empty table gives no rows.
     """
-    return union_all(documents.select("doc_id", F.inline(matches)) for matches in _block_matches(benchmark, search))
+    found = []
+    for matches in _block_matches(benchmark, search):
+        # Storing what one block finds before the next is used keeps any job from carrying several blocks.
+        found[-1:] = [materialize(leaks, "leaks") for leaks in found[-1:]]
+        found.append(documents.select("doc_id", F.inline(matches)))
+    return union_all(found)
 
 
 def leaks_by_item(leaks: DataFrame, n_documents: int, alarm_share: float = ALARM_SHARE) -> DataFrame:
