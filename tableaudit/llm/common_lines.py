@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tableaudit.llm.columns import in_batches, total
-from tableaudit.llm.sizing import crowded_keys
+from tableaudit.llm.sizing import crowded_keys, rows_per_task
 from tableaudit.operators.skew import lookup_join, skew_join
 from tableaudit.sources.frames import union_all
 from tableaudit.sources.workspace import materialize
 
-BLOCK_KINDS = 1_000
+# A block has a task's even share of the kinds, held between these two sizes.
+MIN_BLOCK_KINDS, BLOCK_KINDS = 50, 1_000
 ROUND_GROWTH = 16
 CELL = ["probe", "holder_block", "seeker_block"]
 DOCUMENT = pa.struct([(name, pa.int64()) for name in ("doc_id", "digest", "chars")])
@@ -81,7 +82,8 @@ def _search_rounds(kinds: DataFrame) -> Iterator[DataFrame]:
     seekers = kinds.where(F.size("probes") > 0).drop("partners", "members")
     holdings = kinds.select("kind", F.explode(F.array_distinct("hash")).alias("probe"))
     asked = holdings.unionByName(seekers.select(F.explode("probes").alias("probe")), allowMissingColumns=True)
-    blocks = (F.ceil(F.count_if(role) / BLOCK_KINDS) for role in (F.col("kind").isNotNull(), F.col("kind").isNull()))
+    per_block = rows_per_task(kinds.sparkSession, kinds.count(), BLOCK_KINDS, MIN_BLOCK_KINDS)
+    blocks = (F.ceil(F.count_if(role) / per_block) for role in (F.col("kind").isNotNull(), F.col("kind").isNull()))
     grids = asked.groupBy("probe").agg(*blocks).toDF("probe", "holder_blocks", "seeker_blocks")
     grids = materialize(grids.where("seeker_blocks > 0"), "probe-grids")
     most_blocks = grids.agg(F.max("holder_blocks")).first()[0] or 0
