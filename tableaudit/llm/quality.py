@@ -17,6 +17,7 @@ from tableaudit.llm.columns import in_batches, readable
 from tableaudit.llm.sampling import hash_sample
 from tableaudit.llm.text_features import FEATURE_COUNT, text_features
 from tableaudit.sources.frames import spare_name
+from tableaudit.sources.workspace import materialize
 
 MAX_LABELS = 10_000
 OPPONENTS = 4
@@ -116,15 +117,16 @@ def score_documents(
     """Every row of ``documents`` with the ``quality_score`` of its whole text, cut at ``quantile_cut``.
 
     The column ``output`` replaces one of that name, and only ``text`` is read, so repeated rows score alike. Null and
-    blank texts score 0 and do not count towards the quantile. An empty table gives no rows.
+    blank texts score 0 and do not count towards the quantile. An empty table gives no rows. The cut needs all
+    strengths, so the rows are stored with theirs, and each text is weighed only once.
     """
-    strength = ranker.strength("text")
-    cut = quantile_cut(documents.select(strength), ranker, reject_share)
-    return documents.withColumn(output, quality_score(strength, cut))
+    rated = materialize(documents.withColumn(output, ranker.strength("text")), "rated-documents")
+    cut = quantile_cut(rated.select(output), ranker, reject_share)
+    return rated.withColumn(output, quality_score(F.col(output), cut))
 
 
 def drop_low_quality(documents: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
-    """The rows, unchanged, that reach ``PASS_SCORE`` in ``score_documents``. It scans twice and shuffles no text."""
+    """The rows, unchanged, that reach ``PASS_SCORE`` in ``score_documents``. No text is shuffled."""
     score = spare_name(documents, "score")
     return score_documents(documents, ranker, reject_share, score).where(F.col(score) >= PASS_SCORE).drop(score)
 

@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,8 +7,9 @@ from pyspark.sql import functions as F
 from tableaudit.llm import quality
 from tableaudit.llm.jobs import quality_ranker, quality_scores
 from tableaudit.llm.tables import read_table
+from tableaudit.llm.text_features import text_features
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support.comparing import keyed, plan_of, rows_of
+from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
 
 LABELS = "doc_id long, quality int"
 
@@ -77,3 +80,42 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted_but_not_learned(spar
     documents = read_table(spark, sample_dir, "documents")
     flipped = judged.withColumn("quality", F.expr("if(held_out, 1 - quality, quality)"))
     assert np.array_equal(quality_ranker(documents, flipped).weights, quality_ranker(documents, labels).weights)
+
+
+def test_each_text_is_weighed_once_and_repeated_rows_score_alike(spark, corpus, ranker, monkeypatch):
+    weighed = spark.sparkContext.accumulator(0)
+
+    def counted_features(text):
+        weighed.add(1)
+        return text_features(text)
+
+    monkeypatch.setattr(quality, "text_features", counted_features)
+    scored = rows_of(quality.score_documents(corpus.union(corpus), ranker), "doc_id", "score")
+    assert (len(scored), set(scored.values()), weighed.value) == (200, {2}, 400)
+
+
+def test_the_jobs_weights_minimize_the_pairwise_loss_and_its_cut_is_the_best_of_all(spark, sample_dir):
+    features = {row[0]: text_features(row[1]) for row in sql_rows(sample_dir, "SELECT doc_id, text FROM documents")}
+    labels = read_table(spark, sample_dir, "labels")
+    taught = labels.where(F.col("doc_id").isin([doc_id for doc_id in features if crc32(b"%d" % doc_id) % 4 != 2]))
+    pairs = set(rows_of(quality.label_preferences(taught)))
+    weights = quality_ranker(read_table(spark, sample_dir, "documents"), labels).weights
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+
+    def loss(trial):
+        return np.logaddexp(0, -differences @ trial).mean() + quality.RIDGE / 2 * trial @ trial
+
+    steps = np.random.default_rng(0).normal(0, 1e-3, (50, len(weights)))
+    assert all(loss(weights) < min(loss(weights + step), loss(weights - step)) for step in steps)
+
+    strengths = {doc_id: values @ weights for doc_id, values in features.items()}
+    scores = keyed(quality_scores(spark, sample_dir), "doc_id", "score")
+    middling = min(scores, key=lambda doc_id: abs(scores[doc_id] - 0.5))
+    cut = strengths[middling] - np.log(scores[middling] / (1 - scores[middling]) / (0.7 / 0.3))
+    assert scores == pytest.approx({i: 1 / (1 + np.exp(cut - value) * 0.3 / 0.7) for i, value in strengths.items()})
+
+    def errors(at):
+        winners, losers = map(set, zip(*pairs, strict=True))
+        return sum(strengths[i] < at for i in winners) + sum(strengths[i] >= at for i in losers)
+
+    assert errors(cut) == min(map(errors, strengths.values()))
