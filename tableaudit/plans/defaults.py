@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from tableaudit.periods import Period
 
 AUDIT_TIME = datetime(2019, 8, 31, 23, tzinfo=UTC)
+AUDIT_MONTH = Period.month(AUDIT_TIME.date())
 HISTORY = Period(date(2017, 5, 1), date(2019, 8, 31))
 SEED = 42
 SAMPLE_DAY = date(2019, 7, 16)

@@ -16,8 +16,8 @@ from tableaudit.operators.sampling import draw_until
 from tableaudit.operators.skew import hot_keys_of_each
 from tableaudit.periods import Period
 from tableaudit.plans.audits.counting import Census, preview_run
-from tableaudit.plans.audits.scope import Scope, set_outcomes
-from tableaudit.plans.defaults import AUDIT_TIME, SAMPLE_DAY, SAMPLE_SET_ID, SEED
+from tableaudit.plans.audits.scope import Scope, judge_chosen_sets, set_outcomes
+from tableaudit.plans.defaults import AUDIT_MONTH, AUDIT_TIME, SAMPLE_DAY, SAMPLE_SET_ID, SEED
 from tableaudit.sources.frames import literal_frame, union_all
 from tableaudit.sources.schemas import FLAG, LONG, SETS, TEXT, table_schema
 from tableaudit.sources.stores import publish
@@ -59,6 +59,23 @@ def recent_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_outcomes(tables, Scope(census.recent_windows(inserted)))
 
 
+def period_integrity_check(
+    spark: SparkSession, data_dir: str, period: Period = AUDIT_MONTH, zone_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Test the payload and links of the sets first seen in a period, in all zones or in those of ``zone_ids``.
+
+    It needs neither the ledger nor dense ids, so it covers what the daily audit misses: sets that a gap in the ids
+    pushed out of its window, and days on which it had to skip its test.
+    """
+    tables = load_tables(spark, data_dir)
+
+    def test(side: Side) -> DataFrame:
+        sets = with_keys(tables.during(side.sets, "first_seen", period), "zone_id", zone_ids)
+        return judge_chosen_sets(tables, side, sets.select("id", "zone_id", "rr_type"))
+
+    return tables.per_side(test)
+
+
 def sampled_integrity_check(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Spot-check each set table: draw recent sets until one is not merely unsigned, and list the draws.
 

@@ -11,6 +11,7 @@ from tableaudit.periods import local_date
 from tableaudit.plans.audits.daily import AuditOptions, run_daily_audit, run_daily_audit_in_database
 from tableaudit.plans.audits.monthly import run_monthly_audit_in_database
 from tableaudit.plans.audits.records import AuditRecords
+from tableaudit.plans.integrity.follow_up import fault_states
 from tableaudit.plans.layouts.arranging import arrange
 from tableaudit.plans.transfers.copies import publish_if_faithful
 from tableaudit.plans.transfers.database_import import describe_tables, import_tables
@@ -47,6 +48,15 @@ def audit(
     return run_daily_audit(tables, AuditRecords(spark, store_dir), as_of, options).findings
 
 
+def recheck_broken_sets(spark: SparkSession, store_dir: str, database_file: str | None = None) -> DataFrame:
+    """Test every set that an audit has found broken again, and say if its fault is OPEN, REPAIRED or GONE.
+
+    The audits' records are read from ``store_dir``, and so are the tables unless ``database_file`` is given.
+    """
+    tables = _database(database_file).tables(spark) if database_file else load_tables(spark, store_dir)
+    return fault_states(tables, AuditRecords(spark, store_dir).current_broken_sets())
+
+
 def audit_database(
     spark: SparkSession,
     database_file: str,

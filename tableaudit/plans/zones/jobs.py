@@ -1,17 +1,23 @@
 """Named jobs on single zones and the zone hierarchy."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators import health, zones
 from tableaudit.operators.filters import decode_epochs
-from tableaudit.operators.integrity import classify_sets
+from tableaudit.operators.integrity import MISSING_PAYLOAD, classify_sets
 from tableaudit.operators.volume import TOLERANCE, check_zone_volumes, months_needed
 from tableaudit.periods import Period, local_date
-from tableaudit.plans.defaults import AUDIT_TIME, HISTORY
+from tableaudit.plans.defaults import AUDIT_MONTH, AUDIT_TIME, HISTORY
+from tableaudit.plans.integrity.jobs import period_integrity_check
+from tableaudit.plans.transfers.database_import import describe_tables
+from tableaudit.plans.transfers.extracts import extract_zones
 from tableaudit.sources.tables import load_tables
+from tableaudit.sources.workspace import fresh_folder
 
 
 def zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +70,22 @@ def zone_subtree_counts(spark: SparkSession, data_dir: str, as_of: datetime = AU
     """Roll live and active sets up the zone hierarchy, so that a whole branch going stale shows at its top."""
     tables = load_tables(spark, data_dir)
     return health.subtree_counts(tables.zones, tables.live, as_of)
+
+
+def zone_extract(
+    spark: SparkSession,
+    data_dir: str,
+    zone_ids: Sequence[int] | None = None,
+    period: Period = AUDIT_MONTH,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Copy all rows of some zones to ``out_dir``, a small data folder in which to study them, and describe its tables.
+
+    Without ``zone_ids``, it takes the zones in which a set first seen in ``period`` lacks its payload.
+    """
+    wanted = zone_ids
+    if wanted is None:
+        tested = period_integrity_check(spark, data_dir, period)
+        wanted = tested.where(F.col("outcome") == MISSING_PAYLOAD).select("zone_id")
+    out_dir = out_dir or fresh_folder(spark, "zone-extract")
+    return describe_tables(extract_zones(load_tables(spark, data_dir), wanted, out_dir))
