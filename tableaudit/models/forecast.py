@@ -14,16 +14,22 @@ from tableaudit.spec import Side
 
 # A day is far off when it misses by more than this many training errors, plus half a set.
 ALARM_ERRORS = 3
+TRAINING_MONTHS = 3
 
 
-def forecast_intake(sets: DataFrame, side: Side, target: Period, training_months: int = 3) -> DataFrame:
+def forecast_span(target: Period, training_months: int = TRAINING_MONTHS) -> Period:
+    """The days whose new sets a forecast of ``target`` looks at."""
+    return Period(month_start(target.first_day, -training_months), target.last_day, target.time_zone)
+
+
+def forecast_intake(sets: DataFrame, side: Side, target: Period, training_months: int = TRAINING_MONTHS) -> DataFrame:
     """Per route and day of ``target``: the new sets, the forecast, and WARN where the two lie far apart.
 
     Each route is fitted by least squares on the months before ``target``, with one level per weekday and a
     common linear trend. Taking out the weekday means leaves a one-variable regression, so the exact fit
     needs only window sums over a route's hundred or so days.
     """
-    span = Period(month_start(target.first_day, -training_months), target.last_day, target.time_zone)
+    span = forecast_span(target, training_months)
     routed = route_by_type(in_period(sets, "first_seen", span), side)
     by_day = routed.groupBy("route", day_of("first_seen", span.time_zone).alias("day"))
     counts = by_day.agg(F.count("*").alias("actual"))

@@ -6,15 +6,30 @@ the rows are read. A bucket is equal on both sides if its count and its sums are
 scan of each side.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableaudit.sources.frames import tagged, union_all
 from tableaudit.sources.workspace import materialize
 
 BUCKETS = 4_096
+# A whole table's hashes are summed in parts of this many bits, which cannot overflow below 2**47 rows.
+DIGEST_PART_BITS = 16
+
+
+def table_digests(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, ...]]:
+    """For each of a few tables that has rows, their number and then sums of their hashes, from one scan.
+
+    Tables with the same rows have the same digest, in whatever order their rows and columns lie.
+    """
+    hashes = (tagged(rows.select(_row_hash(sorted(rows.columns)).alias("hash")), name) for name, rows in tables.items())
+    shifted = (F.shiftright("hash", shift) for shift in range(0, 64, DIGEST_PART_BITS))
+    sums = (F.sum(part.bitwiseAND(2**DIGEST_PART_BITS - 1)) for part in shifted)
+    return {row[0]: row[1:] for row in union_all(hashes).groupBy("table_name").agg(F.count("*"), *sums).collect()}
 
 
 def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name") -> DataFrame:
@@ -25,8 +40,7 @@ def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name")
     """
     values, side = source.columns, F.col("_side")
     signed = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
-    # Spark's hash passes over nulls, so without the flags a value could move to a null neighbour unseen.
-    hashed = signed.withColumn("_hash", F.xxhash64(*values, *(F.col(name).isNull() for name in values)))
+    hashed = signed.withColumn("_hash", _row_hash(values))
     rows = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
     # The halves of a hash are summed apart. A sum that overflows even so leaves its bucket in doubt.
     amounts = (F.lit(1), F.shiftrightunsigned("_hash", 32), F.col("_hash").bitwiseAND(2**32 - 1))
@@ -44,3 +58,8 @@ def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name")
     )
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "copy_rows", "n_missing", "n_extra"))
     return buckets.unionByName(unpaired, allowMissingColumns=True).groupBy(by).agg(*totals)
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    # Spark's hash passes over nulls, so without the flags a value could move to a null neighbour unseen.
+    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))

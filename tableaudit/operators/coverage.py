@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of, month_of
+from tableaudit.functions.epochs import UTC_ZONE, day_of, month_of
 from tableaudit.functions.status import PASS, WARN
 from tableaudit.operators.activity import fill_calendar
 from tableaudit.operators.filters import in_period
@@ -90,10 +90,10 @@ def sighting_gaps(links: DataFrame) -> DataFrame:
     return steps.select("set_id", "seen", (F.col("seen") - F.col("before")).alias("gap")).where(F.col("gap") > 0)
 
 
-def gap_quantiles(gaps: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def gap_quantiles(gaps: DataFrame, percents: Sequence[int] = (50, 90, 99), time_zone: str = UTC_ZONE) -> DataFrame:
     """Per month in which gaps ended: their exact number and maximum, and estimates of their percentiles."""
     estimates = F.percentile_approx("gap", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return gaps.groupBy(month_of("seen").alias("month")).agg(
+    return gaps.groupBy(month_of("seen", time_zone).alias("month")).agg(
         F.count("*").alias("n_gaps"),
         F.max("gap").alias("max_gap"),
         *(estimates[place].alias(f"p{percent}") for place, percent in enumerate(percents)),

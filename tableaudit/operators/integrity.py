@@ -7,7 +7,7 @@ before any join, so a set with very many rows costs no more to judge than a set
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of
+from tableaudit.functions.epochs import UTC_ZONE, day_of
 from tableaudit.functions.scalars import mapped
 from tableaudit.operators.skew import hot_keys, skew_join
 from tableaudit.sources.frames import union_all
@@ -74,9 +74,9 @@ def broken_sets(outcomes: DataFrame) -> DataFrame:
 
 def orphan_rows(sets: DataFrame, children: DataFrame) -> DataFrame:
     """Per child table and ``set_id`` without a set, null included, the rows and their lowest id."""
-    groups = children.groupBy("table_name", "set_id").agg(
-        F.count("*").alias("n_rows"), F.min("id").alias("min_id")
-    )
+    # As in ``classify_sets``, the new name keeps the bucketing of stacked tables.
+    by_owner = children.withColumnRenamed("set_id", "owner").groupBy("table_name", "owner")
+    groups = by_owner.agg(F.count("*"), F.min("id")).toDF("table_name", "set_id", "n_rows", "min_id")
     return groups.join(sets.select(F.col("id").alias("set_id")), "set_id", "left_anti")
 
 
@@ -202,11 +202,11 @@ def outdated_sets(live: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def missing_rate_by_day(marked: DataFrame, baseline_days: int = 30) -> DataFrame:
+def missing_rate_by_day(marked: DataFrame, baseline_days: int = 30, time_zone: str = UTC_ZONE) -> DataFrame:
     """Per day of first sighting, the share of sets marked ``missing``, and that of the days before it."""
     days = (
         marked.where(F.col("first_seen").isNotNull())
-        .groupBy(day_of("first_seen").alias("day"))
+        .groupBy(day_of("first_seen", time_zone).alias("day"))
         .agg(F.count("*").alias("n_sets"), F.count_if("missing").alias("n_missing"))
     )
     # Each day's figures are handed on to the days whose baseline it is part of.

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import month_of
+from tableaudit.functions.epochs import UTC_ZONE, month_of
 from tableaudit.operators.skew import lookup_join
 from tableaudit.periods import epoch_seconds
 from tableaudit.sources.workspace import materialize
@@ -54,10 +54,10 @@ def repeated_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def surplus_sightings(links: DataFrame) -> DataFrame:
+def surplus_sightings(links: DataFrame, time_zone: str = UTC_ZONE) -> DataFrame:
     """Per month, the link rows that name a set, and how many of them only repeat another's set and second."""
     sightings = links.dropna(subset=["set_id", "seen"]).groupBy("set_id", "seen").count()
     n_rows, n_surplus = F.sum("count"), F.sum(F.col("count") - 1)
-    return sightings.groupBy(month_of("seen").alias("month")).agg(
+    return sightings.groupBy(month_of("seen", time_zone).alias("month")).agg(
         n_rows.alias("n_rows"), n_surplus.alias("n_surplus"), (n_surplus / n_rows).alias("surplus_share")
     )

@@ -19,10 +19,12 @@ def count_by_key(sets: DataFrame, by: str = "zone_id") -> DataFrame:
     return sets.groupBy(by).agg(F.count("*").alias("n_sets"))
 
 
-def period_count_by_key(sets: DataFrame, period: Period | None = None, by: str = "zone_id") -> DataFrame:
-    """``n_sets`` and the ``earliest`` first sighting per month and key, within ``period`` if one is given."""
+def period_count_by_key(
+    sets: DataFrame, period: Period | None = None, by: str = "zone_id", time_zone: str = UTC_ZONE
+) -> DataFrame:
+    """``n_sets`` and the ``earliest`` first sighting per key and month: of ``period``, or else all of ``time_zone``."""
     dated = in_period(sets, "first_seen", period) if period else sets.where(F.col("first_seen").isNotNull())
-    groups = dated.groupBy(month_of("first_seen", period.time_zone if period else UTC_ZONE).alias("month"), by)
+    groups = dated.groupBy(month_of("first_seen", period.time_zone if period else time_zone).alias("month"), by)
     return groups.agg(F.count("*").alias("n_sets"), F.min("first_seen").alias("earliest"))
 
 
@@ -63,13 +65,14 @@ def merge_counts(stored: DataFrame, new_sets: DataFrame, by: str = "zone_id") ->
     )
 
 
-def top_zones(sets: DataFrame, k: int = 10) -> DataFrame:
+def top_zones(sets: DataFrame, k: int = 10, time_zone: str = UTC_ZONE) -> DataFrame:
     """The ``k`` zones with the most new sets in each month, with their share and their count a month earlier.
 
     Spark trims each month to its top ``k`` before the shuffle, so no task receives a whole month.
     """
+    counts = period_count_by_key(sets, time_zone=time_zone)
     # The join below would add the test of the month to one branch only, and the two could not share a scan.
-    counts = period_count_by_key(sets).where(F.col("zone_id").isNotNull() & F.col("month").isNotNull())
+    counts = counts.where(F.col("zone_id").isNotNull() & F.col("month").isNotNull())
     over_months = Window.partitionBy("zone_id").orderBy("month")
     follows_directly = F.lag("month").over(over_months) == F.add_months("month", -1)
     previous_sets = F.when(follows_directly, F.lag("n_sets").over(over_months)).otherwise(0)
@@ -84,7 +87,7 @@ def top_zones(sets: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def calibrate_band(sets: DataFrame, deviations: int = 3) -> DataFrame:
+def calibrate_band(sets: DataFrame, deviations: int = 3, time_zone: str = UTC_ZONE) -> DataFrame:
     """Each month's typical new sets per zone, found by dropping outlying zones until none is left to drop.
 
     Spark reduces a month to the number of zones with each count. Counts that sum to N take at most
@@ -106,7 +109,7 @@ def calibrate_band(sets: DataFrame, deviations: int = 3) -> DataFrame:
         month = histogram["month"].iloc[0]
         return pd.DataFrame([(month, n_zones, n_kept, n_rounds, mean, deviation, sets_per_zone.max())])
 
-    counts = period_count_by_key(sets.where(F.col("zone_id").isNotNull()))
+    counts = period_count_by_key(sets.where(F.col("zone_id").isNotNull()), time_zone=time_zone)
     histograms = counts.groupBy("month", "n_sets").agg(F.count("*").alias("n_zones"))
     return histograms.groupBy("month").applyInPandas(
         clip, "month date, n_zones long, n_kept long, n_rounds int, mean_sets double, sd_sets double, max_kept long"

@@ -26,7 +26,7 @@ def days_before(moment: datetime, days: int) -> int:
 
 def local_date(moment: datetime, time_zone: str) -> date:
     """The day that holds ``moment`` in a zone such as ``America/New_York``."""
-    return datetime.fromtimestamp(epoch_seconds(moment), _zone(time_zone)).date()
+    return datetime.fromtimestamp(epoch_seconds(moment), named_zone(time_zone)).date()
 
 
 def utc_date(moment: datetime) -> date:
@@ -40,7 +40,8 @@ def month_start(day: date, offset: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
-def _zone(name: str) -> ZoneInfo:
+def named_zone(name: str) -> ZoneInfo:
+    """The time zone of that name. An unknown one is refused."""
     try:
         return ZoneInfo(name)
     except ZoneInfoNotFoundError:
@@ -56,7 +57,7 @@ class Period:
     time_zone: str = UTC_ZONE
 
     def __post_init__(self) -> None:
-        _zone(self.time_zone)
+        named_zone(self.time_zone)
         if self.last_day < self.first_day:
             raise ValueError(f"the period ends on {self.last_day}, before it starts on {self.first_day}")
 
@@ -123,7 +124,7 @@ class Period:
         return self.whole_months().days(spark).where(F.dayofmonth("day") == 1).toDF("month")
 
     def _start_of(self, day: date) -> int:
-        return epoch_seconds(datetime.combine(day, time.min, _zone(self.time_zone)))
+        return epoch_seconds(datetime.combine(day, time.min, named_zone(self.time_zone)))
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,7 @@ class MonthOfYear:
     time_zone: str = UTC_ZONE
 
     def __post_init__(self) -> None:
-        _zone(self.time_zone)
+        named_zone(self.time_zone)
         if not 1 <= self.month <= 12:
             raise ValueError(f"there is no month {self.month}")
 

@@ -10,7 +10,7 @@ from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators import activity, filters
 from tableaudit.operators.coverage import crawl_output
 from tableaudit.operators.distributions import lifetime_percentiles
-from tableaudit.periods import Period
+from tableaudit.periods import MonthOfYear, Period
 from tableaudit.plans.defaults import AUDIT_TIME, HISTORY
 from tableaudit.sources.frames import union_all
 from tableaudit.sources.tables import load_tables
@@ -99,7 +99,8 @@ def archive_change_check(spark: SparkSession, data_dir: str, period: Period = HI
 
 def link_population_check(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Check, month by month, that archive ids are being filled into link rows."""
-    return activity.link_population_by_month(load_tables(spark, data_dir).links, period)
+    months = dict.fromkeys(MonthOfYear(month.first_day.month, period.time_zone) for month in period.each_month())
+    return activity.link_population_by_month(load_tables(spark, data_dir).around(*months).links, period)
 
 
 def daily_observed_sets(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:

@@ -115,7 +115,7 @@ def monthly_audit_backtest(
     spark: SparkSession, data_dir: str, period: Period = HISTORY, tolerance: int = TOLERANCE
 ) -> DataFrame:
     """Show what the monthly audit says for every audit date of a period, to judge how far it can be trusted."""
-    tables = load_tables(spark, data_dir)
+    tables = load_tables(spark, data_dir).around(months_needed(period))
     judged = judge_volumes(tables.live, tables.ledger, period, tolerance)
     return judged.select("audit_date", "avg_rows", "avg_zones", "zones_now", "expected", "actual", "status")
 
@@ -127,7 +127,7 @@ def calendar_volume_check(
 
     It looks back by calendar months, counts the sets that have since been archived, and truncates once.
     """
-    tables = load_tables(spark, data_dir)
+    tables = load_tables(spark, data_dir).around(months_needed(period.whole_months()))
     baseline = baseline_volume(tables.sets, monthly_gauge(tables.ledger), period.whole_months(), calendar=True)
     months = baseline.where(F.dayofmonth("audit_date") == 1).withColumnRenamed("audit_date", "month")
     judged = check_volume(proportional_volume(months), tolerance)

@@ -6,21 +6,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.models import clusters, expiry
 from tableaudit.models.causes import explain_failures
-from tableaudit.models.forecast import forecast_intake
+from tableaudit.models.forecast import forecast_intake, forecast_span
 from tableaudit.operators import coverage
 from tableaudit.operators.checks import LINK_INTEGRITY, PAYLOAD_INTEGRITY
 from tableaudit.operators.distributions import heavy_keys
 from tableaudit.operators.filters import in_period
 from tableaudit.operators.integrity import mark_linked, mark_missing_payload, route_by_type
 from tableaudit.operators.sampling import stratified_sample
-from tableaudit.periods import Period, utc_date
+from tableaudit.periods import Period, local_date
 from tableaudit.plans.defaults import AUDIT_TIME, HISTORY, SEED
 from tableaudit.plans.integrity.jobs import sets_marked_missing
 from tableaudit.sources.frames import tagged, union_all
 from tableaudit.sources.stores import publish
-from tableaudit.sources.tables import load_tables
+from tableaudit.sources.tables import Tables, load_tables
 from tableaudit.sources.workspace import fresh_folder, materialize
 from tableaudit.spec import Side
 
@@ -33,9 +34,9 @@ def approx_polled_zones(spark: SparkSession, data_dir: str, period: Period = HIS
     return coverage.polled_zones(union_all(map(tables.open, tables.by_source(tables.spec.stats))), period)
 
 
-def approx_sighting_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sighting_gap_quantiles(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Estimate, month by month, how long sets go between two sightings, as a measure of freshness."""
-    return coverage.gap_quantiles(coverage.sighting_gaps(load_tables(spark, data_dir).links))
+    return coverage.gap_quantiles(coverage.sighting_gaps(load_tables(spark, data_dir).links), time_zone=time_zone)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -74,10 +75,13 @@ def sampled_failure_rate(
     )
 
 
-def daily_intake_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+def daily_intake_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME, time_zone: str = UTC_ZONE
+) -> DataFrame:
     """Forecast the audit month's new sets day by day from the three months before, and flag days far off."""
-    tables = load_tables(spark, data_dir)
-    return forecast_intake(tables.sets, tables.spec.live, Period.month(utc_date(as_of)))
+    month = Period.month(local_date(as_of, time_zone), time_zone)
+    tables = load_tables(spark, data_dir).around(forecast_span(month))
+    return forecast_intake(tables.sets, tables.spec.live, month)
 
 
 def early_expiry_model(
@@ -118,8 +122,12 @@ def zone_behaviour_clusters(
 
 def integrity_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the combinations of side, record type, zone and time that account for missing payloads and links."""
+
+    def mark_archived(share: Tables) -> DataFrame:
+        return mark_linked(share.stacked([share.spec.archive.sets]), share.links_of(share.spec.archive))
+
     tables = load_tables(spark, data_dir)
-    archived = mark_linked(tables.stacked([tables.spec.archive.sets]), tables.links)
+    archived = tables.per_share(mark_archived)
     tested = {
         PAYLOAD_INTEGRITY: sets_marked_missing(tables).withColumnRenamed("missing", "failed"),
         LINK_INTEGRITY: archived.withColumn("failed", ~F.col("linked")).drop("linked"),

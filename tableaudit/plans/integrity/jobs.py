@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.functions.status import SKIPPED
 from tableaudit.operators import backfill, imports, integrity, joins
 from tableaudit.operators.checks import integrity_findings, integrity_gate
@@ -90,14 +91,20 @@ def sampled_integrity_check(spark: SparkSession, data_dir: str, seed: int = SEED
 
 def sets_marked_missing(tables: Tables) -> DataFrame:
     """The routed sets of both sides, each with whether its payload is ``missing``."""
-    return tables.per_side(
-        lambda side: integrity.mark_missing_payload(tables[side.sets], tables.stacked(side.payloads), side)
-    )
 
+    def mark(share: Tables) -> DataFrame:
+        return share.per_side(
+            lambda side: integrity.mark_missing_payload(share[side.sets], share.stacked(side.payloads), side)
+        )
+
+    return tables.per_share(mark)
 
-def integrity_trend(spark: SparkSession, data_dir: str, baseline_days: int = 30) -> DataFrame:
+
+def integrity_trend(
+    spark: SparkSession, data_dir: str, baseline_days: int = 30, time_zone: str = UTC_ZONE
+) -> DataFrame:
     """Track the share of sets without payload by day of first sighting, to date integrity failures."""
-    return integrity.missing_rate_by_day(sets_marked_missing(load_tables(spark, data_dir)), baseline_days)
+    return integrity.missing_rate_by_day(sets_marked_missing(load_tables(spark, data_dir)), baseline_days, time_zone)
 
 
 def unlinked_archived_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +115,24 @@ def unlinked_archived_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records and signatures whose set does not exist on their own side."""
-    tables = load_tables(spark, data_dir)
-    return union_all(
-        integrity.orphan_rows(tables[side.sets], tables.stacked(side.children)) for side in tables.spec.sides
-    ).select("table_name", "set_id", "n_rows", "min_id")
+
+    def find(share: Tables) -> DataFrame:
+        return union_all(
+            integrity.orphan_rows(share[side.sets], share.stacked(side.children)) for side in share.spec.sides
+        )
+
+    orphans = load_tables(spark, data_dir).per_share(find, with_unkeyed=True)
+    return orphans.select("table_name", "set_id", "n_rows", "min_id")
 
 
 def type_route_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each record type's payload table, its sets, and how many of their records sit in a wrong table."""
-    tables = load_tables(spark, data_dir)
-    return tables.per_side(
-        lambda side: integrity.route_census(tables[side.sets], tables.stacked(side.payloads), side)
-    )
+
+    def count(share: Tables) -> DataFrame:
+        return share.per_side(lambda side: integrity.route_census(share[side.sets], share.stacked(side.payloads), side))
+
+    by_type = load_tables(spark, data_dir).per_share(count).groupBy("table_name", "rr_type", "routed_table")
+    return by_type.agg(*(F.sum(name).alias(name) for name in ("n_sets", "n_routed_rows", "n_misplaced_rows")))
 
 
 def archive_move_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +143,7 @@ def archive_move_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the live sets whose ``last_seen`` was not moved on by a later sighting, so that they look stale."""
-    tables = load_tables(spark, data_dir)
-    return integrity.outdated_sets(tables.live, tables.links)
+    return load_tables(spark, data_dir).per_share(lambda share: integrity.outdated_sets(share.live, share.links))
 
 
 def link_tangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Writing a copy of a store in one of the ``sources.layouts``.
 
-Each source is read and shuffled once. A copy is a new version of its folder, so it replaces the one before only when
-it is whole, and a rerun leaves no row twice.
+Each source is shuffled once. A copy is a new version of its folder, so it replaces the one before only when it is
+whole and has been found to hold its source's rows, and a rerun leaves no row twice.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from math import ceil
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tableaudit.concurrency import side_by_side
 from tableaudit.functions.epochs import month_column, month_of
 from tableaudit.operators import skew
+from tableaudit.operators.comparison import table_digests
 from tableaudit.operators.keys import is_among
 from tableaudit.sources import layouts
+from tableaudit.sources.errors import IncompleteCopyError
 from tableaudit.sources.filesystem import absolute
 from tableaudit.sources.layouts import BY_ID, BY_MONTH, BY_SET, SHARE, Layout
 from tableaudit.sources.tables import Tables, load_tables
@@ -45,6 +47,9 @@ def arrange(
         with_other_tables: Also copy the monitored tables that the layout does not arrange, so that any job can run.
         buckets: For ``by-set``; by default enough for the link table and for all cores.
         group_rows: For ``by-id``, the rows in a Parquet row group.
+
+    Raises:
+        IncompleteCopyError: The copy, as read back, has other rows than its source. Readers keep the one they had.
     """
     spec = tables.spec
     if layout == BY_MONTH:
@@ -62,7 +67,17 @@ def arrange(
     label = Layout(layout, buckets if layout == BY_SET else None).label
     with VersionedFolder(tables.spark, out_dir).publishing(label) as version:
         side_by_side(tables.spark, lambda name: writers[name](_rows(tables, name), f"{version.path}/{name}"), writers)
-    return load_tables(tables.spark, out_dir, spec)
+        copy = load_tables(tables.spark, out_dir, spec, version=version)
+        _refuse_differences(tables, copy, writers)
+    return copy
+
+
+def _refuse_differences(tables: Tables, copy: Tables, sources: Collection[str]) -> None:
+    """The source is scanned again: figures observed on the way into a shuffle would count a rerun task twice."""
+    given = table_digests({source: _rows(tables, source) for source in sources})
+    stored = table_digests({source: copy[source] for source in sources})
+    if differing := [source for source in sources if given.get(source) != stored.get(source)]:
+        raise IncompleteCopyError(f"the arranged copy differs from its source in {', '.join(differing)}")
 
 
 def _rows(tables: Tables, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.sources.schemas import LEDGER
 from tableaudit.sources.stores import read_parquet
 from tableaudit.sources.tables import stream_tables
@@ -26,9 +27,9 @@ def watch_table_counts(spark: SparkSession, inbox: str, out_dir: str) -> Monitor
     return counters.table_counters(stream_tables(spark, inbox), out_dir)
 
 
-def watch_daily_links(spark: SparkSession, inbox: str, out_dir: str) -> Monitor:
+def watch_daily_links(spark: SparkSession, inbox: str, out_dir: str, time_zone: str = UTC_ZONE) -> Monitor:
     """Count sightings per day, late ones included, and show the days on which none has an archive id."""
-    return activity.daily_link_counts(stream_tables(spark, inbox).links, out_dir)
+    return activity.daily_link_counts(stream_tables(spark, inbox).links, out_dir, time_zone)
 
 
 def watch_zone_activity(spark: SparkSession, inbox: str, out_dir: str) -> Monitor:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators import quality
 from tableaudit.operators.profiles import profile_columns
 from tableaudit.operators.sequences import id_gaps, late_rows
@@ -45,9 +46,9 @@ def repeated_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_sets(load_tables(spark, data_dir).sets)
 
 
-def repeated_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_sightings(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Measure, month by month, how much of the link table's growth is sightings that were recorded again."""
-    return quality.surplus_sightings(load_tables(spark, data_dir).links)
+    return quality.surplus_sightings(load_tables(spark, data_dir).links, time_zone)
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from tableaudit.sources.tables import load_tables
 from tableaudit.sources.workspace import fresh_folder
 
 
-def zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_month_counts(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Count each zone's new live sets in each month, with the time of the earliest."""
-    return decode_epochs(zones.period_count_by_key(load_tables(spark, data_dir).live), ["earliest"])
+    counts = zones.period_count_by_key(load_tables(spark, data_dir).live, time_zone=time_zone)
+    return decode_epochs(counts, ["earliest"])
 
 
 def zone_average_band_check(
@@ -33,17 +34,18 @@ def zone_average_band_check(
     highest: float = zones.USUAL_BAND[1],
 ) -> DataFrame:
     """Check, month by month, that the average number of new live sets per zone lies in the usual band."""
-    return zones.check_avg_band(load_tables(spark, data_dir).live, period, (lowest, highest))
+    live = load_tables(spark, data_dir).around(period.whole_months()).live
+    return zones.check_avg_band(live, period, (lowest, highest))
 
 
-def zone_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_band_calibration(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Find each month's typical number of new sets per zone, without outliers, to recalibrate the usual band."""
-    return zones.calibrate_band(load_tables(spark, data_dir).live)
+    return zones.calibrate_band(load_tables(spark, data_dir).live, time_zone=time_zone)
 
 
-def top_zones_per_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_zones_per_month(spark: SparkSession, data_dir: str, k: int = 10, time_zone: str = UTC_ZONE) -> DataFrame:
     """Name each month's ``k`` zones with the most new sets, with their share and their count a month earlier."""
-    return zones.top_zones(load_tables(spark, data_dir).sets, k)
+    return zones.top_zones(load_tables(spark, data_dir).sets, k, time_zone)
 
 
 def zone_volume_check(
@@ -62,7 +64,8 @@ def zone_volume_check(
 def zone_health_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """Give each zone one line on the size, freshness, signing and integrity of its live sets."""
     tables = load_tables(spark, data_dir)
-    classified = classify_sets(tables.live, tables.stacked(tables.spec.live.children), tables.spec.live)
+    side = tables.spec.live
+    classified = tables.per_share(lambda share: classify_sets(share.live, share.stacked(side.children, "set_id"), side))
     return health.score_zones(tables.zones, classified, as_of)
 
 

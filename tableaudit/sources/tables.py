@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,6 +124,20 @@ class Tables:
         """The rows of a source whose time lies in ``span``, from only those months' folders if it is laid out so."""
         return in_period(self.open(source), column, span).drop(*map(month_column, self.months.values()))
 
+    def around(self, *spans: Span) -> "Tables":
+        """The store without the month folders that none of ``spans`` touches, for jobs that select such rows anyway.
+
+        The folders of the sets go by their first sighting. A store in another layout stays as it is.
+        """
+
+        def open_source(source: str) -> DataFrame:
+            if source not in self.months:
+                return self.open(source)
+            month = month_column(self.months[source])
+            return self.open(source).where(reduce(or_, (span.touches(month) for span in spans)))
+
+        return replace(self, open=open_source)
+
     def whole(self, source: str) -> DataFrame:
         """All rows of one of a data folder's sources, put together if its tables lie apart here."""
         members = [table for table, bundle in standard_bundles(self.spec).items() if bundle == source]
@@ -155,12 +170,13 @@ class Tables:
         """The rows of one of the ``shares``."""
         return replace(self, open=self.shares[name], shares={})
 
-    def per_share(self, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+    def per_share(self, build: Callable[["Tables"], DataFrame], with_unkeyed: bool = False) -> DataFrame:
         """What ``build``, which must treat each set by itself, gives for the store, worked out share by share.
 
-        If the rows without a set id are a share of their own, they are left out.
+        If the rows without a set id are a share of their own, they are left out unless ``with_unkeyed``.
         """
-        return union_all(map(build, [self.share(name) for name in self.shares if name != layouts.UNKEYED] or [self]))
+        shares = [self.share(name) for name in self.shares if with_unkeyed or name != layouts.UNKEYED]
+        return union_all(map(build, shares or [self]))
 
     def _source(self, name: str) -> DataFrame:
         return self.open(name).drop(month_column(self.months[name])) if name in self.months else self.open(name)
@@ -189,16 +205,18 @@ def load_tables(
     data_dir: str,
     spec: AuditSpec = DNS_STORE,
     locations: Mapping[str, str] | None = None,
+    version: Version | None = None,
 ) -> Tables:
     """The Parquet tables under ``data_dir``, each read with its declared schema when it is first asked for.
 
     The folder either holds ``<source>.parquet`` with the standard bundles, or has versions, of which the newest
     complete one counts. That of an import or a verified copy has one folder per monitored table, and that of an
-    arranged copy one of the ``layouts``. ``locations`` gives the paths of tables that lie elsewhere.
+    arranged copy one of the ``layouts``. ``locations`` gives the paths of tables that lie elsewhere, and
+    ``version`` names another version to read, which need not have been published.
     """
     locations = locations or {}
     declared = declared_schemas(spec)
-    version = latest_version(spark, data_dir)
+    version = version or latest_version(spark, data_dir)
     layout = layouts.Layout.of(version.label) if version else None
     bundles = {} if version and not layout else standard_bundles(spec)
     in_version = {*spec.tables, *bundles.values(), layouts.archive_links(spec)} if version else ()

@@ -5,24 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of, was_updated
+from tableaudit.functions.epochs import UTC_ZONE, day_of, was_updated
 from tableaudit.functions.names import first_field
 from tableaudit.functions.status import status_of
 from tableaudit.operators.intake import SUBMITTED
-from tableaudit.periods import SECONDS_PER_DAY, epoch_seconds
+from tableaudit.periods import SECONDS_PER_DAY, epoch_seconds, named_zone
 from tableaudit.sources.schemas import FLAG, LONG, TEXT, table_schema
 from tableaudit.sources.stores import KeyedTable, SnapshotTable
 from tableaudit.sources.text import read_lines, refuse_hidden_files, stream_paths
-from tableaudit.streaming.monitor import SMALL_STATE, Monitor, keep_totals, large_state
+from tableaudit.streaming.monitor import SMALL_STATE, Monitor, hold_option, keep_totals, large_state
 
 NAME_COUNTS = table_schema(name=TEXT, n_lines=LONG)
 SILENCES = table_schema(table_name=TEXT, silent_from=LONG, silent_until=LONG, silent_seconds=LONG, ongoing=FLAG)
 
 
-def daily_link_counts(links: DataFrame, path: str) -> Monitor:
-    """Count link rows on the day they were seen, however late. A day without any archive id is a FAIL."""
+def daily_link_counts(links: DataFrame, path: str, time_zone: str = UTC_ZONE) -> Monitor:
+    """Count link rows on the day they were seen, however late. A day without any archive id is a FAIL.
+
+    The days are those of ``time_zone``. A restart in another zone would mix two kinds of days, and is refused.
+    """
+    hold_option(links.sparkSession, path, "time_zone", named_zone(time_zone).key, UTC_ZONE)
     n_linked = F.count("exp_set_id")
-    totals = links.groupBy(day_of("seen").alias("day")).agg(
+    totals = links.groupBy(day_of("seen", time_zone).alias("day")).agg(
         F.count("*").alias("n_rows"), n_linked.alias("n_linked"), status_of(n_linked == 0).alias("status")
     )
     return keep_totals(totals, path, ["day"], SMALL_STATE)

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tableaudit.session import session_settings
+from tableaudit.sources.filesystem import create_marker, exists, list_names
 from tableaudit.sources.stores import KeyedTable
 
+PROGRESS_FOLDER = "_progress"
 PARTITIONS = "spark.sql.shuffle.partitions"
 # For state of one row per table or day, fed by rows that are as few or that tasks have already reduced.
 SMALL_STATE = {PARTITIONS: "1"}
@@ -55,7 +58,7 @@ class Monitor:
         """Run a batch at an interval such as ``"1 minute"``; without one, stop once all input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_progress")
+            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/{PROGRESS_FOLDER}")
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has arrived, stop, and return the table."""
@@ -63,6 +66,19 @@ class Monitor:
         return self.read()
 
 
+def hold_option(spark: SparkSession, path: str, name: str, value: str, default: str) -> None:
+    """Record an option that gives the state of the monitor at ``path`` its meaning, and refuse to change it later.
+
+    A monitor that has run without such a record is taken to have used ``default``.
+    """
+    folder = f"{path}/_options/{name}"
+    recorded = [unquote(marker) for marker in list_names(spark, folder)]
+    if not recorded and not exists(spark, f"{path}/{PROGRESS_FOLDER}"):
+        create_marker(spark, f"{folder}/{quote(value, safe='')}")
+    elif value != (held := recorded[0] if recorded else default):
+        raise ValueError(f"the monitor in {path} has {name} {held}; give it a new folder to use {value}")
+
+
 def keep_totals(
     totals: DataFrame, path: str, keys: Sequence[str], settings: Mapping[str, str], keep_if: str | None = None
 ) -> Monitor:

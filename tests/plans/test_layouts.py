@@ -13,10 +13,12 @@ from tableaudit.operators import skew
 from tableaudit.periods import MonthOfYear
 from tableaudit.plans.catalog import named_jobs
 from tableaudit.plans.equivalent_sql import equivalent_sql
+from tableaudit.plans.layouts import arranging
 from tableaudit.plans.layouts.arranging import arrange
 from tableaudit.plans.routine import arrange_store
 from tableaudit.session import session_settings
 from tableaudit.sources import layouts
+from tableaudit.sources.errors import IncompleteCopyError
 from tableaudit.sources.layouts import BY_ID, BY_MONTH, BY_SET
 from tableaudit.sources.versions import latest_path
 from tests.support import comparing
@@ -27,6 +29,7 @@ JOBS = named_jobs()
 SIDES = (("live", "", "set_id"), ("archive", "exp_", "exp_set_id"))
 JOINS = ["payload_integrity_full", "unlinked_archived_sets", "set_payload_join", "signed_payload_join"]
 JOINS += ["archive_link_join"]
+PER_SET = ["orphan_child_rows", "type_route_census", "integrity_trend", "missed_updates", "zone_health_scorecard"]
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +122,22 @@ def test_a_rerun_replaces_the_copy_and_an_unknown_layout_is_refused(spark, store
         arrange_store(spark, store, "by-zone", str(tmp_path))
 
 
+def test_a_copy_that_lost_doubled_or_changed_a_row_is_not_published(spark, store, tmp_path, monkeypatch):
+    write, faults = arranging._write_by_month, {
+        "rrset": lambda rows: rows.offset(1),
+        "exp_rrset": lambda rows: rows.union(rows.limit(1)),
+        "stat_rows": lambda rows: rows.replace(8, 9, "reading"),
+    }
+
+    def write_badly(time, rows, path):
+        write(time, faults.get(Path(path).name, lambda same: same)(rows), path)
+
+    monkeypatch.setattr(arranging, "_write_by_month", write_badly)
+    with pytest.raises(IncompleteCopyError, match="in rrset, exp_rrset, stat_rows$"):
+        arrange(load_tables(spark, store), BY_MONTH, str(tmp_path), with_other_tables=False)
+    assert latest_path(spark, str(tmp_path)) is None
+
+
 def test_the_months_figures_come_from_footers_and_equal_those_of_the_rows(spark, sample_dir, arranged):
     copy = arranged(sample_dir, BY_MONTH)
     with comparing.recording_plans(type(spark.range(0))) as plans:
@@ -151,6 +170,25 @@ def test_a_span_reads_only_the_folders_of_its_months(spark, sample_dir, arranged
     assert rows_of(pruned) == rows_of(scanned) != {}
 
 
+@pytest.mark.parametrize(
+    ("name", "settings", "folders"),
+    [
+        ("zone_average_band_check", {"period": Period.parse("2019-07-09/2019-07-20@Asia/Tokyo")}, "/rrset/.*19-0[67]"),
+        ("link_population_check", {"period": Period.parse("2019-07-09/2019-08-20")}, "_rel/.*=....-0[78]"),
+        ("monthly_audit_backtest", {"period": Period.parse("2019-07-09/2019-07-20")}, "/rrset/.*=2019-0[4-7]"),
+        ("calendar_volume_check", {"period": Period.parse("2019-08-09/2019-08-20")}, "rrset/.*=2019-0[5-8]"),
+        ("daily_intake_forecast", {"time_zone": "America/New_York"}, "rrset/.*=2019-0[5-9]"),
+    ],
+)
+def test_a_report_on_some_months_reads_only_their_folders(spark, sample_dir, arranged, name, settings, folders):
+    copy = arranged(sample_dir, BY_MONTH)
+    pruned, scanned = (JOBS[name](spark, each, **settings).drop("predicted", "rmse") for each in (copy, sample_dir))
+    files = Path(latest_path(spark, copy)).glob("*/*/*.parquet")
+    n_read = sum(metrics["numFiles"] for step, metrics in run_steps(pruned) if re.match("FileScan.*_month#", step))
+    assert n_read == sum(bool(re.search(folders, str(path.parent))) for path in files)
+    assert rows_of(pruned) == rows_of(scanned) != {}
+
+
 def test_every_stored_row_is_accounted_for_without_regrouping_by_id(spark, data_dir):
     result = JOBS["set_keyed_store"](spark, data_dir)
     assert_rows(result, *accounted_rows(data_dir))
@@ -181,7 +219,16 @@ def test_joins_on_a_bucketed_copy_need_no_shuffle(spark, sample_dir, arranged, n
     assert_matches_sql(result, sample_dir, equivalent_sql(JOBS[name]))
 
 
-@pytest.mark.parametrize("name", [*JOINS, "full_integrity_findings"])
+@pytest.mark.parametrize("name", PER_SET)
+def test_reports_on_a_bucketed_copy_shuffle_no_row_for_each_set(spark, sample_dir, arranged, no_broadcasts, name):
+    result = JOBS[name](spark, arranged(sample_dir, BY_SET))
+    by_set = (metrics for step, metrics in run_steps(result) if re.search(r"^Exchange.*\b(id|set_id|owner)#", step))
+    # Only the counts of the rows without a set id, one for each child table and file, have no bucket.
+    assert sum(metrics["shuffleRecordsWritten"] for metrics in by_set) <= (20 if name == "orphan_child_rows" else 0)
+    assert_matches_sql(result, sample_dir, equivalent_sql(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", [*JOINS, *PER_SET, "full_integrity_findings"])
 def test_joins_lose_no_row_of_the_crowded_sets(spark, store, arranged, name):
     assert_matches_sql(JOBS[name](spark, arranged(store, BY_SET, crowding=20)), store, equivalent_sql(JOBS[name]))
 

@@ -97,6 +97,15 @@ def test_a_link_row_that_is_years_late_corrects_its_day(feed):
     }
 
 
+def test_days_are_counted_in_the_zone_that_the_monitor_was_started_in(spark, feed, tmp_path):
+    days = feed(partial(monitors.watch_daily_links, time_zone="America/New_York"))
+    days.step(rrset_exp_rel=[dict(id=1, seen=at("2019-03-10 05:00"))])
+    table = days.step(rrset_exp_rel=[dict(id=2, seen=at("2019-03-11 03:59")), dict(id=3, seen=at("2019-03-11 04:00"))])
+    assert {str(row.day): row.n_rows for row in table.collect()} == {"2019-03-10": 2, "2019-03-11": 1}
+    with pytest.raises(ValueError, match="has time_zone America/New_York"):
+        monitors.watch_daily_links(spark, str(days.inbox), str(tmp_path / "out"))
+
+
 def test_a_running_monitor_follows_deliveries_and_leaves_the_session_as_it_was(spark, feed):
     zones, settings_before = feed(monitors.watch_zone_activity), spark.conf.getAll
     monitor = zones.monitor()
