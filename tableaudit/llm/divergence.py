@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.scalars import quotient
 from tableaudit.llm.columns import readable, total
-from tableaudit.llm.postings import BLOCK_BYTES, term_frequencies
+from tableaudit.llm.postings import BLOCK_BYTES, SHARD_BYTES, term_frequencies
 from tableaudit.llm.sizing import rows_per_task, shuffle_tasks
 from tableaudit.operators.skew import lookup_join
 from tableaudit.sources.workspace import materialize
@@ -38,6 +38,7 @@ def source_divergence(
     smoothing: int = SMOOTHING,
     top_terms: int = TOP_TERMS,
     block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """For each ``lang`` and ``source``: rows of a ``part``, an ``item``, its ``value`` and its ``rank`` in the part.
 
@@ -49,7 +50,8 @@ def source_divergence(
 
     Null texts, languages and sources are read as empty. A group without terms still has its pairs, at distance 0 if V
     is 0. Texts of any length count whole, and repeated rows count each time. No other column is read or returned, and
-    an empty table gives no rows. ``block_bytes`` is a task's memory for postings, and never changes the result.
+    an empty table gives no rows. ``block_bytes`` and ``shard_bytes`` are a task's memory for postings while it
+    indexes and while it merges, and never change the result.
     """
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
@@ -57,7 +59,7 @@ def source_divergence(
     occurring = materialize(texts.groupBy("lang", "source").count(), "source-groups")
     n_documents = occurring.agg(F.sum("count")).first()[0] or 0
     shards = max(shuffle_tasks(documents.sparkSession), isqrt(n_documents // DOCUMENTS_PER_SQUARED_SHARD))
-    frequencies = materialize(term_frequencies(texts, min_documents, shards, block_bytes), "term-frequencies")
+    frequencies = term_frequencies(texts, min_documents, shards, block_bytes, shard_bytes)
     groups = materialize(_group_totals(occurring.drop("count"), frequencies), "group-totals")
 
     def share(count: Column, out_of: str) -> Column:

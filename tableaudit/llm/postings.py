@@ -3,6 +3,7 @@
 A task inverts its texts into a *block* of postings until that fills its memory allowance. It then spills the block
 into the shuffle as one compressed, term-sorted *run* for each hash shard, and starts afresh. The runs of a shard are
 merged with a heap. Terms are dealt to shards by their hash, so a large source or language is spread over all of them.
+A shard whose terms outgrow a task's memory is spilled once more, into finer shards, which a further pass merges.
 
 Blocks and runs are tables of *entries*: a ``key``, which is the term, a space and the language; the number of
 ``holders``, which are the documents with that term; and ``postings``, the ``count`` for each ``source``.
@@ -19,20 +20,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableaudit.llm.words import chunks, split_words, utf8
+from tableaudit.sources.frames import union_all
+from tableaudit.sources.workspace import materialize
 
 BLOCK_BYTES = 32 * 2**20
+SHARD_BYTES = 128 * 2**20
+# A shard that is too large is cut into this many, for as long as the hash has values to tell them apart.
+FAN_OUT, HASH_VALUES = 16, 2**32
 # Arriving runs are merged once they have this many entries, or as many as have been merged already.
 PENDING_ENTRIES = 500_000
-ENTRIES = "key string, holders long, postings array<struct<source: string, count: long>>"
+RUNS = "shard long, run binary"
+POSTINGS = pa.list_(pa.struct({"source": pa.string(), "count": pa.int64()}))
+MERGED = pa.schema(dict(key=pa.string(), holders=pa.int64(), postings=POSTINGS, shard=pa.int64(), run=pa.binary()))
 
 
-def term_frequencies(texts: DataFrame, min_documents: int, shards: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each ``lang`` and ``term`` with at least ``min_documents`` holders, and its ``postings``.
+def term_frequencies(
+    texts: DataFrame, min_documents: int, shards: int, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Each ``lang`` and ``term`` with at least ``min_documents`` holders, and its ``postings``, as a stored table.
 
     ``texts`` has the columns ``lang``, ``source`` and ``text``, without nulls. A term is a run of ASCII letters, which
-    are lower-cased, and of characters outside ASCII. ``shards`` and ``block_bytes`` never change the result.
+    are lower-cased, and of characters outside ASCII. A task holds about ``block_bytes`` of entries while it indexes
+    and ``shard_bytes`` while it merges, however large the vocabulary. Neither they nor ``shards`` change the result.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,20 +59,42 @@ def term_frequencies(texts: DataFrame, min_documents: int, shards: int, block_by
         if block:
             yield _spilled(block, shards)
 
+    runs, finished = texts.select("lang", "source", "text").mapInArrow(index, RUNS), []
+    for level in count(1):
+        merged = materialize(_merged(runs, min_documents, shard_bytes, shards * FAN_OUT**level), "term-frequencies")
+        finished.append(merged.dropna(subset="key"))
+        if (runs := merged.dropna(subset="shard").select("shard", "run")).isEmpty():
+            break
+    parts = F.split("key", " ", 2)
+    return union_all(finished).select(parts[1].alias("lang"), parts[0].alias("term"), "postings")
+
+
+def _merged(spills: DataFrame, min_documents: int, shard_bytes: int, finer_shards: int) -> DataFrame:
+    """The kept entries of each shard that fits in memory, and the runs of every other one for ``finer_shards``."""
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, pending = [], 0
+        runs, pending, size, has_spilled = [], 0, 0, False
         for run in (run for batch in batches for run in batch["run"]):
             runs.append(pa.ipc.open_stream(pa.input_stream(run.as_buffer(), "zstd")).read_all())
-            pending += len(runs[-1])
-            if pending > max(PENDING_ENTRIES, len(runs[0])):
-                runs, pending = [merge_runs(runs)], 0
-        merged = merge_runs(runs)
-        yield from merged.filter(pc.greater_equal(merged["holders"], min_documents)).to_batches()
-
-    runs = texts.select("lang", "source", "text").mapInArrow(index, "shard long, run binary")
-    parts = F.split("key", " ", 2)
-    kept = runs.groupBy("shard").applyInArrow(merge, ENTRIES)
-    return kept.select(parts[1].alias("lang"), parts[0].alias("term"), "postings")
+            pending, size = pending + len(runs[-1]), size + runs[-1].nbytes
+            if pending > max(PENDING_ENTRIES, len(runs[0])) or size > shard_bytes:
+                runs = [merge_runs(runs)]
+                pending, size = 0, runs[0].nbytes
+                if size > shard_bytes // 2 and len(runs[0]) > 1 and finer_shards <= HASH_VALUES:
+                    yield from _outputs(_spilled(runs, finer_shards))
+                    runs, size, has_spilled = [], 0, True
+        if not has_spilled:
+            merged = merge_runs(runs)
+            yield from _outputs(merged.filter(pc.greater_equal(merged["holders"], min_documents)))
+        elif runs:
+            yield from _outputs(_spilled(runs, finer_shards))
+
+    return spills.groupBy("shard").applyInArrow(merge, from_arrow_schema(MERGED))
+
+
+def _outputs(rows: pa.Table | pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Entries or runs as rows of ``MERGED``, with nulls in the columns of the other kind."""
+    return pa.concat_tables([MERGED.empty_table(), pa.table(rows)], promote_options="default").to_batches()
 
 
 def merge_runs(runs: Sequence[pa.Table]) -> pa.Table:
