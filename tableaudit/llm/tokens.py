@@ -7,6 +7,7 @@ import re
 import struct
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,18 +18,19 @@ from tableaudit.llm.columns import readable
 from tableaudit.llm.words import chunks
 
 ID_BYTES = 4
-# A worker remembers the ids of this many words, if they are short. That takes about 200 MB.
+# A worker remembers the ids of this many words, if they are short. That takes about 50 MB.
 REMEMBERED_WORDS = 1_300_000
-REMEMBERED_WORD_LENGTH = 40
+REMEMBERED_WORD_BYTES = 40
 # The distinct words of this much text are looked up together.
 LOOKUP_BYTES = 8 * 2**20
-LATIN_LETTERS = re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1"))
-PLAIN_WORD = re.compile(f"([{''.join(LATIN_LETTERS)}]+)([.,:;!?]*)")
-PROBE = f" One's Two,\n\n3  FOUR\t(five) \r\nsix... \u0301seven\x0b\x0cEight?! nine: ten; {''.join(LATIN_LETTERS)}. "
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LATIN_LETTERS = "".join(LETTERS.findall(bytes(range(256)).decode("latin-1")))
+MARKS = ".,:;!?"
+PROBE = f" One's Two,\n\n3  FOUR\t(five) \r\nsix... \u0301seven\x0b\x0cEight?! nine: ten; {LATIN_LETTERS}. "
 
 
-class WordIds(dict):
-    """The ids of each word, worked out when it is first asked for. ``encodes_by_word`` says if a tokenizer allows it.
+class WordIds:
+    """Encodes texts word by word, remembering the latest words. ``encodes_by_word`` says if a tokenizer allows it.
 
     Most of a tokenizer's time goes to normalizing and splitting. For plain Latin letters that is done once for each
     letter, and a word of them goes straight to the tokenizer's model.
@@ -38,25 +40,41 @@ class WordIds(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(letter): split(normalize(letter))[0][0] for letter in LATIN_LETTERS}
-
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := PLAIN_WORD.fullmatch(word)):
-            ids = _encoded(word, self.tokenizer)
-        elif (letters := plain[1].lower()) == word:
-            ids = _packed([token.id for token in self.model.tokenize(word.translate(self.spelling))])
-        else:
-            ids = self[letters] + self[plain[2]]
-        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_LENGTH:
-            self[word] = ids
-        return ids
+        self.remembered = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of some non-null texts."""
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        known = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        known = self._by_parts(words.dictionary.cast(pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, known.take(words.indices)), b"").to_pylist()
 
+    def _by_parts(self, words: pa.StringArray) -> pa.BinaryArray:
+        """A plain word is its lower-cased letters and then its marks, so all its forms need one place in memory."""
+        is_plain = pc.match_substring_regex(words, f"^{LETTERS.pattern}[{MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._recalled(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _recalled(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words. They move to the front of the memory, and the longest unused ones drop out."""
+        places = pc.index_in(self.remembered["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        worked_out = pa.array(map(self._worked_out, words.take(new).to_numpy(zero_copy_only=False)), pa.binary())
+        found = pa.concat_arrays([self.remembered["ids"].filter(places.is_valid()), worked_out])
+        latest = pa.record_batch({"word": words, "ids": found.take(np.append(known, new).argsort())})
+        short = latest.filter(pc.less_equal(pc.binary_length(words), REMEMBERED_WORD_BYTES))
+        self.remembered = pa.concat_batches([short, self.remembered.filter(places.is_null())])[:REMEMBERED_WORDS]
+        return latest["ids"]
+
+    def _worked_out(self, word: str) -> bytes:
+        if not LETTERS.fullmatch(word):
+            return _encoded(word, self.tokenizer)
+        return _packed([token.id for token in self.model.tokenize(word.translate(self.spelling))])
+
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """The ids of each whole ``text`` followed by ``end_id``, in pieces of ``max_tokens``; the last may be shorter.

@@ -5,6 +5,7 @@ from math import ceil
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -118,6 +119,25 @@ def test_the_plan_for_trillions_of_pieces_is_small_and_tight():
     assert len(plan.first_item) < 30_000 and last_bin < 1.001 * (counts @ lengths) / 4_096
 
 
+@pytest.fixture(scope="module")
+def word_ids():
+    return tokens.WordIds(Tokenizer.from_file(tokenizer_file()))
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(f"{tokens.LATIN_LETTERS}{tokens.MARKS * 3}'1 \n\u0301") | st.text("aZÉ.!' ") | st.text()))
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(word_ids, texts):
+    expected = [word_ids.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in word_ids.encode(pa.array(texts, pa.string()))] == expected
+
+
+def test_a_full_memory_forgets_the_words_unused_for_longest_and_holds_one_form_of_each(word_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 4)
+    for text in ("old kept", "Kept kept, KEPT", f"new {'z' * 41}"):
+        word_ids.encode(pa.array([text]))
+    assert set(word_ids.remembered["word"].to_pylist()) == {"new", "kept", ",", ""}
+
+
 def test_the_sample_corpus_is_packed_whole_and_near_the_least_possible(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     pieces = list(pieces_of((row.values() for row in rows), "word_bpe_49k.json", 4_096))
