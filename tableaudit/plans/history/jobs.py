@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions.epochs import UTC_ZONE
 from tableaudit.operators import growth, ledger
 from tableaudit.sources.tables import load_tables
 
@@ -45,9 +46,9 @@ def run_growth_outliers(
     return growth.growth_outliers(load_tables(spark, data_dir).ledger, history=history, threshold=threshold)
 
 
-def monthly_zone_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_zone_gauge(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Give the last recorded number of monitored zones in each month, and its change from the month before."""
-    gauge = ledger.monthly_gauge(load_tables(spark, data_dir).ledger)
+    gauge = ledger.monthly_gauge(load_tables(spark, data_dir).ledger, time_zone=time_zone)
     return gauge.withColumnsRenamed({"n_rows": "n_zones", "change": "zone_change"})
 
 

@@ -27,7 +27,7 @@ GATED = ["daily_audit", "daily_audit_findings", "recent_integrity_check", "sampl
 ROWS_WITHOUT_DATA = {
     **dict.fromkeys(["daily_activity", "monthly_audit_backtest", "approx_polled_zones"], 853),
     **dict.fromkeys(["archive_change_check", "calendar_volume_check", "link_population_check"], 28),
-    **dict.fromkeys(["daily_audit", "daily_audit_first_run", "table_counts"], 19),
+    **dict.fromkeys(["daily_audit", "daily_audit_first_run", "table_counts", "zone_extract"], 19),
     "active_set_counts": 3,
     "daily_audit_findings": 32,
     "daily_intake_forecast": 4 * 31,
