@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.operators.skew import lookup_join, skew_join
+from tableaudit.operators.keys import sparse_lookup_join
+from tableaudit.operators.skew import skew_join
 from tableaudit.sources.workspace import materialize
 
 FILLED, AMBIGUOUS, UNKNOWN = "FILLED", "AMBIGUOUS", "UNKNOWN"
@@ -39,9 +40,9 @@ def archive_id_actions(live: DataFrame, archive: DataFrame, links: DataFrame) ->
 def apply_actions(links: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The whole link table with the stored ``archive_id_actions`` carried out, and the rows that had an ``action``.
 
-    Only the rows that lack an archive id take part in the join.
+    Only the rows that lack an archive id take part in the join. Most are those of live sets, which have no action.
     """
     is_open = F.col("exp_set_id").isNull() & F.col("set_id").isNotNull()
-    judged = lookup_join(links.where(is_open), actions, "set_id").withColumn("exp_set_id", F.col("filling"))
+    judged = sparse_lookup_join(links.where(is_open), actions, "set_id").withColumn("exp_set_id", F.col("filling"))
     repaired = links.where(~is_open).unionByName(judged.select(links.columns))
     return repaired, judged.dropna(subset="action").select("id", "set_id", "seen", "action", "exp_set_id")

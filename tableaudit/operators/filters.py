@@ -99,12 +99,12 @@ def recent_id_window(rows: DataFrame, key: str, highest: int, inserted: int) ->
     return rows.where(F.col(key) >= highest - inserted)
 
 
-def lookup_keys(rows: DataFrame, keys: DataFrame | Collection[int], key: str = "id") -> DataFrame:
+def lookup_keys(rows: DataFrame, keys: KeySet | DataFrame | Collection[int], key: str = "id") -> DataFrame:
     """One row per distinct non-null id in ``keys``, a list or one column: its row, and whether it was ``found``.
 
     The ids are the kept side of the join, which Spark cannot broadcast. So ``rows`` is first cut down to them where
     it is read, and only what is left of it is shuffled.
     """
-    wanted = KeySet.of(rows.sparkSession, keys)
+    wanted = keys if isinstance(keys, KeySet) else KeySet.of(rows.sparkSession, keys)
     candidates = wanted.narrow(rows, key).withColumn("found", F.lit(True))
     return wanted.keys.toDF(key).join(candidates, key, "left").fillna({"found": False})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableaudit.operators.keys import KeySet
 from tableaudit.sources.workspace import materialize
 from tableaudit.spec import DNS_STORE, AuditSpec
 
@@ -36,15 +37,14 @@ def with_successors(differences: DataFrame, links: DataFrame, spec: AuditSpec =
     """The ``row_differences`` of both set tables, where a live set that went to the archive is ARCHIVED and not LOST.
 
     Its successor, ``exp_set_id``, is the lowest added archive row that a link row ties to it or, if there is none,
-    that has its zone, type and first sighting.
+    that has its zone, type and first sighting. The link rows of older archive rows are dropped where they are read.
     """
     table, change = F.col("table_name"), F.col("change")
     gone = differences.where((table == spec.live.sets) & (change == LOST))
     arrived = differences.where((table == spec.archive.sets) & (change == ADDED)).withColumnRenamed("id", "exp_set_id")
 
-    # New archive rows have high ids, so this bound lets the scan skip most of the link table.
-    lowest_arrival = arrived.agg(F.min("exp_set_id")).first()[0]
-    ties = links.where(F.col("exp_set_id") >= lowest_arrival).select(F.col("set_id").alias("id"), "exp_set_id")
+    arrivals = KeySet.of(links.sparkSession, arrived.select("exp_set_id"))
+    ties = arrivals.narrow(links, "exp_set_id").select(F.col("set_id").alias("id"), "exp_set_id")
     by_link = ties.distinct().join(arrived, "exp_set_id", "left_semi").groupBy("id")
     by_values = arrived.groupBy(IDENTITY).agg(F.min("exp_set_id").alias("alike"))
     successors = (

@@ -3,10 +3,13 @@
 The ids are counted first, and their number picks the means. A few are listed in the scan's filter, so that Parquet can
 skip by its statistics, dictionaries and Bloom filters. More are broadcast. Beyond the bound for that, a Bloom filter of
 bounded size is broadcast in their place. In every case the scan is also told the ranges in which the ids lie.
+
+Ranges are of little use for ids that are scattered. Where the rows are sorted by id, these are *sought* instead: the
+scan is told each id by itself, and reads only the pages that can hold it.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 from math import ceil
@@ -17,11 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.operators import skew
-from tableaudit.sources.frames import literal_frame
+from tableaudit.sources.frames import literal_frame, union_all
 from tableaudit.sources.workspace import materialize
 
 MAX_LISTED_KEYS = 1_000
 MAX_RANGES = 8
+# Spark hands Parquet the values of a list one by one only up to this length. A longer one skips little but by its ends.
+KEYS_PER_TEST = 10
+# The tests of one scan must fit a generated method, so more ids take more scans.
+KEYS_PER_SCAN, MAX_SOUGHT_KEYS = 1_000, 10_000
+# Ids are scattered if their ranges hold this many times as many. Denser ones are on nearly every page anyway.
+SCATTER = 50
 # The span of the ids is cut into about this power of two of strides, between which the widest gaps are sought.
 STRIDE_BITS = 12
 # An id sets this many bits in one 64-bit word of the filter. At four ids a word, about 1 other id in 200 passes.
@@ -35,42 +44,59 @@ class KeySet:
     """Distinct ids, as the one column of ``keys``, with what is known about them.
 
     Attributes:
-        ranges: The lowest and highest id of a few ranges that hold them all.
-        listed: The ids themselves, if the caller listed them or they are few.
+        ranges: The lowest and highest id of a few ranges that hold them all, if scans are to be told these.
+        listed: The ids themselves, if they are few.
+        is_sought: Whether scans are told each of the ``listed`` ids by itself.
     """
 
     keys: DataFrame
     size: int
-    ranges: Sequence[tuple[int, int]]
+    ranges: Sequence[tuple[int, int]] | None
     listed: Sequence[int] | None = None
+    is_sought: bool = False
 
     @classmethod
-    def of(cls, spark: SparkSession, ids: DataFrame | Collection[int]) -> Self:
-        """The non-null ids of a list, or of a DataFrame with one column, which is computed once."""
+    def of(cls, spark: SparkSession, ids: DataFrame | Collection[int], for_sorted_rows: bool = False) -> Self:
+        """The non-null ids of a list, or of a DataFrame with one column, which is computed once.
+
+        Seeking makes the scan's filter slow, so it is done only ``for_sorted_rows``, of which few are then read.
+        """
         if not isinstance(ids, DataFrame):
             listed = sorted(set(ids) - {None})
             keys = literal_frame(spark, [(id_,) for id_ in listed], "key long")
-            return cls(keys, len(listed), _merged([(id_, id_) for id_ in listed]), listed)
+            size, ranges = len(listed), _merged([(id_, id_) for id_ in listed])
+            is_scattered = sum(highest - lowest for lowest, highest in ranges) > SCATTER * size
+            is_sought = for_sorted_rows and is_scattered and size <= MAX_SOUGHT_KEYS
+            return cls(keys, size, ranges, listed if is_sought or size <= MAX_LISTED_KEYS else None, is_sought)
 
         keys = materialize(ids.select(ids[0].cast("long").alias("key")).dropna().distinct(), "wanted-keys")
-        if len(first := keys.coalesce(1).take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
-            return cls.of(spark, [row.key for row in first])
+        few = MAX_SOUGHT_KEYS if for_sorted_rows else MAX_LISTED_KEYS
+        if len(first := keys.coalesce(1).take(few + 1)) <= few:
+            return cls.of(spark, [row.key for row in first], for_sorted_rows)
         size, lowest, highest = keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
         stride = F.shiftright("key", max(0, (highest - lowest).bit_length() - STRIDE_BITS))
         strides = keys.groupBy(stride).agg(F.min("key"), F.max("key")).collect()
         return cls(keys, size, _merged(sorted(row[1:] for row in strides)))
 
+    def unranged(self) -> Self:
+        """The set for a key that is computed, such as a hash. No scan can skip by it, so testing ranges is a waste."""
+        return replace(self, ranges=None)
+
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """The ``rows`` whose ``key`` is in the set and, if the set is large, a few others. None is shuffled."""
-        ranged = rows.where(reduce(or_, (rows[key].between(*bounds) for bounds in self.ranges), F.lit(False)))
+        if self.is_sought:
+            return union_all(rows.where(_is_one_of(key, ids)) for ids in _batches(self.listed, KEYS_PER_SCAN))
+        ranged = rows.where(self._is_in_ranges(rows[key]))
         if self.listed is not None:
             return ranged.where(is_among(key, self.listed))
-        if self._is_exact():
-            return ranged.join(F.broadcast(self.keys), ranged[key] == self.keys["key"], "left_semi")
-        words = self.keys.groupBy(self._word("key").alias("word")).agg(F.bit_or(_bits("key")).alias("bits"))
-        bits = _bits(ranged[key])
-        passes = (self._word(ranged[key]) == words["word"]) & (words["bits"].bitwiseAND(bits) == bits)
-        return ranged.join(F.broadcast(words), passes, "left_semi")
+        return ranged.join(*self._screen(ranged[key]), "left_semi")
+
+    def rest(self, rows: DataFrame, key: str) -> DataFrame:
+        """Just those ``rows`` that ``narrow`` leaves out, the ones with a null ``key`` included. None is shuffled."""
+        if self.listed is not None:
+            return rows.where(rows[key].isNull() | ~is_among(key, self.listed))
+        screen, passes = self._screen(rows[key])
+        return rows.join(screen, passes & self._is_in_ranges(rows[key]), "left_anti")
 
     def select(self, rows: DataFrame, key: str) -> DataFrame:
         """Exactly the ``rows`` whose ``key`` is in the set."""
@@ -82,13 +108,46 @@ class KeySet:
     def _is_exact(self) -> bool:
         return self.listed is not None or self.size <= skew.MAX_BROADCAST_ROWS
 
+    def _is_in_ranges(self, key: Column) -> Column:
+        return reduce(or_, (key.between(*bounds) for bounds in self.ranges or ()), F.lit(self.ranges is None))
+
+    def _screen(self, key: Column) -> tuple[DataFrame, Column]:
+        """The broadcast, of the ids or of their Bloom filter, and the condition on which ``key`` passes it."""
+        if self._is_exact():
+            return F.broadcast(self.keys), key == self.keys["key"]
+        words = self.keys.groupBy(self._word("key").alias("word")).agg(F.bit_or(_bits("key")).alias("bits"))
+        bits = _bits(key)
+        return F.broadcast(words), (self._word(key) == words["word"]) & (words["bits"].bitwiseAND(bits) == bits)
+
     def _word(self, key: Column | str) -> Column:
         return F.pmod(F.hash(_as_long(key)), F.lit(min(MAX_FILTER_WORDS, ceil(self.size / KEYS_PER_WORD))))
 
 
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``skew.lookup_join`` where most rows have no partner. If it has to shuffle, those go past the join instead."""
+    if lookup.count() <= skew.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, "left")
+    known = KeySet.of(rows.sparkSession, lookup.select(key))
+    joined = skew.skew_join(known.narrow(rows, key), lookup, key, "left")
+    return joined.unionByName(known.rest(rows, key), allowMissingColumns=True)
+
+
 def is_among(key: str, ids: Collection[int]) -> Column:
     """Whether the column ``key`` has one of ``ids``. As SQL text, a long list costs one call into the JVM."""
-    return F.expr(f"`{key}` IN ({', '.join(f'{id_:d}L' for id_ in ids)})") if ids else F.lit(False)
+    return F.expr(_in_list(key, ids)) if ids else F.lit(False)
+
+
+def _is_one_of(key: str, ids: Sequence[int]) -> Column:
+    """``is_among`` twice over: as one list, which is quick on each row, and as short ones, which skip pages."""
+    return is_among(key, ids) & F.expr(" OR ".join(_in_list(key, few) for few in _batches(ids, KEYS_PER_TEST)))
+
+
+def _in_list(key: str, ids: Collection[int]) -> str:
+    return f"`{key}` IN ({', '.join(f'{id_:d}L' for id_ in ids)})"
+
+
+def _batches(ids: Sequence[int], size: int) -> list[Sequence[int]]:
+    return [ids[start : start + size] for start in range(0, len(ids), size)]
 
 
 def _bits(key: Column | str) -> Column:

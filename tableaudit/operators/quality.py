@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import UTC_ZONE, month_of
+from tableaudit.operators.keys import KeySet
 from tableaudit.operators.skew import lookup_join
 from tableaudit.periods import epoch_seconds
-from tableaudit.sources.workspace import materialize
 from tableaudit.spec import DNS_STORE, AuditSpec
 
 
@@ -35,13 +35,13 @@ def repeated_rows(children: DataFrame) -> DataFrame:
 
     ``n_ids`` tells exact repeats from rows stored again under a new id; ``keep_id`` is the lowest id.
 
-    Candidates are found by a hash of the row, so only their texts are brought together and compared.
+    Candidates are found by a hash of the row, and the other texts are dropped where they are read, before any shuffle.
     """
     keys = ["table_name", "set_id", "rdata"]
     rows = children.where(F.col("set_id").isNotNull()).withColumn("digest", F.xxhash64(*keys))
-    candidates = materialize(rows.groupBy("digest").count().where(F.col("count") > 1).drop("count"), "repeated-digests")
+    repeated = KeySet.of(rows.sparkSession, rows.groupBy("digest").count().where(F.col("count") > 1).drop("count"))
     figures = F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), F.min("id").alias("keep_id")
-    return rows.join(candidates, "digest", "left_semi").groupBy(keys).agg(*figures).where(F.col("n_rows") > 1)
+    return repeated.unranged().narrow(rows, "digest").groupBy(keys).agg(*figures).where(F.col("n_rows") > 1)
 
 
 def repeated_sets(sets: DataFrame) -> DataFrame:

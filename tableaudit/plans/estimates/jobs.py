@@ -57,14 +57,17 @@ def sampled_failure_rate(
 ) -> DataFrame:
     """Estimate the share of sets without payload from a random sample of each set table and route.
 
-    The drawn ids are stored in ``out_dir``, each with whether its payload is missing.
+    The drawn ids are stored in ``out_dir``, each with whether its payload is missing. The payload of the other sets
+    is dropped where it is read.
     """
     tables = load_tables(spark, data_dir)
 
     def draw_and_test(side: Side) -> DataFrame:
         routed = route_by_type(tables[side.sets].select("id", "rr_type"), tables.spec.live).dropna()
         drawn = stratified_sample(routed.withColumnRenamed("route", "stratum"), ["stratum"], seed, one_in, at_least)
-        return mark_missing_payload(drawn, tables.stacked(side.payloads), side).withColumnRenamed("stratum", "route")
+        drawn = materialize(drawn, "drawn-sets")
+        payload = tables.set_ids(drawn.select("id")).narrow(tables.stacked(side.payloads), "set_id")
+        return mark_missing_payload(drawn, payload, side).withColumnRenamed("stratum", "route")
 
     sample = publish(tables.per_side(draw_and_test), out_dir or fresh_folder(spark, "integrity-sample"))
     return sample.groupBy("table_name", "route").agg(

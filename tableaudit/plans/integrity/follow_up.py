@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableaudit.operators.integrity import MISSING_PAYLOAD, UNLINKED
-from tableaudit.operators.keys import KeySet
 from tableaudit.plans.audits.scope import judge_sets
 from tableaudit.sources.tables import Tables
 from tableaudit.sources.workspace import materialize
@@ -26,7 +25,7 @@ def fault_states(tables: Tables, recorded: DataFrame) -> DataFrame:
     faults = materialize(by_fault.agg(F.min("run_id").alias("first_run_id")), "recorded-faults")
 
     def test_again(side: Side) -> DataFrame:
-        wanted = KeySet.of(tables.spark, faults.where(F.col("table_name") == side.sets).select("id"))
+        wanted = tables.set_ids(faults.where(F.col("table_name") == side.sets).select("id"))
         sets = wanted.narrow(tables[side.sets], "id").select("id", "rr_type")
         return judge_sets(tables, side, sets, wanted.narrow, with_signatures=False)
 

@@ -186,8 +186,11 @@ def archive_link_join(spark: SparkSession, data_dir: str, set_ids: Sequence[int]
     """Pair archived sets, all or those of ``set_ids``, with their link rows: former live ids and sightings."""
 
     def pair(tables: Tables) -> DataFrame:
-        links = with_keys(tables.links_of(tables.spec.archive), "exp_set_id", set_ids)
-        return joins.link_join(with_keys(tables.archive, "id", set_ids), links)
+        archive, links = tables.archive, tables.links_of(tables.spec.archive)
+        if set_ids is not None:
+            wanted = tables.set_ids(set_ids)
+            archive, links = wanted.select(archive, "id"), wanted.select(links, "exp_set_id")
+        return joins.link_join(archive, links)
 
     paired = load_tables(spark, data_dir).per_share(pair)
     return paired.select("link_id", "exp_set_id", "set_id", "seen", "zone_id", "rr_type")
@@ -203,7 +206,7 @@ def set_lookup(
         wanted = set_ids
         if wanted is None:
             wanted = tables.during(tables.spec.link, "seen", Period.day(day)).select(tables.spec.link_column(side))
-        return lookup_keys(tables[side.sets], wanted).select("id", "found", "rr_type")
+        return lookup_keys(tables[side.sets], tables.set_ids(wanted)).select("id", "found", "rr_type")
 
     return tables.per_side(look_up)
 
@@ -215,11 +218,11 @@ def set_probe(spark: SparkSession, data_dir: str, set_ids: Sequence[int] | None
     """
     tables = load_tables(spark, data_dir)
     set_ids = _edge_ids(tables) if set_ids is None else set_ids
-    narrowed = of_sets(tables, set_ids)
+    wanted, narrowed = tables.set_ids(set_ids), of_sets(tables, set_ids)
 
     def probe(side: Side) -> DataFrame:
-        sets = lookup_keys(tables[side.sets], set_ids)
-        sightings = with_keys(tables.links_of(side).select(tables.spec.link_column(side)).toDF("id"), "id", set_ids)
+        sets = lookup_keys(tables[side.sets], wanted)
+        sightings = wanted.select(tables.links_of(side).select(tables.spec.link_column(side)).toDF("id"), "id")
         return integrity.probe_sets(sets, narrowed.stacked(side.children, "set_id"), sightings, side)
 
     return tables.per_side(probe)
@@ -257,12 +260,14 @@ def link_archive_id_backfill(spark: SparkSession, data_dir: str, out_dir: str |
 
 def of_sets(tables: Tables, set_ids: Sequence[int] | None) -> Tables:
     """The store with only the sets of these ids, on either side, and their child rows; the whole store for None."""
-    spec = tables.spec
+    if set_ids is None:
+        return tables
+    spec, wanted = tables.spec, tables.set_ids(set_ids)
     keys = dict.fromkeys(tables.by_source(spec.set_tables), "id")
     keys |= dict.fromkeys(tables.by_source(spec.live.children + spec.archive.children), "set_id")
 
     def open_source(source: str) -> DataFrame:
-        return with_keys(tables.open(source), keys[source], set_ids) if source in keys else tables.open(source)
+        return wanted.select(tables.open(source), keys[source]) if source in keys else tables.open(source)
 
     return replace(tables, open=open_source)
 

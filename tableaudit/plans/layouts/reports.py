@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.epochs import month_column, month_of
 from tableaudit.operators.integrity import id_census
-from tableaudit.operators.keys import KeySet
 from tableaudit.periods import Span
 from tableaudit.sources.footers import from_footers
 from tableaudit.sources.frames import tagged, union_all
@@ -84,7 +83,7 @@ def fetch_set_rows(tables: Tables, live_ids: Ids, archive_ids: Ids) -> DataFrame
     """
     spec, parts = tables.spec, []
     for name, side, ids in (("live", spec.live, live_ids), ("archive", spec.archive, archive_ids)):
-        wanted = KeySet.of(tables.spark, ids)
+        wanted = tables.set_ids(ids)
         for rows, key in (
             (tables.stacked([side.sets]), "id"),
             (tables.stacked(side.children), "set_id"),

@@ -24,7 +24,7 @@ def of_zones(tables: Tables, zone_ids: DataFrame | Collection[int]) -> Tables:
     """
     spark, spec = tables.spark, tables.spec
     zones = KeySet.of(spark, zone_ids)
-    sets = {name: KeySet.of(spark, zones.select(tables[name], "zone_id").select("id")) for name in spec.set_tables}
+    sets = {name: tables.set_ids(zones.select(tables[name], "zone_id").select("id")) for name in spec.set_tables}
     pickers = dict.fromkeys(tables.by_source(spec.set_tables + spec.stats), (zones, "zone_id"))
     pickers[spec.gauge] = zones, "id"
     for side in spec.sides:

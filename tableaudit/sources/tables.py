@@ -1,6 +1,6 @@
 """Access to a store's tables by name, wherever and however they are laid out."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache, partial, reduce
 from operator import or_
@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tableaudit.functions.epochs import month_column
 from tableaudit.operators.filters import in_period
+from tableaudit.operators.keys import KeySet
 from tableaudit.periods import Span
 from tableaudit.sources import layouts, schemas
 from tableaudit.sources.footers import cache_per_reader, guarded
@@ -67,6 +68,7 @@ class Tables:
         months: For sources that lie in a folder per month, the time column that picks the folder.
         archive_links: The source, if there is one, that holds the link table arranged by archive id.
         shares: If the rows of the sets lie in several shares, each with all rows of its sets, how to open each.
+        is_sorted_by_set: Whether the set, child and link tables are sorted by set id across their files.
     """
 
     spark: SparkSession
@@ -77,6 +79,7 @@ class Tables:
     months: Mapping[str, str] = field(default_factory=dict)
     archive_links: str | None = None
     shares: Mapping[str, Callable[[str], DataFrame]] = field(default_factory=dict)
+    is_sorted_by_set: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stacked([name]).drop("table_name") if name in self.bundles else self._source(name)
@@ -120,6 +123,10 @@ class Tables:
         """The link table, from the copy of it that is best for joining with a side's sets."""
         return self[self.archive_links] if self.archive_links and side != self.spec.live else self.links
 
+    def set_ids(self, ids: DataFrame | Collection[int]) -> KeySet:
+        """Some set ids, a list or one column, ready to cut tables down to those sets as suits the store's layout."""
+        return KeySet.of(self.spark, ids, self.is_sorted_by_set)
+
     def during(self, source: str, column: str, span: Span) -> DataFrame:
         """The rows of a source whose time lies in ``span``, from only those months' folders if it is laid out so."""
         return in_period(self.open(source), column, span).drop(*map(month_column, self.months.values()))
@@ -236,7 +243,7 @@ def load_tables(
 def _keyed_by_set(tables: Tables, version: Version, layout: layouts.Layout) -> Tables:
     """``tables``, knowing their second link table and, if they are bucketed, their shares."""
     spark, spec = tables.spark, tables.spec
-    tables = replace(tables, archive_links=layouts.archive_links(spec))
+    tables = replace(tables, archive_links=layouts.archive_links(spec), is_sorted_by_set=layout.name == layouts.BY_ID)
     if layout.name != layouts.BY_SET:
         return tables
     declared, keys = declared_schemas(spec), layouts.set_keys(spec, *spec.sides)

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.operators import keys, skew
 from tableaudit.operators.filters import lookup_keys
-from tableaudit.operators.keys import KeySet
+from tableaudit.operators.keys import KeySet, sparse_lookup_join
 from tableaudit.sources.workspace import materialize
 from tests.support.comparing import keyed, metric_total, plan_of, rows_of
 
@@ -48,3 +50,42 @@ def test_the_gaps_between_clusters_of_ids_reach_the_scan(spark, frame, sets, mea
 
 def test_no_ids_find_nothing(frame, sets):
     assert lookup_keys(sets, []).isEmpty() and lookup_keys(sets, frame("id long", [(None,)])).isEmpty()
+
+
+@pytest.mark.parametrize("ids", [[], [*range(0, 150, 9), 199]])
+def test_every_row_is_either_narrowed_to_or_in_the_rest(spark, frame, means, monkeypatch, ids):
+    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", 1)
+    rows = frame("word long, set_id long", [(0, id_) for id_ in (*range(-50, 250), 9, 10, None)])
+    ranged = KeySet.of(spark, frame("id long", [(id_,) for id_ in ids]))
+    for wanted in (ranged, ranged.unranged()):
+        narrowed, rest = rows_of(wanted.narrow(rows, "set_id")), rows_of(wanted.rest(rows, "set_id"))
+        assert narrowed + rest == rows_of(rows) and not {id_ for _, id_ in rest} & set(ids)
+
+
+def test_a_long_list_is_not_written_into_the_scans_filter(spark, sets):
+    ids = range(0, N_SETS, 7)
+    selected = KeySet.of(spark, ids).select(sets, "id")
+    assert "In(id" not in plan_of(selected) and rows_of(selected, "id") == {(id_,): 1 for id_ in ids}
+
+
+def test_rows_without_a_partner_go_past_a_join_that_has_to_shuffle(frame, sets, as_if_large):
+    lookup = frame("id long, note long", [(id_, id_) for id_ in WANTED])
+    joined = sparse_lookup_join(sets, lookup, "id")
+    assert metric_total(joined, "Exchange hashpartitioning(id#", "shuffleRecordsWritten") < N_SETS / 20
+    assert rows_of(joined) == rows_of(sets.join(lookup, "id", "left"))
+
+
+def test_scattered_ids_cost_a_page_each_in_sorted_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "KEYS_PER_SCAN", 64)
+    n_rows, page_rows, path = 200_000, 100, str(tmp_path / "sorted")
+    spark.range(n_rows).write.option("parquet.page.row.count.limit", page_rows).parquet(path)
+    ids, rows = random.Random(0).sample(range(n_rows), 150), spark.read.parquet(path)
+    ranged, sought = (KeySet.of(spark, ids, is_sorted).select(rows, "id") for is_sorted in (False, True))
+    assert metric_total(sought, "FileScan", "numOutputRows") <= len(ids) * page_rows
+    assert metric_total(ranged, "FileScan", "numOutputRows") > n_rows / 2
+    assert rows_of(sought) == {(id_,): 1 for id_ in ids}
+
+
+def test_dense_or_very_many_ids_are_not_sought(spark):
+    for ids in ([], range(0, 9_000, 3), range(0, 1_000 * (keys.MAX_SOUGHT_KEYS + 1), 1_000)):
+        assert not KeySet.of(spark, ids, for_sorted_rows=True).is_sought

@@ -254,7 +254,9 @@ def test_an_id_counts_once_and_needs_no_set(spark, store, arranged):
     ("name", "settings"),
     [
         ("set_rows_fetch", {"live_ids": [*range(7, 20), 5_000], "archive_ids": [1_234]}),
+        ("set_rows_fetch", {"live_ids": range(7, 9_000, 300), "archive_ids": range(11, 6_000, 200)}),
         ("set_probe", {"set_ids": [7, 5_000]}),
+        ("set_probe", {"set_ids": range(7, 9_000, 300)}),
         ("recent_integrity_check", {}),
     ],
 )

@@ -89,6 +89,16 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each stage in it shuffled, those of writes included."""
+    shuffled, context = [], spark.sparkContext
+    with counting_jobs(spark) as jobs:
+        yield shuffled
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    shuffled += (context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with each Parquet file of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
