@@ -12,11 +12,14 @@ from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableaudit.session import session_settings
 from tableaudit.sources.errors import READ_ERRORS, headline
 from tableaudit.sources.filesystem import parquet_schemas
 from tableaudit.sources.frames import literal_frame
+from tableaudit.sources.schemas import LONG, table_schema
+from tableaudit.sources.stores import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +53,8 @@ def guarded(rows: DataFrame) -> DataFrame:
     """A plain scan of files that others wrote, kept from using their footers unless these are known to fit.
 
     Spark finds a column's statistics by its position and not by its name, so a file with other columns than the
-    declared ones would give wrong figures without an error. A table with too many files to look at is scanned.
+    declared ones would give wrong figures without an error. A table with too many files to look at is kept from its
+    footers too, and is best counted by ``confirmed_id_figures``.
     """
     spark = rows.sparkSession
     if "parquet" in spark.conf.get(OLDER_READERS).lower():
@@ -61,6 +65,26 @@ def guarded(rows: DataFrame) -> DataFrame:
     return without_footers(rows)
 
 
+def has_too_many_files(rows: DataFrame) -> bool:
+    """Whether ``guarded`` would not look at the files of ``rows``."""
+    return len(rows.inputFiles()) > MAX_INSPECTED_FILES
+
+
+def confirmed_id_figures(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """The number of ids and the highest one in any number of files, however each of them orders its columns.
+
+    Inside ``reading_footers``, the footers give the number of rows, which depends on no column, and claim a highest id.
+    A filter, which does go by name, then asks for the null ids and those that reach the claim. So executors skip every
+    row group that has neither, and the ids are scanned only if the claim was too high.
+    """
+    ids, id_ = read_parquet(spark, table_schema(id=LONG), path), F.col("id")
+    n_rows, claimed = ids.agg(F.count("*"), F.max(id_)).first()
+    n_null, highest = ids.where(id_.isNull() | (id_ >= claimed)).agg(F.count_if(id_.isNull()), F.max(id_)).first()
+    if highest is None and n_null < n_rows:
+        [highest] = without_footers(ids).agg(F.max(id_)).first()
+    return n_rows - n_null, highest
+
+
 def without_footers(rows: DataFrame) -> DataFrame:
     """``rows`` behind a step that filters and column pruning pass on their way to the scan, but no aggregate."""
     return rows.coalesce(MAX_TASKS)

@@ -69,6 +69,7 @@ class Tables:
         archive_links: The source, if there is one, that holds the link table arranged by archive id.
         shares: If the rows of the sets lie in several shares, each with all rows of its sets, how to open each.
         is_sorted_by_set: Whether the set, child and link tables are sorted by set id across their files.
+        foreign: For monitored tables with Parquet files of their own that others wrote, where those lie.
     """
 
     spark: SparkSession
@@ -80,6 +81,7 @@ class Tables:
     archive_links: str | None = None
     shares: Mapping[str, Callable[[str], DataFrame]] = field(default_factory=dict)
     is_sorted_by_set: bool = False
+    foreign: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stacked([name]).drop("table_name") if name in self.bundles else self._source(name)
@@ -228,15 +230,17 @@ def load_tables(
     bundles = {} if version and not layout else standard_bundles(spec)
     in_version = {*spec.tables, *bundles.values(), layouts.archive_links(spec)} if version else ()
     months = layouts.time_columns(spec) if layout and layout.name == layouts.BY_MONTH else {}
+    elsewhere = {**{name: f"{data_dir}/{name}.parquet" for name in declared if name not in in_version}, **locations}
 
     def open_source(name: str) -> DataFrame:
-        if name in locations or name not in in_version:
-            return guarded(read_parquet(spark, declared[name], locations.get(name, f"{data_dir}/{name}.parquet")))
+        if name in elsewhere:
+            return guarded(read_parquet(spark, declared[name], elsewhere[name]))
         month = [StructField(month_column(months[name]), DateType())] if name in months else []
         return read_parquet(spark, StructType([*declared[name], *month]), f"{version.path}/{name}").drop(layouts.SHARE)
 
     shared = {name: bundles[name] for name in bundles.keys() - locations}
-    tables = Tables(spark, cache_per_reader(spark, open_source), spec, shared, months=months)
+    foreign = {name: elsewhere[name] for name in spec.tables if name in elsewhere and name not in shared}
+    tables = Tables(spark, cache_per_reader(spark, open_source), spec, shared, months=months, foreign=foreign)
     return _keyed_by_set(tables, version, layout) if layout and not months else tables
 
 

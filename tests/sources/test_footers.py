@@ -45,3 +45,32 @@ def test_files_whose_footers_lack_figures_or_would_mislead_are_scanned(spark, tm
     pq.write_table(pa.table(zones), tmp_path / "zones.parquet", write_statistics=False)
     found = counts(spark, store)
     assert [found[name] for name in ("rrsig", "exp_rrsig", "zones", "rrset")] == [(0, None), (3, 3), (2, 5), (0, None)]
+
+
+def test_a_table_with_too_many_files_to_inspect_reads_only_its_null_and_highest_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "MAX_INSPECTED_FILES", 2)
+    store, folder = write_store(tmp_path, rrsig=None), tmp_path / "rrsig.parquet"
+    write_source(old := folder / "old.parquet", "rrsig", [dict(id=id_) for id_ in range(5_000)])
+    write_source(folder / "nulls.parquet", "rrsig", [dict(id=None), dict(id=None), dict(id=7)])
+    write_source(folder / "new.parquet", "rrsig", [dict(id=6_000), dict(id=5_999)])
+    # The damage to the pages is made up for the test. The footer stays whole.
+    old.write_bytes(b"PAR1" + bytes(1_000) + old.read_bytes()[1_004:])
+    assert counts(spark, store)["rrsig"] == (5_003, 6_000)
+
+
+@pytest.mark.parametrize(
+    ("columns", "expected"),
+    [
+        ({"set_id": [1, 2, 3], "id": [70, None, 3]}, (4, 70)),
+        ({"set_id": [900, 901]}, (2, 50)),
+        ({"rdata": ["a"], "id": [60]}, (3, 60)),
+        ({"id": pa.array([None], pa.int64())}, (2, 50)),
+    ],
+)
+def test_footers_that_were_not_inspected_cannot_mislead(spark, tmp_path, monkeypatch, columns, expected):
+    monkeypatch.setattr(footers, "MAX_INSPECTED_FILES", 0)
+    store = write_store(tmp_path, rrsig=None)
+    write_source(tmp_path / "rrsig.parquet/a.parquet", "rrsig", [dict(id=1), dict(id=50)])
+    pq.write_table(pa.table(columns), tmp_path / "rrsig.parquet/b.parquet")
+    found = counts(spark, store)
+    assert (found["rrsig"], found["rrset"]) == (expected, (0, None))
