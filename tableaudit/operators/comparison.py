@@ -38,6 +38,19 @@ def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name")
     Rows are equal if all their values are, null equalling only null. Equal rows pair off one to one. Those of the
     source that are left over are missing, and those of the copy are extra.
     """
+    buckets, unpaired = _paired_off(source, copy, by)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "copy_rows", "n_missing", "n_extra"))
+    return buckets.unionByName(unpaired, allowMissingColumns=True).groupBy(by).agg(*totals)
+
+
+def unpaired_rows(source: DataFrame, copy: DataFrame, by: str = "table_name") -> DataFrame:
+    """The distinct rows behind the ``unpaired_counts``, each with how often it is missing and how often extra."""
+    _, unpaired = _paired_off(source, copy, by)
+    return unpaired
+
+
+def _paired_off(source: DataFrame, copy: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """The sizes of all buckets on both sides, and the rows that are left over."""
     values, side = source.columns, F.col("_side")
     signed = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
     hashed = signed.withColumn("_hash", _row_hash(values))
@@ -56,8 +69,7 @@ def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name")
     unpaired = in_doubt.groupBy(values).agg(
         F.greatest(surplus, F.lit(0)).alias("n_missing"), F.greatest(-surplus, F.lit(0)).alias("n_extra")
     )
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "copy_rows", "n_missing", "n_extra"))
-    return buckets.unionByName(unpaired, allowMissingColumns=True).groupBy(by).agg(*totals)
+    return buckets, unpaired.where(F.col("n_missing") != F.col("n_extra"))
 
 
 def _row_hash(columns: Sequence[str]) -> Column:

@@ -13,8 +13,8 @@ from tableaudit.plans.audits.monthly import run_monthly_audit_in_database
 from tableaudit.plans.audits.records import AuditRecords
 from tableaudit.plans.integrity.follow_up import fault_states
 from tableaudit.plans.layouts.arranging import arrange
-from tableaudit.plans.transfers.copies import publish_if_faithful
-from tableaudit.plans.transfers.database_import import describe_tables, import_tables
+from tableaudit.plans.transfers.copies import differing_rows, publish_if_faithful
+from tableaudit.plans.transfers.database_import import describe_tables, import_tables, staged_tables
 from tableaudit.plans.transfers.exports import merge_zone_counts
 from tableaudit.plans.transfers.ledgers import record_run_in_database
 from tableaudit.plans.transfers.run_log import run_log_append, run_record
@@ -23,6 +23,7 @@ from tableaudit.sources.filesystem import exists
 from tableaudit.sources.schemas import SETS
 from tableaudit.sources.stores import read_parquet
 from tableaudit.sources.tables import LEDGER, load_tables
+from tableaudit.sources.versions import Version
 
 PASSWORD_VARIABLE = "TABLEAUDIT_DATABASE_PASSWORD"
 
@@ -109,6 +110,16 @@ def copy_store(spark: SparkSession, store_dir: str, copy_dir: str) -> DataFrame:
     return publish_if_faithful(tables, tables, copy_dir)
 
 
+def compare_stores(spark: SparkSession, store_dir: str, copy_dir: str, attempt: int | None = None) -> DataFrame:
+    """List the rows of the monitored tables that a copy lacks or has too many of, whatever the two layouts.
+
+    The copy is what readers of ``copy_dir`` get. An import or a copy that was refused is named by ``attempt``, the
+    number of its version folder.
+    """
+    copy = load_tables(spark, copy_dir) if attempt is None else staged_tables(spark, Version(copy_dir, attempt, ""))
+    return differing_rows(load_tables(spark, store_dir), copy)
+
+
 def arrange_store(spark: SparkSession, store_dir: str, layout: str, copy_dir: str) -> DataFrame:
     """Store the monitored tables ``by-month``, ``by-set`` or ``by-id``, and describe the copy.
 

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tableaudit.concurrency import side_by_side
-from tableaudit.operators.comparison import unpaired_counts
+from tableaudit.operators.comparison import unpaired_counts, unpaired_rows
 from tableaudit.plans.transfers.database_import import staged_tables
 from tableaudit.sources.frames import literal_frame
 from tableaudit.sources.schemas import FLAG, LONG, TEXT, table_schema
@@ -46,6 +46,14 @@ def publish_if_faithful(candidate: Tables, source: Tables, out_dir: str) -> Data
     return literal_frame(spark, report, REPORT)
 
 
+def differing_rows(source: Tables, copy: Tables) -> DataFrame:
+    """The ``unpaired_rows`` of all monitored tables, with null in the columns that a row's table lacks.
+
+    The two stores may have different layouts. A changed row shows twice: as it was, missing, and as it is, extra.
+    """
+    return unpaired_rows(_all_rows(source), _all_rows(copy))
+
+
 def _all_rows(tables: Tables) -> DataFrame:
     """The monitored tables as one, with each source scanned once and null in the columns that a table lacks."""
     sources = map(tables.stacked, tables.by_source(tables.spec.tables).values())
