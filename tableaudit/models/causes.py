@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.functions.epochs import day_of
+from tableaudit.functions.epochs import UTC_ZONE, day_of
 from tableaudit.functions.scalars import mapped, one_row_each
 from tableaudit.operators.ordered import preceding
 from tableaudit.operators.skew import lookup_join
@@ -30,19 +30,21 @@ PRIOR_SETS = 20
 COUNT_BITS = 32
 
 
-def explain_failures(cases: DataFrame) -> DataFrame:
+def explain_failures(cases: DataFrame, time_zone: str = UTC_ZONE) -> DataFrame:
     """The causes of each check's failures, largest first, followed by one row for all other sets.
 
     Args:
         cases: One row per check and set: ``check_name``, ``table_name``, ``rr_type``, ``zone_id``,
             ``first_seen`` and whether it ``failed``.
+        time_zone: The zone whose days and months can be causes. In another, a day's outage is split over two days.
 
     Returns:
         Per check and cause: its ``place``, which equally large causes share, the attributes that it fixes, its sets,
         their failures and ``failure_rate``, the ``lift`` over the check's overall rate, and the ``share`` of all
         failures. There is no limit to the number of causes.
     """
-    needed = cases.select("check_name", "table_name", "rr_type", "zone_id", day_of("first_seen").alias("day"), "failed")
+    day = day_of("first_seen", time_zone).alias("day")
+    needed = cases.select("check_name", "table_name", "rr_type", "zone_id", day, "failed")
     cells = materialize(_cells(materialize(needed, "integrity-cases")), "integrity-cells")
     # The cells are few enough for one task to read, but each of them turns into a row per shape.
     cells = cells.repartition(cases.sparkSession.sparkContext.defaultParallelism, *FLAGS)

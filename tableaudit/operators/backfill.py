@@ -10,14 +10,19 @@ from tableaudit.sources.workspace import materialize
 FILLED, AMBIGUOUS, UNKNOWN = "FILLED", "AMBIGUOUS", "UNKNOWN"
 
 
+def distinct_ties(links: DataFrame) -> DataFrame:
+    """Each ``set_id`` of the link rows with each ``exp_set_id`` that they give it, null included."""
+    return links.dropna(subset="set_id").select("set_id", "exp_set_id").distinct()
+
+
 def archive_id_actions(live: DataFrame, archive: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``set_id`` that is no longer live and has link rows without an archive id: its ``action`` and ``filling``.
 
     A set id *claims* the archived sets that any of its link rows point to. If it claims just one, and no other id
-    claims that one, its rows are FILLED with it. Without a claim they stay UNKNOWN, and otherwise AMBIGUOUS. Sightings
-    are first reduced to distinct ties, so that a set with very many costs no more than a set with one.
+    claims that one, its rows are FILLED with it. Without a claim they stay UNKNOWN, and otherwise AMBIGUOUS. Only the
+    ``distinct_ties`` of ``links`` count, so a set with very many sightings costs no more than a set with one.
     """
-    ties = materialize(links.dropna(subset="set_id").select("set_id", "exp_set_id").distinct(), "link-ties")
+    ties = materialize(distinct_ties(links), "link-ties")
     archived = archive.select(F.col("id").alias("exp_set_id"))
     claims = materialize(skew_join(ties.dropna(), archived, "exp_set_id"), "archive-id-claims")
     claimants = claims.groupBy("exp_set_id").agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_claimants"))

@@ -54,9 +54,13 @@ def repeated_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def surplus_sightings(links: DataFrame, time_zone: str = UTC_ZONE) -> DataFrame:
-    """Per month, the link rows that name a set, and how many of them only repeat another's set and second."""
-    sightings = links.dropna(subset=["set_id", "seen"]).groupBy("set_id", "seen").count()
+def counted_sightings(links: DataFrame) -> DataFrame:
+    """Each ``set_id`` and second in which it was ``seen``, with the ``count`` of the link rows that say so."""
+    return links.dropna(subset=["set_id", "seen"]).groupBy("set_id", "seen").count()
+
+
+def surplus_sightings(sightings: DataFrame, time_zone: str = UTC_ZONE) -> DataFrame:
+    """Per month, the link rows behind some ``counted_sightings``, and how many of them only repeat another."""
     n_rows, n_surplus = F.sum("count"), F.sum(F.col("count") - 1)
     return sightings.groupBy(month_of("seen", time_zone).alias("month")).agg(
         n_rows.alias("n_rows"), n_surplus.alias("n_surplus"), (n_surplus / n_rows).alias("surplus_share")

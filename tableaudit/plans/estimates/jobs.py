@@ -36,7 +36,8 @@ def approx_polled_zones(spark: SparkSession, data_dir: str, period: Period = HIS
 
 def approx_sighting_gap_quantiles(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Estimate, month by month, how long sets go between two sightings, as a measure of freshness."""
-    return coverage.gap_quantiles(coverage.sighting_gaps(load_tables(spark, data_dir).links), time_zone=time_zone)
+    gaps = load_tables(spark, data_dir).per_share(lambda share: coverage.sighting_gaps(share.links))
+    return coverage.gap_quantiles(gaps, time_zone=time_zone)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -123,7 +124,7 @@ def zone_behaviour_clusters(
     return clusters.with_distances(assigned, publish(profiles, out_dir or fresh_folder(spark, "zone-clusters")))
 
 
-def integrity_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_failure_causes(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Find the combinations of side, record type, zone and time that account for missing payloads and links."""
 
     def mark_archived(share: Tables) -> DataFrame:
@@ -135,6 +136,7 @@ def integrity_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         PAYLOAD_INTEGRITY: sets_marked_missing(tables).withColumnRenamed("missing", "failed"),
         LINK_INTEGRITY: archived.withColumn("failed", ~F.col("linked")).drop("linked"),
     }
-    causes = explain_failures(union_all(sets.withColumn("check_name", F.lit(check)) for check, sets in tested.items()))
+    cases = union_all(sets.withColumn("check_name", F.lit(check)) for check, sets in tested.items())
+    causes = explain_failures(cases, time_zone)
     names = tables.zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name"))
     return causes.join(names, "zone_id", "left").select(*causes.columns, "zone_name")

@@ -138,7 +138,7 @@ def type_route_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_move_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the live ids that were lost, left live after archiving, archived several times or never sighted."""
     tables = load_tables(spark, data_dir)
-    return integrity.reconcile_moves(tables.live, tables.archive, tables.links)
+    return tables.per_share(lambda share: integrity.reconcile_moves(share.live, tables.archive, share.links))
 
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +252,8 @@ def link_archive_id_backfill(spark: SparkSession, data_dir: str, out_dir: str |
     The whole repaired link table is stored in ``out_dir``. The store itself is not changed.
     """
     tables = load_tables(spark, data_dir)
-    actions = materialize(backfill.archive_id_actions(tables.live, tables.archive, tables.links), "archive-id-actions")
+    ties = tables.per_share(lambda share: backfill.distinct_ties(share.links))
+    actions = materialize(backfill.archive_id_actions(tables.live, tables.archive, ties), "archive-id-actions")
     repaired, listing = backfill.apply_actions(tables.links, actions)
     publish(repaired, out_dir or fresh_folder(spark, "repaired-links"))
     return listing

@@ -48,7 +48,8 @@ def repeated_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_sightings(spark: SparkSession, data_dir: str, time_zone: str = UTC_ZONE) -> DataFrame:
     """Measure, month by month, how much of the link table's growth is sightings that were recorded again."""
-    return quality.surplus_sightings(load_tables(spark, data_dir).links, time_zone)
+    sightings = load_tables(spark, data_dir).per_share(lambda share: quality.counted_sightings(share.links))
+    return quality.surplus_sightings(sightings, time_zone)
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tableaudit.plans.equivalent_sql import equivalent_sql
 from tableaudit.plans.estimates.jobs import integrity_failure_causes
 from tableaudit.plans.integrity.jobs import payload_integrity_full, unlinked_archived_sets
 from tests.support.comparing import keyed, plan_of, rows_of, sql_rows
-from tests.support.stores import DAY, at
+from tests.support.stores import DAY, at, write_store
 
 CASES = "check_name string, table_name string, rr_type int, zone_id long, first_seen long, failed boolean"
 
@@ -33,6 +33,18 @@ def test_planted_causes_are_found_once_each_and_noise_gets_none(frame):
     assert [row.failure_rate for row in causes] == pytest.approx([0.05, 0.9, 0.5, 0.01, 0], rel=0.25)
 
 
+def test_an_outage_of_one_local_day_is_one_cause_though_that_day_has_23_hours(spark, tmp_path):
+    seen = range(at("2019-03-01"), at("2019-04-01"), 600)
+    outage = range(at("2019-03-10 05:00"), at("2019-03-11 04:00"))
+    sets = [dict(id=second, rr_type=2, first_seen=second) for second in seen]
+    payload = [dict(table_name="rr", set_id=second) for second in seen if second not in outage]
+    causes = integrity_failure_causes(spark, write_store(tmp_path, rrset=sets, payload=payload), "America/New_York")
+    assert keyed(causes, "cause", "n_sets", "n_failed") == {
+        "sets first seen on 2019-03-10": (23 * 6, 23 * 6),
+        "all other sets": (len(seen) - 23 * 6, 0),
+    }
+
+
 @pytest.mark.parametrize("bad_zones", [600, 5_000])
 def test_every_bad_zone_is_named_however_many_there_are(spark, bad_zones):
     sets = spark.range(20 * bad_zones * 12).selectExpr(

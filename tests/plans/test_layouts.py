@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from tableaudit import DNS_STORE, Period, load_tables
-from tableaudit.operators import skew
+from tableaudit.operators import keys, skew
 from tableaudit.periods import MonthOfYear
 from tableaudit.plans.catalog import named_jobs
 from tableaudit.plans.equivalent_sql import equivalent_sql
@@ -23,13 +23,15 @@ from tableaudit.sources.layouts import BY_ID, BY_MONTH, BY_SET
 from tableaudit.sources.versions import latest_path
 from tests.support import comparing
 from tests.support.comparing import assert_matches_sql, assert_rows, metric_total, rows_of, run_steps, sql_rows
-from tests.support.stores import AwkwardStore, at
+from tests.support.stores import AwkwardStore, at, link_rows, write_source, write_store
 
 JOBS = named_jobs()
 SIDES = (("live", "", "set_id"), ("archive", "exp_", "exp_set_id"))
 JOINS = ["payload_integrity_full", "unlinked_archived_sets", "set_payload_join", "signed_payload_join"]
 JOINS += ["archive_link_join"]
 PER_SET = ["orphan_child_rows", "type_route_census", "integrity_trend", "missed_updates", "zone_health_scorecard"]
+ON_SIGHTINGS = ["repeated_sightings", "approx_sighting_gap_quantiles", "archive_move_reconciliation"]
+ON_SIGHTINGS += ["link_archive_id_backfill"]
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +39,16 @@ def store(tmp_path_factory):
     return AwkwardStore(5).write(tmp_path_factory.mktemp("store"))
 
 
+@pytest.fixture(scope="module")
+def often_sighted(tmp_path_factory):
+    """A store of 20 sets with 500 sightings each, in a file of link rows for every 50 days."""
+    folder = tmp_path_factory.mktemp("often-sighted")
+    links = link_rows(*((id_, id_ // 20 * 86_400, id_ % 20, id_ % 20 or None) for id_ in range(10_000)))
+    for start in range(0, len(links), 1_000):
+        write_source(folder / f"rrset_exp_rel.parquet/{start}.parquet", DNS_STORE.link, links[start : start + 1_000])
+    return write_store(folder, exp_rrset=[dict(id=id_) for id_ in range(20)], rrset_exp_rel=None)
+
+
 @pytest.fixture(scope="module")
 def arranged(spark, tmp_path_factory):
     """Gives the folder of a data folder's copy in a layout. With ``crowding``, so many rows make a set crowded."""
@@ -233,6 +245,23 @@ def test_joins_lose_no_row_of_the_crowded_sets(spark, store, arranged, name):
     assert_matches_sql(JOBS[name](spark, arranged(store, BY_SET, crowding=20)), store, equivalent_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", ON_SIGHTINGS)
+def test_a_bucketed_copy_reduces_the_sightings_of_a_set_before_any_shuffle(spark, often_sighted, arranged, name):
+    copy = arranged(often_sighted, BY_SET)
+    with comparing.counting_shuffled_rows(spark) as shuffled:
+        n_rows = len(JOBS[name](spark, copy).collect())
+    # What is left is two rows for each set or, for a monthly report, one for each bucket and month.
+    assert 0 < max(shuffled) <= max(2 * 20, 8 * n_rows)
+
+
+@pytest.mark.parametrize("name", ON_SIGHTINGS)
+def test_reports_on_sightings_lose_no_row_of_the_crowded_sets(spark, store, arranged, name):
+    bucketed, plain = (JOBS[name](spark, each) for each in (arranged(store, BY_SET, crowding=20), store))
+    assert rows_of(bucketed) == rows_of(plain) != {}
+    if sql := equivalent_sql(JOBS[name]):
+        assert_matches_sql(bucketed, store, sql)
+
+
 def test_the_rows_of_one_days_sets_are_fetched(spark, data_dir):
     expected = []
     for side, prefix, link_column in SIDES:
@@ -254,9 +283,7 @@ def test_an_id_counts_once_and_needs_no_set(spark, store, arranged):
     ("name", "settings"),
     [
         ("set_rows_fetch", {"live_ids": [*range(7, 20), 5_000], "archive_ids": [1_234]}),
-        ("set_rows_fetch", {"live_ids": range(7, 9_000, 300), "archive_ids": range(11, 6_000, 200)}),
         ("set_probe", {"set_ids": [7, 5_000]}),
-        ("set_probe", {"set_ids": range(7, 9_000, 300)}),
         ("recent_integrity_check", {}),
     ],
 )
@@ -267,6 +294,19 @@ def test_lookups_skip_most_of_a_copy_that_is_sorted_by_id(spark, sample_dir, arr
     assert rows_of(skipping) == rows_of(scanning) != {}
 
 
+def test_scattered_ids_read_a_small_part_of_what_their_ranges_hold(spark, sample_dir, tmp_path, monkeypatch):
+    copy, ids = str(tmp_path), range(11, 6_000, 200)
+    arrange(load_tables(spark, sample_dir), BY_ID, copy, with_other_tables=False, group_rows=2_000)
+    settings = {"set_rows_fetch": (ids, ids), "set_probe": (ids,), "archive_link_join": (ids,)}
+    sought = [JOBS[name](spark, copy, *wanted) for name, wanted in settings.items()]
+    monkeypatch.setattr(keys, "MAX_SOUGHT_KEYS", 0)
+    ranged = [JOBS[name](spark, copy, *wanted) for name, wanted in settings.items()]
+    for results in zip(sought, ranged, strict=True):
+        read, read_by_ranges = (metric_total(each, "FileScan", "numOutputRows") for each in results)
+        assert read < read_by_ranges / 5
+        assert rows_of(results[0]) == rows_of(results[1]) != {}
+
+
 def test_every_row_group_of_a_sorted_copy_has_a_bloom_filter_or_a_dictionary(spark, sample_dir, arranged):
     files = f"{latest_path(spark, arranged(sample_dir, BY_ID))}/payload/*.parquet"
     sql = "SELECT bloom_filter_length, encodings FROM parquet_metadata(?) WHERE path_in_schema = 'set_id'"
