@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tableaudit.llm.columns import readable
 from tableaudit.llm.hashed_features import HEAD_SIZE, Vocabulary, fit_vocabulary
 from tableaudit.llm.words import chunks
+from tableaudit.operators.keys import KeySet
 from tableaudit.sources.frames import literal_frame
 from tableaudit.sources.workspace import materialize
 
@@ -61,8 +62,11 @@ def importance_draw(
 
 
 def drawn_documents(documents: DataFrame, draw: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose id has a rank in the result of ``importance_draw``."""
-    return documents.join(draw.dropna(subset="rank"), "doc_id", "left_semi").to(documents.schema)
+    """The rows of ``documents``, unchanged, whose id has a rank in the result of ``importance_draw``.
+
+    The other texts are dropped where they are read. Only a draw too large to broadcast shuffles what is left.
+    """
+    return KeySet.of(documents.sparkSession, draw.dropna(subset="rank").select("doc_id")).select(documents, "doc_id")
 
 
 def _bucket_totals(texts: DataFrame, head: Broadcast) -> list[int]:

@@ -12,8 +12,9 @@ from tableaudit.llm import words
 from tableaudit.llm.hashed_features import fit_vocabulary
 from tableaudit.llm.jobs import importance_ranks
 from tableaudit.llm.resampling import drawn_documents, importance_draw
+from tableaudit.operators import keys
 from tests.llm.corpus import ascii_lower, prose, with_clashing_columns
-from tests.support.comparing import assert_rows, keyed, rows_of
+from tests.support.comparing import assert_rows, keyed, metric_total, rows_of
 
 
 def buckets_of(text, max_words):
@@ -83,6 +84,16 @@ def test_documents_like_the_target_are_drawn_first_and_come_back_whole(documents
     assert len(texts) == 50 and sum(doc_id % 5 == 0 for doc_id in texts) >= 45
 
 
+def test_a_large_draw_shuffles_hardly_any_text_that_it_leaves_out(frame, documents, as_if_large, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    rows = [(doc_id, f"text {doc_id}") for doc_id in (*range(5_000), 10, None)]
+    given = with_clashing_columns(documents(rows), "key", "word", "bits", "rank")
+    draw = frame("doc_id long, rank long", [(doc_id, None if doc_id % 10 else 1) for doc_id in range(5_000)])
+    kept = drawn_documents(given, draw)
+    assert metric_total(kept, "Exchange hashpartitioning(doc_id#", "shuffleRecordsWritten") < 2 * 500 + 100
+    assert rows_of(kept) == rows_of(given.where("doc_id % 10 = 0"))
+
+
 def test_odd_rows_have_defined_results(documents, target):
     rows = [(None, prose(0, 40)), (-1, None), (-2, ""), (-3, "?!"), (-4, prose(4, 19)), (2**62, prose(5, 200_000))]
     rows += [(doc_id, prose("copy", 20)) for doc_id in (*range(1_000), 7, 7)]
