@@ -133,10 +133,15 @@ def resampled_documents(spark: SparkSession, data_dir: str, percent: int = PERCE
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """All documents as training sequences of token ids, with the span that each piece of a document takes there."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file or _usual_tokenizer(), capacity)
+    documents = read_table(spark, data_dir, "documents")
+    return pack_documents(documents, tokenizer_file or _usual_tokenizer(), capacity, END_ID, specials_as_text)
 
 
 def packed_pieces(

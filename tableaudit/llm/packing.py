@@ -23,18 +23,23 @@ SLICE_PIECES = 1_000_000
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """The sequences of at most ``capacity`` tokens that hold the ``token_pieces`` of all ``documents``.
 
     A row has the ``sequence_id``, the ``ids`` as bytes, and in their order the ``spans`` that they are made of: each
-    one's ``offset``, ``length``, ``doc_id`` and ``start`` in its document.
+    one's ``offset``, ``length``, ``doc_id`` and ``start`` in its document. With ``specials_as_text``, a text that
+    quotes a special token gets the ids of its characters, and so cannot pass for a document's end.
 
     A null or empty text is the one token ``end_id``, and a text of any length is kept whole across its pieces. Rows
     with a null id are packed like others, and repeated rows each time. No column but ``doc_id`` and ``text`` is read,
     and an empty table gives no rows. ``place_pieces`` says how ties are settled.
     """
-    placed = place_pieces(token_pieces(documents, tokenizer_file, capacity, end_id), capacity)
+    placed = place_pieces(token_pieces(documents, tokenizer_file, capacity, end_id, specials_as_text), capacity)
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     spans = F.transform("parts", lambda part: part.dropFields("ids"))

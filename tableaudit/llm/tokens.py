@@ -3,6 +3,7 @@
 Ids are kept as bytes, little-endian and 32 bits each, the form in which training loaders map them from disk.
 """
 
+import json
 import re
 import struct
 from collections.abc import Sequence
@@ -26,7 +27,17 @@ LOOKUP_BYTES = 8 * 2**20
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LATIN_LETTERS = "".join(LETTERS.findall(bytes(range(256)).decode("latin-1")))
 MARKS = ".,:;!?"
-PROBE = f" One's Two,\n\n3  FOUR\t(five) \r\nsix... \u0301seven\x0b\x0cEight?! nine: ten; {LATIN_LETTERS}. "
+# The steps of a tokenizer that folds case, drops white space and splits letters from marks, as its file states them.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 class WordIds:
@@ -76,12 +87,14 @@ class WordIds:
         return _packed([token.id for token in self.model.tokenize(word.translate(self.spelling))])
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, specials_as_text: bool = False
+) -> DataFrame:
     """The ids of each whole ``text`` followed by ``end_id``, in pieces of ``max_tokens``; the last may be shorter.
 
     A row has the ``doc_id``, the number of the ``piece`` from 0, its ``start`` among the document's ids, its
-    ``length`` and its ``ids``. No other special token is added, but one that a text spells out is read as such. The
-    file is read where the job is planned and sent to the executors.
+    ``length`` and its ``ids``. No other special token is added, but one that a text spells out is read as such,
+    unless ``specials_as_text``. The file is read where the job is planned and sent to the executors.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
@@ -93,6 +106,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
 
     def encode(texts: pa.Array) -> list[bytes]:
         worker = shared.value
+        # A tokenizer loses this setting when it is sent.
+        worker["tokenizer"].encode_special_tokens = specials_as_text
         if not by_word:
             return [_encoded(text, worker["tokenizer"]) for text in texts.to_pylist()]
         if "words" not in worker:
@@ -111,12 +126,23 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
 
 
 def encodes_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer drops white space, folds case and splits off punctuation, also around its added tokens."""
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([PROBE, *added, *map(str.upper, added)])
-    return WordIds(tokenizer).encode(pa.array([probe])) == [_encoded(probe, tokenizer)]
+    """Whether a tokenizer has just the steps under which no word's ids depend on its case or on its neighbours.
+
+    This is read from its settings, since no trial text could show that a rule for some phrase is absent. Its added
+    tokens must neither span words nor fit inside a plain one, and its model must not drop merges at random.
+    """
+    settings = json.loads(tokenizer.to_str())
+    added = [token["content"] for token in settings["added_tokens"]]
+    return (
+        settings["normalizer"] == {"type": "Sequence", "normalizers": WORD_NORMALIZERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": WORD_PRE_TOKENIZERS}
+        and not settings["model"].get("dropout")
+        and all(map(_stands_apart, [*added, *map(tokenizer.normalizer.normalize_str, added)]))
+    )
+
+
+def _stands_apart(token: str) -> bool:
+    return token.split() == [token] and not set(token) <= set(LATIN_LETTERS + MARKS)
 
 
 def _encoded(text: str, tokenizer: Tokenizer) -> bytes:

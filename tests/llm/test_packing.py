@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tableaudit.llm import tokens
 from tableaudit.llm.bin_packing import Bins, best_fit, plan_packing, reduce_by_dominance
@@ -138,6 +138,34 @@ def test_a_full_memory_forgets_the_words_unused_for_longest_and_holds_one_form_o
     assert set(word_ids.remembered["word"].to_pylist()) == {"new", "kept", ",", ""}
 
 
+@pytest.mark.parametrize("rule", ["replacement", "phrase", "syllable"])
+def test_a_tokenizer_with_rules_across_or_inside_words_keeps_its_own_ids(documents, tmp_path, rule):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "New York's unzqable, unzqable streets"
+    if rule == "replacement":
+        tokenizer.normalizer = normalizers.Sequence([tokenizer.normalizer, normalizers.Replace("new york", "nyc")])
+    else:
+        tokenizer.add_tokens(["new york" if rule == "phrase" else "zq"])
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    [piece] = tokens.token_pieces(documents([(1, text)]), path, 64, end_id=1).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_words_are_not_remembered_where_merges_are_dropped_at_random():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.model.dropout = 0.001
+    assert not tokens.encodes_by_word(tokenizer)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_quoted_special_token_can_be_read_as_text(documents, name):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(name)), "Texts end with <|endoftext|> here."
+    tokenizer.encode_special_tokens = True
+    [sequence] = pack_documents(documents([(1, text)]), tokenizer_file(name), specials_as_text=True).collect()
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert tokenizer.token_to_id("<|endoftext|>") not in ids
+
+
 def test_the_sample_corpus_is_packed_whole_and_near_the_least_possible(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     pieces = list(pieces_of((row.values() for row in rows), "word_bpe_49k.json", 4_096))
