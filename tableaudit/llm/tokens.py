@@ -66,7 +66,10 @@ class WordIds:
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), words)
         marks = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), "")
         parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        # Arrow keeps freed memory for reuse, but splitting and recalling ask for blocks of other sizes.
+        pa.default_memory_pool().release_unused()
         ids = self._recalled(parts.dictionary).take(parts.indices)
+        pa.default_memory_pool().release_unused()
         return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
     def _recalled(self, words: pa.StringArray) -> pa.BinaryArray:
@@ -78,7 +81,9 @@ class WordIds:
         found = pa.concat_arrays([self.remembered["ids"].filter(places.is_valid()), worked_out])
         latest = pa.record_batch({"word": words, "ids": found.take(np.append(known, new).argsort())})
         short = latest.filter(pc.less_equal(pc.binary_length(words), REMEMBERED_WORD_BYTES))
-        self.remembered = pa.concat_batches([short, self.remembered.filter(places.is_null())])[:REMEMBERED_WORDS]
+        # In two steps, the memory is never held three times over.
+        self.remembered = self.remembered.filter(places.is_null())
+        self.remembered = pa.concat_batches([short, self.remembered])[:REMEMBERED_WORDS]
         return latest["ids"]
 
     def _worked_out(self, word: str) -> bytes:
