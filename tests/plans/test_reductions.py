@@ -7,7 +7,7 @@ from tableaudit.operators import keys
 from tableaudit.operators.backfill import apply_actions
 from tableaudit.operators.quality import repeated_rows
 from tableaudit.plans.estimates.jobs import sampled_failure_rate
-from tableaudit.plans.integrity.jobs import snapshot_row_diff
+from tableaudit.plans.integrity.jobs import archive_link_join, set_payload_join, set_probe, snapshot_row_diff
 from tests.support.comparing import assert_rows, counting_shuffled_rows, keyed, metric_total, rows_of, run_steps
 from tests.support.stores import link_rows, write_store
 
@@ -23,8 +23,8 @@ def test_only_the_texts_that_repeat_are_shuffled(spark):
     set_id = F.col("id") % (N_ROWS - 100)
     children = spark.range(N_ROWS).withColumns({"table_name": F.lit("rr"), "set_id": set_id, "rdata": F.hex(set_id)})
     repeated = repeated_rows(children)
-    with_text = (metrics for step, metrics in run_steps(repeated) if step.startswith("Exchange"))
-    assert max(metrics["shuffleRecordsWritten"] for metrics in with_text) < N_ROWS / 20
+    shuffles = (metrics for step, metrics in run_steps(repeated) if step.startswith("Exchange"))
+    assert max(metrics["shuffleRecordsWritten"] for metrics in shuffles) < N_ROWS / 20
     assert_rows(repeated, *(("rr", id_, f"{id_:X}", 2, 2, id_) for id_ in range(100)))
 
 
@@ -52,3 +52,18 @@ def test_a_sample_moves_only_the_payload_of_the_drawn_sets(spark, tmp_path):
     with counting_shuffled_rows(spark) as shuffled:
         assert_rows(sampled_failure_rate(spark, store, one_in=100), ("rrset", "rr", N_ROWS, N_ROWS // 100, 0, 0.0))
     assert 0 < max(shuffled) < N_ROWS
+
+
+def test_more_ids_than_can_be_listed_or_broadcast_select_just_their_sets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", 1)
+    ids, wanted = range(200), range(0, 200, 4)
+    store = write_store(
+        tmp_path,
+        exp_rrset=[dict(id=id_, rr_type=2) for id_ in ids],
+        exp_payload=[dict(table_name="exp_rr", set_id=id_) for id_ in ids],
+        rrset_exp_rel=link_rows(*((id_, 0, id_, id_) for id_ in ids)),
+    )
+    for job in (archive_link_join, set_payload_join):
+        assert rows_of(job(spark, store, wanted), "set_id") == {(id_,): 1 for id_ in wanted}
+    probed = set_probe(spark, store, wanted).where("table_name = 'exp_rrset'")
+    assert keyed(probed, "id", "n_payload", "n_links") == dict.fromkeys(wanted, (1, 1))
