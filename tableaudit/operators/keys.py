@@ -29,8 +29,8 @@ MAX_RANGES = 8
 KEYS_PER_TEST = 10
 # The tests of one scan must fit a generated method, so more ids take more scans.
 KEYS_PER_SCAN, MAX_SOUGHT_KEYS = 1_000, 10_000
-# Ids are scattered if their ranges hold this many times as many. Denser ones are on nearly every page anyway.
-SCATTER = 50
+# Ids are scattered if they lie a page's rows apart on average. Denser ones are found faster by a plain scan.
+SCATTER = 2_000
 # The span of the ids is cut into about this power of two of strides, between which the widest gaps are sought.
 STRIDE_BITS = 12
 # An id sets this many bits in one 64-bit word of the filter. At four ids a word, about 1 other id in 200 passes.

@@ -78,6 +78,7 @@ def test_rows_without_a_partner_go_past_a_join_that_has_to_shuffle(frame, sets,
 def test_scattered_ids_cost_a_page_each_in_sorted_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keys, "KEYS_PER_SCAN", 64)
     n_rows, page_rows, path = 200_000, 100, str(tmp_path / "sorted")
+    monkeypatch.setattr(keys, "SCATTER", page_rows)
     spark.range(n_rows).write.option("parquet.page.row.count.limit", page_rows).parquet(path)
     ids, rows = random.Random(0).sample(range(n_rows), 150), spark.read.parquet(path)
     ranged, sought = (KeySet.of(spark, ids, is_sorted).select(rows, "id") for is_sorted in (False, True))
@@ -87,5 +88,7 @@ def test_scattered_ids_cost_a_page_each_in_sorted_rows(spark, tmp_path, monkeypa
 
 
 def test_dense_or_very_many_ids_are_not_sought(spark):
-    for ids in ([], range(0, 9_000, 3), range(0, 1_000 * (keys.MAX_SOUGHT_KEYS + 1), 1_000)):
+    far_apart = range(0, 10**6 * (keys.MAX_SOUGHT_KEYS + 1), 10**6)
+    assert KeySet.of(spark, far_apart[1:], for_sorted_rows=True).is_sought
+    for ids in ([], range(0, 400_000, 400), far_apart):
         assert not KeySet.of(spark, ids, for_sorted_rows=True).is_sought

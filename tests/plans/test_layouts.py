@@ -297,6 +297,7 @@ def test_lookups_skip_most_of_a_copy_that_is_sorted_by_id(spark, sample_dir, arr
 def test_scattered_ids_read_a_small_part_of_what_their_ranges_hold(spark, sample_dir, tmp_path, monkeypatch):
     copy, ids = str(tmp_path), range(11, 6_000, 200)
     arrange(load_tables(spark, sample_dir), BY_ID, copy, with_other_tables=False, group_rows=2_000)
+    monkeypatch.setattr(keys, "SCATTER", 2_000 // arranging.PAGES_PER_GROUP)
     settings = {"set_rows_fetch": (ids, ids), "set_probe": (ids,), "archive_link_join": (ids,)}
     sought = [JOBS[name](spark, copy, *wanted) for name, wanted in settings.items()]
     monkeypatch.setattr(keys, "MAX_SOUGHT_KEYS", 0)
