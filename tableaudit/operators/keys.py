@@ -1,8 +1,9 @@
 """Cutting a large table down to a set of ids where it is read, before any shuffle: a semi-join reduction.
 
 The ids are counted first, and their number picks the means. A few are listed in the scan's filter, so that Parquet can
-skip by its statistics, dictionaries and Bloom filters. More are broadcast. Beyond the bound for that, a Bloom filter of
-bounded size is broadcast in their place. In every case the scan is also told the ranges in which the ids lie.
+skip by its statistics, dictionaries and Bloom filters. More are broadcast. Beyond the bound for that, a filter of
+bounded size is broadcast in their place: a Bloom filter, or an exact bitmap if the ids lie so close together that it is
+no larger. In every case the scan is also told the ranges in which the ids lie.
 
 Ranges are of little use for ids that are scattered. Where the rows are sorted by id, these are *sought* instead: the
 scan is told each id by itself, and reads only the pages that can hold it.
@@ -37,6 +38,8 @@ STRIDE_BITS = 12
 FILTER_BITS, KEYS_PER_WORD = 6, 4
 # Bounds the filter at 64 MiB of bits. Past some 33 million ids, more other ids pass.
 MAX_FILTER_WORDS = 2**23
+# A word has 2**6 bits, and a block 2**6 words. A row of a broadcast has several words of overhead, so it holds a block.
+WORD_SHIFT, BLOCK_SHIFT = 6, 6
 
 
 @dataclass(frozen=True)
@@ -101,26 +104,41 @@ class KeySet:
     def select(self, rows: DataFrame, key: str) -> DataFrame:
         """Exactly the ``rows`` whose ``key`` is in the set."""
         narrowed = self.narrow(rows, key)
-        if self._is_exact():
+        if self._is_few() or self._is_dense():
             return narrowed
-        return skew.skew_join(narrowed, self.keys.toDF(key), key).to(rows.schema)
+        # Unhinted, Spark judges the ids by their files and broadcasts them, at some twenty times that size.
+        return skew.skew_join(narrowed, self.keys.toDF(key).hint("merge"), key).to(rows.schema)
 
-    def _is_exact(self) -> bool:
+    def _is_few(self) -> bool:
         return self.listed is not None or self.size <= skew.MAX_BROADCAST_ROWS
 
+    def _is_dense(self) -> bool:
+        """Whether a bit for every id in the ranges takes no more room than the Bloom filter would."""
+        shift = WORD_SHIFT + BLOCK_SHIFT
+        n_blocks = sum((highest >> shift) - (lowest >> shift) + 1 for lowest, highest in self.ranges or ())
+        return 0 < n_blocks * 2**BLOCK_SHIFT <= self._bloom_words()
+
     def _is_in_ranges(self, key: Column) -> Column:
         return reduce(or_, (key.between(*bounds) for bounds in self.ranges or ()), F.lit(self.ranges is None))
 
     def _screen(self, key: Column) -> tuple[DataFrame, Column]:
-        """The broadcast, of the ids or of their Bloom filter, and the condition on which ``key`` passes it."""
-        if self._is_exact():
+        """The broadcast, of the ids or of their filter, and the condition on which ``key`` passes it."""
+        if self._is_few():
             return F.broadcast(self.keys), key == self.keys["key"]
-        words = self.keys.groupBy(self._word("key").alias("word")).agg(F.bit_or(_bits("key")).alias("bits"))
-        bits = _bits(key)
-        return F.broadcast(words), (self._word(key) == words["word"]) & (words["bits"].bitwiseAND(bits) == bits)
+        blocks = _in_blocks(self.keys.select(*self._word_and_bits("key")).toDF("word", "bits"))
+        word, bits = self._word_and_bits(key)
+        block, place = _split(word, BLOCK_SHIFT)
+        return F.broadcast(blocks), (block == blocks["block"]) & (blocks["words"][place].bitwiseAND(bits) == bits)
+
+    def _word_and_bits(self, key: Column | str) -> tuple[Column, Column]:
+        """The number of the filter's word in which an id sets bits, and those bits."""
+        if self._is_dense():
+            word, place = _split(_as_long(key), WORD_SHIFT)
+            return word, _bit(place)
+        return F.pmod(F.hash(_as_long(key)), F.lit(self._bloom_words())), _bits(key)
 
-    def _word(self, key: Column | str) -> Column:
-        return F.pmod(F.hash(_as_long(key)), F.lit(min(MAX_FILTER_WORDS, ceil(self.size / KEYS_PER_WORD))))
+    def _bloom_words(self) -> int:
+        return min(MAX_FILTER_WORDS, ceil(self.size / KEYS_PER_WORD))
 
 
 def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -150,11 +168,29 @@ def _batches(ids: Sequence[int], size: int) -> list[Sequence[int]]:
     return [ids[start : start + size] for start in range(0, len(ids), size)]
 
 
+def _in_blocks(marks: DataFrame) -> DataFrame:
+    """The filter in which each ``word`` has all its ``bits`` set, as the array of ``words`` of each ``block``."""
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    block, place = _split(F.col("word"), BLOCK_SHIFT)
+    filled = F.map_from_entries(F.collect_list(F.struct(place, "bits"))).alias("filled")
+    places = F.sequence(F.lit(0), F.lit(2**BLOCK_SHIFT - 1))
+    gapless = F.transform(places, lambda at: F.coalesce(F.try_element_at("filled", at), F.lit(0)))
+    return words.groupBy(block.alias("block")).agg(filled).select("block", gapless.alias("words"))
+
+
+def _split(number: Column, shift: int) -> tuple[Column, Column]:
+    """The floored quotient and the remainder of ``number`` by ``2**shift``."""
+    return F.shiftright(number, shift), number.bitwiseAND(2**shift - 1).cast("int")
+
+
 def _bits(key: Column | str) -> Column:
     digest = F.xxhash64(_as_long(key))
     places = (F.shiftrightunsigned(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), map(_bit, places))
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def _as_long(key: Column | str) -> Column:

@@ -7,7 +7,7 @@ from tableaudit.operators import keys, skew
 from tableaudit.operators.filters import lookup_keys
 from tableaudit.operators.keys import KeySet, sparse_lookup_join
 from tableaudit.sources.workspace import materialize
-from tests.support.comparing import keyed, metric_total, plan_of, rows_of
+from tests.support.comparing import assert_rows, keyed, metric_total, plan_of, rows_of
 
 N_SETS = 50_000
 WANTED = [*range(0, N_SETS, 97), -(2**63), 2**63 - 1]
@@ -21,6 +21,12 @@ def means(request, as_if_large, monkeypatch):
     return request.param
 
 
+@pytest.fixture
+def too_many_to_broadcast(monkeypatch):
+    """Ids count as many, and Spark remains free to broadcast whatever has small files."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1_000)
+
+
 @pytest.fixture(scope="module")
 def sets(spark):
     return materialize(spark.range(N_SETS).withColumn("rr_type", F.col("id") % 7), "sets")
@@ -42,6 +48,28 @@ def test_selecting_is_exact_and_keeps_repeated_rows_even_if_the_filter_is_full(s
     assert rows_of(selected) == {("x", id_): 101 if id_ == 6 else 1 for id_ in range(0, 200, 3)}
 
 
+@pytest.mark.parametrize("step", [2, 2_000])
+def test_many_ids_cost_the_broadcasts_a_few_bytes_each(spark, too_many_to_broadcast, step):
+    n_ids, n_crowded = 400_000, 3 * skew.ROWS_PER_SLICE
+    crowded = spark.range(n_crowded).select(F.lit(step).alias("id"))
+    rows = spark.range(0, n_ids * step, step // 2).union(crowded)
+    selected = KeySet.of(spark, spark.range(0, n_ids * step, step)).select(rows, "id")
+    figures = selected.agg(F.count("*"), F.sum("id"))
+    assert metric_total(figures, "BroadcastExchange", "dataSize") < 8 * n_ids
+    assert_rows(figures, (n_ids + n_crowded, step * (sum(range(n_ids)) + n_crowded)))
+
+
+def test_many_dense_ids_select_just_their_rows_without_shuffling_any(spark, frame, as_if_large):
+    near = [id_ for start in (-(2**63), -4_500, 2**63 - 9_000) for id_ in range(start, start + 9_000)]
+    ids = {*random.Random(0).sample(near, 9_000), near[0], near[-1], -1, 0}
+    rows = frame("set_id long, block long", [(id_, 7) for id_ in (*near, 0, 2**40, None)])
+    wanted = KeySet.of(spark, ids)
+    selected = wanted.select(rows, "set_id")
+    assert metric_total(selected, "Exchange hashpartitioning(set_id#", "shuffleRecordsWritten") == 0
+    assert rows_of(selected) == {(id_, 7): 2 if id_ == 0 else 1 for id_ in ids}
+    assert rows_of(selected) + rows_of(wanted.rest(rows, "set_id")) == rows_of(rows)
+
+
 def test_the_gaps_between_clusters_of_ids_reach_the_scan(spark, frame, sets, means):
     wanted = KeySet.of(spark, frame("id long", [(5,), (6,), (40_000,), (40_001,)]))
     pushed = plan_of(wanted.narrow(sets, "id"))
