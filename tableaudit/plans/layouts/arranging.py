@@ -51,12 +51,12 @@ def arrange(
     Raises:
         IncompleteCopyError: The copy, as read back, has other rows than its source. Readers keep the one they had.
     """
-    spec = tables.spec
+    spec, sort_keys = tables.spec, {}
     if layout == BY_MONTH:
         writers = {source: partial(_write_by_month, time) for source, time in layouts.time_columns(spec).items()}
     elif layout == BY_ID:
-        keys = layouts.set_keys(spec, *spec.sides)
-        writers = {source: partial(_write_by_id, key, group_rows) for source, key in keys.items()}
+        sort_keys = layouts.set_keys(spec, *spec.sides)
+        writers = {source: partial(_write_by_id, key, group_rows) for source, key in sort_keys.items()}
     elif layout == BY_SET:
         buckets, writers = _bucket_writers(tables, buckets)
     else:
@@ -66,7 +66,13 @@ def arrange(
 
     label = Layout(layout, buckets if layout == BY_SET else None).label
     with VersionedFolder(tables.spark, out_dir).publishing(label) as version:
-        side_by_side(tables.spark, lambda name: writers[name](_rows(tables, name), f"{version.path}/{name}"), writers)
+
+        def write(source: str) -> None:
+            writers[source](_rows(tables, source), f"{version.path}/{source}")
+
+        # The Parquet writers of one JVM share their dictionary settings, so only those that agree may run together.
+        for key in dict.fromkeys(map(sort_keys.get, writers)):
+            side_by_side(tables.spark, write, [source for source in writers if sort_keys.get(source) == key])
         copy = load_tables(tables.spark, out_dir, spec, version=version)
         _refuse_differences(tables, copy, writers)
     return copy
