@@ -3,7 +3,7 @@
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -96,7 +97,14 @@ def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     with counting_jobs(spark) as jobs:
         yield shuffled
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    shuffled += (context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    status, attempts = context._jsc.sc().statusStore(), []
+    for stage in stages:
+        # A long session forgets its skipped stages first. They shuffle nothing, but none that ran may be missing.
+        with suppress(Py4JJavaError):
+            attempts.append(status.lastStageAttempt(stage))
+    n_completed = sum(attempt.status().name() == "COMPLETE" for attempt in attempts)
+    assert n_completed == sum(status.job(job).numCompletedStages() for job in jobs)
+    shuffled += (attempt.shuffleWriteRecords() for attempt in attempts)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
