@@ -81,44 +81,50 @@ class LinkMatcher:
         The counts are stored first. A link row leaves the waiting table only after that, so a failure in
         between cannot lose it.
         """
-        extents = arrivals.groupBy("is_set").agg(F.collect_set(id_block("id")), F.min("id"), F.max("id"))
-        spans = defaultdict(IdSpan, {is_set: IdSpan(*extent) for is_set, *extent in extents.collect()})
-        new_sets = arrivals.where("is_set").select("id", "first_seen", "last_seen")
-        link_rows = arrivals.where(~F.col("is_set"))
-        with (
-            _cached(link_rows.groupBy("id", "seen").agg(F.count("*").alias("n_links"))) as new_links,
-            _cached(self.waiting.read(new_sets.select("id"), spans[True])) as released,
-            _cached(self.statuses.read(new_links.select("id").distinct(), spans[False])) as known_sets,
-        ):
-            sets = new_sets.unionByName(known_sets, allowMissingColumns=True)
-            matched = _with_lifetimes(new_links.unionByName(released), sets)
-            self.statuses.upsert(_add_sightings(sets, matched.where("has_set")), str(batch_id))
-            unmatched = matched.where(F.col("has_set").isNull()).select(*WAITING_LINKS.names)
-            self.waiting.upsert(unmatched.unionByName(released.withColumn("n_links", -F.col("n_links"))), str(batch_id))
+        # Uncached, every use of a batch would read the files of both streams again.
+        with _cached(arrivals):
+            extents = arrivals.groupBy("is_set").agg(F.collect_set(id_block("id")), F.min("id"), F.max("id"))
+            spans = defaultdict(IdSpan, {is_set: IdSpan(*extent) for is_set, *extent in extents.collect()})
+            new_sets = arrivals.where("is_set").select("id", "first_seen", "last_seen")
+            new_links = arrivals.where(~F.col("is_set")).select("id", "seen", F.lit(1).cast("long").alias("n_links"))
+            with (
+                _cached(self.waiting.read(new_sets.select("id"), spans[True])) as released,
+                _cached(self.statuses.read(new_links.select("id").distinct(), spans[False])) as known_sets,
+            ):
+                # Knowing their size, the planner can broadcast the sets if they are few.
+                known_sets.count()
+                sets = new_sets.unionByName(known_sets, allowMissingColumns=True).withColumn("has_set", F.lit(True))
+                matched = _with_lifetimes(new_links.unionByName(released), sets)
+                self._store(_add_sightings(sets, matched), released, str(batch_id))
+
+    def _store(self, totals: DataFrame, released: DataFrame, batch: str) -> None:
+        status = F.when(F.col("n_links") == 0, UNLINKED).when(F.col("n_outside") > 0, "OUT_OF_RANGE").otherwise("OK")
+        with _cached(totals):
+            self.statuses.upsert(totals.where("has_set").withColumn("status", status).select(LINK_STATUS.names), batch)
+            unmatched = totals.where(F.col("has_set").isNull()).select(WAITING_LINKS.names)
+            self.waiting.upsert(unmatched.unionByName(released.withColumn("n_links", -F.col("n_links"))), batch)
 
 
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the block. Knowing their size, the planner can broadcast them if they are few."""
+    """Compute ``rows`` once for the block, when they are first used."""
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
 def _with_lifetimes(sightings: DataFrame, sets: DataFrame) -> DataFrame:
-    lifetimes = sets.select("id", "first_seen", "last_seen", F.lit(True).alias("has_set"))
-    return skew_join(sightings, lifetimes, "id", "left")
+    return skew_join(sightings, sets.select("id", "first_seen", "last_seen", "has_set"), "id", "left")
 
 
 def _add_sightings(sets: DataFrame, matched: DataFrame) -> DataFrame:
+    """The new counts of each set. Link rows that have no set yet are counted by id and ``seen``, to wait for it."""
     is_outside = (F.col("seen") < F.col("first_seen")) | (F.col("seen") > F.col("last_seen"))
     increments = matched.withColumn("n_outside", F.when(is_outside, F.col("n_links")))
-    n_links, n_outside = F.zeroifnull(F.sum("n_links")), F.zeroifnull(F.sum("n_outside"))
-    status = F.when(n_links == 0, UNLINKED).when(n_outside > 0, "OUT_OF_RANGE").otherwise("OK")
+    seen_if_waiting = F.when(F.col("has_set").isNull(), F.col("seen")).alias("seen")
     return (
         sets.unionByName(increments, allowMissingColumns=True)
-        .groupBy("id", "first_seen", "last_seen")
-        .agg(n_links.alias("n_links"), n_outside.alias("n_outside"), status.alias("status"))
+        .groupBy("id", "has_set", "first_seen", "last_seen", seen_if_waiting)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_links", "n_outside")))
     )

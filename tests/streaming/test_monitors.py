@@ -178,6 +178,28 @@ def test_links_are_counted_once_whether_they_come_before_with_or_after_their_set
     assert rows_of(later) == {(1, 54, 2, "OUT_OF_RANGE"): 1, (2, 0, 0, "UNLINKED"): 1, (99, 1, 0, "OK"): 1}
 
 
+def test_a_batch_of_sets_and_links_is_read_once(feed):
+    matches = feed(monitors.watch_archive_links)
+    links = [dict(id=id_, exp_set_id=id_ % 5, seen=id_) for id_ in range(20)]
+    matches.deliver(exp_rrset=[dict(id=1), dict(id=2)], rrset_exp_rel=links)
+    query = matches.monitor().start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 22
+
+
+def test_repeated_sets_null_links_and_empty_deliveries_are_matched_as_a_join_would(feed, tmp_path):
+    def links(exp_set_id, *times):
+        return [dict(id=0, exp_set_id=exp_set_id, seen=seen) for seen in times]
+
+    matches = feed(monitors.watch_archive_links)
+    assert matches.step(exp_rrset=[], rrset_exp_rel=[*links(1, 5, 5, None, None), *links(None, 5)]).isEmpty()
+    assert stored_rows(tmp_path / "out") == 2
+
+    sets = [dict(id=1, first_seen=10, last_seen=20)] * 2 + [dict(id=2, last_seen=20)]
+    table = matches.step(exp_rrset=sets, rrset_exp_rel=[*links(1, 15), *links(2, 5, 25, None), *links(None, 5)])
+    assert rows_of(table) == {(1, 10, 4, "OUT_OF_RANGE"): 1, (2, 3, 1, "OUT_OF_RANGE"): 1}
+
+
 def test_late_rows_split_and_remove_silences(feed):
     def polls(*days_ago):
         return [dict(table_name="key_stats", seen=NOW - days * DAY) for days in days_ago]
