verified_copy_publish: stop scanning the same rows again

Symptom: Publishing a copy scanned each shared source four times to stage it, hashed the unchanged source again on every attempt, and scanned the published copy just to count it.
Evidence: Two attempts on 8.7 million rows read 89,206,601 rows in 147 file scans and 693 tasks, shuffled 83 MB and took 52.3 CPU seconds.
Fix: Split a shared source into its tables in one unsorted write, let attempts share the source's bucket digests, and count the served rows from the published files' footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1033 -> 872 s, shuffle 0.58 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 11.93 -> 7.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3527 -> 2822 s, shuffle 2.92 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 71.42 -> 44.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1012 -> 857 s, shuffle 0.57 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 11.58 -> 7.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -19,6 +19,8 @@ from tableaudit.sources.workspace import materialize
 BUCKETS = 4_096
 # A whole table's hashes are summed in parts of this many bits, which cannot overflow below 2**47 rows.
 DIGEST_PART_BITS = 16
+# What a bucket sums: its rows and, apart, the two halves of their hashes.
+AMOUNTS = ("_rows", "_high", "_low")
 
 
 def table_digests(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, ...]]:
@@ -32,13 +34,22 @@ def table_digests(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, ...]]
     return {row[0]: row[1:] for row in union_all(hashes).groupBy("table_name").agg(F.count("*"), *sums).collect()}
 
 
-def unpaired_counts(source: DataFrame, copy: DataFrame, by: str = "table_name") -> DataFrame:
+def bucket_digests(source: DataFrame, by: str = "table_name") -> DataFrame:
+    """The stored sums of the buckets of ``source``, with which several copies are compared for one scan of it."""
+    sums = (F.try_sum(name).alias(name) for name in AMOUNTS)
+    return materialize(_hashed(source, source.columns).groupBy(by, "_bucket").agg(*sums), "source-digests")
+
+
+def unpaired_counts(
+    source: DataFrame, copy: DataFrame, by: str = "table_name", digests: DataFrame | None = None
+) -> DataFrame:
     """For each of the few non-null values of ``by``: ``source_rows``, ``copy_rows``, ``n_missing`` and ``n_extra``.
 
     Rows are equal if all their values are, null equalling only null. Equal rows pair off one to one. Those of the
-    source that are left over are missing, and those of the copy are extra.
+    source that are left over are missing, and those of the copy are extra. Given its ``bucket_digests``, the source is
+    read only where the copy differs.
     """
-    buckets, unpaired = _paired_off(source, copy, by)
+    buckets, unpaired = _paired_off(source, copy, by, digests)
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "copy_rows", "n_missing", "n_extra"))
     return buckets.unionByName(unpaired, allowMissingColumns=True).groupBy(by).agg(*totals)
 
@@ -49,17 +60,21 @@ def unpaired_rows(source: DataFrame, copy: DataFrame, by: str = "table_name") ->
     return unpaired
 
 
-def _paired_off(source: DataFrame, copy: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+def _paired_off(
+    source: DataFrame, copy: DataFrame, by: str, digests: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The sizes of all buckets on both sides, and the rows that are left over."""
     values, side = source.columns, F.col("_side")
     signed = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
-    hashed = signed.withColumn("_hash", _row_hash(values))
-    rows = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
-    # The halves of a hash are summed apart. A sum that overflows even so leaves its bucket in doubt.
-    amounts = (F.lit(1), F.shiftrightunsigned("_hash", 32), F.col("_hash").bitwiseAND(2**32 - 1))
-    is_equal = reduce(and_, (F.try_sum(amount * side).eqNullSafe(0) for amount in amounts))
-    sizes = F.count_if(side > 0).alias("source_rows"), F.count_if(side < 0).alias("copy_rows")
-    buckets = materialize(rows.groupBy(by, "_bucket").agg(*sizes, is_equal.alias("is_equal")), "row-digests")
+    amounts = rows = _hashed(signed, values)
+    # A hash depends on the type, so the digests don't serve if the copy has wider types than the source.
+    if digests is not None and rows.select(values).dtypes == source.dtypes:
+        amounts = digests.withColumn("_side", F.lit(1)).unionByName(rows.where(side < 0).select(*digests.columns, side))
+    # A sum that overflows leaves its bucket in doubt.
+    is_equal = reduce(and_, (F.try_sum(F.col(name) * side).eqNullSafe(0) for name in AMOUNTS))
+    sides = {"source_rows": side > 0, "copy_rows": side < 0}
+    sizes = (F.sum(F.when(is_of_side, F.col("_rows"))).alias(name) for name, is_of_side in sides.items())
+    buckets = materialize(amounts.groupBy(by, "_bucket").agg(*sizes, is_equal.alias("is_equal")), "row-digests")
 
     suspects = buckets.where(~F.col("is_equal"))
     concerned = rows.where(F.col(by).isin(suspects.agg(F.collect_set(by)).first()[0]))
@@ -72,6 +87,13 @@ def _paired_off(source: DataFrame, copy: DataFrame, by: str) -> tuple[DataFrame,
     return buckets, unpaired.where(F.col("n_missing") != F.col("n_extra"))
 
 
+def _hashed(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``rows``, each with its ``_bucket`` and the ``AMOUNTS`` that it adds there."""
+    amounts = F.lit(1), F.shiftrightunsigned("_hash", 32), F.col("_hash").bitwiseAND(2**32 - 1)
+    hashed = rows.withColumn("_hash", _row_hash(values))
+    return hashed.withColumns({"_bucket": F.pmod("_hash", F.lit(BUCKETS)), **dict(zip(AMOUNTS, amounts, strict=True))})
+
+
 def _row_hash(columns: Sequence[str]) -> Column:
     # Spark's hash passes over nulls, so without the flags a value could move to a null neighbour unseen.
     return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))

@@ -1,17 +1,24 @@
 """Copies of the monitored tables that readers get only once they are known to be faithful."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableaudit.concurrency import side_by_side
-from tableaudit.operators.comparison import unpaired_counts, unpaired_rows
+from tableaudit.operators.comparison import bucket_digests, unpaired_counts, unpaired_rows
 from tableaudit.plans.transfers.database_import import staged_tables
-from tableaudit.sources.frames import literal_frame
+from tableaudit.session import FEW_ROWS, session_settings
+from tableaudit.sources.filesystem import list_names, rename
+from tableaudit.sources.footers import from_footers
+from tableaudit.sources.frames import literal_frame, tagged, union_all
 from tableaudit.sources.schemas import FLAG, LONG, TEXT, table_schema
 from tableaudit.sources.tables import Tables, load_tables
 from tableaudit.sources.versions import VersionedFolder, latest_version
+from tableaudit.spec import AuditSpec
 
 log = logging.getLogger(__name__)
 
@@ -20,32 +27,39 @@ REPORT = table_schema(
 )
 
 
-def publish_if_faithful(candidate: Tables, source: Tables, out_dir: str) -> DataFrame:
+def publish_if_faithful(candidate: Tables, source: Tables, out_dir: str, digests: DataFrame | None = None) -> DataFrame:
     """Stage ``candidate`` under ``out_dir``, and publish all its tables if each, as read back, equals its ``source``.
 
     A refused or stopped attempt leaves readers with the copy they had; its files stay for a closer look. The result
     has the ``unpaired_counts`` of every monitored table, whether the attempt was ``published``, and the ``served_rows``
-    that readers of ``out_dir`` now get, which are null while nothing has ever been published.
+    that readers of ``out_dir`` now get, which are null while nothing has ever been published. Several attempts on
+    one unchanged source can share its ``source_digests``, which spares each of them a scan of it.
     """
     spark, spec = source.spark, source.spec
     folder = VersionedFolder(spark, out_dir)
     version = folder.start()
-    side_by_side(spark, lambda name: candidate[name].write.parquet(f"{version.path}/{name}"), spec.tables)
+    # With a file open for each table of a shared source, a task need not sort its rows by table.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(spec.tables))}):
+        side_by_side(spark, partial(_stage, candidate, version.path), candidate.by_source(spec.tables).values())
 
-    compared = unpaired_counts(_all_rows(source), _all_rows(staged_tables(spark, version, spec))).collect()
+    staged = staged_tables(spark, version, spec)
+    compared = unpaired_counts(_all_rows(source), _all_rows(staged), digests=digests).collect()
     if unfaithful := sorted(row.table_name for row in compared if row.n_missing or row.n_extra):
         log.warning("%s is not published, as it differs from its source in %s", version.path, ", ".join(unfaithful))
     else:
         folder.publish(version)
 
-    counts, served = {name: figures for name, *figures in compared}, {}
-    if latest_version(spark, out_dir):
-        names = load_tables(spark, out_dir, spec).stacked(spec.tables, "id").groupBy("table_name")
-        served = dict.fromkeys(spec.tables, 0) | dict(names.count().collect())
+    counts = {name: figures for name, *figures in compared}
+    served = _served_rows(spark, out_dir, spec) if latest_version(spark, out_dir) else {}
     report = [(name, *counts.get(name, [0] * 4), not unfaithful, served.get(name)) for name in spec.tables]
     return literal_frame(spark, report, REPORT)
 
 
+def source_digests(source: Tables) -> DataFrame:
+    """The ``bucket_digests`` of all monitored tables."""
+    return bucket_digests(_all_rows(source))
+
+
 def differing_rows(source: Tables, copy: Tables) -> DataFrame:
     """The ``unpaired_rows`` of all monitored tables, with null in the columns that a row's table lacks.
 
@@ -54,6 +68,34 @@ def differing_rows(source: Tables, copy: Tables) -> DataFrame:
     return unpaired_rows(_all_rows(source), _all_rows(copy))
 
 
+def _stage(tables: Tables, path: str, names: Sequence[str]) -> None:
+    """Write the tables of one source to a folder each under ``path``, from one scan."""
+    if len(names) == 1:
+        tables[names[0]].write.parquet(f"{path}/{names[0]}")
+        return
+    split = f"{path}/_{tables.bundles[names[0]]}"
+    tables.stacked(names).write.partitionBy("table_name").parquet(split)
+    folders = {unquote(folder.partition("=")[2]): folder for folder in list_names(tables.spark, split)}
+    for name in names:
+        if name in folders:
+            rename(tables.spark, f"{split}/{folders[name]}", f"{path}/{name}")
+        else:
+            tables[name].limit(0).write.parquet(f"{path}/{name}")
+
+
+def _served_rows(spark: SparkSession, out_dir: str, spec: AuditSpec) -> dict[str, int]:
+    """The rows of each table that readers of ``out_dir`` get, from the footers of its files."""
+
+    def counts() -> DataFrame:
+        served = load_tables(spark, out_dir, spec)
+        # The footers of an empty table give a null count, so the column has to allow nulls.
+        n_rows = F.nullif(F.count("*"), F.lit(0)).alias("n_rows")
+        return union_all(tagged(served[name].agg(n_rows), name) for name in spec.tables)
+
+    with session_settings(spark, FEW_ROWS):
+        return {name: n_rows or 0 for name, n_rows in from_footers(spark, counts).collect()}
+
+
 def _all_rows(tables: Tables) -> DataFrame:
     """The monitored tables as one, with each source scanned once and null in the columns that a table lacks."""
     sources = map(tables.stacked, tables.by_source(tables.spec.tables).values())

@@ -96,6 +96,13 @@ def parquet_schemas(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         return list(pool.map(read, paths))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    storage, hadoop_path = resolve(spark, path)
+    if not storage.rename(hadoop_path, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     storage, hadoop_path = resolve(spark, path)

@@ -93,18 +93,31 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
 @contextmanager
 def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the rows that each stage in it shuffled, those of writes included."""
-    shuffled, context = [], spark.sparkContext
-    with counting_jobs(spark) as jobs:
+    with _counting_per_stage(spark, "shuffleWriteRecords") as shuffled:
         yield shuffled
+
+
+@contextmanager
+def counting_read_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each stage in it read from files."""
+    with _counting_per_stage(spark, "inputRecords") as read:
+        yield read
+
+
+@contextmanager
+def _counting_per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    counts, context = [], spark.sparkContext
+    with counting_jobs(spark) as jobs:
+        yield counts
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     status, attempts = context._jsc.sc().statusStore(), []
     for stage in stages:
-        # A long session forgets its skipped stages first. They shuffle nothing, but none that ran may be missing.
+        # A long session forgets its skipped stages first. They count nothing, but none that ran may be missing.
         with suppress(Py4JJavaError):
             attempts.append(status.lastStageAttempt(stage))
     n_completed = sum(attempt.status().name() == "COMPLETE" for attempt in attempts)
     assert n_completed == sum(status.job(job).numCompletedStages() for job in jobs)
-    shuffled += (attempt.shuffleWriteRecords() for attempt in attempts)
+    counts += (getattr(attempt, metric)() for attempt in attempts)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
