@@ -80,9 +80,12 @@ def arrange(
 
 def _refuse_differences(tables: Tables, copy: Tables, sources: Collection[str]) -> None:
     """The source is scanned again: figures observed on the way into a shuffle would count a rerun task twice."""
-    given = table_digests({source: _rows(tables, source) for source in sources})
+    # One scan of the link table serves both its copies.
+    second_links = layouts.archive_links(tables.spec)
+    origins = {source: tables.spec.link if source == second_links else source for source in sources}
+    given = table_digests({origin: _rows(tables, origin) for origin in origins.values()})
     stored = table_digests({source: copy[source] for source in sources})
-    if differing := [source for source in sources if given.get(source) != stored.get(source)]:
+    if differing := [source for source in sources if given.get(origins[source]) != stored.get(source)]:
         raise IncompleteCopyError(f"the arranged copy differs from its source in {', '.join(differing)}")
 
 

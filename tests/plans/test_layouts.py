@@ -150,6 +150,27 @@ def test_a_copy_that_lost_doubled_or_changed_a_row_is_not_published(spark, store
     assert latest_path(spark, str(tmp_path)) is None
 
 
+def test_both_copies_of_odd_link_rows_are_checked_against_one_scan_of_them(spark, tmp_path):
+    links = link_rows((1, None, None, None), (1, 5, 7, None), (2, 5, None, 7), (3, 5, 7, 8)) * 250
+    tables = load_tables(spark, write_store(tmp_path / "store", rrset_exp_rel=links))
+    with comparing.counting_read_rows(spark) as read:
+        copy = arrange(tables, BY_ID, str(tmp_path / "copy"), with_other_tables=False)
+    # Each copy takes a scan for its ranges, one for its rows and one to read it back.
+    assert sum(read) == (2 * 3 + 1) * len(links)
+    assert all(rows_of(copy.links_of(side)) == rows_of(tables.links) for side in DNS_STORE.sides)
+
+
+def test_a_fault_in_only_the_second_copy_of_the_link_table_is_found(spark, often_sighted, tmp_path, monkeypatch):
+    write = arranging._write_by_id
+
+    def write_badly(key, group_rows, rows, path):
+        write(key, group_rows, rows.where("id != 7") if key == "exp_set_id" else rows, path)
+
+    monkeypatch.setattr(arranging, "_write_by_id", write_badly)
+    with pytest.raises(IncompleteCopyError, match="in rrset_exp_rel_by_archive_id$"):
+        arrange(load_tables(spark, often_sighted), BY_ID, str(tmp_path), with_other_tables=False)
+
+
 def test_the_months_figures_come_from_footers_and_equal_those_of_the_rows(spark, sample_dir, arranged):
     copy = arranged(sample_dir, BY_MONTH)
     with comparing.recording_plans(type(spark.range(0))) as plans:
