@@ -93,16 +93,10 @@ class LinkMatcher:
             ):
                 # Knowing their size, the planner can broadcast the sets if they are few.
                 known_sets.count()
-                sets = new_sets.unionByName(known_sets, allowMissingColumns=True).withColumn("has_set", F.lit(True))
-                matched = _with_lifetimes(new_links.unionByName(released), sets)
-                self._store(_add_sightings(sets, matched), released, str(batch_id))
-
-    def _store(self, totals: DataFrame, released: DataFrame, batch: str) -> None:
-        status = F.when(F.col("n_links") == 0, UNLINKED).when(F.col("n_outside") > 0, "OUT_OF_RANGE").otherwise("OK")
-        with _cached(totals):
-            self.statuses.upsert(totals.where("has_set").withColumn("status", status).select(LINK_STATUS.names), batch)
-            unmatched = totals.where(F.col("has_set").isNull()).select(WAITING_LINKS.names)
-            self.waiting.upsert(unmatched.unionByName(released.withColumn("n_links", -F.col("n_links"))), batch)
+                sets = new_sets.unionByName(known_sets, allowMissingColumns=True)
+                with _cached(_with_lifetimes(new_links.unionByName(released), sets)) as matched:
+                    self.statuses.upsert(_add_sightings(sets, matched.where("has_set")), str(batch_id))
+                    self.waiting.upsert(_waiting_changes(matched, released), str(batch_id))
 
 
 @contextmanager
@@ -115,16 +109,23 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _with_lifetimes(sightings: DataFrame, sets: DataFrame) -> DataFrame:
-    return skew_join(sightings, sets.select("id", "first_seen", "last_seen", "has_set"), "id", "left")
+    lifetimes = sets.select("id", "first_seen", "last_seen", F.lit(True).alias("has_set"))
+    return skew_join(sightings, lifetimes, "id", "left")
 
 
 def _add_sightings(sets: DataFrame, matched: DataFrame) -> DataFrame:
-    """The new counts of each set. Link rows that have no set yet are counted by id and ``seen``, to wait for it."""
     is_outside = (F.col("seen") < F.col("first_seen")) | (F.col("seen") > F.col("last_seen"))
     increments = matched.withColumn("n_outside", F.when(is_outside, F.col("n_links")))
-    seen_if_waiting = F.when(F.col("has_set").isNull(), F.col("seen")).alias("seen")
+    n_links, n_outside = F.zeroifnull(F.sum("n_links")), F.zeroifnull(F.sum("n_outside"))
+    status = F.when(n_links == 0, UNLINKED).when(n_outside > 0, "OUT_OF_RANGE").otherwise("OK")
     return (
         sets.unionByName(increments, allowMissingColumns=True)
-        .groupBy("id", "has_set", "first_seen", "last_seen", seen_if_waiting)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_links", "n_outside")))
+        .groupBy("id", "first_seen", "last_seen")
+        .agg(n_links.alias("n_links"), n_outside.alias("n_outside"), status.alias("status"))
     )
+
+
+def _waiting_changes(matched: DataFrame, released: DataFrame) -> DataFrame:
+    """Link rows that found no set start to wait, and the released ones stop."""
+    unmatched = matched.where(F.col("has_set").isNull()).groupBy("id", "seen").agg(F.sum("n_links").alias("n_links"))
+    return unmatched.unionByName(released.withColumn("n_links", -F.col("n_links")))

@@ -187,6 +187,19 @@ def test_a_batch_of_sets_and_links_is_read_once(feed):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 22
 
 
+def test_counts_and_waiting_links_are_grouped_apart_from_their_shared_join(feed, monkeypatch):
+    plans = []
+
+    def record(table, changes, batch):
+        plans.append(changes._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr("tableaudit.sources.stores.KeyedTable.upsert", record)
+    links = [dict(id=id_, exp_set_id=id_, seen=5) for id_ in (1, 2)]
+    feed(monitors.watch_archive_links).step(exp_rrset=[dict(id=1)], rrset_exp_rel=links)
+    uncached_steps = [plan.partition("InMemoryRelation")[0] for plan in plans]
+    assert [("Aggregate" in steps, "Join" in steps) for steps in uncached_steps] == [(True, False)] * 2
+
+
 def test_repeated_sets_null_links_and_empty_deliveries_are_matched_as_a_join_would(feed, tmp_path):
     def links(exp_set_id, *times):
         return [dict(id=0, exp_set_id=exp_set_id, seen=seen) for seen in times]
